@@ -121,5 +121,5 @@ def duplicate_examples(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
         top_rows(classified, keys, most, by=["duplicate_class"])
         .join(F.broadcast(classes), "duplicate_class")
         .where("place <= examples")
-        .drop("safe_to_remove", "examples")
+        .select(*classified.columns, "place")
     )
