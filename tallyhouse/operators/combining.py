@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,19 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     return stacked.selectExpr(*(f"first(`{name}`, true) AS `{name}`" for name in stacked.columns))
 
 
+def aggregate_into_rows(
+    df: DataFrame, label: str, rows: Mapping[str, Sequence[Column]], *shared: Column
+) -> DataFrame:
+    """One scan that gives a row for each named list of like aggregates, even if `df` is empty.
+
+    The name goes in the column `label`, and the `shared` aggregates are repeated in every row.
+    """
+    structs = [F.struct(F.lit(name).alias(label), *figures) for name, figures in rows.items()]
+    wide = df.agg(*shared, F.array(*structs).alias("_rows"))
+    long = wide.select(*wide.columns[:-1], F.inline_outer("_rows"))
+    return long.select(label, *(name for name in long.columns if name != label))
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """Hint a broadcast for a narrow table whose rows have been counted and are few."""
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df

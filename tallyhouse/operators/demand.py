@@ -12,6 +12,7 @@ from tallyhouse.functions.times import month_start
 from tallyhouse.operators.calendar import DATE, DECEMBER
 from tallyhouse.operators.categories import with_category
 from tallyhouse.operators.cleaning import add_purchase_date
+from tallyhouse.operators.combining import aggregate_into_rows
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.schemas import PURCHASED
 
@@ -104,17 +105,16 @@ def intra_month_profile(daily: DataFrame) -> DataFrame:
 
 def period_order_rate(daily: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """For each named flag: its orders, dates and orders per date, and the mean of all dates."""
-    totals = [
-        f"""struct('{period}' AS period,
-                   coalesce(sum({DAILY_ORDERS}) FILTER (WHERE {column} = 1), 0) AS order_count,
-                   count_if({column} = 1) AS day_count)"""
+    totals = {
+        period: [
+            F.expr(f"coalesce(sum({DAILY_ORDERS} * {column}), 0) AS order_count"),
+            F.expr(f"count_if({column} = 1) AS day_count"),
+        ]
         for period, column in flags.items()
-    ]
-    overall = daily.selectExpr(f"array({', '.join(totals)}) AS periods", f"avg({DAILY_ORDERS}) AS baseline")
-    rate = or_zero(F.try_divide("order_count", "day_count"))
-    return overall.select(F.inline_outer("periods"), "baseline").select(
-        "period", "order_count", "day_count", rate.alias("mean_orders"), "baseline"
-    )
+    }
+    rate = or_zero(F.try_divide("order_count", "day_count")).alias("mean_orders")
+    periods = aggregate_into_rows(daily, "period", totals, F.avg(DAILY_ORDERS).alias("baseline"))
+    return periods.select("period", "order_count", "day_count", rate, "baseline")
 
 
 def period_lift(daily: DataFrame, flags: Mapping[str, str], threshold_pct: float = 5) -> DataFrame:

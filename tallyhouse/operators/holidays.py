@@ -32,7 +32,9 @@ def with_easter(years: DataFrame) -> DataFrame:
     return steps.select(*years.columns, F.next_day(full_moon, "Sunday").alias("easter"))
 
 
-def national_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+def national_holidays(
+    spark: SparkSession, first_year: int = 1980, last_year: int = 2099
+) -> DataFrame:
     """One row per `holiday_date`. Holidays that fall on one date share its `holiday_name`."""
     years = spark.range(first_year, last_year + 1, numPartitions=1).selectExpr("int(id) AS year")
     fixed = [

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import flag, or_zero, percentage
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.functions.times import whole_days_between
-from tallyhouse.operators.combining import union_all
+from tallyhouse.operators.combining import aggregate_into_rows, union_all
 from tallyhouse.operators.quantiles import describe_groups
 from tallyhouse.sources.tables import literal_table
 
@@ -29,14 +29,6 @@ def _present_values(df: DataFrame) -> dict[str, str]:
     }
 
 
-def _per_column(df: DataFrame, figures: Mapping[str, list[Column]], *shared: Column) -> DataFrame:
-    """Aggregate every column's figures in one scan, then turn each column into a row."""
-    wide = df.agg(*shared, *(F.struct(*each).alias(name) for name, each in figures.items()))
-    common = wide.columns[: len(shared)]
-    rows = wide.unpivot(common, [f"`{name}`" for name in figures], "column_name", "figures")
-    return rows.select("column_name", *common, "figures.*")
-
-
 def column_examples(df: DataFrame) -> dict[str, list[str]]:
     """A few values of every column as short text. Runs at once, and stops reading when it can.
 
@@ -100,7 +92,7 @@ def column_counts(df: DataFrame, id_columns: Sequence[str] = ()) -> DataFrame:
         ]
     unique = or_zero(percentage("distinct_count", "value_count"))
     return (
-        _per_column(df, figures, F.count("*").alias("row_count"))
+        aggregate_into_rows(df, "column_name", figures, F.count("*").alias("row_count"))
         .withColumn("null_count", F.col("row_count") - F.col("value_count"))
         .withColumn("null_pct", percentage("null_count", "row_count"))
         .withColumn("unique_pct", F.when(F.col("distinct_count").isNotNull(), unique))
@@ -120,7 +112,7 @@ def approx_id_uniqueness(df: DataFrame) -> DataFrame:
         estimate = F.least(F.hll_sketch_estimate(distinct_sketch(name)), F.count(name))
         figures[name] = [F.count(name).alias("value_count"), estimate.alias("approx_distinct")]
     unique = or_zero(percentage("approx_distinct", "value_count"))
-    return _per_column(df, figures).withColumn("unique_pct", unique)
+    return aggregate_into_rows(df, "column_name", figures).withColumn("unique_pct", unique)
 
 
 def time_range(df: DataFrame, time: str) -> DataFrame:
@@ -148,7 +140,7 @@ def null_segment_completeness(df: DataFrame, column: str) -> DataFrame:
         for name, value in _present_values(df.drop(column)).items()
     }
     sizes = F.expr(f"count_if({in_segment}) AS segment_rows"), F.count(column).alias("other_rows")
-    return _per_column(df, figures, *sizes).withColumns(
+    return aggregate_into_rows(df, "column_name", figures, *sizes).withColumns(
         {
             "null_count": F.col("segment_rows") - F.col("filled_count"),
             "completeness_pct": percentage("filled_count", "segment_rows"),

@@ -20,6 +20,15 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"The period ends on {self.end}, before it starts on {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start}..{self.end}"
+
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read a period written like 2017-01-01..2017-12-31."""
+        start, end = map(date.fromisoformat, text.split(".."))
+        return cls(start, end)
+
     @property
     def days(self) -> int:
         return (self.end - self.start).days + 1

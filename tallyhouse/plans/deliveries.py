@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.geo import great_circle_km
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.cleaning import scored_reviews
-from tallyhouse.operators.combining import broadcast_if_small
+from tallyhouse.operators.combining import aggregate_into_rows, broadcast_if_small
 from tallyhouse.operators.delivery import delivery_figures, delivery_metrics
 from tallyhouse.operators.demand import with_customer
 from tallyhouse.operators.places import ZIP, without_prefix, zip_centres
@@ -29,12 +29,8 @@ _SKETCH_ACCURACY = 2000
 def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report delivery speed and punctuality, for all orders and for those marked delivered."""
     scopes = {"all": "true", "delivered": "order_status = 'delivered'"}
-    rows = [
-        F.struct(F.lit(scope).alias("scope"), *delivery_figures(condition))
-        for scope, condition in scopes.items()
-    ]
-    orders = delivery_metrics(Exports(spark, source_dir).orders)
-    return orders.agg(F.array(*rows).alias("scopes")).select(F.inline_outer("scopes"))
+    rows = {scope: delivery_figures(condition) for scope, condition in scopes.items()}
+    return aggregate_into_rows(delivery_metrics(Exports(spark, source_dir).orders), "scope", rows)
 
 
 def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,11 +12,23 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schemas import CATEGORY
 from tallyhouse.sources.tables import LOAD_TIME, literal_table
 from tallyhouse.sources.workspace import output_folder
-from tallyhouse.warehouse.loading import LOAD_COUNTS_SCHEMA, load_tables, verify_load
+from tallyhouse.warehouse import incremental
+from tallyhouse.warehouse.loading import LOAD_COUNTS_SCHEMA, LoadCounts, load_tables, verify_load
 from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.tables import TABLES
 from tallyhouse.warehouse.validation import VALIDATION_SUITE
-from tallyhouse.warehouse.views import VIEWS
+
+
+def _rebuild(
+    spark: SparkSession, source_dir: str, output_dir: str | None, period: Period, strict: bool
+) -> tuple[dict[str, DataFrame], list[LoadCounts]]:
+    """Load, publish and verify everything. Returns the published tables and views by name."""
+    staging = Staging(Exports(spark, source_dir), period, check_all_keys=strict)
+    root = output_folder(spark, output_dir, "warehouse")
+    warehouse, counts = load_tables(staging, list(TABLES), root, strict=strict)
+    published = warehouse.register()
+    verify_load(published, counts)
+    return published, counts
 
 
 def build_warehouse(
@@ -33,10 +45,7 @@ def build_warehouse(
     is checked and any rejected row refuses the load. Afterwards the session can query the tables
     and views by name.
     """
-    staging = Staging(Exports(spark, source_dir), period, check_all_keys=strict)
-    root = output_folder(spark, output_dir, "warehouse")
-    warehouse, counts = load_tables(staging, list(TABLES), root, strict=strict)
-    verify_load(warehouse.register(), counts)
+    _, counts = _rebuild(spark, source_dir, output_dir, period, strict)
     return literal_table(spark, counts, LOAD_COUNTS_SCHEMA)
 
 
@@ -52,8 +61,8 @@ def refresh_and_validate_warehouse(
 
     A failed check is reported and leaves the load in place.
     """
-    build_warehouse(spark, source_dir, output_dir, period=period, strict=strict)
-    return run_checks({name: spark.table(name) for name in (*TABLES, *VIEWS)}, VALIDATION_SUITE)
+    published, _ = _rebuild(spark, source_dir, output_dir, period, strict)
+    return run_checks(published, VALIDATION_SUITE)
 
 
 def _load(
@@ -112,3 +121,21 @@ def load_customers_and_sellers(
         for party, table in (("customer", customers), ("seller", sellers))
     )
     return parties.withColumnsRenamed({"id": "party_id", "unique_id": "customer_unique_id"})
+
+
+def append_order_delivery(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the new orders of one export to the order history, which is stored by month."""
+    table = (output_folder(spark, output_dir, "history") / "orders").path
+    incremental.append_orders(Exports(spark, source_dir).orders, table)
+    return incremental.read_order_history(spark, table)
+
+
+def merge_review_delivery(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge one export of reviews into the table that keeps the latest version of each."""
+    table = (output_folder(spark, output_dir, "history") / "reviews").path
+    incremental.merge_reviews(Exports(spark, source_dir).reviews, table)
+    return incremental.latest_reviews(spark, table).read()

@@ -38,7 +38,7 @@ def _each_export(
     return union_all(concurrently(exports.spark, labelled, names))
 
 
-def csv_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+def dataset_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the records, columns and size of every CSV dataset in a folder, with a total.
 
     A dataset is a `.csv` file or a folder of files. One that cannot be read is logged and listed

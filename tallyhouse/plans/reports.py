@@ -15,8 +15,9 @@ from tallyhouse.warehouse.views import VIEWS
 
 
 def _view(spark: SparkSession, source_dir: str, name: str, period: Period) -> DataFrame:
-    VIEWS[name](Staging(Exports(spark, source_dir), period).cleaned).createOrReplaceTempView(name)
-    return spark.table(name)
+    view = VIEWS[name](Staging(Exports(spark, source_dir), period).cleaned)
+    view.createOrReplaceTempView(name)
+    return view
 
 
 def order_analysis_view(

@@ -10,10 +10,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType, TimestampNTZType
-
-from tallyhouse.functions.numbers import parse_whole_number
+from pyspark.sql.types import (
+    DataType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from tallyhouse.functions.numbers import parse_number, parse_whole_number
 from tallyhouse.functions.times import parse_time
+from tallyhouse.sources.files import escape_glob
 from tallyhouse.sources.tables import literal_table
 
 # What spreadsheets and data-frame tools write for a missing value.
@@ -35,6 +43,11 @@ class Layout:
     size_bytes: int
 
 
+def _path(uri: str) -> Column:
+    """Undo the percent-encoding of a file's address, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def csv_layouts(spark: SparkSession, path: str) -> list[Layout]:
     """Group the files of a dataset by their first line, which the executors look up.
 
@@ -52,8 +65,7 @@ def csv_layouts(spark: SparkSession, path: str) -> list[Layout]:
         .groupBy("file_path", "file_size")
         .agg(F.min_by("value", "line").alias("header"))
     )
-    plain_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    groups = headers.groupBy("header").agg(F.collect_list(plain_path), F.sum("file_size"))
+    groups = headers.groupBy("header").agg(F.collect_list(_path("file_path")), F.sum("file_size"))
     layouts = [
         Layout(
             columns=next(csv.reader([header.removeprefix("\ufeff")])),
@@ -66,11 +78,16 @@ def csv_layouts(spark: SparkSession, path: str) -> list[Layout]:
     return sorted(layouts, key=lambda layout: layout.files)
 
 
+def _all_columns(layouts: Sequence[Layout]) -> list[str]:
+    return list(dict.fromkeys(name for layout in layouts for name in layout.columns))
+
+
 def read_records(spark: SparkSession, layout: Layout) -> DataFrame:
     """The records of one layout as text, in columns `_0`, `_1` and so on."""
     schema = ", ".join(f"_{index} string" for index in range(len(layout.columns)))
     reader = spark.read.schema(schema).option("lineSep", layout.record_end)
-    return reader.csv(layout.files, header=True, multiLine=True, escape='"')
+    files = [escape_glob(file) for file in layout.files]
+    return reader.csv(files, header=True, multiLine=True, escape='"')
 
 
 def _typed(text: Column, data_type: DataType, null_tokens: Sequence[str]) -> Column:
@@ -89,7 +106,7 @@ def _with_position(records: DataFrame, files: Sequence[str]) -> DataFrame:
     within it. The table of file numbers is as large as the listing that Spark already holds.
     """
     numbers = literal_table(records.sparkSession, enumerate(files), "_number long, _file string")
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    file = _path("_metadata.file_path")
     return (
         records.withColumns({"_file": file, "_row": F.monotonically_increasing_id()})
         .join(numbers, "_file")
@@ -97,6 +114,21 @@ def _with_position(records: DataFrame, files: Sequence[str]) -> DataFrame:
     )
 
 
+def _inferred_schema(spark: SparkSession, path: str, null_tokens: Sequence[str]) -> StructType:
+    """Each column as the first of whole number, number and text that fits all its values."""
+    names = _all_columns(csv_layouts(spark, path))
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    cells = [f"_{index}" for index in range(len(names))]
+    fits = [
+        F.when(F.count(parse_whole_number(cell)) == F.count(cell), "bigint")
+        .when(F.count(parse_number(cell)) == F.count(cell), "double")
+        .otherwise("string")
+        for cell in cells
+    ]
+    types = read_csv(spark, path, as_text, null_tokens=null_tokens).toDF(*cells).agg(*fits).first()
+    return StructType([StructField(n, DataType.fromDDL(kind)) for n, kind in zip(names, types)])
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -113,8 +145,7 @@ def read_csv(
     rises through the dataset. Without a schema, types are inferred in one more pass.
     """
     if schema is None:
-        options = {"header": True, "multiLine": True, "escape": '"', "inferSchema": True}
-        schema = spark.read.options(**options).csv(path).schema
+        schema = _inferred_schema(spark, path, null_tokens)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layouts = csv_layouts(spark, path)
     all_files = sorted(file for layout in layouts for file in layout.files)
@@ -141,18 +172,20 @@ def read_csv(
 def describe_csv(spark: SparkSession, path: str) -> tuple[int, list[str], int]:
     """The number of records, the column names and the bytes on disk of a CSV file or folder."""
     layouts = csv_layouts(spark, path)
-    columns = list(dict.fromkeys(name for layout in layouts for name in layout.columns))
+    columns = _all_columns(layouts)
     if not columns or any(_NOT_TEXT.search(name) for name in columns):
         raise ValueError("it does not start with a header in UTF-8")
     records = sum(read_records(spark, layout).count() for layout in layouts)
     return records, columns, sum(layout.size_bytes for layout in layouts)
 
 
-def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Replace `path` by UTF-8 header CSV and return its rows as read back with `df`'s schema.
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write UTF-8 header CSV and return its rows as read back with a declared schema.
 
-    Text is kept exactly, except that CSV cannot tell empty text from null.
+    Text is kept exactly, except that CSV cannot tell empty text from null. Arrays become JSON.
     """
+    arrays = {name: F.to_json(name) for name, kind in df.dtypes if kind.startswith("array")}
+    flat = df.withColumns(arrays)
     dialect = {
         "header": True,
         "escape": '"',
@@ -160,5 +193,5 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     }
     keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode("overwrite").options(**dialect, **keep_blanks).csv(path)
-    return df.sparkSession.read.schema(df.schema).options(**dialect, multiLine=True).csv(path)
+    flat.write.mode(mode).options(**dialect, **keep_blanks).csv(path)
+    return df.sparkSession.read.schema(flat.schema).options(**dialect, multiLine=True).csv(path)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import re
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import parse_timestamps
+from tallyhouse.operators.holidays import national_holidays
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.feeds import read_feed_files
+from tallyhouse.sources.files import Location, escape_glob
 from tallyhouse.sources.schemas import EXPORT_SCHEMAS, REVIEW_TIMES
 
+log = logging.getLogger(__name__)
+
 DEFAULT_BYTES_PER_BATCH = 64 * 1024**3
 
 
@@ -28,6 +32,8 @@ def _export(name: str) -> property:
 class Exports:
     """Each export is `<name>.parquet` or `<name>.csv`: one file, or a folder of files.
 
+    The feeds may also be JSON files in a folder `indicator_feeds`, and the holidays may be absent.
+
     An export is listed once, so all plans made from one instance see the same files. The Parquet
     exports named as `streamed` are instead read as their files arrive, with a backlog cut into
     batches of about `bytes_per_batch`.
@@ -69,11 +75,16 @@ class Exports:
             return self.spark.read.schema(schema).parquet(parquet.path)
         if csv.exists():
             return read_csv(self.spark, csv.path, schema, position="source_row")
+        if name == "indicator_feeds" and (self._folder / name).exists():
+            return read_feed_files(self.spark, (self._folder / name).path)
+        if name == "public_holidays":
+            log.warning("There is no export of holidays; using the national holidays by rule")
+            return national_holidays(self.spark)
         raise FileNotFoundError(f"Neither {parquet.path} nor {csv.path} exists")
 
     def _stream(self, name: str, bytes_per_batch: int) -> DataFrame:
         # A file stream takes a folder or a pattern. The pattern also matches a single file.
-        folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", self._folder.path.rstrip("/"))
+        folder = escape_glob(self._folder.path.rstrip("/"))
         return (
             self.spark.readStream.schema(EXPORT_SCHEMAS[name])
             .option("maxBytesPerTrigger", bytes_per_batch)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """Keep Spark's readers from taking the characters of a real path for wildcards."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, reached through the Hadoop file system that its scheme names."""

@@ -8,6 +8,7 @@ or for one of the shared parts in `sql/parts`, and `{{name(column)}}` for an exp
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 LIBRARY = Path(__file__).parent
@@ -15,16 +16,26 @@ LIBRARY = Path(__file__).parent
 _PLACEHOLDER = re.compile(r"\{\{(\w+)(?:\(([\w.]+)\))?\}\}")
 
 
-def sql_statements(*roots: Path) -> dict[str, str]:
-    """The complete statements found under the folders, by default the library's, by job name."""
-    files = {
-        file.stem: file for root in roots or [LIBRARY] for file in sorted(root.rglob("*.sql"))
-    }
+@cache
+def _files(*roots: Path) -> dict[str, Path]:
+    return {file.stem: file for root in (LIBRARY, *roots) for file in sorted(root.rglob("*.sql"))}
+
+
+def expand_sql(sql: str, *roots: Path) -> str:
+    """Fill in the placeholders from the library's SQL files and those under further `roots`."""
 
-    def expand(name: str) -> str:
-        def fill(found: re.Match[str]) -> str:
-            return f"({expand(found[1]).replace('$1', found[2] or '$1')})"
+    def fill(placeholder: re.Match[str]) -> str:
+        name, argument = placeholder.groups(default="")
+        text = _files(*roots)[name].read_text(encoding="utf-8")
+        return f"({expand_sql(text.replace('$1', argument), *roots)})"
 
-        return _PLACEHOLDER.sub(fill, files[name].read_text(encoding="utf-8").strip())
+    return _PLACEHOLDER.sub(fill, sql.strip())
 
-    return {name: expand(name) for name, file in files.items() if file.parent.name == "sql"}
+
+def sql_statements(*roots: Path) -> dict[str, str]:
+    """The complete statement of every job that has one."""
+    return {
+        name: expand_sql(file.read_text(encoding="utf-8"), *roots)
+        for name, file in _files(*roots).items()
+        if file.parent.name == "sql"
+    }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.functions.distributions import f_upper_tail, t_two_sided
 from tallyhouse.functions.numbers import percentage
+from tallyhouse.operators.combining import aggregate_into_rows
 from tallyhouse.stats import denoised, significance
 
 # The magnitudes of Cohen's d above which an effect is large and medium.
@@ -41,11 +42,8 @@ def compare_groups(df: DataFrame, value: str, flag: str, by: Sequence[str] = ())
 
 def compare_many(df: DataFrame, value: str, contrasts: Mapping[str, tuple[str, str]]) -> DataFrame:
     """`compare_groups` in one pass for every named `contrast`, a pair of SQL conditions."""
-    rows = [
-        F.struct(F.lit(name).alias("contrast"), *_sample_moments(value, *samples))
-        for name, samples in contrasts.items()
-    ]
-    return _with_difference(df.agg(F.array(*rows).alias("rows")).select(F.inline_outer("rows")))
+    rows = {name: _sample_moments(value, *samples) for name, samples in contrasts.items()}
+    return _with_difference(aggregate_into_rows(df, "contrast", rows))
 
 
 def _standardized_difference() -> Column:

@@ -17,7 +17,13 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schemas import PURCHASED
 from tallyhouse.sources.tables import LOAD_TIME
 from tallyhouse.sources.workspace import output_folder
-from tallyhouse.streaming.running import first_sightings, large_state, maintain_table, run
+from tallyhouse.streaming.running import (
+    first_sightings,
+    large_state,
+    maintain_table,
+    maintain_totals,
+    run,
+)
 from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.store import DESTINATION, with_destination
 
@@ -108,16 +114,21 @@ def stream_category_revenue(
 ) -> DataFrame:
     """Keep every category's revenue up to date for each sliding week of purchase dates.
 
-    The windows are made of dates, not instants, so time zones cannot shift them. The state is one
-    row per date and category.
+    The windows are made of dates, not instants, so time zones cannot shift them. Each batch is
+    summed per date before it is spread over its seven windows.
     """
     exports = Exports(spark, source_dir, streamed=["raw_order_items"])
-    weeks = (
-        dated_sales(exports.items, exports.orders, exports.products, period)
-        .withColumn("price", money("price"))
-        .withColumn("days_in", F.explode(F.lit(list(range(WINDOW_DAYS)))))
-        .groupBy(F.date_sub(DATE, "days_in").alias("window_start"), "category")
-        .agg(F.count("*").alias("item_count"), sum_money("price").alias("revenue"))
-    )
+
+    def weekly_shares(items: DataFrame) -> DataFrame:
+        first_window = F.date_sub(DATE, WINDOW_DAYS - 1)
+        return (
+            dated_sales(items, exports.orders, exports.products, period)
+            .groupBy(DATE, "category")
+            .agg(F.count("*").alias("item_count"), sum_money("price").alias("revenue"))
+            .select(F.explode(F.sequence(first_window, DATE)).alias("window_start"), "*")
+            .drop(DATE)
+        )
+
     folder = output_folder(spark, output_dir, "streams") / "category_revenue"
-    return maintain_table(weeks, folder, ["window_start", "category"], every)
+    key = ["window_start", "category"]
+    return maintain_totals(exports.items, weekly_shares, folder, key, every)

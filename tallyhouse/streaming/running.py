@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.operators.combining import union_all
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.versions import VersionedTable
 
@@ -58,6 +59,32 @@ def maintain_table(
     return table.read()
 
 
+def maintain_totals(
+    stream: DataFrame,
+    amounts: Callable[[DataFrame], DataFrame],
+    folder: Location,
+    key: list[str],
+    every: str | None,
+) -> DataFrame:
+    """Add the `amounts` of each batch to stored totals by `key`; read the table.
+
+    Spark turns adaptive execution off for a stream with state, and its joins then cannot split a
+    hot key. Here the stored table is the state, so `amounts` runs as an ordinary batch query.
+    Every batch reads the table, which suits totals with a modest number of keys.
+    """
+    schema = amounts(stream).schema.toNullable()
+    table = VersionedTable(folder / "table", schema.toDDL(), key)
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in key]
+
+    def add(batch: DataFrame, number: int) -> None:
+        entries = union_all([amounts(batch).withColumn("_is_new", F.lit(True)), table.read()])
+        totals = entries.groupBy(*key).agg(*sums, F.bool_or("_is_new").alias("_is_new"))
+        table.write(totals.where("_is_new").drop("_is_new"), number)
+
+    run(stream.writeStream.foreachBatch(add), folder, every)
+    return table.read()
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """In update mode: one copy of each distinct row, in the batch that first brings it.
 

@@ -74,15 +74,14 @@ def merge_reviews(delivery: DataFrame, table_dir: str) -> MergeCounts:
     table = latest_reviews(delivery.sparkSession, table_dir)
     raw = conform_columns(delivery, EXPORT_SCHEMAS["raw_reviews"])
     records = conform_columns(parse_timestamps(raw, REVIEW_TIMES), table.schema)
+    latest = dedup_keep_first(records, ["review_id"], [F.expr(_RECENCY).desc()])
     stored = (
         table.read()
-        .join(records.select("review_id"), "review_id", "left_semi")
+        .join(records.select("review_id").distinct(), "review_id", "left_semi")
         .selectExpr("review_id", f"{_RECENCY} AS stored")
     )
-    changes = (
-        dedup_keep_first(records, ["review_id"], [F.expr(_RECENCY).desc()])
-        .join(stored, "review_id", "left")
-        .where(f"stored IS NULL OR {_RECENCY} > stored")
+    changes = latest.join(stored, "review_id", "left").where(
+        f"stored IS NULL OR {_RECENCY} > stored"
     )
     seen = Observation()
     kinds = F.expr("count_if(stored IS NULL) AS inserted"), F.expr("count(stored) AS updated")

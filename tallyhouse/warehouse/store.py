@@ -31,6 +31,10 @@ LOADED, QUARANTINED = "loaded", "quarantined"
 _SCHEMA_FILE = "_schema.json"
 
 
+class NotPublished(LookupError):
+    """A table was asked for that no finished load has written."""
+
+
 def with_destination(checked: DataFrame) -> DataFrame:
     """Route checked rows. Raw values are kept only for rows that go to the quarantine."""
     columns = {DESTINATION: F.expr(f"IF({IS_ACCEPTED}, '{LOADED}', '{QUARANTINED}')")}
@@ -61,6 +65,8 @@ class Warehouse:
             folders = {table.name: table for table in version.children()} | folders
             if folders.keys() >= TABLES.keys():
                 break
+        if not folders:
+            raise NotPublished(f"Nothing has been published in {warehouse_dir}")
         return cls(spark, folders)
 
     @property
@@ -69,7 +75,7 @@ class Warehouse:
 
     def _partition(self, name: str, destination: str) -> DataFrame:
         if name not in self._folders:
-            raise LookupError(f"The table {name} has not been published")
+            raise NotPublished(f"The table {name} has not been published")
         if name not in self._opened:
             folder = self._folders[name]
             schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
@@ -77,6 +83,9 @@ class Warehouse:
         return self._opened[name].where(f"{DESTINATION} = '{destination}'")
 
     def table(self, name: str) -> DataFrame:
+        """The loaded rows of a table, or a view over them."""
+        if name in VIEWS:
+            return VIEWS[name](self.table)
         return self._partition(name, LOADED).drop(DESTINATION, REASONS, RAW)
 
     def quarantine(self, name: str) -> DataFrame:
@@ -88,7 +97,7 @@ class Warehouse:
         names = self.table_names
         frames = dict(zip(names, concurrently(self.spark, self.table, names)))
         if len(frames) == len(TABLES):
-            frames |= {name: view(frames.__getitem__) for name, view in VIEWS.items()}
+            frames |= {name: self.table(name) for name in VIEWS}
         for name, frame in frames.items():
             frame.createOrReplaceTempView(name)
         return frames

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyhouse.operators.checks import (
     check_date_range,
     check_not_null,
@@ -13,10 +15,12 @@ from tallyhouse.operators.checks import (
     check_unique_key,
     check_value_range,
     check_view,
+    run_checks,
 )
 from tallyhouse.operators.constraints import ForeignKey
 from tallyhouse.period import Period
 from tallyhouse.sources.schemas import CATEGORY, PURCHASED
+from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.tables import TABLES
 from tallyhouse.warehouse.views import VIEWS
 
@@ -67,3 +71,9 @@ VALIDATION_SUITE = (
     check_date_range("fact_orders", PURCHASED, PLAUSIBLE_PURCHASES),
     *map(check_view, VIEWS),
 )
+
+
+def validate_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Run the validation suite on a published warehouse, without loading anything."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    return run_checks({name: warehouse.table(name) for name in (*TABLES, *VIEWS)}, VALIDATION_SUITE)
