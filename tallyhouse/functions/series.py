@@ -1,7 +1,8 @@
 """Window expressions over daily series in long form: one row per `series_name` and `date`.
 
 They all use one partitioning and one order, so any number of them cost a single sort. A series
-has one row per day, which bounds every window however many series there are.
+has one row per day, which bounds every window however many series there are. Spark evaluates a
+window expression once for each mention, so name one as a column before using it twice.
 """
 
 from __future__ import annotations
@@ -50,13 +51,12 @@ def interpolate_linear(value: str) -> Column:
 def pct_change(value: str) -> Column:
     """The change on the previous day as a fraction; null on the first day and after a zero."""
     previous = snap_to_zero(F.lag(value).over(by_date()), TOLERANCE)
-    return snap_to_zero(F.try_divide(value, previous) - 1, TOLERANCE)
+    return F.try_divide(value, previous) - 1
 
 
 def _rolling(aggregate: Callable[[str], Column], value: str, days: int) -> Column:
     frame = by_date().rowsBetween(1 - days, 0)
-    result = snap_to_zero(aggregate(value).over(frame), TOLERANCE)
-    return F.when(F.count(value).over(frame) == days, result)
+    return F.when(F.count(value).over(frame) == days, aggregate(value).over(frame))
 
 
 def rolling_std(value: str, days: int = 7) -> Column:
@@ -88,6 +88,6 @@ def series_median(value: str) -> Column:
     return F.percentile(value, 0.5).over(whole_series)
 
 
-def above_median(value: str) -> Column:
-    """1 where the value is strictly above its series' median."""
-    return flag(F.col(value) - series_median(value) > TOLERANCE)
+def above_median(value: str, median: str | None = None) -> Column:
+    """1 where the value is strictly above its series' median, which may be a column already."""
+    return flag(F.col(value) - (F.col(median) if median else series_median(value)) > TOLERANCE)

@@ -8,10 +8,11 @@ which usually takes two passes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.tables import literal_table
@@ -27,12 +28,21 @@ _ZONE_SCHEMA = """
     zone int, centre_lat double, centre_lng double, point_count bigint, squared_error double"""
 
 
+class Zone(NamedTuple):
+    """A centre, and figures of the points that are nearest to it."""
+
+    position: Point
+    points: int
+    error: float
+    mean: Point
+    farthest: Point
+
+
 def _grid_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     cell = [F.floor(F.col(axis) * CELLS_PER_DEGREE) for axis in ("lat", "lng")]
     means = [F.avg(axis).alias(axis) for axis in ("lat", "lng")]
-    cells, size = materialize_measured(
-        points.groupBy(*cell).agg(*means, F.count("*").alias("weight")).select("lat", "lng", "weight")
-    )
+    grid = points.groupBy(*cell).agg(*means, F.count("*").alias("weight"))
+    cells, size = materialize_measured(grid.select("lat", "lng", "weight"))
     if size["rows"] <= k or k == 1:
         return [(row.lat, row.lng) for row in cells.take(k)]
     vectors = VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(cells)
@@ -40,31 +50,31 @@ def _grid_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     return [(float(lat), float(lng)) for lat, lng in model.clusterCenters()]
 
 
-def _assign(points: DataFrame, centres: Sequence[Point]) -> list[Row]:
+def _assign(points: DataFrame, centres: Sequence[Point]) -> list[Zone]:
     """One pass: the figures of every centre that is nearest to some point, in order of position."""
-    lats, lngs = (", ".join(f"{value!r}D" for value in axis) for axis in zip(*sorted(centres)))
-    distance = "(lat - y) * (lat - y) + (lng - x) * (lng - x)"
+    centres = sorted(centres)
+    # One term per centre is compiled, and several times faster than a lambda over an array.
+    distances = ", ".join(f"pow(lat - ({y!r}D), 2) + pow(lng - ({x!r}D), 2)" for y, x in centres)
     nearest = points.selectExpr(
         "*",
-        f"zip_with(array({lats}), array({lngs}), (y, x) -> {distance}) AS distances",
+        f"array({distances}) AS distances",
         "array_min(distances) AS error",
-        "int(array_position(distances, error)) AS centre",
+        "array_position(distances, error) - 1 AS centre",
     )
     zones = nearest.groupBy("centre").agg(
-        F.expr(f"(element_at(array({lats}), centre), element_at(array({lngs}), centre)) AS position"),
-        F.expr("count(*) AS points"),
-        F.expr("sum(error) AS error"),
-        F.expr("(avg(lat), avg(lng)) AS mean"),
-        F.expr("(max_by(lat, error), max_by(lng, error)) AS farthest"),
+        F.count("*"),
+        F.sum("error"),
+        F.struct(F.avg("lat"), F.avg("lng")),
+        F.struct(F.max_by("lat", "error"), F.max_by("lng", "error")),
     )
-    return sorted(zones.collect())
+    return [Zone(centres[index], *figures) for index, *figures in sorted(zones.collect())]
 
 
-def _total_error(zones: Sequence[Row]) -> float:
+def _total_error(zones: Sequence[Zone]) -> float:
     return sum(zone.error for zone in zones)
 
 
-def _refine(points: DataFrame, centres: Sequence[Point], k: int) -> list[Row]:
+def _refine(points: DataFrame, centres: Sequence[Point], k: int) -> list[Zone]:
     """Lloyd's steps. While zones are missing, the worst-served points become centres instead."""
     zones = _assign(points, centres)
     while _total_error(zones) > 0:

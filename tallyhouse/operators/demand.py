@@ -94,7 +94,9 @@ def month_day_matrix(daily: DataFrame) -> DataFrame:
 
 def intra_month_profile(daily: DataFrame) -> DataFrame:
     """The column means of `month_day_matrix`: every month counts, even for a day that it lacks."""
-    months = daily.select(F.count_distinct(month_start(DATE))).scalar()
+    per_month = daily.groupBy(month_start(DATE)).agg(F.sum(DAILY_ORDERS).alias("orders"))
+    # Counting by the orders, not just the dates, lets both branches share one scan and shuffle.
+    months = per_month.selectExpr("count_if(orders > 0)").scalar()
     return (
         daily.groupBy(F.dayofmonth(DATE).alias("day_of_month"))
         .agg(F.sum(DAILY_ORDERS).alias("order_count"))

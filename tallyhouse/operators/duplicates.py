@@ -70,32 +70,45 @@ def key_conflict_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked.where("coalesce(_contested AND _copies = 1, false)").select(*df.columns)
 
 
-def classify_duplicates(df: DataFrame, keys: Sequence[str], name: str, region: str) -> DataFrame:
-    """One row per complete key that repeats, with its size, `names`, `regions` and class.
-
-    A group is "identical" with one name and one region, has "city_variations" if its names only
-    differ in case and accents, and is at "different_locations" otherwise. The class comes from
-    minima and maxima, so the lists are not built unless they are selected.
-    """
+def _repeated_keys(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     types = dict(df.dtypes)
     for key in keys:
         df = df.where((finite(key) if types[key] == "double" else F.col(key)).isNotNull())
-    one_name, one_folded, one_region = (f"min({c}) = max({c})" for c in (name, "_folded", region))
+    return df.groupBy(*keys).agg(F.count("*").alias("row_count"), *figures).where("row_count > 1")
+
+
+def _duplicate_class(one_name: Column, one_folded_name: Column, one_region: Column) -> Column:
     return (
-        df.withColumn("_folded", fold_text(name))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sort_array(F.collect_set(name)).alias("names"),
-            F.sort_array(F.collect_set(region)).alias("regions"),
-            F.expr(
-                f"""CASE WHEN {one_region} AND {one_name} THEN 'identical'
-                         WHEN {one_region} AND {one_folded} THEN 'city_variations'
-                         ELSE 'different_locations' END AS duplicate_class"""
-            ),
-        )
-        .where("row_count > 1")
+        F.when(one_region & one_name, "identical")
+        .when(one_region & one_folded_name, "city_variations")
+        .otherwise("different_locations")
+        .alias("duplicate_class")
+    )
+
+
+def classify_duplicates(df: DataFrame, keys: Sequence[str], name: str, region: str) -> DataFrame:
+    """One row per complete key that repeats, with its `row_count` and `duplicate_class`.
+
+    A group is "identical" with one name and one region, has "city_variations" if its names only
+    differ in case and accents, and is at "different_locations" otherwise. Comparing minima with
+    maxima tells this in constant space, however varied a group is.
+    """
+    uniform = [F.min(column) == F.max(column) for column in (name, "_folded", region)]
+    folded = df.withColumn("_folded", fold_text(name))
+    return _repeated_keys(folded, keys, _duplicate_class(*uniform))
+
+
+def describe_duplicates(df: DataFrame, keys: Sequence[str], name: str, region: str) -> DataFrame:
+    """`classify_duplicates`, with each group's distinct `names` and `regions` spelt out."""
+    groups = _repeated_keys(
+        df,
+        keys,
+        F.sort_array(F.collect_set(name)).alias("names"),
+        F.sort_array(F.collect_set(region)).alias("regions"),
     )
+    folded = F.array_distinct(F.transform("names", fold_text))
+    single = [F.size(values) == 1 for values in ("names", folded, "regions")]
+    return groups.select("*", _duplicate_class(*single))
 
 
 def duplicate_class_summary(classified: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import series
-from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.numbers import or_zero, snap_to_zero
 from tallyhouse.functions.series import DATE, SERIES
 from tallyhouse.operators.calendar import date_spine
 from tallyhouse.period import ANALYSIS_PERIOD, Period
@@ -91,25 +91,24 @@ def fill_daily(observed: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFra
 
 def rolling_features(daily: DataFrame) -> DataFrame:
     """Add the daily change, weekly volatility, monthly mean and flags for a 5% band around it."""
+    figures = {
+        "daily_change": series.pct_change("value"),
+        "volatility_7d": series.rolling_std("value", 7),
+        "mean_30d": series.rolling_mean("value", 30),
+    }
     high, low = series.band_flags("value", "mean_30d")
-    return daily.withColumns(
-        {
-            "daily_change": series.pct_change("value"),
-            "volatility_7d": series.rolling_std("value", 7),
-            "mean_30d": series.rolling_mean("value", 30),
-        }
-    ).withColumns({"is_high": high, "is_low": low})
+    return (
+        daily.withColumns(figures)
+        .withColumns({name: snap_to_zero(name, series.TOLERANCE) for name in figures})
+        .withColumns({"is_high": high, "is_low": low})
+    )
 
 
 def regime_flags(daily: DataFrame) -> DataFrame:
     """Mark the days on which a series changed and those on which it stood above its median."""
     return daily.withColumns(
-        {
-            "is_changed": series.change_flag("value"),
-            "series_median": series.series_median("value"),
-            "is_above_median": series.above_median("value"),
-        }
-    )
+        {"is_changed": series.change_flag("value"), "series_median": series.series_median("value")}
+    ).withColumn("is_above_median", series.above_median("value", "series_median"))
 
 
 def indicator_dimension(observed: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:

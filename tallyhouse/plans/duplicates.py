@@ -16,6 +16,8 @@ from tallyhouse.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_PLACE = ("geolocation_city", "geolocation_state")
+
 
 def geolocation_duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count copies and conflicts among the address points, and advise on their primary key."""
@@ -30,15 +32,14 @@ def geolocation_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame
 def geolocation_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class every repeated address point as copies, spelling variants or a real conflict."""
     points = Exports(spark, source_dir).geolocation
-    groups = duplicates.classify_duplicates(
-        points, ADDRESS_POINT, "geolocation_city", "geolocation_state"
-    )
+    groups = duplicates.describe_duplicates(points, ADDRESS_POINT, *_PLACE)
     return groups.withColumnsRenamed({"names": "cities", "regions": "states"})
 
 
 def geolocation_duplicate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total the surplus address rows per class, say which can go, and log example points."""
-    groups = materialize(geolocation_duplicate_groups(spark, source_dir).drop("cities", "states"))
+    points = Exports(spark, source_dir).geolocation
+    groups = materialize(duplicates.classify_duplicates(points, ADDRESS_POINT, *_PLACE))
     for example in duplicates.duplicate_examples(groups, ADDRESS_POINT).collect():
         log.info("Example of a repeated point: %s", example.asDict())
     return duplicates.duplicate_class_summary(groups)
