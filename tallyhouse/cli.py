@@ -14,8 +14,9 @@ from tallyhouse.catalog import Job, all_jobs
 from tallyhouse.period import Period
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.versions import NotPublished
 from tallyhouse.warehouse.loading import LoadRefused
-from tallyhouse.warehouse.store import NotPublished, query_warehouse
+from tallyhouse.warehouse.store import query_warehouse
 from tallyhouse.warehouse.validation import validate_warehouse
 
 log = logging.getLogger(__name__)
@@ -65,7 +66,7 @@ def _deliver(result: DataFrame, show: int, save: str | None) -> None:
     if not save:
         result.show(show, truncate=60)
     elif save.endswith(".csv"):
-        write_csv(result, save, mode="errorifexists")
+        write_csv(result, save)
     else:
         result.write.parquet(save)
 

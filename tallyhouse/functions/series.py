@@ -7,6 +7,7 @@ window expression once for each mention, so name one as a column before using it
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -25,27 +26,41 @@ def by_date() -> WindowSpec:
     return Window.partitionBy(SERIES).orderBy(DATE)
 
 
-def _nearest_known(direction: str, expression: str) -> Column:
-    return F.expr(f"{direction}({expression}) IGNORE NULLS").over(by_date())
+def whole_series() -> WindowSpec:
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def previous_known(value: str) -> Column:
+    """The last value known before the row's own date."""
+    return F.expr(f"lag({value}) IGNORE NULLS").over(by_date())
+
+
+def next_known(value: str) -> Column:
+    """The first value known after the row's own date."""
+    return F.expr(f"lead({value}) IGNORE NULLS").over(by_date())
+
+
+def between_known(value: str) -> Column:
+    """The value at the row's date on the straight line from the previous known one to the next."""
+    known_date = f"IF({value} IS NULL, NULL, {DATE})"
+    start, end = previous_known(known_date), next_known(known_date)
+    before, after = previous_known(value), next_known(value)
+    return before + (after - before) * F.datediff(DATE, start) / F.datediff(end, start)
 
 
 def forward_fill(value: str) -> Column:
     """The value, or the last one known before it. Leading nulls stay."""
-    return F.coalesce(value, _nearest_known("lag", value))
+    return F.coalesce(value, previous_known(value))
 
 
 def backward_fill(value: str) -> Column:
     """The value, or the next one known. Trailing nulls stay."""
-    return F.coalesce(value, _nearest_known("lead", value))
+    return F.coalesce(value, next_known(value))
 
 
 def interpolate_linear(value: str) -> Column:
     """Fill inner gaps of any length linearly by day and carry the last value to the end."""
-    known_date = f"IF({value} IS NULL, NULL, {DATE})"
-    start, end = _nearest_known("lag", known_date), _nearest_known("lead", known_date)
-    before, after = _nearest_known("lag", value), _nearest_known("lead", value)
-    between = before + (after - before) * F.datediff(DATE, start) / F.datediff(end, start)
-    return F.coalesce(value, between, before)
+    return F.coalesce(value, between_known(value), previous_known(value))
 
 
 def pct_change(value: str) -> Column:
@@ -54,9 +69,11 @@ def pct_change(value: str) -> Column:
     return F.try_divide(value, previous) - 1
 
 
-def _rolling(aggregate: Callable[[str], Column], value: str, days: int) -> Column:
-    frame = by_date().rowsBetween(1 - days, 0)
-    return F.when(F.count(value).over(frame) == days, aggregate(value).over(frame))
+def _rolling(aggregate: Callable[[Column], Column], value: str, days: int) -> Column:
+    # A gap enters as NaN and spoils its windows, which is cheaper than counting their values.
+    level = F.coalesce(value, F.lit(math.nan))
+    result = aggregate(level).over(by_date().rowsBetween(1 - days, 0))
+    return F.when(F.row_number().over(by_date()) >= days, F.nanvl(result, F.lit(None)))
 
 
 def rolling_std(value: str, days: int = 7) -> Column:
@@ -66,7 +83,7 @@ def rolling_std(value: str, days: int = 7) -> Column:
 
 def rolling_mean(value: str, days: int = 30) -> Column:
     """The mean of the last `days` values; null until there are that many."""
-    return _rolling(F.avg, value, days)
+    return _rolling(F.sum, value, days) / days
 
 
 def band_flags(value: str, mean: str, band: float = 0.05) -> tuple[Column, Column]:
@@ -84,8 +101,7 @@ def change_flag(value: str) -> Column:
 
 def series_median(value: str) -> Column:
     """The exact median of the whole series."""
-    whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.percentile(value, 0.5).over(whole_series)
+    return F.percentile(value, 0.5).over(whole_series())
 
 
 def above_median(value: str, median: str | None = None) -> Column:

@@ -53,9 +53,12 @@ def _grid_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
 def _assign(points: DataFrame, centres: Sequence[Point]) -> list[Zone]:
     """One pass: the figures of every centre that is nearest to some point, in order of position."""
     centres = sorted(centres)
-    # One term per centre is compiled, and several times faster than a lambda over an array.
-    distances = ", ".join(f"pow(lat - ({y!r}D), 2) + pow(lng - ({x!r}D), 2)" for y, x in centres)
-    nearest = points.selectExpr(
+    # A term per centre is several times faster than a lambda over an array, as long as the JVM
+    # compiles the generated code. With a null check on every term it would be too long for that.
+    never_null = points.selectExpr("coalesce(lat, 0D) AS lat", "coalesce(lng, 0D) AS lng")
+    offsets = [(f"(lat - ({lat!r}D))", f"(lng - ({lng!r}D))") for lat, lng in centres]
+    distances = ", ".join(f"{north} * {north} + {east} * {east}" for north, east in offsets)
+    nearest = never_null.selectExpr(
         "*",
         f"array({distances}) AS distances",
         "array_min(distances) AS error",

@@ -106,3 +106,13 @@ def violations_by_key(checked: DataFrame, key: Sequence[str]) -> DataFrame:
     row_key = F.concat_ws(":", *(F.col(name).cast("string") for name in key))
     broken = checked.select(row_key.alias("row_key"), F.explode_outer(REASONS).alias("rule"))
     return broken.dropna(subset="rule").groupBy("row_key", "rule").agg(F.count("*").alias("row_count"))
+
+
+def violations_by_rule(checked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per `rule`: the `rejected_rows` that break it, and the `sole_cause_rows` that break no other."""
+    return (
+        checked.select(*by, F.size(REASONS).alias("broken"), F.explode_outer(REASONS).alias("rule"))
+        .dropna(subset="rule")
+        .groupBy(*by, "rule")
+        .agg(F.count("*").alias("rejected_rows"), F.expr("count_if(broken = 1) AS sole_cause_rows"))
+    )

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import flag
-from tallyhouse.functions.times import whole_days_between
+from tallyhouse.functions.times import month_start, seconds_between, whole_days_between
 from tallyhouse.operators.cleaning import parse_timestamps
-from tallyhouse.sources.schemas import DELIVERED, ESTIMATED, ORDER_TIMES, PURCHASED
+from tallyhouse.sources.schemas import DELIVERED, ESTIMATED, MILESTONES, ORDER_TIMES, PURCHASED
+
+SECONDS_PER_HOUR = 3600
+
+# The stages between one milestone of an order and the next.
+STAGES = ("approval", "handling", "transit")
 
 
 def delivery_metrics(orders: DataFrame) -> DataFrame:
@@ -29,6 +36,21 @@ def delivery_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
+def stage_hours(orders: DataFrame) -> DataFrame:
+    """The `hours` of every `stage` of raw orders by purchase month; null if unknown or negative."""
+    seconds = {
+        stage: seconds_between(start, end)
+        for stage, (start, end) in zip(STAGES, pairwise(MILESTONES.values()), strict=True)
+    }
+    return (
+        parse_timestamps(orders, ORDER_TIMES)
+        .withColumns({"month_start": month_start(F.col(PURCHASED).cast("date")), **seconds})
+        .unpivot("month_start", list(STAGES), "stage", "seconds")
+        .withColumn("hours", F.expr(f"IF(seconds >= 0, seconds / {SECONDS_PER_HOUR}, NULL)"))
+        .drop("seconds")
+    )
+
+
 def delivery_figures(in_scope: str = "true") -> list[Column]:
     """Aggregates of speed and punctuality over the orders that meet a SQL condition."""
     days = f"IF({in_scope}, delivery_days, NULL)"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import flag, or_zero, percentage
@@ -62,6 +62,34 @@ def orders_on_every_date(orders: DataFrame, days: DataFrame, period: Period) ->
     return days.join(F.broadcast(counted), DATE, "left").fillna(0, subset=[DAILY_ORDERS])
 
 
+def with_usual_orders(
+    daily: DataFrame, period: Period, by: Sequence[str] = (), weeks: int = 4
+) -> DataFrame:
+    """Add `usual_orders`: the mean of the same weekday in the `weeks` before and after each date.
+
+    This allows for both growth and the weekly rhythm. Dates of the period that `daily` lacks count
+    as zero, and dates outside it don't count.
+    """
+    same_weekday = Window.partitionBy(*by, F.weekday(DATE)).orderBy(F.unix_date(DATE))
+    around = F.sum(DAILY_ORDERS).over(same_weekday.rangeBetween(-7 * weeks, 7 * weeks))
+    before, after = (
+        F.least(F.floor(F.abs(F.datediff(DATE, F.lit(bound))) / 7), F.lit(weeks))
+        for bound in (period.start, period.end)
+    )
+    usual = F.try_divide(around - F.col(DAILY_ORDERS), before + after)
+    return daily.withColumn("usual_orders", usual)
+
+
+def peak_days(compared: DataFrame, min_ratio: float = 1.5, min_score: float = 4) -> DataFrame:
+    """The rows of `with_usual_orders` whose excess is both large and too large for chance.
+
+    The `score` is the excess in standard deviations of a Poisson count, by Anscombe's transform.
+    """
+    orders, usual = F.col(DAILY_ORDERS), F.col("usual_orders")
+    scored = compared.withColumn("score", 2 * (F.sqrt(orders + 3 / 8) - F.sqrt(usual + 3 / 8)))
+    return scored.where((orders >= usual * min_ratio) & (F.col("score") >= min_score))
+
+
 def orders_by_period(daily: DataFrame, parts: Mapping[str, Period | None]) -> DataFrame:
     """Orders per value of each calendar part, over that part's period or, without one, all time.
 

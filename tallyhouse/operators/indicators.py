@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import series
@@ -12,6 +12,7 @@ from tallyhouse.functions.numbers import or_zero, snap_to_zero
 from tallyhouse.functions.series import DATE, SERIES
 from tallyhouse.operators.calendar import date_spine
 from tallyhouse.period import ANALYSIS_PERIOD, Period
+from tallyhouse.sources.feeds import IS_OBSERVATION
 
 # The series and the feature behind each column of the indicator dimension.
 INDICATOR_COLUMNS = {
@@ -29,23 +30,28 @@ INDICATOR_COLUMNS = {
 }
 
 
-def align_daily_series(observed: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
-    """Give each series a row for every date of the period, with a null `value` where it has none.
+def _spans(observed: DataFrame, period: Period) -> DataFrame:
+    """Repeat each observation for every day until the next one, whose value and distance it gets.
 
-    Every observation expands into the days up to the next one. Only the observations are
-    shuffled, and the result stays partitioned by series for the windows that follow.
+    `_age` counts the days since the observation, and is negative before a series' first. Only the
+    observations are sorted, and the result stays partitioned by series for any windows to come.
     """
     order = series.by_date()
-    since = F.when(F.lag(DATE).over(order).isNull(), F.lit(period.start)).otherwise(F.col(DATE))
-    until = F.coalesce(F.date_sub(F.lead(DATE).over(order), 1), F.lit(period.end))
-    return (
-        observed.where(period.contains(F.col(DATE)))
-        .withColumns({"_since": since, "_until": until})
-        .withColumn("_day", F.explode(F.sequence(F.unix_date("_since"), F.unix_date("_until"))))
-        .withColumn("value", F.when(F.unix_date(DATE) == F.col("_day"), F.col("value")))
-        .withColumn(DATE, F.date_from_unix_date("_day"))
-        .select(*observed.columns)
-    )
+    to_start, to_end = (F.datediff(F.lit(day), DATE) for day in (period.start, period.end))
+    neighbours = {
+        "_first_age": F.when(F.row_number().over(order) == 1, to_start).otherwise(0),
+        "_gap": F.datediff(F.lead(DATE).over(order), DATE),
+        "_next_value": F.lead("value").over(order),
+    }
+    ages = F.sequence("_first_age", F.coalesce(F.col("_gap") - 1, to_end))
+    in_period = observed.where(period.contains(F.col(DATE)))
+    return in_period.withColumns(neighbours).withColumn("_age", F.explode(ages))
+
+
+def align_daily_series(observed: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Give each series a row for every date of the period. `value` is null where it has none."""
+    columns = {DATE: F.date_add(DATE, "_age"), "value": F.expr("IF(_age = 0, value, NULL)")}
+    return _spans(observed, period).withColumns(columns).select(*observed.columns)
 
 
 def seed_from_history(observed: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
@@ -62,7 +68,8 @@ def seed_from_history(observed: DataFrame, period: Period = ANALYSIS_PERIOD) ->
 
 def asof_series(observed: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """The value in force on each date of the period: that of the latest observation until then."""
-    return align_daily_series(observed, period).withColumn("value", series.forward_fill("value"))
+    columns = {DATE: F.date_add(DATE, "_age"), "value": F.expr("IF(_age < 0, NULL, value)")}
+    return _spans(observed, period).withColumns(columns).select(*observed.columns)
 
 
 def fill_daily(observed: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
@@ -71,21 +78,15 @@ def fill_daily(observed: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFra
     Series with a daily `frequency` drift between observations and are interpolated. Others are
     rates that hold until they are changed.
     """
-    candidates = align_daily_series(observed, period).withColumns(
-        {
-            "interpolated": series.interpolate_linear("value"),
-            "forward": series.forward_fill("value"),
-            "backward": series.backward_fill("value"),
-        }
-    )
-    return candidates.selectExpr(
+    drifts = "_age > 0 AND frequency = 'daily' AND _gap IS NOT NULL"
+    return _spans(observed, period).selectExpr(
         SERIES,
-        DATE,
-        "coalesce(IF(frequency = 'daily', interpolated, forward), backward) AS value",
-        """CASE WHEN value IS NOT NULL THEN 'observed'
-                WHEN forward IS NULL THEN 'backward'
-                WHEN frequency = 'daily' AND backward IS NOT NULL THEN 'interpolated'
-                ELSE 'forward' END AS fill_kind""",
+        f"date_add({DATE}, _age) AS {DATE}",
+        f"IF({drifts}, value + (_next_value - value) * _age / _gap, value) AS value",
+        f"""CASE WHEN _age = 0 THEN 'observed'
+                 WHEN _age < 0 THEN 'backward'
+                 WHEN {drifts} THEN 'interpolated'
+                 ELSE 'forward' END AS fill_kind""",
     )
 
 
@@ -123,12 +124,7 @@ def indicator_dimension(observed: DataFrame, period: Period = ANALYSIS_PERIOD) -
     return date_spine(observed.sparkSession, period, DATE).join(F.broadcast(wide), DATE, "left")
 
 
-def date_continuity(df: DataFrame, by: Sequence[str], day: str = DATE) -> DataFrame:
-    """Per group: the dates it spans, how many rows repeat a date and how often days are skipped.
-
-    Rows are counted per date first, so the window holds one row per day.
-    """
-    per_day = df.groupBy(*by, day).agg(F.count(day).alias("_rows"))
+def _continuity(per_day: DataFrame, by: Sequence[str], day: str, *figures: Column) -> DataFrame:
     step = F.datediff(day, F.lag(day).over(Window.partitionBy(*by).orderBy(day)))
     return (
         per_day.withColumn("_step", step)
@@ -138,5 +134,63 @@ def date_continuity(df: DataFrame, by: Sequence[str], day: str = DATE) -> DataFr
             F.count_if(F.col("_step") > 1).alias("date_gaps"),
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
+            *figures,
+        )
+    )
+
+
+def date_continuity(df: DataFrame, by: Sequence[str], day: str = DATE) -> DataFrame:
+    """Per group: the dates it spans, how many rows repeat a date and how often days are skipped.
+
+    Rows are counted per date first, so the window holds one row per day.
+    """
+    return _continuity(df.groupBy(*by, day).agg(F.count(day).alias("_rows")), by, day)
+
+
+def feed_quality(parsed_feeds: DataFrame) -> DataFrame:
+    """Per feed: its status, its valid and dropped elements, their continuity and their range."""
+    valid = F.expr(IS_OBSERVATION)
+    per_day = parsed_feeds.select(
+        SERIES,
+        F.expr("status = 'failed' AS failed"),
+        F.when(valid, F.col("elements")).otherwise(0).alias("_rows"),
+        F.expr(f"IF(status != 'failed' AND {DATE} IS NULL, elements, 0) AS dropped"),
+        *(F.when(valid, F.col(name)).alias(name) for name in (DATE, "min_value", "max_value")),
+    )
+    status = F.when(F.bool_or("failed"), "failed").when(F.count(DATE) > 0, "ok").otherwise("empty")
+    figures = [
+        status.alias("status"),
+        F.sum("_rows").alias("valid_count"),
+        F.sum("dropped").alias("dropped_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    ]
+    report = _continuity(per_day, [SERIES], DATE, *figures)
+    leading = SERIES, "status", "valid_count", "dropped_count"
+    return report.select(*leading, *report.drop(*leading).columns)
+
+
+def fill_accuracy(observed: DataFrame) -> DataFrame:
+    """Per series: the mean absolute error of each way to fill a gap, and the `best_fill`.
+
+    Every observation between two others is estimated from them, as if it were missing. Carrying
+    forward wins a tie, since it alone doesn't look ahead.
+    """
+    estimates = {
+        "forward": series.previous_known("value"),
+        "interpolated": series.between_known("value"),
+        "backward": series.next_known("value"),
+    }
+    errors = {kind: F.avg(F.abs(F.col(kind) - F.col("value"))) for kind in estimates}
+    good_enough = F.least(*errors.values()) + series.TOLERANCE
+    best = F.coalesce(*(F.when(error <= good_enough, kind) for kind, error in errors.items()))
+    return (
+        observed.withColumns(estimates)
+        .dropna(subset="interpolated")
+        .groupBy(SERIES, "frequency")
+        .agg(
+            F.count("*").alias("tested_count"),
+            *(error.alias(f"{kind}_error") for kind, error in errors.items()),
+            best.alias("best_fill"),
         )
     )

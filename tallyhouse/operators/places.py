@@ -12,7 +12,7 @@ from tallyhouse.functions.numbers import finite
 from tallyhouse.functions.text import fold_text
 from tallyhouse.operators.combining import join_summary
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.quantiles import describe_groups
+from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranking import most_frequent
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.sources.workspace import materialize
@@ -84,7 +84,7 @@ def zip_centres(geolocation: DataFrame) -> DataFrame:
     points = without_prefix(geolocation, "geolocation").select(ZIP, "lat", "lng")
     valid = points.where(F.col(ZIP).isNotNull() & is_valid_position("lat", "lng"))
     coordinates = materialize(valid.distinct()).unpivot(ZIP, ["lat", "lng"], "axis", "degrees")
-    medians = describe_groups(coordinates, [ZIP, "axis"], "degrees", {"median": 0.5})
+    medians = exact_quantiles(coordinates, [ZIP, "axis"], "degrees", {"median": 0.5})
     return medians.groupBy(ZIP).agg(
         F.expr("max(median) FILTER (WHERE axis = 'lat') AS lat"),
         F.expr("max(median) FILTER (WHERE axis = 'lng') AS lng"),
@@ -105,6 +105,19 @@ def zip_names(geolocation: DataFrame) -> DataFrame:
     )
 
 
+def state_mismatches(parties: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """The parties whose `state` is not the `zip_state` that most sightings of their prefix give."""
+    usual = (
+        without_prefix(geolocation, "geolocation")
+        .dropna(subset=[ZIP, "state"])
+        .groupBy(ZIP, "state")
+        .count()
+        .groupBy(ZIP)
+        .agg(most_frequent("state", "count").alias("zip_state"))
+    )
+    return join_summary(parties, usual, [ZIP]).where("state IS DISTINCT FROM zip_state")
+
+
 def city_keys(geolocation: DataFrame) -> DataFrame:
     """Per state and folded city name: its rows, its spellings and the usual one."""
     spellings = (

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import flag, or_zero, percentage
+from tallyhouse.functions.numbers import finite, flag, or_zero, percentage
 from tallyhouse.functions.sketches import distinct_sketch
-from tallyhouse.functions.times import whole_days_between
-from tallyhouse.operators.combining import aggregate_into_rows, union_all
-from tallyhouse.operators.quantiles import describe_groups
+from tallyhouse.functions.times import parse_time, whole_days_between
+from tallyhouse.operators.combining import aggregate_into_rows, broadcast_if_small, union_all
+from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.sources.tables import literal_table
 
 DAYS_PER_YEAR = 365.25
@@ -127,6 +127,17 @@ def time_range(df: DataFrame, time: str) -> DataFrame:
     return bounds.withColumns({"span_days": days, "span_years": F.round(days / DAYS_PER_YEAR, 1)})
 
 
+def unreadable_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The text that is not a time, by column and `pattern`: 9 for a digit and a for a word."""
+    pattern = F.regexp_replace(F.regexp_replace("text", "[0-9]", "9"), "[A-Za-z]+", "a")
+    return (
+        df.unpivot([], list(columns), "column_name", "text")
+        .where(F.col("text").isNotNull() & parse_time("text").isNull())
+        .groupBy("column_name", pattern.alias("pattern"))
+        .agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
+    )
+
+
 def missing_values(df: DataFrame) -> DataFrame:
     """The number and share of missing values in each column that has any."""
     return column_counts(df).where("null_count > 0").select("column_name", "null_count", "null_pct")
@@ -161,13 +172,48 @@ def domain_audit(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFram
     return value_distribution(df, column).withColumn("is_allowed", is_allowed)
 
 
+def _moments(column: str, number: int) -> list[Column]:
+    value = finite(column)
+    return [
+        F.lit(number).alias("measure"),
+        F.count(value).alias("value_count"),
+        F.count_if(value.isNull()).alias("null_count"),
+        F.avg(value).alias("mean_value"),
+        F.stddev_samp(value).alias("std_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    ]
+
+
 def describe_measures(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Counts, mean, spread and exact quartiles of every floating-point column of the tables."""
-    measures = []
+    """Counts, mean, spread and exact quartiles of every floating-point column of the tables.
+
+    The columns are numbered and stacked, so they all share the passes that find the quartiles.
+    Those run at once.
+    """
+    moments, values, measures = [], [], 0
     for table, df in tables.items():
         if columns := [name for name, kind in df.dtypes if kind in _FLOATING]:
-            cells = df.unpivot([], columns, "column_name", "value")
-            measures.append(cells.withColumn("table_name", F.lit(table)))
-    quartiles = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
-    described = describe_groups(union_all(measures), ["table_name", "column_name"], "value", quartiles)
-    return described.select(*described.drop("max_value").columns, "max_value")
+            figures = {name: _moments(name, n) for n, name in enumerate(columns, start=measures)}
+            label = F.lit(table).alias("table_name")
+            moments.append(aggregate_into_rows(df, "column_name", figures, label))
+            cells = df.select(F.posexplode(F.array(*columns)))
+            values.append(cells.selectExpr(f"pos + {measures} AS measure", "col AS value"))
+            measures += len(columns)
+    fractions = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
+    quartiles = exact_quantiles(union_all(values), ["measure"], "value", fractions)
+    return (
+        union_all(moments)
+        .join(broadcast_if_small(quartiles.drop("value_count"), measures), "measure", "left")
+        .select(
+            "table_name",
+            "column_name",
+            "value_count",
+            "null_count",
+            "mean_value",
+            "std_value",
+            "min_value",
+            *fractions,
+            "max_value",
+        )
+    )

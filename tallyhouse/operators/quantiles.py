@@ -2,16 +2,16 @@
 
 Spark's exact `percentile` holds a group's values in one task. Here a *bracket* is a range of a
 group's values that contains some of the wanted ranks, together with the number of values below
-it. A group starts as one bracket. While a bracket is too large to sort, a histogram pass replaces
-it by the few bins that hold its ranks, which shrinks it about a thousandfold. Only counts are
-shuffled until the end, when the small brackets that remain are sorted.
+it. A histogram on a logarithmic scale finds the first brackets. While one is too large to sort, a
+further pass replaces it by the few of its own bins that hold its ranks, which shrinks it about a
+thousandfold. Only counts are shuffled until the end, when the small brackets left are sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite
@@ -19,7 +19,7 @@ from tallyhouse.operators.combining import broadcast_if_small, join_summary, uni
 from tallyhouse.sources.workspace import materialize_measured
 
 SORT_LIMIT = 100_000
-BINS = 2048
+BINS = 1024
 
 _BRACKET = ("value_count", "low", "high", "below", "size")
 
@@ -33,7 +33,7 @@ def _holds(rank: str) -> str:
     return f"{rank} BETWEEN below AND below + size - 1"
 
 
-def _ranks(fractions: Iterable[float]) -> list[str]:
+def _ranks(fractions: Collection[float]) -> list[str]:
     return [f"{side}{_position(p)}" for p in fractions for side in ("floor", "ceil")]
 
 
@@ -41,57 +41,64 @@ def _inside(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFr
     return join_summary(values, brackets, by, also=F.expr("_value BETWEEN low AND high"))
 
 
-def _split(inside: DataFrame, by: Sequence[str], fractions: Iterable[float]) -> DataFrame:
-    """Replace brackets by those of their equal-width bins that hold a wanted rank."""
-    # Halving avoids overflow. The top value gets a bin of its own, so every pass makes progress.
-    share = "try_divide(_value / 2 - low / 2, high / 2 - low / 2)"
-    bin_number = F.expr(f"IF(_value = high, {BINS + 1}, floor({share} * {BINS}))")
-    bins = inside.groupBy(*by, "value_count", "below", bin_number.alias("_bin")).agg(
-        F.min("_value").alias("low"), F.max("_value").alias("high"), F.count("*").alias("size")
+def _histogram(values: DataFrame, keys: Sequence[str], bin_number: Column) -> DataFrame:
+    bins = values.groupBy(*keys, bin_number.alias("_bin")).agg(
+        F.min("_value").alias("low"), F.max("_value").alias("high"), F.count("_value").alias("size")
     )
+    return bins.where("size > 0")
+
+
+def _wanted_bins(bins: DataFrame, by: Sequence[str], fractions: Collection[float]) -> DataFrame:
+    """The bins that hold a wanted rank, as brackets. `below` is that of the bracket they split."""
     so_far = F.sum("size").over(Window.partitionBy(*by, "below").orderBy("_bin"))
     placed = bins.withColumn("below", F.col("below") + so_far - F.col("size"))
     return placed.where(" OR ".join(map(_holds, _ranks(fractions)))).select(*by, *_BRACKET)
 
 
-def _interpolated(fraction: float) -> str:
-    """SQL that aggregates a group's sorted brackets into one quantile."""
+def _logarithmic_bins(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bins about 0.1% wide. They need no bounds in advance, and outliers don't widen them."""
+    bins = _histogram(values, by, F.floor(F.sign("_value") * F.log1p(F.abs("_value")) * BINS))
+    total = F.sum("size").over(Window.partitionBy(*by))
+    return bins.withColumns({"value_count": total, "below": F.lit(0)})
+
+
+def _equal_bins(inside: DataFrame, by: Sequence[str]) -> DataFrame:
+    # Halving avoids overflow. The top value gets a bin of its own, so every pass makes progress.
+    share = "try_divide(_value / 2 - low / 2, high / 2 - low / 2)"
+    bin_number = F.expr(f"IF(_value = high, {BINS + 1}, floor({share} * {BINS}))")
+    return _histogram(inside, [*by, "value_count", "below"], bin_number)
+
+
+def _interpolated(fraction: float) -> Column:
+    """Aggregate a group's sorted brackets into one quantile."""
     lower, upper = (
         f"max(IF({_holds(rank)}, coalesce(get(sorted, int({rank} - below)), low), NULL))"
         for rank in _ranks([fraction])
     )
-    return f"{lower} + ({upper} - {lower}) * max({_position(fraction)} % 1)"
+    return F.expr(f"{lower} + ({upper} - {lower}) * max({_position(fraction)} % 1)")
 
 
-def describe_groups(
+def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
     sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
-    """Per group: counts, mean, spread, bounds and the named quantiles, interpolated linearly.
+    """For every group with values: its `value_count` and the named quantiles, interpolated.
 
     NaN and infinities count as missing. No task sorts more than `sort_limit` values of a group.
     The counting passes run at once and each reads `df`, so materialize an input that is costly.
     """
     values = df.select(*by, finite(F.col(value).cast("double")).alias("_value"))
+    fractions = quantiles.values()
     too_large = F.expr(f"size > {sort_limit} AND low < high")
-    summary, counted = materialize_measured(
-        values.groupBy(*by).agg(
-            F.count("_value").alias("size"),
-            F.count_if(F.isnull("_value")).alias("null_count"),
-            F.avg("_value").alias("mean_value"),
-            F.stddev_samp("_value").alias("std_value"),
-            F.min("_value").alias("low"),
-            F.max("_value").alias("high"),
-        ),
-        too_large=F.count_if(too_large),
+    brackets, counted = materialize_measured(
+        _wanted_bins(_logarithmic_bins(values, by), by, fractions), too_large=F.count_if(too_large)
     )
-    brackets = summary.selectExpr(*by, "size AS value_count", "low", "high", "0L AS below", "size")
     while counted["too_large"]:
         large = broadcast_if_small(brackets.where(too_large), counted["too_large"])
-        narrowed = _split(_inside(values, large, by), by, quantiles.values())
+        narrowed = _wanted_bins(_equal_bins(_inside(values, large, by), by), by, fractions)
         brackets, counted = materialize_measured(
             brackets.where(~too_large).unionByName(narrowed), too_large=F.count_if(too_large)
         )
@@ -102,10 +109,8 @@ def describe_groups(
         .groupBy(*by, *_BRACKET)
         .agg(F.sort_array(F.collect_list("_value")).alias("sorted"))
     )
-    found = (
+    return (
         union_all([in_order, brackets.where("low = high")])
-        .groupBy(*by)
-        .agg(*(F.expr(_interpolated(p)).alias(name) for name, p in quantiles.items()))
+        .groupBy(*by, "value_count")
+        .agg(*(_interpolated(fraction).alias(name) for name, fraction in quantiles.items()))
     )
-    names = {"size": "value_count", "low": "min_value", "high": "max_value"}
-    return join_summary(summary.withColumnsRenamed(names), found, by, "left")

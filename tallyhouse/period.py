@@ -35,7 +35,7 @@ class Period:
 
     def contains(self, day: Column) -> Column:
         """Whether a date lies in the period."""
-        return day.between(self.start, self.end)
+        return day.between(self.start.isoformat(), self.end.isoformat())
 
     def contains_sql(self, day: str) -> str:
         """The same test as SQL, on a SQL expression."""

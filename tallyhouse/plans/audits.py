@@ -14,23 +14,15 @@ from tallyhouse.operators.categories import category_sales_impact
 from tallyhouse.operators.checks import run_checks
 from tallyhouse.operators.cleaning import parse_timestamps
 from tallyhouse.operators.combining import union_all
-from tallyhouse.operators.constraints import violations_by_key
+from tallyhouse.operators.constraints import REASONS, violations_by_key, violations_by_rule
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.schemas import APPROVED, CATEGORY, DELIVERED, HANDED_TO_CARRIER, PURCHASED
+from tallyhouse.sources.schemas import CATEGORY, MILESTONES, RAW_EXPORTS
 from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.tables import ORDER_STATUSES, TABLES
 from tallyhouse.warehouse.validation import LINKS, VALIDATION_SUITE
 from tallyhouse.warehouse.views import VIEWS
 
-# The steps of an order in the sequence in which they should happen.
-MILESTONES = {
-    "purchase": PURCHASED,
-    "approval": APPROVED,
-    "carrier": HANDED_TO_CARRIER,
-    "delivery": DELIVERED,
-}
-
 
 def validation_report(
     spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
@@ -53,6 +45,17 @@ def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def load_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the rows that each rule would keep out of the warehouse, to see which repair pays."""
+    staging = Staging(Exports(spark, source_dir))
+    checked = union_all(
+        staging.checked(name).select(F.lit(name).alias("table_name"), REASONS)
+        for name, table in TABLES.items()
+        if table.export in RAW_EXPORTS
+    )
+    return violations_by_rule(checked, by=["table_name"])
+
+
 def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the key values that point nowhere, link by link, for the owners of the sources."""
     exports = Exports(spark, source_dir)

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import great_circle_km
-from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.numbers import finite, percentage, sum_money
 from tallyhouse.operators.cleaning import scored_reviews
 from tallyhouse.operators.combining import aggregate_into_rows, broadcast_if_small
-from tallyhouse.operators.delivery import delivery_figures, delivery_metrics
-from tallyhouse.operators.demand import with_customer
+from tallyhouse.operators.delivery import delivery_figures, delivery_metrics, stage_hours
+from tallyhouse.operators.demand import dated_orders, with_customer
 from tallyhouse.operators.places import ZIP, without_prefix, zip_centres
+from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.workspace import materialize_measured
+from tallyhouse.sources.workspace import materialize, materialize_measured
 from tallyhouse.stats import assumption
 from tallyhouse.stats.means import ttest_one_sample
 from tallyhouse.stats.normality import shapiro_wilk
@@ -50,6 +52,40 @@ def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def delivery_stage_durations(
+    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+) -> DataFrame:
+    """Show month by month whether orders wait on approval, on the seller or on the carrier."""
+    stages = materialize(stage_hours(dated_orders(Exports(spark, source_dir).orders, period)))
+    fractions = {"median_hours": 0.5, "p90_hours": 0.9}
+    durations = exact_quantiles(stages, ["month_start", "stage"], "hours", fractions)
+    return durations.withColumnRenamed("value_count", "order_count")
+
+
+def delivery_route_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate the speed, punctuality and freight of every route from a seller's state to a buyer's.
+
+    An order counts once on a route, however many of its items take it.
+    """
+    exports = Exports(spark, source_dir)
+    shipments = (
+        exports.items.join(exports.sellers.dropna(subset="seller_state"), "seller_id")
+        .groupBy("order_id", "seller_state")
+        .agg(sum_money("price").alias("price"), sum_money("freight_value").alias("freight"))
+    )
+    orders = with_customer(delivery_metrics(exports.orders), exports.customers, STATE)
+    return (
+        shipments.join(orders, "order_id")
+        .groupBy("seller_state", STATE)
+        .agg(
+            F.count("*").alias("order_count"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+            F.avg(F.col("on_time_delivery") * 100).alias("on_time_pct"),
+            percentage(F.sum("freight"), F.sum("price")).alias("freight_pct"),
+        )
+    )
+
+
 def delivery_estimate_bias(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test for every seller whether orders arrive, on average, before or after the promised day."""
     exports = Exports(spark, source_dir)

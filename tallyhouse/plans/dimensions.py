@@ -12,17 +12,17 @@ from tallyhouse.operators.indicators import date_continuity, indicator_dimension
 from tallyhouse.operators.profiling import missing_values
 from tallyhouse.operators.states import enrich_states
 from tallyhouse.period import ANALYSIS_PERIOD, Period
-from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.feeds import observations, parse_and_report_feeds, warehouse_feeds
+from tallyhouse.sources.versions import replace_csv
 from tallyhouse.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
 
 def _publish(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Replace `<output_dir>/<name>.csv` and return what can be read back from it."""
-    return write_csv(df, (output_folder(df.sparkSession, output_dir, name) / f"{name}.csv").path)
+    """Replace the dataset `<output_dir>/<name>` and return what can be read back from it."""
+    return replace_csv(df, output_folder(df.sparkSession, output_dir, name) / name)
 
 
 def _report_gaps(df: DataFrame, name: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +34,7 @@ def indicator_quality_report(
     spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Say for every feed whether it arrived, what it covers, and how often dates repeat or jump."""
-    feeds = parse_feeds(_feeds(spark, source_dir), period).selectExpr(
-        SERIES,
-        "status",
-        "bigint(coalesce(array_size(valid), 0)) AS valid_count",
-        "dropped_count",
-        "array_min(valid.value) AS min_value",
-        "array_max(valid.value) AS max_value",
-        "valid.date AS dates",
-    )
-    dated = feeds.withColumn(DATE, F.explode_outer("dates"))
-    report = indicators.date_continuity(dated, by=feeds.drop("dates").columns)
-    bounds = "min_value", "max_value"
-    return report.select(*report.drop(*bounds).columns, *bounds)
+    return indicators.feed_quality(parse_feeds(_feeds(spark, source_dir), period))
 
 
 def indicator_daily_fill(
@@ -55,6 +45,27 @@ def indicator_daily_fill(
     return indicators.fill_daily(observed, period)
 
 
+def indicator_values_in_force(
+    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+) -> DataFrame:
+    """Give every series the value that was known on each date, and its age in days.
+
+    Unlike the daily fill this never looks ahead, so a forecast can be tested with it. Observations
+    from before the period count, and a series starts with its first.
+    """
+    history = observations(parse_feeds(_feeds(spark, source_dir), Period(date.min, period.end)))
+    seeded = indicators.seed_from_history(history.withColumn("observed_on", F.col(DATE)), period)
+    in_force = indicators.asof_series(seeded, period).dropna(subset="value")
+    return in_force.select(SERIES, DATE, "value", F.datediff(DATE, "observed_on").alias("age_days"))
+
+
+def indicator_fill_accuracy(
+    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+) -> DataFrame:
+    """Measure on every series' own observations which way of filling gaps suits it best."""
+    return indicators.fill_accuracy(observations(parse_feeds(_feeds(spark, source_dir), period)))
+
+
 def indicator_rolling_features(
     spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:

@@ -19,7 +19,15 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_files import describe_csv
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.schemas import CATEGORY, EXPORT_SCHEMAS, PURCHASED, RAW_EXPORTS
+from tallyhouse.sources.schemas import (
+    CATEGORY,
+    EXPORT_SCHEMAS,
+    ITEM_TIMES,
+    ORDER_TIMES,
+    PURCHASED,
+    RAW_EXPORTS,
+    REVIEW_TIMES,
+)
 from tallyhouse.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -29,13 +37,15 @@ _INVENTORY_SCHEMA = """
     size_bytes bigint"""
 
 
+def _labelled(report: DataFrame, name: str) -> DataFrame:
+    return report.select(F.lit(name).alias("table_name"), "*")
+
+
 def _each_export(
     exports: Exports, names: Iterable[str], report: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    def labelled(name: str) -> DataFrame:
-        return report(exports[name]).select(F.lit(name).alias("table_name"), "*")
-
-    return union_all(concurrently(exports.spark, labelled, names))
+    reports = concurrently(exports.spark, lambda name: _labelled(report(exports[name]), name), names)
+    return union_all(reports)
 
 
 def dataset_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,6 +86,16 @@ def missing_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _each_export(Exports(spark, source_dir), EXPORT_SCHEMAS, profiling.missing_values)
 
 
+def unreadable_time_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the times that cannot be read by their shape, to tell other layouts from junk."""
+    exports = Exports(spark, source_dir)
+    times = {"raw_orders": ORDER_TIMES, "raw_order_items": ITEM_TIMES, "raw_reviews": REVIEW_TIMES}
+    return union_all(
+        _labelled(profiling.unreadable_times(exports[name], columns), name)
+        for name, columns in times.items()
+    )
+
+
 def approx_id_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate how unique every id column is, without shuffling a single id."""
     with_ids = [name for name in RAW_EXPORTS if name != "raw_geolocation"]

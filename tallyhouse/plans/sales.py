@@ -17,7 +17,7 @@ from tallyhouse.operators.demand import dated_orders, dated_sales, with_customer
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.tables import replace_table
+from tallyhouse.sources.versions import replace_table
 from tallyhouse.sources.workspace import output_folder
 
 SALES_FLAGS = (
@@ -76,7 +76,7 @@ def revenue_cube(
         .cube(*dimensions)
         .agg(orders_counted.alias("order_count"), *totals)
     )
-    return replace_table(cube, (output_folder(spark, output_dir, "sales") / "revenue_cube").path)
+    return replace_table(cube, output_folder(spark, output_dir, "sales") / "revenue_cube")
 
 
 def monthly_sales_trend(
@@ -142,6 +142,28 @@ def holiday_sales_impact(
     )
 
 
+def payment_method_mix(
+    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+) -> DataFrame:
+    """Follow each way of paying month by month: its takings, their share and its instalments.
+
+    Payment types are matched regardless of case, and a missing one is "unknown".
+    """
+    exports = Exports(spark, source_dir)
+    method = F.coalesce(F.lower("payment_type"), F.lit(UNKNOWN))
+    month_total = F.sum("amount_paid").over(Window.partitionBy("month_start"))
+    return (
+        exports.payments.join(dated_orders(exports.orders, period), "order_id")
+        .groupBy(month_start(DATE).alias("month_start"), method.alias("payment_type"))
+        .agg(
+            F.count("*").alias("payment_count"),
+            F.avg("payment_installments").alias("avg_installments"),
+            sum_money("payment_value").alias("amount_paid"),
+        )
+        .withColumn("amount_pct", percentage("amount_paid", month_total))
+    )
+
+
 def top_products_by_category(spark: SparkSession, source_dir: str, *, k: int = 10) -> DataFrame:
     """Rank each category's best sellers by revenue, with their share of the category."""
     exports = Exports(spark, source_dir)

@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import percentage
 from tallyhouse.operators import calendar, demand
 from tallyhouse.operators.calendar import DATE
 from tallyhouse.operators.cleaning import add_purchase_date
@@ -105,3 +106,44 @@ def day_24_segment_boxes(
         "whisker_high",
         "coalesce(outlier_count, 0) AS outlier_count",
     )
+
+
+def demand_peaks_by_state(
+    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+) -> DataFrame:
+    """Find each state's unusually busy dates, with the `occasion` if the calendar knows one.
+
+    A peak without an occasion points to a feature that the calendar lacks, or to faulty data.
+    """
+    exports, state = Exports(spark, source_dir), "customer_state"
+    orders = demand.with_customer(dated_orders(exports.orders, period), exports.customers, state)
+    peaks = demand.peak_days(demand.with_usual_orders(daily_orders(orders, [state]), period, [state]))
+    return calendar.with_calendar(
+        peaks, calendar.calendar_dimension(exports.holidays, period)
+    ).selectExpr(
+        *peaks.columns,
+        """CASE WHEN is_shopping_holiday = 1 THEN 'shopping holiday'
+                WHEN is_holiday = 1 THEN 'holiday'
+                WHEN day_of_month = 24 THEN 'day 24'
+                WHEN is_major_event = 1 THEN 'major event' END AS occasion""",
+    )
+
+
+def holiday_run_up(
+    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD, days: int = 7
+) -> DataFrame:
+    """Trace orders through the `days` before and after each holiday, against their usual level."""
+    exports = Exports(spark, source_dir)
+    daily = demand.orders_on_every_date(exports.orders, calendar.date_spine(spark, period), period)
+    return (
+        exports.holidays.withColumn("days_after", F.explode(F.sequence(F.lit(-days), F.lit(days))))
+        .withColumn(DATE, F.date_add("holiday_date", "days_after"))
+        .join(F.broadcast(demand.with_usual_orders(daily, period)), DATE)
+        .groupBy("holiday_name", "days_after")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.avg(DAILY_ORDERS).alias("mean_orders"),
+            F.avg("usual_orders").alias("usual_orders"),
+        )
+        .withColumn("lift_pct", percentage("mean_orders", "usual_orders") - 100)
+    )

@@ -55,17 +55,12 @@ def csv_layouts(spark: SparkSession, path: str) -> list[Layout]:
     rewrites the line breaks inside quoted values.
     """
     lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    headers = (
-        lines.select(
-            "value",
-            "_metadata.file_path",
-            "_metadata.file_size",
-            F.monotonically_increasing_id().alias("line"),
-        )
-        .groupBy("file_path", "file_size")
-        .agg(F.min_by("value", "line").alias("header"))
+    numbered = lines.select("*", "_metadata.*", F.monotonically_increasing_id().alias("line"))
+    # With a set among the aggregates Spark groups by hashing; without, it would sort every line.
+    headers = numbered.groupBy("file_path").agg(
+        F.min_by("value", "line").alias("header"), F.collect_set("file_size")[0].alias("size")
     )
-    groups = headers.groupBy("header").agg(F.collect_list(_path("file_path")), F.sum("file_size"))
+    groups = headers.groupBy("header").agg(F.collect_list(_path("file_path")), F.sum("size"))
     layouts = [
         Layout(
             columns=next(csv.reader([header.removeprefix("\ufeff")])),
@@ -179,8 +174,8 @@ def describe_csv(spark: SparkSession, path: str) -> tuple[int, list[str], int]:
     return records, columns, sum(layout.size_bytes for layout in layouts)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write UTF-8 header CSV and return its rows as read back with a declared schema.
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write UTF-8 header CSV to a new folder and read it back with a declared schema.
 
     Text is kept exactly, except that CSV cannot tell empty text from null. Arrays become JSON.
     """
@@ -193,5 +188,5 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     }
     keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    flat.write.mode(mode).options(**dialect, **keep_blanks).csv(path)
+    flat.write.options(**dialect, **keep_blanks).csv(path)
     return df.sparkSession.read.schema(flat.schema).options(**dialect, multiLine=True).csv(path)

@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero, parse_number
+from tallyhouse.functions.numbers import parse_number
+from tallyhouse.functions.series import whole_series
 from tallyhouse.functions.times import parse_day_first_date
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.tables import literal_table
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 
 HTTP_OK = 200
 NAMES_IN_LOG = 20
+IS_OBSERVATION = "status = 'ok' AND date IS NOT NULL"
 
 # The publisher's code and the frequency of the series that the warehouse carries.
 WAREHOUSE_SERIES = {
@@ -27,6 +29,7 @@ WAREHOUSE_SERIES = {
     "ipca_inflation": (433, "monthly"),
 }
 
+_FEED = ("series_name", "series_code", "frequency")
 _ENVELOPE = "elements array<struct<data: string, valor: string>>, complete boolean, broken string"
 
 
@@ -62,59 +65,67 @@ def _envelope(body: Column) -> Column:
     return F.from_json(wrapped, _ENVELOPE, options)
 
 
-def _read_element(element: Column) -> Column:
-    return F.struct(
-        parse_day_first_date(element["data"]).alias("date"),
-        parse_number(element["valor"]).alias("value"),
-        (element.isNotNull() & element["data"].isNull()).alias("undated"),
+def _elements(feeds: DataFrame) -> DataFrame:
+    """Every element with its `position`, `date` and `value`; a row of nulls if a feed has none.
+
+    A row is `damning` if it shows that its feed cannot be trusted.
+    """
+    envelope = _envelope(F.when(F.col("http_status") == HTTP_OK, F.col("body")))
+    array = F.expr("IF(envelope.complete AND envelope.broken IS NULL, envelope.elements, NULL)")
+    misshapen = "element IS NULL OR (element.data IS NOT NULL AND date IS NULL)"
+    return (
+        feeds.withColumn("envelope", envelope)
+        .select(*_FEED, array.isNull().alias("unreadable"), array.alias("array"))
+        .select(*_FEED, "unreadable", F.posexplode_outer("array").alias("position", "element"))
+        .withColumn("date", parse_day_first_date("element.data"))
+        .withColumn("value", parse_number("element.valor"))
+        .withColumn("damning", F.expr(f"IF(position IS NULL, unreadable, {misshapen})"))
     )
 
 
 def parse_feeds(feeds: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
-    """One row per feed with its `status`, its `valid` elements in order and a `dropped_count`.
+    """Per series and `date`: the valid `elements`, their last `value` and range, and a `status`.
 
-    A feed has "failed" if the request did, if the body is not a whole array of objects, or if a
-    date in it is impossible, since then none of its dates can be trusted. It is "empty" if no
-    element has a number and a date in the period, and "ok" otherwise.
+    An element is valid if it has a number and a date in the period. All others are counted under
+    a null date, so every feed has a row. A feed has "failed" if the request did, if the body is
+    not a whole array of objects, or if a date in it is impossible, since then none of its dates
+    can be trusted. It is "empty" without a valid element, and "ok" otherwise.
     """
-    envelope = _envelope(F.when(F.col("http_status") == HTTP_OK, F.col("body")))
-    elements = F.expr("IF(envelope.complete AND envelope.broken IS NULL, envelope.elements, NULL)")
-    trusted = F.forall("parsed", lambda e: e["date"].isNotNull() | e["undated"])
-    usable = F.filter("parsed", lambda e: period.contains(e["date"]) & e["value"].isNotNull())
-    valid_count = F.array_size("valid")
-    status = F.when(valid_count > 0, "ok").when(valid_count == 0, "empty").otherwise("failed")
-    return (
-        feeds.withColumn("envelope", envelope)
-        .withColumn("parsed", F.transform(elements, _read_element))
-        .withColumn("valid", F.when(trusted, usable))
-        .select(
-            "series_name",
-            "series_code",
-            "frequency",
-            status.alias("status"),
-            or_zero(F.array_size("parsed") - valid_count).cast("long").alias("dropped_count"),
-            "valid",
+    valid = period.contains(F.col("date")) & F.col("value").isNotNull()
+    per_date = (
+        _elements(feeds)
+        .groupBy(*_FEED, F.when(valid, F.col("date")).alias("date"))
+        .agg(
+            F.max_by("value", "position").alias("value"),
+            F.count("position").alias("elements"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.bool_or("damning").alias("damning"),
         )
     )
+    status = (
+        F.when(F.max("damning").over(whole_series()), "failed")
+        .when(F.count("date").over(whole_series()) == 0, "empty")
+        .otherwise("ok")
+    )
+    return per_date.withColumn("status", status).drop("damning")
 
 
 def parse_and_report_feeds(feeds: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """`parse_feeds`, computed once, with a warning about the series that will be skipped."""
-    skipped = F.col("status") != "ok"
-    parsed, counts = materialize_measured(parse_feeds(feeds, period), skipped=F.count_if(skipped))
-    if counts["skipped"]:
-        first = parsed.where(skipped).select("series_name", "status").orderBy("series_name")
-        named = ", ".join(f"{name} ({status})" for name, status in first.take(NAMES_IN_LOG))
-        log.warning("Skipping %d of %d series: %s", counts["skipped"], counts["rows"], named)
+    parsed, counts = materialize_measured(
+        parse_feeds(feeds, period), unusable=F.expr("count_if(status != 'ok')")
+    )
+    if counts["unusable"]:
+        skipped = parsed.where("status != 'ok'").select("series_name", "status").distinct()
+        first = skipped.orderBy("series_name").take(NAMES_IN_LOG + 1)
+        named = ", ".join(f"{name} ({status})" for name, status in first[:NAMES_IN_LOG])
+        rest = "; indicator_quality_report lists the rest" if first[NAMES_IN_LOG:] else ""
+        log.warning("Skipping series: %s%s", named, rest)
     return parsed
 
 
 def observations(parsed_feeds: DataFrame) -> DataFrame:
     """One row per series and date. A later element for a date is a revision and wins."""
-    # The outer explode keeps Spark from inferring a filter that would parse every body again.
-    elements = parsed_feeds.select("*", F.posexplode_outer("valid").alias("position", "element"))
-    return (
-        elements.where(F.col("position").isNotNull())
-        .groupBy("series_name", F.col("element.date").alias("date"), "series_code", "frequency")
-        .agg(F.max_by("element.value", "position").alias("value"))
-    )
+    usable = parsed_feeds.where(IS_OBSERVATION)
+    return usable.select("series_name", "date", "series_code", "frequency", "value")

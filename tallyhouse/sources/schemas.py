@@ -47,7 +47,16 @@ HANDED_TO_CARRIER = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 ORDER_TIMES = (PURCHASED, APPROVED, HANDED_TO_CARRIER, DELIVERED, ESTIMATED)
+ITEM_TIMES = ("shipping_limit_date",)
 REVIEW_TIMES = ("review_creation_date", "review_answer_timestamp")
 
+# The steps of an order in the sequence in which they should happen.
+MILESTONES = {
+    "purchase": PURCHASED,
+    "approval": APPROVED,
+    "carrier": HANDED_TO_CARRIER,
+    "delivery": DELIVERED,
+}
+
 CATEGORY = "product_category_name"
 ADDRESS_POINT = ("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")

@@ -26,9 +26,9 @@ def literal_table(
     return spark.range(1, numPartitions=1).select(F.inline(constants))
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` in place of the earlier table and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to a new folder and return the stored rows."""
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

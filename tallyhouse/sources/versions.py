@@ -1,15 +1,15 @@
-"""All-or-nothing writes on plain Parquet folders.
+"""All-or-nothing writes on plain folders.
 
 Every write goes to a new numbered folder and becomes visible through one empty marker file.
 Nothing is renamed or overwritten, so this also holds on object stores and readers are never
-disturbed. Earlier versions are left for the storage's own retention rules. One writer at a time.
+disturbed. Earlier versions are left for the owner of the storage to clear. One writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,13 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import dedup_keep_first
+from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.tables import literal_table
+from tallyhouse.sources.tables import literal_table, write_parquet
+
+# Reduces the rows of several batches, which carry their batch's `_version`, to one per key.
+Merge = Callable[[DataFrame], DataFrame]
 
 _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
+class NotPublished(LookupError):
+    """Something was asked for that no finished job has written."""
+
+
 @dataclass(frozen=True)
 class Versions:
     """The versions kept in one folder."""
@@ -37,6 +45,12 @@ class Versions:
             if name and (folder / _MARKER).exists():
                 yield int(name[1]), folder
 
+    def current(self) -> Location:
+        """The folder of the version that readers should use."""
+        for _, folder in self.newest_first():
+            return folder
+        raise NotPublished(f"Nothing has been published in {self.root.path}")
+
     def next_number(self) -> int:
         return next((number + 1 for number, _ in self.newest_first()), 0)
 
@@ -53,23 +67,40 @@ class Versions:
         (folder / _MARKER).touch()
 
 
+def replace_table(df: DataFrame, table: Location) -> DataFrame:
+    """Publish `df` as Parquet in place of the table's earlier rows, and read it back."""
+    with Versions(table).draft() as folder:
+        return write_parquet(df, folder.path)
+
+
+def replace_csv(df: DataFrame, dataset: Location) -> DataFrame:
+    """Publish `df` as header CSV in place of the dataset's earlier rows, and read it back."""
+    with Versions(dataset).draft() as folder:
+        return write_csv(df, folder.path)
+
+
+def latest_by(*key: str) -> Merge:
+    """A later batch's row replaces that of an earlier one."""
+    return lambda rows: dedup_keep_first(rows, key, [F.desc("_version")])
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table that changes batch by batch, at a cost that follows the batch and not the table.
 
-    Without a `key` a batch adds rows. With one it replaces the rows that have its keys, and every
-    `snapshot_every` batches the whole table is written out so that reads stay short.
+    Without a `merge` a batch adds rows. With one, a batch has one row per key and the batches are
+    merged on reading; every `snapshot_every` batches the result is stored so that reads stay short.
     """
 
     root: Location
     schema: str
-    key: Sequence[str] = ()
+    merge: Merge | None = None
     snapshot_every: int = 32
 
     def _live_parts(self) -> list[str]:
         parts = []
         for _, folder in Versions(self.root).newest_first():
-            if self.key and (folder / "snapshot").exists():
+            if self.merge and (folder / "snapshot").exists():
                 return [*parts, (folder / "snapshot").path]
             parts.append((folder / "changes").path)
         return parts
@@ -80,14 +111,11 @@ class VersionedTable:
             return literal_table(spark, [], schema)
         return spark.read.schema(schema).parquet(*parts)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return dedup_keep_first(rows, self.key, [F.desc("_version")])
-
     def read(self) -> DataFrame:
         """The table as of the last published batch."""
         parts = self._live_parts()
         rows = self._stored(parts)
-        return (self._latest(rows) if self.key and len(parts) > 1 else rows).drop("_version")
+        return (self.merge(rows) if self.merge and len(parts) > 1 else rows).drop("_version")
 
     def write(self, batch: DataFrame, number: int | None = None) -> None:
         """Publish a batch. A `number` that is already published is a replay and is ignored."""
@@ -98,8 +126,10 @@ class VersionedTable:
             # A stream commits its state only if the batch is computed, so compute and discard it.
             batch.write.format("noop").mode("append").save()
             return
-        rows, part = batch.withColumn("_version", F.lit(number).cast("long")), "changes"
-        if self.key and len(parts := self._live_parts()) >= self.snapshot_every:
-            rows, part = self._latest(rows.unionByName(self._stored(parts))), "snapshot"
+        stamp = {"_version": F.lit(number).cast("long")}
+        rows, part = batch.withColumns(stamp), "changes"
+        if self.merge and len(parts := self._live_parts()) >= self.snapshot_every:
+            merged = self.merge(rows.unionByName(self._stored(parts)))
+            rows, part = merged.withColumns(stamp), "snapshot"
         with versions.draft(number) as folder:
             rows.write.parquet((folder / part).path)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.tables import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +64,9 @@ def materialize(df: DataFrame) -> DataFrame:
     size of the result. The files are removed when the application ends.
     """
     folder = new_folder(df.sparkSession, "step")
-    df.write.parquet(folder.path)
+    stored = write_parquet(df, folder.path)
     folder.remove_at_exit()
-    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    return stored
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

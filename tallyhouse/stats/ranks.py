@@ -20,10 +20,11 @@ from tallyhouse.stats.means import anova_from_moments
 
 def frequency_table(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group and distinct `value`: its `frequency`, the values `below` it, and the size `n`."""
+    # Nulls go after counting: a filter before it would make Spark derive every value twice.
     counted = (
-        df.dropna(subset=value)
-        .groupBy(*by, F.col(value).cast("double").alias("value"))
-        .agg(F.count("*").alias("frequency"))
+        df.groupBy(*by, F.col(value).cast("double").alias("value"))
+        .agg(F.count(value).alias("frequency"))
+        .where("frequency > 0")
     )
     group = Window.partitionBy(*by)
     return counted.withColumns(

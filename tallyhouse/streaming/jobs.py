@@ -16,14 +16,9 @@ from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schemas import PURCHASED
 from tallyhouse.sources.tables import LOAD_TIME
+from tallyhouse.sources.versions import latest_by
 from tallyhouse.sources.workspace import output_folder
-from tallyhouse.streaming.running import (
-    first_sightings,
-    large_state,
-    maintain_table,
-    maintain_totals,
-    run,
-)
+from tallyhouse.streaming.running import first_sightings, large_state, maintain_table, run
 from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.store import DESTINATION, with_destination
 
@@ -62,7 +57,7 @@ def stream_daily_orders(
         .select(DATE, DAILY_ORDERS, "is_business_day")
     )
     folder = output_folder(spark, output_dir, "streams") / "daily_orders"
-    return maintain_table(daily, folder, [DATE], every)
+    return maintain_table(daily, folder, every, merge=latest_by(DATE))
 
 
 def stream_geolocation_dedup(
@@ -72,7 +67,30 @@ def stream_geolocation_dedup(
     points = Exports(spark, source_dir, streamed=["raw_geolocation"]).geolocation
     folder = output_folder(spark, output_dir, "streams") / "geolocation"
     with large_state(spark):
-        return maintain_table(first_sightings(points), folder, [], every)
+        return maintain_table(first_sightings(points), folder, every)
+
+
+def _merge_matches(matches: DataFrame) -> DataFrame:
+    status = """CASE WHEN every(match_status = 'orphan_payment') THEN 'orphan_payment'
+                     WHEN every(match_status = 'unpaid') THEN 'unpaid'
+                     ELSE 'matched' END"""
+    return matches.groupBy("order_id").agg(
+        F.expr(status).alias("match_status"),
+        F.max(DATE).alias(DATE),
+        F.sum("payment_count").alias("payment_count"),
+        sum_money("amount_paid").alias("amount_paid"),
+    )
+
+
+def _match_arrivals(arrivals: DataFrame) -> DataFrame:
+    alone = arrivals.withColumns(
+        {
+            "match_status": F.expr("IF(is_order, 'unpaid', 'orphan_payment')"),
+            "payment_count": F.expr("IF(is_order, 0, 1)"),
+            "amount_paid": money("payment_value"),
+        }
+    )
+    return _merge_matches(alone)
 
 
 def stream_order_payment_match(
@@ -80,28 +98,21 @@ def stream_order_payment_match(
 ) -> DataFrame:
     """Track for every order id whether its order, its payments or both have arrived.
 
-    The two streams are stacked and aggregated. A stream-stream join would have to keep every row
-    of both sides, and could only report a missing side by giving up on it after a deadline.
+    Orders and the payments not seen before are stacked and summed per order. A stream-stream
+    join could only report a missing side by giving up on it after a deadline.
     """
     exports = Exports(spark, source_dir, streamed=["raw_orders", "raw_payments"])
-    orders = add_purchase_date(exports.orders).selectExpr("order_id", DATE, "1 AS ordered")
-    payments = exports.payments.dropDuplicates().withColumn("paid", money("payment_value"))
-    status = """CASE WHEN count(ordered) = 0 THEN 'orphan_payment'
-                     WHEN count(paid) = 0 THEN 'unpaid'
-                     ELSE 'matched' END"""
-    matches = (
-        union_all([orders, payments.select("order_id", "paid")])
-        .groupBy("order_id")
-        .agg(
-            F.expr(status).alias("match_status"),
-            F.max(DATE).alias(DATE),
-            F.count("paid").alias("payment_count"),
-            sum_money("paid").alias("amount_paid"),
-        )
-    )
+    orders = add_purchase_date(exports.orders).selectExpr("order_id", DATE, "true AS is_order")
+    new = union_all([orders, first_sightings(exports.payments)])
     folder = output_folder(spark, output_dir, "streams") / "payment_match"
     with large_state(spark):
-        return maintain_table(matches, folder, ["order_id"], every)
+        return maintain_table(new, folder, every, prepare=_match_arrivals, merge=_merge_matches)
+
+
+def _merge_windows(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("window_start", "category").agg(
+        F.sum("item_count").alias("item_count"), sum_money("revenue").alias("revenue")
+    )
 
 
 def stream_category_revenue(
@@ -119,16 +130,15 @@ def stream_category_revenue(
     """
     exports = Exports(spark, source_dir, streamed=["raw_order_items"])
 
-    def weekly_shares(items: DataFrame) -> DataFrame:
+    def weekly_totals(items: DataFrame) -> DataFrame:
         first_window = F.date_sub(DATE, WINDOW_DAYS - 1)
         return (
             dated_sales(items, exports.orders, exports.products, period)
             .groupBy(DATE, "category")
             .agg(F.count("*").alias("item_count"), sum_money("price").alias("revenue"))
             .select(F.explode(F.sequence(first_window, DATE)).alias("window_start"), "*")
-            .drop(DATE)
+            .transform(_merge_windows)
         )
 
     folder = output_folder(spark, output_dir, "streams") / "category_revenue"
-    key = ["window_start", "category"]
-    return maintain_totals(exports.items, weekly_shares, folder, key, every)
+    return maintain_table(exports.items, folder, every, prepare=weekly_totals, merge=_merge_windows)

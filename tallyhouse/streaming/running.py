@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.combining import union_all
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.versions import VersionedTable
+from tallyhouse.sources.versions import Merge, VersionedTable
 
 # State with a key per order or address point outgrows the heap. RocksDB keeps it on disk, and
 # with a changelog each batch uploads only what it changed.
@@ -48,40 +47,25 @@ def run(writer: DataStreamWriter, folder: Location, every: str | None) -> None:
 
 
 def maintain_table(
-    changes: DataFrame, folder: Location, key: list[str], every: str | None
-) -> DataFrame:
-    """Store each batch's changed rows by `key`, or append them if there is none; read the table.
-
-    A batch is published under its number, so one that is replayed after a stop is stored once.
-    """
-    table = VersionedTable(folder / "table", changes.schema.toNullable().toDDL(), key)
-    run(changes.writeStream.outputMode("update").foreachBatch(table.write), folder, every)
-    return table.read()
-
-
-def maintain_totals(
     stream: DataFrame,
-    amounts: Callable[[DataFrame], DataFrame],
     folder: Location,
-    key: list[str],
     every: str | None,
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    merge: Merge | None = None,
 ) -> DataFrame:
-    """Add the `amounts` of each batch to stored totals by `key`; read the table.
+    """Store every batch in a table that appends them or, given a `merge`, merges them; read it.
 
-    Spark turns adaptive execution off for a stream with state, and its joins then cannot split a
-    hot key. Here the stored table is the state, so `amounts` runs as an ordinary batch query.
-    Every batch reads the table, which suits totals with a modest number of keys.
+    A batch is published under its number, so one that is replayed after a stop is stored once.
+    Spark turns adaptive execution off for a stream with state, whose joins then cannot split a
+    hot key. Such steps belong in `prepare`, which runs on each batch as an ordinary query.
     """
-    schema = amounts(stream).schema.toNullable()
-    table = VersionedTable(folder / "table", schema.toDDL(), key)
-    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in key]
+    table = VersionedTable(folder / "table", prepare(stream).schema.toNullable().toDDL(), merge)
 
-    def add(batch: DataFrame, number: int) -> None:
-        entries = union_all([amounts(batch).withColumn("_is_new", F.lit(True)), table.read()])
-        totals = entries.groupBy(*key).agg(*sums, F.bool_or("_is_new").alias("_is_new"))
-        table.write(totals.where("_is_new").drop("_is_new"), number)
+    def store(batch: DataFrame, number: int) -> None:
+        table.write(prepare(batch), number)
 
-    run(stream.writeStream.foreachBatch(add), folder, every)
+    run(stream.writeStream.outputMode("update").foreachBatch(store), folder, every)
     return table.read()
 
 

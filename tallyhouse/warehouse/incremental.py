@@ -13,7 +13,7 @@ from tallyhouse.operators.cleaning import conform_columns, dedup_keep_first, par
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import EXPORT_SCHEMAS, ORDER_TIMES, PURCHASED, REVIEW_TIMES
 from tallyhouse.sources.tables import LOAD_TIME, append_table, literal_table
-from tallyhouse.sources.versions import VersionedTable
+from tallyhouse.sources.versions import VersionedTable, latest_by
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,8 @@ def append_orders(delivery: DataFrame, table_dir: str) -> int:
 
 
 def latest_reviews(spark: SparkSession, table_dir: str) -> VersionedTable:
-    return VersionedTable(Location(spark, table_dir), _LATEST_REVIEWS_SCHEMA, key=["review_id"])
+    folder = Location(spark, table_dir)
+    return VersionedTable(folder, _LATEST_REVIEWS_SCHEMA, latest_by("review_id"))
 
 
 def merge_reviews(delivery: DataFrame, table_dir: str) -> MergeCounts:

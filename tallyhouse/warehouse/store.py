@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.constraints import IS_ACCEPTED, REASONS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.versions import Versions
+from tallyhouse.sources.versions import NotPublished, Versions
 from tallyhouse.warehouse.tables import RAW, TABLES
 from tallyhouse.warehouse.views import VIEWS
 
@@ -31,10 +31,6 @@ LOADED, QUARANTINED = "loaded", "quarantined"
 _SCHEMA_FILE = "_schema.json"
 
 
-class NotPublished(LookupError):
-    """A table was asked for that no finished load has written."""
-
-
 def with_destination(checked: DataFrame) -> DataFrame:
     """Route checked rows. Raw values are kept only for rows that go to the quarantine."""
     columns = {DESTINATION: F.expr(f"IF({IS_ACCEPTED}, '{LOADED}', '{QUARANTINED}')")}

@@ -19,7 +19,7 @@ from tallyhouse.operators.indicators import indicator_dimension
 from tallyhouse.operators.states import BOTTOM_TIER, TIER_FLOORS, enrich_states
 from tallyhouse.period import Period
 from tallyhouse.sources.feeds import observations, parse_feeds, warehouse_feeds
-from tallyhouse.sources.schemas import CATEGORY, ORDER_TIMES, PURCHASED, REVIEW_TIMES
+from tallyhouse.sources.schemas import CATEGORY, ITEM_TIMES, ORDER_TIMES, PURCHASED, REVIEW_TIMES
 
 ORDER_STATUSES = (
     "delivered",
@@ -90,8 +90,7 @@ def _indicators(feeds: DataFrame, period: Period) -> DataFrame:
 
 
 def _items(items: DataFrame, _: Period) -> DataFrame:
-    times = ["shipping_limit_date"]
-    return parse_timestamps(_keeping_raw(items, *times), times)
+    return parse_timestamps(_keeping_raw(items, *ITEM_TIMES), ITEM_TIMES)
 
 
 def _reviews(reviews: DataFrame, _: Period) -> DataFrame:
@@ -138,7 +137,6 @@ TABLES = {
         rules=(_known_state("geolocation_state"),),
         drops_repeats=True,
         stamped=False,
-        sort_by=("geolocation_zip_code_prefix",),
     ),
     "dim_customers": Table(
         export="raw_customers",

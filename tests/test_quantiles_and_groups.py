@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.quantiles import describe_groups
+from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.plans.duplicates import shared_review_order_groups
 from tallyhouse.plans.geography import city_alias_groups
 from tests import brute_force as slow
@@ -33,12 +33,12 @@ def test_quantiles_are_exact_however_little_a_task_may_sort(spark, sort_limit):
     missing = [(name, x) for name in ("single", "void") for x in (None, math.nan, -math.inf)]
     records = [(name, x) for name, sample in samples.items() for x in sample] + missing
     table = spark.createDataFrame(records, "name string, x double")
-    found = describe_groups(table, ["name"], "x", FRACTIONS, sort_limit)
-    figures = {name: rest for name, *rest in rows(found.select("name", "null_count", *FRACTIONS))}
-    assert figures.pop("void") == [3, *[None] * 5]
+    found = exact_quantiles(table, ["name"], "x", FRACTIONS, sort_limit)
+    figures = {name: rest for name, *rest in rows(found)}
     assert figures.keys() == samples.keys()
     for name, sample in samples.items():
         expected = np.quantile(sample, list(FRACTIONS.values()))
+        assert figures[name][0] == len(sample)
         assert figures[name][1:] == pytest.approx(expected, rel=1e-14, abs=1e-320)
 
 

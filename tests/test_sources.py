@@ -13,7 +13,7 @@ from tallyhouse.plans import dimensions, loads, profiles
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.exports import Exports, read_reviews_csv
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.versions import VersionedTable
+from tallyhouse.sources.versions import VersionedTable, Versions, latest_by, replace_csv
 from tallyhouse.sources.workspace import materialize, shared_folder
 from tests.marketplace import COMMENTS, orders_per_day
 from tests.support import assert_same_rows, column, rows
@@ -91,6 +91,16 @@ def test_exporting_again_replaces_the_export_and_nothing_else(spark, exports, tm
         source = exports(raw_orders=orders_per_day({date(2017, 1, 1): count}))
         assert dimensions.export_orders_with_date(spark, source, str(tmp_path)).count() == count
     assert (tmp_path / "keep.txt").exists()
+    current = Versions(Location(spark, str(tmp_path / "orders_with_date"))).current()
+    assert read_csv(spark, current.path, "order_id string").count() == 2
+
+
+def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path):
+    dataset = Location(spark, str(tmp_path))
+    replace_csv(spark.range(3), dataset)
+    with pytest.raises(PySparkException):
+        replace_csv(spark.range(0, 1, 1, 1).selectExpr("int(raise_error('full')) AS id"), dataset)
+    assert read_csv(spark, Versions(dataset).current().path, "id bigint").count() == 3
 
 
 def test_feeds_may_be_json_files_and_holidays_may_be_absent(spark, tmp_path):
@@ -117,7 +127,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 def test_a_versioned_table_ignores_replays_and_failures_and_folds_its_history(spark, tmp_path):
     root = Location(spark, str(tmp_path))
-    table = VersionedTable(root, "id bigint, batch int", key=["id"], snapshot_every=3)
+    table = VersionedTable(root, "id bigint, batch int", latest_by("id"), snapshot_every=3)
 
     def batch(number, value=None):
         return spark.range(number, number + 2, 1, 1).selectExpr("id", f"{value or number} AS batch")

@@ -48,7 +48,7 @@ def test_a_backlog_is_cut_into_batches_and_repeats_across_them_are_dropped(spark
         write_table(tmp_path / "raw_geolocation.parquet" / f"{part}.parquet", "raw_geolocation", points)
     stream = Exports(spark, str(tmp_path), ["raw_geolocation"], bytes_per_batch=1).geolocation
     folder = Location(spark, str(tmp_path / "output"))
-    assert running.maintain_table(running.first_sightings(stream), folder, [], None).count() == 5
+    assert running.maintain_table(running.first_sightings(stream), folder, None).count() == 5
     assert len((folder / "table").children()) == 3
 
 
