@@ -14,7 +14,6 @@ from tallyhouse.catalog import Job, all_jobs
 from tallyhouse.period import Period
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import write_csv
-from tallyhouse.sources.versions import NotPublished
 from tallyhouse.warehouse.loading import LoadRefused
 from tallyhouse.warehouse.store import query_warehouse
 from tallyhouse.warehouse.validation import validate_warehouse
@@ -79,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         _deliver(job(build_session(), **options), show, save)
-    except (FileNotFoundError, LoadRefused, NotPublished) as error:
+    except (FileNotFoundError, LoadRefused) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
@@ -48,20 +48,24 @@ def polynomial_sql(coefficients: Sequence[float], x: str) -> str:
     return f"({constant!r}D + ({x}) * {polynomial_sql(higher, x)})"
 
 
-def normal_quantile(probability: str) -> Column:
-    """The standard normal quantile of the named column, good to about 15 digits."""
+def with_normal_quantile(df: DataFrame, name: str, probability: Column) -> DataFrame:
+    """Add the standard normal quantile of a probability, good to about 15 digits.
 
-    def rational(table: tuple[Sequence[float], Sequence[float]], x: str) -> str:
-        return f"{polynomial_sql(table[0], x)} / {polynomial_sql(table[1], x)}"
-
-    offset = f"({probability} - 0.5D)"
-    depth = f"sqrt(-ln(least({probability}, 1 - {probability})))"
-    return F.expr(
-        f"""CASE WHEN abs({offset}) <= 0.425D
-                 THEN {offset} * {rational(_CENTRE, f"0.180625D - {offset} * {offset}")}
-                 WHEN {depth} <= 5 THEN sign({offset}) * {rational(_NEAR_TAIL, f"{depth} - 1.6D")}
-                 ELSE sign({offset}) * {rational(_FAR_TAIL, f"{depth} - 5")} END"""
+    The steps are columns because a single expression is too long for the JVM to compile.
+    """
+    centre, near, far = (
+        f"{polynomial_sql(numerator, '_x')} / {polynomial_sql(denominator, '_x')}"
+        for numerator, denominator in (_CENTRE, _NEAR_TAIL, _FAR_TAIL)
+    )
+    steps = df.withColumn("_p", probability).selectExpr(
+        "*",
+        "_p - 0.5D AS _offset",
+        "abs(_offset) <= 0.425D AS _is_central",
+        "sqrt(-ln(least(_p, 1 - _p))) AS _depth",
+        "IF(_is_central, 0.180625D - _offset * _offset, _depth - IF(_depth <= 5, 1.6D, 5)) AS _x",
     )
+    tail = f"sign(_offset) * IF(_depth <= 5, {near}, {far})"
+    return steps.select(*df.columns, F.expr(f"IF(_is_central, _offset * {centre}, {tail})").alias(name))
 
 
 def _special(class_name: str, method: str, *arguments: Column) -> Column:

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections import ChainMap
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.combining import union_all
+from tallyhouse.operators.combining import side_by_side
 from tallyhouse.operators.constraints import ForeignKey
 from tallyhouse.operators.keysets import orphan_keys
 from tallyhouse.period import Period
+from tallyhouse.session import READ_ERRORS, concurrently
 from tallyhouse.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 PASS, FAIL, REVIEW = "PASS", "FAIL", "REVIEW"
 
+_REPORT_SCHEMA = "check_name string, subject string, observed bigint, status string"
+
 
 @dataclass(frozen=True)
 class QualityCheck:
@@ -36,6 +42,12 @@ class QualityCheck:
     def subject(self) -> str:
         return f"{self.table}.{self.column}" if self.column else self.table
 
+    def status(self, observed: int | None) -> str:
+        if observed is None:
+            return FAIL
+        too_many = self.at_most is not None and observed > self.at_most
+        return self.otherwise if too_many or observed < self.at_least else PASS
+
 
 def check_row_count(table: str, at_least: int, at_most: int | None = None) -> QualityCheck:
     return QualityCheck("row_count", table, None, "count(*)", at_least, at_most)
@@ -75,34 +87,44 @@ def check_date_range(table: str, column: str, period: Period) -> QualityCheck:
     return QualityCheck("range", table, column, f"count_if(NOT {inside})", otherwise=REVIEW)
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[QualityCheck]) -> DataFrame:
+def _in_shared_queries(checks: Sequence[QualityCheck]) -> list[list[QualityCheck]]:
+    """The aggregates over one table share its scan, and the links to one parent its shuffle."""
+    queries: dict[tuple[str, str], list[QualityCheck]] = {}
+    for check in checks:
+        is_link = isinstance(check.measure, ForeignKey)
+        shared = ("parent", check.measure.parent) if is_link else ("table", check.table)
+        queries.setdefault(shared, []).append(check)
+    return list(queries.values())
+
+
+def _counts(table: Callable[[str], DataFrame], checks: Sequence[QualityCheck]) -> DataFrame:
+    """One row with the count of each of the checks of one shared query."""
+    if not isinstance(checks[0].measure, ForeignKey):
+        return table(checks[0].table).selectExpr(*(check.measure for check in checks))
+    totals = []
+    for number, check in enumerate(checks):
+        link = check.measure
+        orphans = orphan_keys(table(check.table), link.column, table(link.parent), link.parent_key)
+        totals.append(orphans.selectExpr(f"coalesce(sum(row_count), 0) AS orphans_{number}"))
+    return side_by_side(*totals)
+
+
+def run_checks(
+    spark: SparkSession, table: Callable[[str], DataFrame], checks: Sequence[QualityCheck]
+) -> DataFrame:
     """One row per check: `check_name`, `subject`, the `observed` count and its `status`.
 
-    All aggregates over one table share a scan, and a failed check never stops another.
+    `table` finds a table by name. The checks run at once, side by side, and none stops another:
+    those of a table that cannot be read fail without a count, and the cause is logged.
     """
-    counts = []
-    aggregates: dict[str, list[str]] = {}
-    for number, check in enumerate(checks):
-        if isinstance(link := check.measure, ForeignKey):
-            child, parent = tables[check.table], tables[link.parent]
-            orphans = orphan_keys(child, link.column, parent, link.parent_key)
-            counts.append(orphans.selectExpr(f"{number} AS number", "row_count AS observed"))
-        else:
-            measured = f"struct({number} AS number, {check.measure} AS observed)"
-            aggregates.setdefault(check.table, []).append(measured)
-    for table, measures in aggregates.items():
-        together = tables[table].selectExpr(f"array({', '.join(measures)}) AS measures")
-        counts.append(together.select(F.inline_outer("measures")))
-
-    observed = union_all(counts).groupBy("number").agg(F.sum("observed").alias("observed"))
-    limits = literal_table(
-        observed.sparkSession,
-        [(n, c.name, c.subject, c.at_least, c.at_most, c.otherwise) for n, c in enumerate(checks)],
-        "number int, check_name string, subject string, low long, high long, otherwise string",
-    )
-    passes = "observed >= low AND (high IS NULL OR observed <= high)"
-    return (
-        limits.join(F.broadcast(observed), "number", "left")
-        .fillna(0, subset=["observed"])
-        .selectExpr("check_name", "subject", "observed", f"IF({passes}, '{PASS}', otherwise) AS status")
-    )
+
+    def count(together: Sequence[QualityCheck]) -> dict[QualityCheck, int]:
+        try:
+            return dict(zip(together, _counts(table, together).first(), strict=True))
+        except READ_ERRORS as error:
+            log.error("Cannot check %s: %s", ", ".join(c.subject for c in together), error)
+            return {}
+
+    observed = ChainMap(*concurrently(spark, count, _in_shared_queries(checks)))
+    report = [(c.name, c.subject, observed.get(c), c.status(observed.get(c))) for c in checks]
+    return literal_table(spark, report, _REPORT_SCHEMA)

@@ -71,10 +71,13 @@ def key_conflict_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _repeated_keys(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    types = dict(df.dtypes)
-    for key in keys:
-        df = df.where((finite(key) if types[key] == "double" else F.col(key)).isNotNull())
-    return df.groupBy(*keys).agg(F.count("*").alias("row_count"), *figures).where("row_count > 1")
+    """Aggregates of text make Spark sort, which is fastest with the most varied key in front."""
+    coordinates = [key for key, kind in df.select(*keys).dtypes if kind == "double"]
+    labels = [key for key in keys if key not in coordinates]
+    for value in (*map(finite, coordinates), *map(F.col, labels)):
+        df = df.where(value.isNotNull())
+    groups = df.groupBy(*coordinates, *labels).agg(F.count("*").alias("row_count"), *figures)
+    return groups.where("row_count > 1").select(*keys, *groups.columns[len(keys) :])
 
 
 def _duplicate_class(one_name: Column, one_folded_name: Column, one_region: Column) -> Column:

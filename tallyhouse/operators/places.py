@@ -134,7 +134,7 @@ def city_keys(geolocation: DataFrame) -> DataFrame:
 
 def _alias_links(named: DataFrame) -> DataFrame:
     """Link each city key at an address point to the point's smallest: a star, not all pairs."""
-    point = ["state", ZIP, "lat", "lng"]
+    point = ["lat", "lng", ZIP, "state"]
     located = F.col(ZIP).isNotNull() & (F.abs(finite("lat")) + F.abs(finite("lng")) > 0)
     sightings = (
         without_prefix(named, "geolocation")

@@ -21,7 +21,7 @@ from tallyhouse.sources.workspace import materialize_measured
 SORT_LIMIT = 100_000
 BINS = 1024
 
-_BRACKET = ("value_count", "low", "high", "below", "size")
+_BRACKET = ("low", "high", "below", "size", "value_count")
 
 
 def _position(fraction: float) -> str:
@@ -106,7 +106,7 @@ def exact_quantiles(
     varied = broadcast_if_small(brackets.where("low < high"), counted["rows"])
     in_order = (
         _inside(values, varied, by)
-        .groupBy(*by, *_BRACKET)
+        .groupBy(*_BRACKET, *by)
         .agg(F.sort_array(F.collect_list("_value")).alias("sorted"))
     )
     return (

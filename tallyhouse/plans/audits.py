@@ -21,7 +21,6 @@ from tallyhouse.sources.schemas import CATEGORY, MILESTONES, RAW_EXPORTS
 from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.tables import ORDER_STATUSES, TABLES
 from tallyhouse.warehouse.validation import LINKS, VALIDATION_SUITE
-from tallyhouse.warehouse.views import VIEWS
 
 
 def validation_report(
@@ -29,9 +28,7 @@ def validation_report(
 ) -> DataFrame:
     """Run the warehouse's validation suite on the cleaned exports, with no row rejected."""
     staging = Staging(Exports(spark, source_dir), period)
-    tables = {name: staging.cleaned(name) for name in TABLES}
-    views = {name: view(staging.cleaned) for name, view in VIEWS.items()}
-    return run_checks(tables | views, VALIDATION_SUITE)
+    return run_checks(spark, staging.cleaned, VALIDATION_SUITE)
 
 
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from tallyhouse.operators.indicators import date_continuity, indicator_dimension
 from tallyhouse.operators.profiling import missing_values
 from tallyhouse.operators.states import enrich_states
 from tallyhouse.period import ANALYSIS_PERIOD, Period
+from tallyhouse.session import together
+from tallyhouse.sources import feeds
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.feeds import observations, parse_and_report_feeds, warehouse_feeds
 from tallyhouse.sources.versions import replace_csv
 from tallyhouse.sources.workspace import output_folder
 
@@ -30,6 +31,12 @@ def _report_gaps(df: DataFrame, name: str) -> None:
         log.warning("%s.%s lacks %d values (%.1f%%)", name, column, nulls, share)
 
 
+def _check_daily(df: DataFrame, name: str) -> None:
+    dates = date_continuity(df, by=[]).first()
+    if dates.repeated_dates or dates.date_gaps:
+        raise RuntimeError(f"The written table {name} does not have one row per date: {dates}")
+
+
 def export_orders_with_date(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -69,11 +76,12 @@ def build_economic_indicators(
     A feed that failed leaves null columns and a warning. The written table is checked for
     missing values, repeated dates and skipped dates.
     """
-    parsed = parse_and_report_feeds(warehouse_feeds(Exports(spark, source_dir).feeds), period)
     name = "economic_indicators"
-    indicators = _publish(indicator_dimension(observations(parsed), period), output_dir, name)
-    _report_gaps(indicators, name)
-    dates = date_continuity(indicators, by=[]).first()
-    if dates.repeated_dates or dates.date_gaps:
-        raise RuntimeError(f"The written indicators do not have one row per date: {dates}")
+    parsed = feeds.parse_feeds(feeds.warehouse_feeds(Exports(spark, source_dir).feeds), period)
+    indicators, _ = together(
+        spark,
+        lambda: _publish(indicator_dimension(feeds.observations(parsed), period), output_dir, name),
+        lambda: feeds.report_unusable_feeds(parsed),
+    )
+    together(spark, lambda: _report_gaps(indicators, name), lambda: _check_daily(indicators, name))
     return indicators

@@ -13,7 +13,8 @@ from tallyhouse.operators.demand import DAILY_ORDERS, orders_on_every_date
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.session import spread
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.feeds import observations, parse_and_report_feeds, parse_feeds
+from tallyhouse.sources.feeds import observations, parse_feeds, report_unusable_feeds
+from tallyhouse.sources.workspace import materialize
 
 DEMAND_LAGS = (0, 7, 30)
 
@@ -27,7 +28,10 @@ def indicator_observations(
     spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """List the clean, dated observations of every series, and log the series that have none."""
-    return observations(parse_and_report_feeds(_feeds(spark, source_dir), period))
+    parsed = parse_feeds(_feeds(spark, source_dir), period)
+    parsed = materialize(parsed.drop("elements", "min_value", "max_value"))
+    report_unusable_feeds(parsed)
+    return observations(parsed)
 
 
 def indicator_quality_report(

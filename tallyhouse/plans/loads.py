@@ -8,6 +8,7 @@ from tallyhouse.operators.checks import run_checks
 from tallyhouse.operators.combining import union_all
 from tallyhouse.operators.places import without_prefix
 from tallyhouse.period import ANALYSIS_PERIOD, Period
+from tallyhouse.session import together
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schemas import CATEGORY
 from tallyhouse.sources.tables import LOAD_TIME, literal_table
@@ -15,20 +16,20 @@ from tallyhouse.sources.workspace import output_folder
 from tallyhouse.warehouse import incremental
 from tallyhouse.warehouse.loading import LOAD_COUNTS_SCHEMA, LoadCounts, load_tables, verify_load
 from tallyhouse.warehouse.staging import Staging
+from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.tables import TABLES
 from tallyhouse.warehouse.validation import VALIDATION_SUITE
 
 
 def _rebuild(
     spark: SparkSession, source_dir: str, output_dir: str | None, period: Period, strict: bool
-) -> tuple[dict[str, DataFrame], list[LoadCounts]]:
-    """Load, publish and verify everything. Returns the published tables and views by name."""
+) -> tuple[Warehouse, list[LoadCounts]]:
+    """Load, publish and verify everything."""
     staging = Staging(Exports(spark, source_dir), period, check_all_keys=strict)
     root = output_folder(spark, output_dir, "warehouse")
     warehouse, counts = load_tables(staging, list(TABLES), root, strict=strict)
-    published = warehouse.register()
-    verify_load(published, counts)
-    return published, counts
+    together(spark, warehouse.register, lambda: verify_load(warehouse, counts))
+    return warehouse, counts
 
 
 def build_warehouse(
@@ -61,8 +62,8 @@ def refresh_and_validate_warehouse(
 
     A failed check is reported and leaves the load in place.
     """
-    published, _ = _rebuild(spark, source_dir, output_dir, period, strict)
-    return run_checks(published, VALIDATION_SUITE)
+    warehouse, _ = _rebuild(spark, source_dir, output_dir, period, strict)
+    return run_checks(spark, warehouse.table, VALIDATION_SUITE)
 
 
 def _load(

@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from tallyhouse.operators import profiling, ranking
 from tallyhouse.operators.categories import fill_unknown_category
 from tallyhouse.operators.cleaning import add_purchase_date, parse_timestamps
 from tallyhouse.operators.combining import union_all
-from tallyhouse.session import concurrently
+from tallyhouse.session import READ_ERRORS, concurrently
 from tallyhouse.sources.csv_files import describe_csv
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.files import Location
@@ -59,7 +57,7 @@ def dataset_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
         name = dataset.name.removesuffix(".csv")
         try:
             records, columns, size_bytes = describe_csv(spark, dataset.path)
-        except (ValueError, PySparkException, Py4JJavaError) as error:
+        except (ValueError, *READ_ERRORS) as error:
             log.error("Cannot read the dataset %s: %s", dataset.path, error)
             return name, None, None, None, None
         return name, records, len(columns), columns, size_bytes

@@ -11,11 +11,10 @@ from tallyhouse.operators.delivery import delivery_figures, delivery_metrics
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
 from tallyhouse.warehouse.staging import Staging
-from tallyhouse.warehouse.views import VIEWS
 
 
 def _view(spark: SparkSession, source_dir: str, name: str, period: Period) -> DataFrame:
-    view = VIEWS[name](Staging(Exports(spark, source_dir), period).cleaned)
+    view = Staging(Exports(spark, source_dir), period).cleaned(name)
     view.createOrReplaceTempView(name)
     return view
 

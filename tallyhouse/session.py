@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -17,12 +20,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 12
 
+# What reading a missing or damaged table can raise.
+READ_ERRORS = (FileNotFoundError, PySparkException, Py4JJavaError)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,6 +54,11 @@ def concurrently(
     return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """`concurrently`, for actions that are unlike each other."""
+    return concurrently(spark, operator.call, actions)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all shuffle partitions, ahead of a step that multiplies rows.
 

@@ -13,7 +13,6 @@ from tallyhouse.functions.series import whole_series
 from tallyhouse.functions.times import parse_day_first_date
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.tables import literal_table
-from tallyhouse.sources.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -111,18 +110,13 @@ def parse_feeds(feeds: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame
     return per_date.withColumn("status", status).drop("damning")
 
 
-def parse_and_report_feeds(feeds: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame:
-    """`parse_feeds`, computed once, with a warning about the series that will be skipped."""
-    parsed, counts = materialize_measured(
-        parse_feeds(feeds, period), unusable=F.expr("count_if(status != 'ok')")
-    )
-    if counts["unusable"]:
-        skipped = parsed.where("status != 'ok'").select("series_name", "status").distinct()
-        first = skipped.orderBy("series_name").take(NAMES_IN_LOG + 1)
+def report_unusable_feeds(parsed_feeds: DataFrame) -> None:
+    """Log a warning about the series that have no observations. Runs at once."""
+    skipped = parsed_feeds.where("status != 'ok'").select("series_name", "status").distinct()
+    if first := skipped.orderBy("series_name").take(NAMES_IN_LOG + 1):
         named = ", ".join(f"{name} ({status})" for name, status in first[:NAMES_IN_LOG])
         rest = "; indicator_quality_report lists the rest" if first[NAMES_IN_LOG:] else ""
         log.warning("Skipping series: %s%s", named, rest)
-    return parsed
 
 
 def observations(parsed_feeds: DataFrame) -> DataFrame:

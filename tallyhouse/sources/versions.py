@@ -28,7 +28,7 @@ _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
-class NotPublished(LookupError):
+class NotPublished(FileNotFoundError):
     """Something was asked for that no finished job has written."""
 
 

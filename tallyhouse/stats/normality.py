@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.distributions import normal_quantile, normal_upper_tail, polynomial_sql
+from tallyhouse.functions.distributions import (
+    normal_upper_tail,
+    polynomial_sql,
+    with_normal_quantile,
+)
 from tallyhouse.session import spread
 from tallyhouse.stats import denoised
 from tallyhouse.stats.ranks import frequency_table, group_mean
@@ -41,8 +45,7 @@ def _ranked_scores(df: DataFrame, value: str, by: Sequence[str], block: int) ->
     return (
         spread(blocks, *by, "first")
         .select(*by, "n", "centred", ranks.alias("rank"))
-        .withColumn("share", F.expr("(rank - 0.375D) / (n + 0.25D)"))
-        .withColumn("score", normal_quantile("share"))
+        .transform(with_normal_quantile, "score", F.expr("(rank - 0.375D) / (n + 0.25D)"))
     )
 
 

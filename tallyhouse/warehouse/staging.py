@@ -8,6 +8,7 @@ from tallyhouse.operators.constraints import PrimaryKey, accepted_rows, enforce_
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
 from tallyhouse.warehouse.tables import RAW, TABLES
+from tallyhouse.warehouse.views import VIEWS
 
 
 class Staging:
@@ -30,6 +31,9 @@ class Staging:
         self._checked: dict[str, DataFrame] = {}
 
     def cleaned(self, name: str) -> DataFrame:
+        """A table before any row is rejected, or a view over such tables."""
+        if name in VIEWS:
+            return VIEWS[name](self.cleaned)
         if name not in self._cleaned:
             table = TABLES[name]
             rows = self.exports[table.export]
@@ -37,6 +41,7 @@ class Staging:
         return self._cleaned[name]
 
     def checked(self, name: str) -> DataFrame:
+        """The cleaned rows, each with the `reasons` to reject it."""
         if name not in self._checked:
             table = TABLES[name]
             rules = list(table.rules)

@@ -88,15 +88,12 @@ class Warehouse:
         """The rejected rows of a table, with their `reasons` and any `raw` values."""
         return self._partition(name, QUARANTINED).drop(DESTINATION)
 
-    def register(self) -> dict[str, DataFrame]:
+    def register(self) -> None:
         """Make the tables, and the views if all tables are there, queryable by name in SQL."""
         names = self.table_names
-        frames = dict(zip(names, concurrently(self.spark, self.table, names)))
-        if len(frames) == len(TABLES):
-            frames |= {name: self.table(name) for name in VIEWS}
-        for name, frame in frames.items():
-            frame.createOrReplaceTempView(name)
-        return frames
+        if len(names) == len(TABLES):
+            names += VIEWS
+        concurrently(self.spark, lambda name: self.table(name).createOrReplaceTempView(name), names)
 
 
 def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:

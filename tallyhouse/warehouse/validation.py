@@ -75,5 +75,4 @@ VALIDATION_SUITE = (
 
 def validate_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Run the validation suite on a published warehouse, without loading anything."""
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    return run_checks({name: warehouse.table(name) for name in (*TABLES, *VIEWS)}, VALIDATION_SUITE)
+    return run_checks(spark, Warehouse.open(spark, warehouse_dir).table, VALIDATION_SUITE)

@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = build_session("local[*]", settings)
+    # Every task may be tried twice, as on a cluster that loses an executor.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -94,9 +94,9 @@ def test_every_kind_of_check_can_pass_and_fail(spark):
             checks.check_date_range(table, "seen", Period.parse("2017-01-01..2017-12-31")),
         ]
 
-    assert column(checks.run_checks(tables, suite("good")), "status") == ["PASS"] * 7
+    assert column(checks.run_checks(spark, tables.get, suite("good")), "status") == ["PASS"] * 7
     assert_same_rows(
-        checks.run_checks(tables, suite("bad")),
+        checks.run_checks(spark, tables.get, suite("bad")),
         [
             ("row_count", "bad", 3, "FAIL"),
             ("orphans", "bad.parent", 2, "FAIL"),

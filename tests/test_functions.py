@@ -16,6 +16,7 @@ from tallyhouse.functions.text import fold_text
 from tallyhouse.period import Period
 from tests import brute_force
 from tests.marketplace import UNREADABLE_TIMES
+from tests.support import column
 
 
 @pytest.fixture
@@ -71,10 +72,11 @@ def test_folding_agrees_with_unicode_decomposition_for_every_character(evaluate)
     assert evaluate(fold_text, texts) == [brute_force.fold(text) for text in texts]
 
 
-def test_normal_quantile_in_the_centre_and_both_tails(evaluate):
+def test_normal_quantile_in_the_centre_and_both_tails(spark):
     shares = [1e-15, 1e-9, 0.01, 0.075, 0.3, 0.5, 0.93, 1 - 1e-12]
     expected = [NormalDist().inv_cdf(share) for share in shares]
-    found = evaluate(distributions.normal_quantile, shares, "double")
+    table = spark.createDataFrame(zip(shares), "share double")
+    found = column(distributions.with_normal_quantile(table, "z", F.col("share")), "z")
     assert found == pytest.approx(expected, rel=1e-14)
 
 

@@ -13,6 +13,7 @@ from tallyhouse.plans import dimensions, loads, profiles
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.exports import Exports, read_reviews_csv
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.schemas import EXPORT_SCHEMAS
 from tallyhouse.sources.versions import VersionedTable, Versions, latest_by, replace_csv
 from tallyhouse.sources.workspace import materialize, shared_folder
 from tests.marketplace import COMMENTS, orders_per_day
@@ -141,3 +142,13 @@ def test_a_versioned_table_ignores_replays_and_failures_and_folds_its_history(sp
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
     assert len(table.read().inputFiles()) == 2
     assert len(root.children()) == 5
+
+
+def test_a_warehouse_from_csv_equals_one_from_the_same_rows_in_parquet(spark, small_sample, tmp_path):
+    original, as_csv = Exports(spark, small_sample), Exports(spark, str(tmp_path / "csv"))
+    for name in EXPORT_SCHEMAS:
+        write_csv(original[name], str(tmp_path / "csv" / f"{name}.csv"))
+        as_csv[name].write.parquet(str(tmp_path / "parquet" / f"{name}.parquet"))
+    counts = loads.build_warehouse(spark, str(tmp_path / "csv"))
+    assert_same_rows(counts, rows(loads.build_warehouse(spark, str(tmp_path / "parquet"))))
+    assert ("dim_reviews", original.reviews.count()) in rows(counts["table_name", "rows_read"])

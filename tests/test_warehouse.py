@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -10,9 +11,10 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.plans import loads, reports
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.versions import NotPublished
 from tallyhouse.warehouse import incremental
 from tallyhouse.warehouse.loading import LoadCounts, LoadRefused, verify_load
-from tallyhouse.warehouse.store import NotPublished, Warehouse, query_warehouse
+from tallyhouse.warehouse.store import Warehouse, query_warehouse
 from tallyhouse.warehouse.tables import TABLES
 from tallyhouse.warehouse.validation import validate_warehouse
 from tallyhouse.warehouse.views import regional_performance
@@ -61,12 +63,22 @@ def test_another_session_can_query_and_validate_the_warehouse(spark, built):
     assert len(verdicts) == 34 and verdicts["orphans", "fact_orders.customer_id"] == "PASS"
 
 
-def test_verification_notices_lost_rows(spark, built):
+def test_verification_notices_lost_rows(spark, built, tmp_path):
     folder, counts = built
-    published = Warehouse.open(spark, folder).register()
-    published["dim_payments"] = published["dim_payments"].limit(1)
+    shutil.copytree(folder, tmp_path / "copy")
+    next(tmp_path.glob("copy/*/dim_payments/destination=loaded/*.parquet")).unlink()
     with pytest.raises(RuntimeError, match="dim_payments"):
-        verify_load(published, counts)
+        verify_load(Warehouse.open(spark, str(tmp_path / "copy")), counts)
+
+
+def test_validation_goes_on_past_tables_that_cannot_be_read(spark, odd, tmp_path, caplog):
+    loaded = loads.load_reviews(spark, odd, str(tmp_path)).count()
+    report = rows(validate_warehouse(spark, str(tmp_path)))
+    assert len(report) == 34
+    assert ("row_count", "dim_reviews", loaded, "FAIL") in report
+    assert ("duplicates", "dim_reviews.review_id", 0, "PASS") in report
+    assert ("range", "fact_orders.delivery_days", None, "FAIL") in report
+    assert "fact_orders has not been published" in caplog.text
 
 
 def test_a_strict_load_is_all_or_nothing_and_a_partial_load_keeps_other_tables(
