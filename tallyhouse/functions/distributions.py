@@ -65,7 +65,8 @@ def with_normal_quantile(df: DataFrame, name: str, probability: Column) -> DataF
         "IF(_is_central, 0.180625D - _offset * _offset, _depth - IF(_depth <= 5, 1.6D, 5)) AS _x",
     )
     tail = f"sign(_offset) * IF(_depth <= 5, {near}, {far})"
-    return steps.select(*df.columns, F.expr(f"IF(_is_central, _offset * {centre}, {tail})").alias(name))
+    quantile = F.expr(f"IF(_is_central, _offset * {centre}, {tail})")
+    return steps.select(*df.columns, quantile.alias(name))
 
 
 def _special(class_name: str, method: str, *arguments: Column) -> Column:

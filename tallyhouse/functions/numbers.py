@@ -46,6 +46,13 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
+def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Pearson's coefficient over complete pairs. A constant side gives null, where `corr` fails."""
+    x, y = as_column(x), as_column(y)
+    spreads = F.stddev_pop(F.when(y.isNotNull(), x)) * F.stddev_pop(F.when(x.isNotNull(), y))
+    return F.try_divide(F.covar_pop(x, y), spreads)
+
+
 def snap_to_zero(value: ColumnOrName, tolerance: float) -> Column:
     """Replace floating-point noise near zero by zero."""
     value = as_column(value)

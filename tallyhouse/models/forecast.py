@@ -14,6 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.calendar import DATE
 from tallyhouse.operators.demand import DAILY_ORDERS
 from tallyhouse.sources.workspace import materialize
@@ -51,7 +52,8 @@ def _national_forecast(days: DataFrame) -> DataFrame:
         regParam=0.01,
         tol=1e-4,
     )
-    return regression.fit(history).transform(assembled)
+    predicted = regression.fit(history).transform(assembled)
+    return predicted.select(DATE, "age", "weekday", "weight", "total", "national")
 
 
 def forecast_by_state(
@@ -70,13 +72,13 @@ def forecast_by_state(
         .withColumn("age", F.datediff(F.lit(last_known), DATE))
         .withColumn("weight", F.expr(f"IF(age >= 0, pow(0.5D, age / {HALF_LIFE_DAYS}), 0)"))
     )
-    national = _national_forecast(days).select(DATE, "age", "weekday", "weight", "total", "national")
+    national = _national_forecast(days)
     every_date = F.explode(days.select(F.collect_list(DATE)).scalar())
 
-    state, weight, orders = Window.partitionBy("state_code"), F.col("weight"), F.col(DAILY_ORDERS)
-    so_far = state.orderBy(DATE)
-    share = F.try_divide(F.sum(weight * orders).over(so_far), F.sum(weight * F.col("total")).over(so_far))
-    last_week = F.when(F.col("age").between(0, 6), orders)
+    orders = F.col(DAILY_ORDERS)
+    so_far = Window.partitionBy("state_code").orderBy(DATE)
+    own, overall = (F.expr(f"sum(weight * {n})").over(so_far) for n in (DAILY_ORDERS, "total"))
+    last_week = F.max(F.when(F.col("age").between(0, 6), orders))
     return (
         states.select("state_code", every_date.alias(DATE))
         .join(daily, ["state_code", DATE], "left")
@@ -86,8 +88,8 @@ def forecast_by_state(
             "state_code",
             F.col(DATE).alias("forecast_date"),
             orders.alias("actual_orders"),
-            F.max(last_week).over(Window.partitionBy("state_code", "weekday")).alias("naive_orders"),
-            F.coalesce(share * F.col("national"), F.lit(0.0)).alias("forecast_orders"),
+            last_week.over(Window.partitionBy("state_code", "weekday")).alias("naive_orders"),
+            or_zero(F.try_divide(own, overall) * F.col("national")).alias("forecast_orders"),
         )
         .where(F.col("forecast_date") > last_known)
     )

@@ -51,8 +51,12 @@ def _log_days(seconds: Column) -> Column:
 def _shipments(items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per order: its dearest freight, which reflects distance, and the seller who charges it."""
     priced = F.struct(finite("freight_value").alias("freight"), "seller_id")
-    dearest = items.groupBy("order_id").agg(F.max(priced).alias("item")).select("order_id", "item.*")
-    return dearest.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    return (
+        items.groupBy("order_id")
+        .agg(F.max(priced).alias("dearest"))
+        .select("order_id", "dearest.*")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    )
 
 
 def _with_histories(examples: DataFrame, overall: float) -> DataFrame:

@@ -78,7 +78,8 @@ def check_value_range(table: str, column: str, low: int, high: int) -> QualityCh
 
 def check_outlier_budget(table: str, column: str, low: int, high: int, budget: int) -> QualityCheck:
     """Values outside the range are possible, but `budget` or more of them deserve a look."""
-    return replace(check_value_range(table, column, low, high), at_most=budget - 1, otherwise=REVIEW)
+    in_range = check_value_range(table, column, low, high)
+    return replace(in_range, at_most=budget - 1, otherwise=REVIEW)
 
 
 def check_date_range(table: str, column: str, period: Period) -> QualityCheck:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,11 +23,22 @@ def parse_timestamps(df: DataFrame, columns: Sequence[str], *, strict: bool = Fa
     return df.withColumns(parsed)
 
 
-def add_purchase_date(orders: DataFrame, time: str = PURCHASED) -> DataFrame:
-    """Add `purchase_date`, the key into the calendar, from a raw or an already parsed time."""
+def with_required(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column to a value that is costly to compute, and keep the rows where it is not null.
+
+    A plain filter would be pushed down with its own copy of the value. A generator stops that.
+    """
+    return df.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
+
+
+def purchase_date(orders: DataFrame, time: str = PURCHASED) -> Column:
+    """The key into the calendar, from the orders' raw or already parsed time."""
     is_text = dict(orders.dtypes)[time] == "string"
-    day = parse_time_as_date(time) if is_text else F.col(time).cast("date")
-    return orders.withColumn("purchase_date", day)
+    return parse_time_as_date(time) if is_text else F.col(time).cast("date")
+
+
+def add_purchase_date(orders: DataFrame, time: str = PURCHASED) -> DataFrame:
+    return orders.withColumn("purchase_date", purchase_date(orders, time))
 
 
 def conform_columns(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.combining import broadcast_if_small, join_summary
@@ -15,9 +15,17 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _representatives(links: DataFrame, seed: int) -> DataFrame:
-    """For every node, the one with the lowest seeded hash among itself and its neighbours."""
-    own, neighbours = (f"struct(xxhash64({seed}, {n}) AS draw, {n} AS id)" for n in ("node", "other"))
-    return links.groupBy("node").agg(F.expr(f"least({own}, min({neighbours})).id AS label"))
+    """For every node, the one with the lowest draw among itself and its neighbours.
+
+    With seed 0 the nodes' own order decides, which merges a star around its smallest node at once.
+    """
+
+    def drawn(node: str) -> Column:
+        draw = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("id"))
+
+    lowest = F.least(drawn("node"), F.min(drawn("other")))
+    return links.groupBy("node").agg(lowest["id"].alias("label"))
 
 
 def _contracted(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ As in SQL, a null passes a check and a foreign key unless the column is also dec
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.combining import join_summary
@@ -67,6 +67,16 @@ def _mark_known(rows: DataFrame, parent: DataFrame, link: ForeignKey, marker: st
     return rows.join(keys, F.col(link.column) == F.col(marker), "left")
 
 
+def _names_of_broken(breaches: Mapping[str, Sequence[str]]) -> Column:
+    """An array of the names for which any of their SQL conditions holds."""
+    none = "CAST(array() AS array<string>)"
+    found = [
+        f"IF({' OR '.join(conditions)}, array('{name}'), {none})"
+        for name, conditions in breaches.items()
+    ]
+    return F.expr(f"concat({', '.join(found or [none])})")
+
+
 def enforce_constraints(
     df: DataFrame, rules: Sequence[Rule], parents: Callable[[str], DataFrame] | None = None
 ) -> DataFrame:
@@ -92,9 +102,7 @@ def enforce_constraints(
                 incomplete = [f"{column} IS NULL" for column in columns]
                 name, broken = "primary_key", " OR ".join([marker, *incomplete])
         breaches.setdefault(name, []).append(broken)
-    none = "CAST(array() AS array<string>)"
-    found = [f"IF({' OR '.join(any_of)}, array('{name}'), {none})" for name, any_of in breaches.items()]
-    return rows.select(*df.columns, F.expr(f"concat({', '.join(found or [none])})").alias(REASONS))
+    return rows.select(*df.columns, _names_of_broken(breaches).alias(REASONS))
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
@@ -104,12 +112,16 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
 def violations_by_key(checked: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per `row_key` (the key's values joined by colons) and `rule`: the rows that break it."""
     row_key = F.concat_ws(":", *(F.col(name).cast("string") for name in key))
-    broken = checked.select(row_key.alias("row_key"), F.explode_outer(REASONS).alias("rule"))
-    return broken.dropna(subset="rule").groupBy("row_key", "rule").agg(F.count("*").alias("row_count"))
+    return (
+        checked.select(row_key.alias("row_key"), F.explode_outer(REASONS).alias("rule"))
+        .dropna(subset="rule")
+        .groupBy("row_key", "rule")
+        .agg(F.count("*").alias("row_count"))
+    )
 
 
 def violations_by_rule(checked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per `rule`: the `rejected_rows` that break it, and the `sole_cause_rows` that break no other."""
+    """Per `rule`: the rows that break it, and how many of them break no other."""
     return (
         checked.select(*by, F.size(REASONS).alias("broken"), F.explode_outer(REASONS).alias("rule"))
         .dropna(subset="rule")

@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import flag, or_zero, percentage
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.calendar import DATE, DECEMBER
 from tallyhouse.operators.categories import with_category
-from tallyhouse.operators.cleaning import add_purchase_date
+from tallyhouse.operators.cleaning import purchase_date, with_required
 from tallyhouse.operators.combining import aggregate_into_rows
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.schemas import PURCHASED
@@ -30,7 +30,7 @@ def dated_orders(orders: DataFrame, period: Period | None = ANALYSIS_PERIOD) ->
     """The raw orders with a readable purchase time in the period, and their `purchase_date`."""
     if period:
         orders = orders.where(period.contains_text(F.col(PURCHASED)))
-    return add_purchase_date(orders).where(F.col(DATE).isNotNull())
+    return with_required(orders, DATE, purchase_date(orders))
 
 
 def with_customer(

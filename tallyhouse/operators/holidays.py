@@ -25,7 +25,8 @@ def with_easter(years: DataFrame) -> DataFrame:
     steps = years.selectExpr(
         "*",
         "(3 * (year DIV 100) + 3) DIV 4 AS skipped_leap_days",
-        "(19 * (year % 19) + 15 + skipped_leap_days - (8 * (year DIV 100) + 13) DIV 25) % 30 AS age",
+        "(8 * (year DIV 100) + 13) DIV 25 AS lunar_drift",
+        "(19 * (year % 19) + 15 + skipped_leap_days - lunar_drift) % 30 AS age",
         "21 + age - (age + year % 19 DIV 11) DIV 29 AS full_moon_in_march",
     )
     full_moon = F.expr("date_add(make_date(year, 3, 1), int(full_moon_in_march) - 1)")

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.geo import is_valid_position
+from tallyhouse.functions.geo import great_circle_km, is_valid_position
 from tallyhouse.functions.numbers import finite
 from tallyhouse.functions.text import fold_text
-from tallyhouse.operators.combining import join_summary
+from tallyhouse.operators.combining import broadcast_if_small, join_summary, union_all
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranking import most_frequent
 from tallyhouse.sources.tables import literal_table
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import materialize, materialize_measured
 
 ZIP = "zip_code_prefix"
 
@@ -34,17 +34,23 @@ def without_prefix(df: DataFrame, party: str) -> DataFrame:
     return df.toDF(*(name.removeprefix(f"{party}_") for name in df.columns))
 
 
+def all_parties(customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Customers and sellers in one table, told apart by `party`, with their columns named alike."""
+    stacked = union_all(
+        without_prefix(table, party).selectExpr(f"'{party}' AS party", "*")
+        for party, table in (("customer", customers), ("seller", sellers))
+    )
+    return stacked.withColumnsRenamed({"id": "party_id", "unique_id": "customer_unique_id"})
+
+
 def zip_summary(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per prefix: customers, sellers, and the customers' usual state or else the sellers'."""
-    parties = (
-        without_prefix(customers, "customer")
-        .selectExpr(ZIP, "state", "true AS is_customer")
-        .union(without_prefix(sellers, "seller").selectExpr(ZIP, "state", "false"))
-    )
+    is_customer = F.col("party") == "customer"
     per_state = (
-        parties.where(F.col(ZIP).isNotNull())
+        all_parties(customers, sellers)
+        .where(F.col(ZIP).isNotNull())
         .groupBy(ZIP, "state")
-        .agg(F.expr("count_if(is_customer) AS customers"), F.expr("count_if(NOT is_customer) AS sellers"))
+        .agg(F.count_if(is_customer).alias("customers"), F.count_if(~is_customer).alias("sellers"))
     )
     state = F.coalesce(most_frequent("state", "customers"), most_frequent("state", "sellers"))
     return per_state.groupBy(ZIP).agg(
@@ -92,6 +98,36 @@ def zip_centres(geolocation: DataFrame) -> DataFrame:
     )
 
 
+def zip_centre_lookup(geolocation: DataFrame) -> DataFrame:
+    """`zip_centres`, stored and counted so that large tables can join them without a shuffle."""
+    centres, size = materialize_measured(zip_centres(geolocation).drop("point_count"))
+    return broadcast_if_small(centres, size["rows"])
+
+
+def stray_points(geolocation: DataFrame, max_km: float) -> DataFrame:
+    """The positions that are invalid or beyond `max_km` of their prefix's centre. Runs at once."""
+    lat, lng = F.col("lat"), F.col("lng")
+
+    def is_near(lat: Column, lng: Column) -> Column:
+        return great_circle_km(lat, lng, "centre_lat", "centre_lng") <= max_km
+
+    fault = (
+        F.when((lat == 0) & (lng == 0), "placeholder")
+        .when(~is_valid_position(lat, lng), "off_globe")
+        .when(is_near(-lat, lng) | is_near(lat, -lng) | is_near(-lat, -lng), "wrong_sign")
+        .when(is_near(lng, lat), "swapped")
+        .otherwise("far")
+    )
+    return (
+        without_prefix(geolocation, "geolocation")
+        .where(finite(lat).isNotNull() & finite(lng).isNotNull())
+        .join(zip_centre_lookup(geolocation).toDF(ZIP, "centre_lat", "centre_lng"), ZIP, "left")
+        .where(~(is_valid_position(lat, lng) & is_near(lat, lng)))
+        .groupBy(ZIP, "lat", "lng", fault.alias("fault"))
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def zip_names(geolocation: DataFrame) -> DataFrame:
     """Every prefix with the pair of `state` and `city` that most of its distinct rows give."""
     rows = without_prefix(geolocation, "geolocation").where(F.col(ZIP).isNotNull()).distinct()
@@ -125,7 +161,8 @@ def city_keys(geolocation: DataFrame) -> DataFrame:
         .groupBy("geolocation_state", "geolocation_city")
         .count()
     )
-    return spellings.groupBy("geolocation_state", fold_text("geolocation_city").alias("city_key")).agg(
+    city_key = fold_text("geolocation_city").alias("city_key")
+    return spellings.groupBy("geolocation_state", city_key).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("spelling_count"),
         most_frequent("geolocation_city", "count").alias("usual_spelling"),

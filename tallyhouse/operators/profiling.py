@@ -18,15 +18,18 @@ DAYS_PER_YEAR = 365.25
 EXAMPLE_COUNT = 3
 EXAMPLE_LENGTH = 50
 _ROWS_FOR_A_FIRST_LOOK = 200
-_FLOATING = ("double", "float")
+
+
+def _measures(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind in ("double", "float")]
 
 
 def _present_values(df: DataFrame) -> dict[str, str]:
     """For every column, SQL for its value with NaN and infinities as null."""
-    return {
-        name: f"IF(abs(`{name}`) < double('inf'), `{name}`, NULL)" if kind in _FLOATING else f"`{name}`"
-        for name, kind in df.dtypes
-    }
+    values = {name: f"`{name}`" for name in df.columns}
+    for name in _measures(df):
+        values[name] = f"IF(abs(`{name}`) < double('inf'), `{name}`, NULL)"
+    return values
 
 
 def column_examples(df: DataFrame) -> dict[str, list[str]]:
@@ -54,7 +57,8 @@ def profile_columns(df: DataFrame, id_columns: Sequence[str] | None = None) -> D
 
     Unless `id_columns` are named, every column with "id" in its name is taken for one.
     """
-    ids = [name for name in df.columns if "id" in name.lower()] if id_columns is None else id_columns
+    if id_columns is None:
+        id_columns = [name for name in df.columns if "id" in name.lower()]
     examples = column_examples(df)
     facts = literal_table(
         df.sparkSession,
@@ -65,7 +69,7 @@ def profile_columns(df: DataFrame, id_columns: Sequence[str] | None = None) -> D
         "column_name string, data_type string, is_time_column int, examples array<string>",
     )
     return (
-        column_counts(df, ids)
+        column_counts(df, id_columns)
         .join(F.broadcast(facts), "column_name")
         .select(
             "column_name",
@@ -193,7 +197,7 @@ def describe_measures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     moments, values, measures = [], [], 0
     for table, df in tables.items():
-        if columns := [name for name, kind in df.dtypes if kind in _FLOATING]:
+        if columns := _measures(df):
             figures = {name: _moments(name, n) for n, name in enumerate(columns, start=measures)}
             label = F.lit(table).alias("table_name")
             moments.append(aggregate_into_rows(df, "column_name", figures, label))

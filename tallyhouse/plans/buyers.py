@@ -5,17 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import finite, percentage, sum_money
+from tallyhouse.functions.numbers import correlation, finite, percentage, sum_money
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.calendar import DATE
 from tallyhouse.operators.demand import dated_orders, with_customer
+from tallyhouse.operators.states import enrich_states
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
 
 BUYER = "customer_unique_id"
 STATE = "customer_state"
 
+STATE_FIGURES = (
+    "gdp_per_capita_2017",
+    "internet_penetration_pct",
+    "higher_education_pct",
+    "urbanization_rate",
+    "population_density",
+)
+
 
 def state_market_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set each state's orders, buyers and revenue against its people and those of them online."""
@@ -47,6 +56,25 @@ def state_market_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def state_demand_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show which economic figures go with more orders per head, across the states that have both.
+
+    The `slope` is in orders per 100,000 people for one unit of the figure.
+    """
+    states = enrich_states(Exports(spark, source_dir).states)
+    pair = F.col("orders_per_100k"), finite("value")
+    return (
+        states.unpivot("state_code", list(STATE_FIGURES), "figure", "value")
+        .join(state_market_penetration(spark, source_dir), "state_code")
+        .groupBy("figure")
+        .agg(
+            F.regr_count(*pair).alias("state_count"),
+            correlation(*pair).alias("correlation"),
+            F.regr_slope(*pair).alias("slope"),
+        )
+    )
+
+
 def repeat_buyer_cohorts(
     spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:

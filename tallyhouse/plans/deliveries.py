@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import great_circle_km
 from tallyhouse.functions.numbers import finite, percentage, sum_money
-from tallyhouse.operators.cleaning import scored_reviews
-from tallyhouse.operators.combining import aggregate_into_rows, broadcast_if_small
+from tallyhouse.operators.cleaning import scored_reviews, with_required
+from tallyhouse.operators.combining import aggregate_into_rows
 from tallyhouse.operators.delivery import delivery_figures, delivery_metrics, stage_hours
 from tallyhouse.operators.demand import dated_orders, with_customer
-from tallyhouse.operators.places import ZIP, without_prefix, zip_centres
+from tallyhouse.operators.places import ZIP, without_prefix, zip_centre_lookup
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.workspace import materialize, materialize_measured
+from tallyhouse.sources.workspace import materialize
 from tallyhouse.stats import assumption
 from tallyhouse.stats.means import ttest_one_sample
 from tallyhouse.stats.normality import shapiro_wilk
@@ -107,8 +107,9 @@ def delivery_normality_by_state(spark: SparkSession, source_dir: str) -> DataFra
 def late_review_rank_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test in every state whether late orders are scored differently, in level and in spread."""
     exports = Exports(spark, source_dir)
-    orders = with_customer(delivery_metrics(exports.orders), exports.customers, STATE)
-    outcomes = orders.selectExpr("order_id", STATE, "1 - on_time_delivery AS is_late")
+    is_late = 1 - F.col("on_time_delivery")
+    delivered = with_required(delivery_metrics(exports.orders), "is_late", is_late)
+    outcomes = with_customer(delivered, exports.customers, STATE)
     scores = scored_reviews(exports.reviews).join(outcomes, "order_id")
     level = mann_whitney(scores, "review_score", "is_late", by=[STATE])
     spread = levene(scores, "review_score", "is_late", by=[STATE])
@@ -120,8 +121,7 @@ def shipping_distance_bands(
 ) -> DataFrame:
     """Show how freight and delivery time rise with the distance from seller to customer."""
     exports = Exports(spark, source_dir)
-    centres, size = materialize_measured(zip_centres(exports.geolocation))
-    centres = broadcast_if_small(centres, size["rows"])
+    centres = zip_centre_lookup(exports.geolocation)
 
     def located(parties: DataFrame, party: str) -> DataFrame:
         placed = without_prefix(parties, party).join(centres, ZIP)

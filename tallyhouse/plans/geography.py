@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.geo import is_valid_position
 from tallyhouse.models.zones import cluster_points
 from tallyhouse.operators import keysets, places
-from tallyhouse.operators.combining import union_all
 from tallyhouse.operators.places import ZIP, without_prefix
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.exports import Exports
@@ -73,14 +72,17 @@ def zip_location_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def stray_address_points(spark: SparkSession, source_dir: str, *, max_km: int = 100) -> DataFrame:
+    """List the address points that cannot be where they claim, with the likely `fault`."""
+    return places.stray_points(Exports(spark, source_dir).geolocation, max_km)
+
+
 def zip_state_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the customers and sellers whose state is missing or at odds with their ZIP prefix."""
     exports = Exports(spark, source_dir)
-    parties = union_all(
-        without_prefix(table, party).selectExpr(f"'{party}' AS party", "id AS party_id", ZIP, "state")
-        for party, table in (("customer", exports.customers), ("seller", exports.sellers))
-    )
-    return places.state_mismatches(parties, exports.geolocation)
+    parties = places.all_parties(exports.customers, exports.sellers)
+    placed = parties.select("party", "party_id", ZIP, "state")
+    return places.state_mismatches(placed, exports.geolocation)
 
 
 def approx_heavy_zips(spark: SparkSession, source_dir: str, *, one_in: int = 500) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import correlation
 from tallyhouse.functions.series import DATE, SERIES
 from tallyhouse.operators import calendar, indicators
 from tallyhouse.operators.demand import DAILY_ORDERS, orders_on_every_date
@@ -100,8 +101,7 @@ def indicator_demand_correlation(
         .withColumn("lag_days", F.explode(F.lit(list(DEMAND_LAGS))))
         .select(F.date_sub(calendar.DATE, "lag_days").alias(DATE), "lag_days", DAILY_ORDERS)
     )
-    spreads = F.stddev_pop("value") * F.stddev_pop(DAILY_ORDERS)
-    pearson = F.try_divide(F.covar_pop("value", DAILY_ORDERS), spreads)
+    pearson = correlation("value", DAILY_ORDERS)
     return (
         indicator_daily_fill(spark, source_dir, period=period)
         .join(F.broadcast(demand), DATE)

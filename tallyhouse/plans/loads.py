@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.checks import run_checks
-from tallyhouse.operators.combining import union_all
-from tallyhouse.operators.places import without_prefix
+from tallyhouse.operators.places import all_parties
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.session import together
 from tallyhouse.sources.exports import Exports
@@ -116,12 +115,7 @@ def load_customers_and_sellers(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the customers and sellers whose state is not an unknown one, and list them together."""
-    customers, sellers = _load(spark, source_dir, output_dir, "dim_customers", "dim_sellers")
-    parties = union_all(
-        without_prefix(table, party).selectExpr(f"'{party}' AS party", "*")
-        for party, table in (("customer", customers), ("seller", sellers))
-    )
-    return parties.withColumnsRenamed({"id": "party_id", "unique_id": "customer_unique_id"})
+    return all_parties(*_load(spark, source_dir, output_dir, "dim_customers", "dim_sellers"))
 
 
 def append_order_delivery(

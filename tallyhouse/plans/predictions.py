@@ -103,5 +103,6 @@ def product_category_model(spark: SparkSession, source_dir: str) -> DataFrame:
         .otherwise("training")
     )
     training, others = products.where(role == "training"), products.where(role != "training")
-    predicted = predict_categories(training, others, label="actual_category")
-    return predicted.select("product_id", role.alias("role"), "actual_category", "predicted_category")
+    return predict_categories(training, others, label="actual_category").select(
+        "product_id", role.alias("role"), "actual_category", "predicted_category"
+    )

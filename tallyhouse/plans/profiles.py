@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.times import parse_time
 from tallyhouse.operators import profiling, ranking
 from tallyhouse.operators.categories import fill_unknown_category
-from tallyhouse.operators.cleaning import add_purchase_date, parse_timestamps
+from tallyhouse.operators.cleaning import add_purchase_date, parse_timestamps, with_required
 from tallyhouse.operators.combining import union_all
 from tallyhouse.session import READ_ERRORS, concurrently
 from tallyhouse.sources.csv_files import describe_csv
@@ -42,8 +43,10 @@ def _labelled(report: DataFrame, name: str) -> DataFrame:
 def _each_export(
     exports: Exports, names: Iterable[str], report: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    reports = concurrently(exports.spark, lambda name: _labelled(report(exports[name]), name), names)
-    return union_all(reports)
+    def labelled_report(name: str) -> DataFrame:
+        return _labelled(report(exports[name]), name)
+
+    return union_all(concurrently(exports.spark, labelled_report, names))
 
 
 def dataset_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,7 +138,7 @@ def order_time_range(spark: SparkSession, source_dir: str) -> DataFrame:
 def first_and_last_orders(spark: SparkSession, source_dir: str, *, n: int = 10) -> DataFrame:
     """Show the earliest and the latest orders, where stray dates stand out."""
     orders = Exports(spark, source_dir).orders.select("order_id", "order_status", PURCHASED)
-    timed = parse_timestamps(orders, [PURCHASED]).dropna(subset=PURCHASED)
+    timed = with_required(orders, PURCHASED, parse_time(PURCHASED))
     return ranking.head_tail(timed, [PURCHASED, "order_id"], n)
 
 

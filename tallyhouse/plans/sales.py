@@ -19,6 +19,7 @@ from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.versions import replace_table
 from tallyhouse.sources.workspace import output_folder
+from tallyhouse.warehouse.staging import Staging
 
 SALES_FLAGS = (
     "is_holiday",
@@ -111,6 +112,37 @@ def monthly_sales_trend(
     )
 
 
+def real_revenue_trend(
+    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+) -> DataFrame:
+    """Restate each month's revenue in dollars and without inflation, to show the real growth.
+
+    Dollars are at each day's own rate. The `price_index` is 1 before the first month and grows by
+    each month's inflation, in percent, as it stood on the month's last date in the period.
+    """
+    exports = Exports(spark, source_dir)
+    daily = (
+        exports.items.join(dated_orders(exports.orders, period), "order_id")
+        .groupBy(F.col(DATE).alias("date"))
+        .agg(sum_money("price").alias("revenue"))
+    )
+    log_growth = F.log1p(F.col("inflation") / 100)
+    return (
+        Staging(exports, period)
+        .cleaned("dim_economic_indicators")
+        .join(F.broadcast(daily), "date", "left")
+        .groupBy(month_start("date").alias("month_start"))
+        .agg(
+            sum_money("revenue").alias("revenue"),
+            F.sum(F.try_divide(money("revenue"), "usd_brl_rate")).alias("revenue_usd"),
+            F.max_by("ipca_inflation", "date").alias("inflation"),
+        )
+        .withColumn("price_index", F.exp(F.sum(log_growth).over(Window.orderBy("month_start"))))
+        .withColumn("real_revenue", F.try_divide("revenue", "price_index"))
+        .drop("inflation")
+    )
+
+
 def holiday_sales_impact(
     spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:

@@ -117,10 +117,10 @@ def demand_peaks_by_state(
     """
     exports, state = Exports(spark, source_dir), "customer_state"
     orders = demand.with_customer(dated_orders(exports.orders, period), exports.customers, state)
-    peaks = demand.peak_days(demand.with_usual_orders(daily_orders(orders, [state]), period, [state]))
-    return calendar.with_calendar(
-        peaks, calendar.calendar_dimension(exports.holidays, period)
-    ).selectExpr(
+    daily = daily_orders(orders, by=[state])
+    peaks = demand.peak_days(demand.with_usual_orders(daily, period, by=[state]))
+    days = calendar.calendar_dimension(exports.holidays, period)
+    return calendar.with_calendar(peaks, days).selectExpr(
         *peaks.columns,
         """CASE WHEN is_shopping_holiday = 1 THEN 'shopping holiday'
                 WHEN is_holiday = 1 THEN 'holiday'

@@ -12,8 +12,8 @@ WITH arrays AS (
     FROM listed
 ), parsed AS (
     SELECT *, element ->> 'data' AS data, trim(element ->> 'valor') AS valor,
-           if(regexp_full_match(data, '\d\d/\d\d/\d{4}'), try_strptime(data, '%d/%m/%Y'), NULL)::DATE
-               AS date,
+           if(regexp_full_match(data, '\d\d/\d\d/\d{4}'), try_strptime(data, '%d/%m/%Y'), NULL)
+               ::DATE AS date,
            if(regexp_full_match(valor, '[-+.\deE]+'), try_cast(valor AS DOUBLE), NULL) AS value
     FROM elements
 )

@@ -17,7 +17,8 @@ WITH sizes (subject, observed, needed) AS (
     VALUES ('orphans', 'fact_orders.customer_id',
             (SELECT count(*) FROM orders ANTI JOIN customers USING (customer_id))),
            ('orphans', 'dim_customers.customer_state',
-            (SELECT count(*) FROM customers ANTI JOIN state_figures ON customer_state = state_code)),
+            (SELECT count(*) FROM customers
+             ANTI JOIN state_figures ON customer_state = state_code)),
            ('orphans', 'dim_sellers.seller_state',
             (SELECT count(*) FROM sellers ANTI JOIN state_figures ON seller_state = state_code)),
            ('orphans', 'dim_products.product_category_name',
@@ -34,7 +35,8 @@ WITH sizes (subject, observed, needed) AS (
            ('orphans', 'dim_reviews.order_id',
             (SELECT count(*) FROM reviews ANTI JOIN orders USING (order_id))),
            ('nulls', 'fact_orders.customer_id', (SELECT count(*) - count(customer_id) FROM orders)),
-           ('nulls', 'fact_orders.order_status', (SELECT count(*) - count(order_status) FROM orders)),
+           ('nulls', 'fact_orders.order_status',
+            (SELECT count(*) - count(order_status) FROM orders)),
            ('nulls', 'fact_orders.order_purchase_timestamp',
             (SELECT count(*) - count(order_purchase_timestamp) FROM orders)),
            ('nulls', 'dim_products.product_category_name',

@@ -6,6 +6,7 @@ SELECT state_code, region, count(DISTINCT order_id) AS order_count,
            AS buyers_per_100k_online
 FROM state_figures
 LEFT JOIN (
-    FROM raw_orders JOIN raw_customers USING (customer_id) LEFT JOIN raw_order_items USING (order_id)
+    FROM raw_orders JOIN raw_customers USING (customer_id)
+    LEFT JOIN raw_order_items USING (order_id)
 ) ON customer_state = state_code
 GROUP BY state_code, region, population_2017, internet_penetration_pct

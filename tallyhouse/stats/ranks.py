@@ -50,7 +50,9 @@ def _quantile(fraction: float, group: WindowSpec) -> Column:
     return lower + (upper - lower) * F.expr(f"{position} % 1")
 
 
-def segment_box_stats(df: DataFrame, value: str, by: Sequence[str], reach: float = 1.5) -> DataFrame:
+def segment_box_stats(
+    df: DataFrame, value: str, by: Sequence[str], reach: float = 1.5
+) -> DataFrame:
     """The figures of a box plot per group.
 
     Whiskers end at the furthest values within `reach` interquartile ranges of the box, and the

@@ -41,7 +41,9 @@ def with_destination(checked: DataFrame) -> DataFrame:
 
 def write_table(checked: DataFrame, folder: Location, sort_by: Sequence[str] = ()) -> None:
     """Store checked rows. The schema goes beside them, so that even an empty table can be read."""
-    routed = with_destination(checked).sortWithinPartitions(DESTINATION, *sort_by)
+    routed = with_destination(checked)
+    if sort_by:
+        routed = routed.sortWithinPartitions(DESTINATION, *sort_by)
     routed.write.partitionBy(DESTINATION).parquet(folder.path)
     (folder / _SCHEMA_FILE).write_text(routed.schema.json())
 

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 from dateutil.easter import easter
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import series
 from tallyhouse.operators import calendar, holidays, indicators
@@ -13,7 +14,7 @@ from tallyhouse.period import Period
 from tallyhouse.plans.dimensions import build_economic_indicators
 from tallyhouse.plans.indicators import indicator_observations
 from tests.marketplace import feed
-from tests.support import column, rows
+from tests.support import assert_same_rows, column, rows
 
 FIRST_WEEK = Period.parse("2017-01-01..2017-01-07")
 
@@ -94,6 +95,19 @@ def test_series_features(daily, feature, values, expected):
     assert column(found, "feature") == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    ("frequency", "fill"), [("daily", series.interpolate_linear), ("monthly", series.forward_fill)]
+)
+def test_the_daily_fill_equals_aligning_and_filling_step_by_step(daily, frequency, fill):
+    observed = daily(GAPPY).dropna().withColumn("frequency", F.lit(frequency))
+    aligned = indicators.align_daily_series(observed, FIRST_WEEK)
+    assert column(aligned.orderBy("date"), "value") == [*GAPPY, None]
+    for step in (fill, series.backward_fill):
+        aligned = aligned.withColumn("value", step("value"))
+    filled = indicators.fill_daily(observed, FIRST_WEEK)
+    assert_same_rows(filled["date", "value"], rows(aligned["date", "value"]))
+
+
 def test_earlier_observations_count_only_when_seeded(daily):
     observed = daily([1.0, 2.0, None, None, None, 5.0], start=date(2016, 12, 29)).dropna()
 

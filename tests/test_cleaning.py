@@ -47,12 +47,15 @@ def test_conforming_renames_fills_and_drops(spark):
 
 
 def test_state_figures_may_come_from_separate_tables(spark):
-    states = spark.createDataFrame([("SP", 10), ("XA", 8)], "state_code string, population_2017 int")
+    states = spark.createDataFrame([("SP", 10), ("XA", 8)], ["state_code", "population_2017"])
     areas = spark.createDataFrame([("SP", 4.0)], "state_code string, area_km2 double")
     wealth = spark.createDataFrame([("XA", 30.0)], "state_code string, gdp_per_capita_2017 double")
     assert_same_rows(
         enrich_states(states, areas, wealth),
-        [("SP", 10, 4.0, None, 2.5, "Lower-Middle", 1), ("XA", 8, None, 30.0, None, "Upper-Middle", 0)],
+        [
+            ("SP", 10, 4.0, None, 2.5, "Lower-Middle", 1),
+            ("XA", 8, None, 30.0, None, "Upper-Middle", 0),
+        ],
     )
 
 
@@ -81,7 +84,10 @@ def test_every_kind_of_check_can_pass_and_fail(spark):
     schema = "id int, parent int, score int, seen timestamp_ntz"
     good = [(1, 1, 5, datetime(2017, 12, 31, 23, 59)), (2, 1, None, None)]
     bad = [(1, None, 6, datetime(2018, 1, 1)), (1, 7, 0, None), (2, 1, 3, None)]
-    tables = {"good": spark.createDataFrame(good, schema), "bad": spark.createDataFrame(bad, schema)}
+    tables = {
+        "good": spark.createDataFrame(good, schema),
+        "bad": spark.createDataFrame(bad, schema),
+    }
 
     def suite(table):
         return [

@@ -30,7 +30,8 @@ def evaluate(spark):
 
 def test_only_exact_real_times_are_readable(evaluate):
     assert set(evaluate(times.parse_time, [None, *UNREADABLE_TIMES])) == {None}
-    assert evaluate(times.parse_time, ["2016-02-29 23:59:59"]) == [datetime(2016, 2, 29, 23, 59, 59)]
+    leap_day = datetime(2016, 2, 29, 23, 59, 59)
+    assert evaluate(times.parse_time, ["2016-02-29 23:59:59"]) == [leap_day]
 
 
 def test_days_are_floored_and_have_24_hours_even_when_clocks_change(evaluate):
@@ -63,7 +64,8 @@ def test_whole_numbers_stay_exact(evaluate):
 
 def test_money_takes_halves_away_from_zero_and_missing_as_zero(evaluate):
     amounts = [1.005, -1.005, None, math.nan, math.inf]
-    assert evaluate(numbers.money, amounts, "double") == [Decimal("1.01"), Decimal("-1.01"), 0, 0, 0]
+    expected = [Decimal("1.01"), Decimal("-1.01"), 0, 0, 0]
+    assert evaluate(numbers.money, amounts, "double") == expected
 
 
 def test_folding_agrees_with_unicode_decomposition_for_every_character(evaluate):
@@ -83,7 +85,8 @@ def test_normal_quantile_in_the_centre_and_both_tails(spark):
 @pytest.mark.parametrize("freedom", [(1, 1), (1, 700), (6, 40)])
 def test_f_tail_matches_integration(evaluate, freedom):
     values = [0.0, 1e-9, 0.4, 1.0, 3.7, 25.0]
-    found = evaluate(lambda f: distributions.f_upper_tail(f, *map(F.lit, freedom)), values, "double")
+    between, within = map(F.lit, freedom)
+    found = evaluate(lambda f: distributions.f_upper_tail(f, between, within), values, "double")
     assert found == pytest.approx([brute_force.f_tail(f, *freedom) for f in values], rel=1e-9)
 
 

@@ -104,7 +104,7 @@ def test_records_of_a_hot_review_are_thinned_before_the_shuffle(spark, lopsided,
 def dying_payments(spark):
     """100 payments from two tasks, each of which dies on its first try before its last rows."""
 
-    def survive(number: int) -> int:
+    def survive(number):
         if number % 50 == 40 and TaskContext.get().attemptNumber() == 0:
             raise OSError("the executor is gone")
         return number

@@ -45,7 +45,9 @@ def test_demand_regression_matches_numpy(spark, request, data):
 
 
 def test_constant_and_missing_features_are_left_out_of_a_fit(spark):
-    table = spark.range(9).selectExpr("id", "0.1D AS flat", "double(NULL) AS void", "3 + 2 * id AS y")
+    table = spark.range(9).selectExpr(
+        "id", "0.1D AS flat", "double(NULL) AS void", "3 + 2 * id AS y"
+    )
     fit = least_squares(table, "y", ["flat", "id", "void"])
     assert fit.unique and fit.coefficients == pytest.approx({"id": 2})
     assert (fit.intercept, fit.r_squared) == pytest.approx((3, 1))
@@ -96,7 +98,8 @@ def test_the_forecast_without_any_history_is_zero(spark, exports):
 
 def test_late_orders_get_higher_risks_without_their_outcomes_being_seen(spark, sample, tmp_path):
     found = rows(predictions.late_delivery_model(spark, sample))
-    late, punctual = ([risk for _, is_late, risk in found if is_late == wanted] for wanted in (1, 0))
+    late = [risk for _, is_late, risk in found if is_late == 1]
+    punctual = [risk for _, is_late, risk in found if is_late == 0]
     assert np.greater.outer(late, punctual).mean() > 0.8
     assert np.mean(late + punctual) == pytest.approx(len(late) / len(late + punctual), abs=0.03)
 

@@ -144,7 +144,7 @@ def test_a_versioned_table_ignores_replays_and_failures_and_folds_its_history(sp
     assert len(root.children()) == 5
 
 
-def test_a_warehouse_from_csv_equals_one_from_the_same_rows_in_parquet(spark, small_sample, tmp_path):
+def test_csv_exports_load_like_the_same_rows_in_parquet(spark, small_sample, tmp_path):
     original, as_csv = Exports(spark, small_sample), Exports(spark, str(tmp_path / "csv"))
     for name in EXPORT_SCHEMAS:
         write_csv(original[name], str(tmp_path / "csv" / f"{name}.csv"))

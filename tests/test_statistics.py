@@ -92,7 +92,10 @@ def test_two_sample_tests_match_brute_force(spark, cases):
     records = [(n, 1 - side, x) for n in cases for side in (0, 1) for x in cases[n][side]]
     arguments = spark.createDataFrame(records, "id int, flagged int, x int"), "x", "flagged", ["id"]
     for found, brute_force in (
-        (means.ttest_two_sample(*arguments)["id", "t_stat", "p_value", "cohens_d"], slow.two_sample_t),
+        (
+            means.ttest_two_sample(*arguments)["id", "t_stat", "p_value", "cohens_d"],
+            slow.two_sample_t,
+        ),
         (ranks.mann_whitney(*arguments)["id", "u_stat", "p_value"], slow.mann_whitney),
         (ranks.levene(*arguments), slow.levene),
     ):
@@ -110,7 +113,8 @@ def test_the_rank_test_is_reported_only_when_an_assumption_fails(spark):
 
 def test_payday_studies(spark, folder):
     days = fetch(
-        folder, "SELECT purchase_date, count(*) FROM {{period_orders}} WHERE %s GROUP BY 1" % BUSINESS_DAY
+        folder,
+        "SELECT purchase_date, count(*) FROM {{period_orders}} WHERE %s GROUP BY 1" % BUSINESS_DAY,
     )
 
     def t_test(*samples):
@@ -134,13 +138,16 @@ def test_payday_studies(spark, folder):
 def test_studies_of_no_orders_have_counts_but_no_findings(spark, empty):
     assert rows(studies.month_end_study(spark, empty)) == [(0, 0, *[None] * 10)]
     assert set(*rows(studies.mid_month_study(spark, empty))) == {0, None, "MET"}
-    assert [row[1:] for row in rows(studies.day_24_study(spark, empty))] == [(0, 0, *[None] * 7)] * 3
+    contrasts = rows(studies.day_24_study(spark, empty))
+    assert [row[1:] for row in contrasts] == [(0, 0, *[None] * 7)] * 3
 
 
 @pytest.mark.parametrize("years", [(2016, 2017), (2017,)])
 def test_day_24_study_with_two_christmas_eves_and_with_one(spark, exports, years):
     dice = random.Random(2)
-    dates = [date(year, month, day) for year in years for month in (10, 11, 12) for day in (5, 9, 24)]
+    dates = [
+        date(year, month, day) for year in years for month in (10, 11, 12) for day in (5, 9, 24)
+    ]
     days = [(day, dice.randint(1, 30)) for day in dates]
     eve, december = split([d for d in days if d[0].month == 12], lambda day: day.day == 24)
     other_24ths, rest = split([d for d in days if d[0].month < 12], lambda day: day.day == 24)

@@ -45,7 +45,8 @@ def test_restarts_and_replays_change_nothing(spark, odd, tmp_path, job):
 def test_a_backlog_is_cut_into_batches_and_repeats_across_them_are_dropped(spark, tmp_path):
     for part in range(3):
         points = [(1000 + part,), (1001 + part,), (None,), (None,)]
-        write_table(tmp_path / "raw_geolocation.parquet" / f"{part}.parquet", "raw_geolocation", points)
+        file = tmp_path / "raw_geolocation.parquet" / f"{part}.parquet"
+        write_table(file, "raw_geolocation", points)
     stream = Exports(spark, str(tmp_path), ["raw_geolocation"], bytes_per_batch=1).geolocation
     folder = Location(spark, str(tmp_path / "output"))
     assert running.maintain_table(running.first_sightings(stream), folder, None).count() == 5

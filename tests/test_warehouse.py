@@ -161,7 +161,9 @@ def test_merging_keeps_the_latest_record_whatever_arrives_when(spark, exports, t
     counts = [incremental.merge_reviews(records, table) for records in (first, second, first)]
     assert counts == [(3, 0), (1, 2), (0, 0)]
     with pytest.raises(PySparkException):
-        failing = delivery((8, "e", late)).selectExpr("review_id", "raise_error('stop') AS order_id")
+        failing = delivery((8, "e", late)).selectExpr(
+            "review_id", "raise_error('stop') AS order_id"
+        )
         incremental.merge_reviews(failing, table)
     stored = incremental.latest_reviews(spark, table).read().select("review_id", "source_row")
     assert_same_rows(stored, [("a", 1), ("b", 0), ("c", 6), ("d", 7)])
