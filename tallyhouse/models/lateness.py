@@ -13,12 +13,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.numbers import finite, flag, or_zero
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between
 from tallyhouse.models.regression import least_squares
 from tallyhouse.operators.calendar import DECEMBER
-from tallyhouse.operators.combining import join_summary
+from tallyhouse.operators.combining import join_summary, stored_lookup
 from tallyhouse.operators.demand import with_customer
+from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import DELIVERED, ESTIMATED, PURCHASED
 from tallyhouse.sources.workspace import materialize_measured
 
@@ -62,16 +63,19 @@ def _shipments(items: DataFrame, sellers: DataFrame) -> DataFrame:
 def _with_histories(examples: DataFrame, overall: float) -> DataFrame:
     """Add each group's mean excess duration. An order's own outcome is left out of its features."""
     examples = examples.withColumn("excess", F.col("log_duration") - overall)
+
+    def history(keys: list[str]) -> DataFrame:
+        totals = F.sum("excess").alias("group_excess"), F.count("excess").alias("group_orders")
+        return stored_lookup(examples.groupBy(*keys).agg(*totals))
+
+    others_excess = or_zero("group_excess") - or_zero("excess")
+    other_orders = F.col("group_orders") - flag(F.col("excess").isNotNull())
+    histories = concurrently(examples.sparkSession, history, HISTORIES.values())
     enriched = examples
-    for feature, keys in HISTORIES.items():
-        history = examples.groupBy(*keys).agg(
-            F.sum("excess").alias("group_excess"), F.count("excess").alias("group_orders")
-        )
-        others = f"""(coalesce(group_excess, 0) - coalesce(excess, 0))
-                     / (group_orders - IF(excess IS NULL, 0, 1) + {PRIOR_ORDERS})"""
+    for (feature, keys), groups in zip(HISTORIES.items(), histories, strict=True):
         enriched = (
-            join_summary(enriched, history, keys)
-            .withColumn(feature, F.expr(others))
+            join_summary(enriched, groups, keys)
+            .withColumn(feature, others_excess / (other_orders + PRIOR_ORDERS))
             .drop("group_excess", "group_orders")
         )
     return enriched

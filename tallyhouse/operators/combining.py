@@ -9,8 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Narrow tables of up to this many rows take a few tens of megabytes.
+from tallyhouse.sources.workspace import materialize_measured
+
+# Narrow tables within either limit take a few tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 8 * 1024**2
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,6 +45,21 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
+def broadcast_lookup(df: DataFrame) -> DataFrame:
+    """Hint a broadcast for a lookup whose files are small, however the session is set up.
+
+    A join to states or categories has few keys, so a shuffle would keep only a few tasks busy.
+    """
+    size_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size_bytes <= MAX_BROADCAST_BYTES else df
+
+
+def stored_lookup(df: DataFrame) -> DataFrame:
+    """Compute a narrow summary at once and count it; if small, joins to it need no shuffle."""
+    stored, size = materialize_measured(df)
+    return broadcast_if_small(stored, size["rows"])
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,

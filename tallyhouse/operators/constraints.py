@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.combining import join_summary
+from tallyhouse.operators.combining import broadcast_lookup, join_summary
 
 REASONS = "reasons"
 IS_ACCEPTED = f"size({REASONS}) = 0"
@@ -64,7 +64,7 @@ def _mark_repeated(rows: DataFrame, table: DataFrame, key: PrimaryKey, marker: s
 
 def _mark_known(rows: DataFrame, parent: DataFrame, link: ForeignKey, marker: str) -> DataFrame:
     keys = parent.select(F.col(link.parent_key).alias(marker))
-    return rows.join(keys, F.col(link.column) == F.col(marker), "left")
+    return rows.join(broadcast_lookup(keys), F.col(link.column) == F.col(marker), "left")
 
 
 def _names_of_broken(breaches: Mapping[str, Sequence[str]]) -> Column:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.geo import great_circle_km, is_valid_position
 from tallyhouse.functions.numbers import finite
 from tallyhouse.functions.text import fold_text
-from tallyhouse.operators.combining import broadcast_if_small, join_summary, union_all
+from tallyhouse.operators.combining import join_summary, stored_lookup, union_all
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranking import most_frequent
 from tallyhouse.sources.tables import literal_table
-from tallyhouse.sources.workspace import materialize, materialize_measured
+from tallyhouse.sources.workspace import materialize
 
 ZIP = "zip_code_prefix"
 
@@ -98,14 +98,9 @@ def zip_centres(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def zip_centre_lookup(geolocation: DataFrame) -> DataFrame:
-    """`zip_centres`, stored and counted so that large tables can join them without a shuffle."""
-    centres, size = materialize_measured(zip_centres(geolocation).drop("point_count"))
-    return broadcast_if_small(centres, size["rows"])
-
-
 def stray_points(geolocation: DataFrame, max_km: float) -> DataFrame:
     """The positions that are invalid or beyond `max_km` of their prefix's centre. Runs at once."""
+    centres = zip_centres(geolocation).selectExpr(ZIP, "lat AS centre_lat", "lng AS centre_lng")
     lat, lng = F.col("lat"), F.col("lng")
 
     def is_near(lat: Column, lng: Column) -> Column:
@@ -121,7 +116,7 @@ def stray_points(geolocation: DataFrame, max_km: float) -> DataFrame:
     return (
         without_prefix(geolocation, "geolocation")
         .where(finite(lat).isNotNull() & finite(lng).isNotNull())
-        .join(zip_centre_lookup(geolocation).toDF(ZIP, "centre_lat", "centre_lng"), ZIP, "left")
+        .join(stored_lookup(centres), ZIP, "left")
         .where(~(is_valid_position(lat, lng) & is_near(lat, lng)))
         .groupBy(ZIP, "lat", "lng", fault.alias("fault"))
         .agg(F.count("*").alias("row_count"))
@@ -142,7 +137,7 @@ def zip_names(geolocation: DataFrame) -> DataFrame:
 
 
 def state_mismatches(parties: DataFrame, geolocation: DataFrame) -> DataFrame:
-    """The parties whose `state` is not the `zip_state` that most sightings of their prefix give."""
+    """The parties whose `state` is not the usual `zip_state` of their prefix. Runs at once."""
     usual = (
         without_prefix(geolocation, "geolocation")
         .dropna(subset=[ZIP, "state"])
@@ -151,7 +146,7 @@ def state_mismatches(parties: DataFrame, geolocation: DataFrame) -> DataFrame:
         .groupBy(ZIP)
         .agg(most_frequent("state", "count").alias("zip_state"))
     )
-    return join_summary(parties, usual, [ZIP]).where("state IS DISTINCT FROM zip_state")
+    return parties.join(stored_lookup(usual), ZIP).where("state IS DISTINCT FROM zip_state")
 
 
 def city_keys(geolocation: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.operators import keysets, profiling
 from tallyhouse.operators.categories import category_sales_impact
 from tallyhouse.operators.checks import run_checks
 from tallyhouse.operators.cleaning import parse_timestamps
-from tallyhouse.operators.combining import union_all
+from tallyhouse.operators.combining import broadcast_lookup, union_all
 from tallyhouse.operators.constraints import REASONS, violations_by_key, violations_by_rule
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
@@ -143,5 +143,5 @@ def uncategorised_product_completeness(spark: SparkSession, source_dir: str) ->
 def category_gap_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Put a figure on the sales of products whose category is null or not in the lookup."""
     exports = Exports(spark, source_dir)
-    unlisted = exports.products.join(exports.categories, CATEGORY, "left_anti")
+    unlisted = exports.products.join(broadcast_lookup(exports.categories), CATEGORY, "left_anti")
     return category_sales_impact(unlisted, exports.items)

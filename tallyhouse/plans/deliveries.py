@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.geo import great_circle_km
 from tallyhouse.functions.numbers import finite, percentage, sum_money
 from tallyhouse.operators.cleaning import scored_reviews, with_required
-from tallyhouse.operators.combining import aggregate_into_rows
+from tallyhouse.operators.combining import aggregate_into_rows, stored_lookup
 from tallyhouse.operators.delivery import delivery_figures, delivery_metrics, stage_hours
 from tallyhouse.operators.demand import dated_orders, with_customer
-from tallyhouse.operators.places import ZIP, without_prefix, zip_centre_lookup
+from tallyhouse.operators.places import ZIP, without_prefix, zip_centres
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
@@ -121,7 +121,7 @@ def shipping_distance_bands(
 ) -> DataFrame:
     """Show how freight and delivery time rise with the distance from seller to customer."""
     exports = Exports(spark, source_dir)
-    centres = zip_centre_lookup(exports.geolocation)
+    centres = stored_lookup(zip_centres(exports.geolocation))
 
     def located(parties: DataFrame, party: str) -> DataFrame:
         placed = without_prefix(parties, party).join(centres, ZIP)

@@ -81,8 +81,8 @@ def zip_state_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the customers and sellers whose state is missing or at odds with their ZIP prefix."""
     exports = Exports(spark, source_dir)
     parties = places.all_parties(exports.customers, exports.sellers)
-    placed = parties.select("party", "party_id", ZIP, "state")
-    return places.state_mismatches(placed, exports.geolocation)
+    at_odds = places.state_mismatches(parties, exports.geolocation)
+    return at_odds.select("party", "party_id", ZIP, "state", "zip_state")
 
 
 def approx_heavy_zips(spark: SparkSession, source_dir: str, *, one_in: int = 500) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.checks import run_checks
+from tallyhouse.operators.combining import broadcast_lookup
 from tallyhouse.operators.places import all_parties
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.session import together
@@ -108,7 +109,8 @@ def load_products(spark: SparkSession, source_dir: str, output_dir: str | None =
     names = "dim_product_categories", "dim_products"
     categories, products = _load(spark, source_dir, output_dir, *names)
     measures = products.drop("product_id", CATEGORY).columns
-    return products.join(categories, CATEGORY).select("product_id", *categories.columns, *measures)
+    named = products.join(broadcast_lookup(categories), CATEGORY)
+    return named.select("product_id", *categories.columns, *measures)
 
 
 def load_customers_and_sellers(

@@ -11,7 +11,7 @@ from tallyhouse.operators.baskets import association_rules
 from tallyhouse.operators.calendar import DATE, calendar_dimension
 from tallyhouse.operators.categories import UNKNOWN, with_category
 from tallyhouse.operators.cleaning import scored_reviews
-from tallyhouse.operators.combining import join_summary, union_all
+from tallyhouse.operators.combining import broadcast_lookup, join_summary, union_all
 from tallyhouse.operators.delivery import delivery_metrics
 from tallyhouse.operators.demand import dated_orders, dated_sales, with_customer
 from tallyhouse.operators.ranking import top_rows
@@ -54,7 +54,7 @@ def revenue_cube(
     orders = (
         dated_orders(exports.orders, period)
         .transform(with_customer, exports.customers, "customer_state", required=False)
-        .join(regions, "customer_state", "left")
+        .join(broadcast_lookup(regions), "customer_state", "left")
         .select("order_id", month_start(DATE).alias("month_start"), "region")
         .fillna(UNKNOWN, subset=["region"])
     )

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.combining import broadcast_lookup
 from tallyhouse.sources.schemas import PURCHASED
 
 TableByName = Callable[[str], DataFrame]
@@ -40,7 +41,7 @@ def order_analysis(table: TableByName) -> DataFrame:
         .withColumn("order_date", F.col(PURCHASED).cast("date"))
         .join(F.broadcast(calendar), "order_date", "left")
         .join(F.broadcast(economy), "order_date", "left")
-        .join(states, "customer_state", "left")
+        .join(broadcast_lookup(states), "customer_state", "left")
         .select(
             "order_id",
             "customer_id",
