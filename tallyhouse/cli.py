@@ -15,7 +15,7 @@ from tallyhouse.period import Period
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.warehouse.loading import LoadRefused
-from tallyhouse.warehouse.store import query_warehouse
+from tallyhouse.warehouse.store import Warehouse, query_warehouse
 from tallyhouse.warehouse.validation import validate_warehouse
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,9 @@ def _add_command(commands: argparse._SubParsersAction, job: Job) -> None:
             read, shown = _OPTION_TYPES.get(type(default), (str, None))
             hint = None if default is None else f"default: {default}"
             command.add_argument(option, type=read, default=default, metavar=shown, help=hint)
+    if any(parameter.name == "source" for parameter in parameters):
+        hint = "the source is a warehouse: run on its loaded rows instead of on exports"
+        command.add_argument("--from-warehouse", action="store_true", help=hint)
     result = command.add_argument_group("result")
     result.add_argument("--show", type=int, default=40, metavar="N", help="rows to print")
     result.add_argument(
@@ -76,8 +79,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, show, save = (options.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        _deliver(job(build_session(), **options), show, save)
+        if options.pop("from_warehouse", False):
+            options["source"] = Warehouse.open(spark, options["source"]).as_exports()
+        _deliver(job(spark, **options), show, save)
     except (FileNotFoundError, LoadRefused) as error:
         log.error("%s", error)
         return 1

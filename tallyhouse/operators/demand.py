@@ -44,11 +44,11 @@ def with_customer(
 
 
 def dated_sales(
-    items: DataFrame, orders: DataFrame, products: DataFrame, period: Period, how: str = "left"
+    items: DataFrame, orders: DataFrame, products: DataFrame, period: Period
 ) -> DataFrame:
-    """The items bought in the period, with `purchase_date` and, joined by `how`, `category`."""
+    """The items bought in the period, with their `purchase_date` and `category`."""
     bought = items.join(dated_orders(orders, period).select("order_id", DATE), "order_id")
-    return with_category(bought, products, how)
+    return with_category(bought, products)
 
 
 def daily_orders(dated: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,6 @@
 """The batch jobs.
 
-Each takes a session and the folder of exports and returns a DataFrame. A job that stores
-something also takes an `output_dir`; without one it writes to a new folder under
+Each takes a session and a `source` of exports, usually their folder, and returns a DataFrame. A job
+that stores something also takes an `output_dir`; without one it writes to a new folder under
 `spark.checkpoint.dir`. The `sql` folder states in plain SQL what the jobs return.
 """

@@ -16,7 +16,7 @@ from tallyhouse.operators.cleaning import parse_timestamps
 from tallyhouse.operators.combining import broadcast_lookup, union_all
 from tallyhouse.operators.constraints import REASONS, violations_by_key, violations_by_rule
 from tallyhouse.period import ANALYSIS_PERIOD, Period
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.schemas import CATEGORY, MILESTONES, RAW_EXPORTS
 from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.tables import ORDER_STATUSES, TABLES
@@ -24,16 +24,16 @@ from tallyhouse.warehouse.validation import LINKS, VALIDATION_SUITE
 
 
 def validation_report(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Run the warehouse's validation suite on the cleaned exports, with no row rejected."""
-    staging = Staging(Exports(spark, source_dir), period)
+    staging = Staging(Exports(spark, source), period)
     return run_checks(spark, staging.cleaned, VALIDATION_SUITE)
 
 
-def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
     """List the orders, items, payments and reviews that a load would reject, rule by rule."""
-    staging = Staging(Exports(spark, source_dir))
+    staging = Staging(Exports(spark, source))
     return union_all(
         violations_by_key(staging.checked(name), TABLES[name].key).select(
             F.lit(TABLES[name].export).alias("table_name"), "*"
@@ -42,9 +42,9 @@ def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def load_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_rejection_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows that each rule would keep out of the warehouse, to see which repair pays."""
-    staging = Staging(Exports(spark, source_dir))
+    staging = Staging(Exports(spark, source))
     checked = union_all(
         staging.checked(name).select(F.lit(name).alias("table_name"), REASONS)
         for name, table in TABLES.items()
@@ -53,9 +53,9 @@ def load_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return violations_by_rule(checked, by=["table_name"])
 
 
-def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List the key values that point nowhere, link by link, for the owners of the sources."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     reports = []
     for table, link in LINKS:
         child, parent = TABLES[table].export, TABLES[link.parent].export
@@ -65,16 +65,16 @@ def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(reports)
 
 
-def order_status_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_status_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count the orders of every status and say whether the warehouse accepts it."""
-    orders = Exports(spark, source_dir).orders
+    orders = Exports(spark, source).orders
     audit = profiling.domain_audit(orders, "order_status", ORDER_STATUSES)
     return audit.withColumnsRenamed({"row_count": "order_count", "row_pct": "order_pct"})
 
 
-def order_timeline_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_timeline_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List every pair of an order's milestones that happened in the wrong sequence."""
-    orders = parse_timestamps(Exports(spark, source_dir).orders, list(MILESTONES.values()))
+    orders = parse_timestamps(Exports(spark, source).orders, list(MILESTONES.values()))
     steps = [
         F.struct(
             F.lit(earlier).alias("earlier_step"),
@@ -86,13 +86,13 @@ def order_timeline_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.select("order_id", F.inline(F.array(*steps))).where("seconds_early > 0")
 
 
-def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Set what each order's items and freight cost against what was paid for it.
 
     The three tables are stacked and summed instead of joined, so an order with very many rows is
     reduced before the shuffle and items never multiply payments.
     """
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     due_per_seller = exports.items.groupBy("order_id", "seller_id").agg(
         F.count("*").alias("items"), F.sum(money("price") + money("freight_value")).alias("due")
     )
@@ -122,9 +122,9 @@ def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
-def category_lookup_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_lookup_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find the categories that products use but the translation list lacks."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     return keysets.missing_lookup_keys(exports.products, exports.categories, CATEGORY).selectExpr(
         "used_keys AS product_categories",
         "lookup_keys AS lookup_categories",
@@ -134,14 +134,14 @@ def category_lookup_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def uncategorised_product_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+def uncategorised_product_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """Show what else is known about the products that have no category."""
-    report = profiling.null_segment_completeness(Exports(spark, source_dir).products, CATEGORY)
+    report = profiling.null_segment_completeness(Exports(spark, source).products, CATEGORY)
     return report.withColumnsRenamed({"segment_rows": "uncategorised", "other_rows": "categorised"})
 
 
-def category_gap_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_gap_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Put a figure on the sales of products whose category is null or not in the lookup."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     unlisted = exports.products.join(broadcast_lookup(exports.categories), CATEGORY, "left_anti")
     return category_sales_impact(unlisted, exports.items)

@@ -12,7 +12,7 @@ from tallyhouse.operators.calendar import DATE
 from tallyhouse.operators.demand import dated_orders, with_customer
 from tallyhouse.operators.states import enrich_states
 from tallyhouse.period import ANALYSIS_PERIOD, Period
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 
 BUYER = "customer_unique_id"
 STATE = "customer_state"
@@ -26,9 +26,9 @@ STATE_FIGURES = (
 )
 
 
-def state_market_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_market_penetration(spark: SparkSession, source: Source) -> DataFrame:
     """Set each state's orders, buyers and revenue against its people and those of them online."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     takings = exports.items.groupBy("order_id").agg(sum_money("price").alias("revenue"))
     orders = exports.orders.join(takings, "order_id", "left")
     markets = (
@@ -56,16 +56,16 @@ def state_market_penetration(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def state_demand_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+def state_demand_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Show which economic figures go with more orders per head, across the states that have both.
 
     The `slope` is in orders per 100,000 people for one unit of the figure.
     """
-    states = enrich_states(Exports(spark, source_dir).states)
+    states = enrich_states(Exports(spark, source).states)
     pair = F.col("orders_per_100k"), finite("value")
     return (
         states.unpivot("state_code", list(STATE_FIGURES), "figure", "value")
-        .join(state_market_penetration(spark, source_dir), "state_code")
+        .join(state_market_penetration(spark, source), "state_code")
         .groupBy("figure")
         .agg(
             F.regr_count(*pair).alias("state_count"),
@@ -76,13 +76,13 @@ def state_demand_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeat_buyer_cohorts(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Follow the buyers of each first month to see how many come back in later ones.
 
     Orders are counted per buyer and month first, so a buyer's window has one row per month.
     """
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     activity = (
         with_customer(dated_orders(exports.orders, period), exports.customers, BUYER)
         .groupBy(BUYER, month_start(DATE).alias("month"))
@@ -100,13 +100,13 @@ def repeat_buyer_cohorts(
 
 
 def approx_monthly_buyers(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Estimate the buyers of each state and month, with totals that count a buyer only once.
 
     The totals merge the sketches of their cells, so the orders are aggregated a single time.
     """
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return (
         with_customer(dated_orders(exports.orders, period), exports.customers, STATE, BUYER)

@@ -14,7 +14,7 @@ from tallyhouse.operators.demand import dated_orders, with_customer
 from tallyhouse.operators.places import ZIP, without_prefix, zip_centres
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.period import ANALYSIS_PERIOD, Period
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.workspace import materialize
 from tallyhouse.stats import assumption
 from tallyhouse.stats.means import ttest_one_sample
@@ -28,16 +28,16 @@ PERCENTILES = (25, 50, 75, 95, 99)
 _SKETCH_ACCURACY = 2000
 
 
-def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Report delivery speed and punctuality, for all orders and for those marked delivered."""
     scopes = {"all": "true", "delivered": "order_status = 'delivered'"}
     rows = {scope: delivery_figures(condition) for scope, condition in scopes.items()}
-    return aggregate_into_rows(delivery_metrics(Exports(spark, source_dir).orders), "scope", rows)
+    return aggregate_into_rows(delivery_metrics(Exports(spark, source).orders), "scope", rows)
 
 
-def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_delivery_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each state's typical and slowest delivery times from mergeable sketches."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     fractions = [percent / 100 for percent in PERCENTILES]
     named = [F.col("days")[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)]
     return (
@@ -53,21 +53,21 @@ def approx_delivery_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def delivery_stage_durations(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Show month by month whether orders wait on approval, on the seller or on the carrier."""
-    stages = materialize(stage_hours(dated_orders(Exports(spark, source_dir).orders, period)))
+    stages = materialize(stage_hours(dated_orders(Exports(spark, source).orders, period)))
     fractions = {"median_hours": 0.5, "p90_hours": 0.9}
     durations = exact_quantiles(stages, ["month_start", "stage"], "hours", fractions)
     return durations.withColumnRenamed("value_count", "order_count")
 
 
-def delivery_route_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_route_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Rate the speed, punctuality and freight of every route from a seller's state to a buyer's.
 
     An order counts once on a route, however many of its items take it.
     """
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     shipments = (
         exports.items.join(exports.sellers.dropna(subset="seller_state"), "seller_id")
         .groupBy("order_id", "seller_state")
@@ -86,9 +86,9 @@ def delivery_route_performance(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-def delivery_estimate_bias(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_estimate_bias(spark: SparkSession, source: Source) -> DataFrame:
     """Test for every seller whether orders arrive, on average, before or after the promised day."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     sold = exports.items.select("order_id", "seller_id").dropna().distinct()
     deliveries = sold.join(delivery_metrics(exports.orders), "order_id")
     tests = ttest_one_sample(deliveries, "delivery_vs_estimate", mu=0, by=["seller_id"])
@@ -96,17 +96,17 @@ def delivery_estimate_bias(spark: SparkSession, source_dir: str) -> DataFrame:
     return tests.where("n > 0").withColumnsRenamed(names)
 
 
-def delivery_normality_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_normality_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Test in every state whether delivery times are normal enough for tests that assume so."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     orders = with_customer(delivery_metrics(exports.orders), exports.customers, STATE)
     tests = shapiro_wilk(orders, "delivery_days", by=[STATE]).withColumnRenamed("n", "order_count")
     return tests.withColumn("normality", assumption("p_value"))
 
 
-def late_review_rank_test(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_review_rank_test(spark: SparkSession, source: Source) -> DataFrame:
     """Test in every state whether late orders are scored differently, in level and in spread."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     is_late = 1 - F.col("on_time_delivery")
     delivered = with_required(delivery_metrics(exports.orders), "is_late", is_late)
     outcomes = with_customer(delivered, exports.customers, STATE)
@@ -117,10 +117,10 @@ def late_review_rank_test(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shipping_distance_bands(
-    spark: SparkSession, source_dir: str, *, band_km: int = 250
+    spark: SparkSession, source: Source, *, band_km: int = 250
 ) -> DataFrame:
     """Show how freight and delivery time rise with the distance from seller to customer."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     centres = stored_lookup(zip_centres(exports.geolocation))
 
     def located(parties: DataFrame, party: str) -> DataFrame:

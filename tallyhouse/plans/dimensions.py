@@ -14,7 +14,7 @@ from tallyhouse.operators.states import enrich_states
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.session import together
 from tallyhouse.sources import feeds
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.versions import replace_csv
 from tallyhouse.sources.workspace import output_folder
 
@@ -38,35 +38,35 @@ def _check_daily(df: DataFrame, name: str) -> None:
 
 
 def export_orders_with_date(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the orders, untouched, with the purchase date that links them to the calendar."""
-    orders = add_purchase_date(Exports(spark, source_dir).orders)
+    orders = add_purchase_date(Exports(spark, source).orders)
     return _publish(orders, output_dir, "orders_with_date")
 
 
 def build_calendar(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     period: Period = ANALYSIS_PERIOD,
 ) -> DataFrame:
     """Publish the calendar: holidays, seasons, events, shopping days and paydays by date."""
-    calendar = calendar_dimension(Exports(spark, source_dir).holidays, period)
+    calendar = calendar_dimension(Exports(spark, source).holidays, period)
     return _publish(calendar, output_dir, "calendar")
 
 
-def build_states(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_states(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish the states with density, economic tier and metro flag, and log missing figures."""
-    states = _publish(enrich_states(Exports(spark, source_dir).states), output_dir, "states")
+    states = _publish(enrich_states(Exports(spark, source).states), output_dir, "states")
     _report_gaps(states, "states")
     return states
 
 
 def build_economic_indicators(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     period: Period = ANALYSIS_PERIOD,
@@ -77,7 +77,7 @@ def build_economic_indicators(
     missing values, repeated dates and skipped dates.
     """
     name = "economic_indicators"
-    parsed = feeds.parse_feeds(feeds.warehouse_feeds(Exports(spark, source_dir).feeds), period)
+    parsed = feeds.parse_feeds(feeds.warehouse_feeds(Exports(spark, source).feeds), period)
     indicators, _ = together(
         spark,
         lambda: _publish(indicator_dimension(feeds.observations(parsed), period), output_dir, name),

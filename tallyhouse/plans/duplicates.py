@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import duplicates
 from tallyhouse.operators.combining import join_summary
 from tallyhouse.operators.components import connected_components
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.schemas import ADDRESS_POINT
 from tallyhouse.sources.workspace import materialize
 
@@ -19,44 +19,44 @@ log = logging.getLogger(__name__)
 _PLACE = ("geolocation_city", "geolocation_state")
 
 
-def geolocation_duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def geolocation_duplicate_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count copies and conflicts among the address points, and advise on their primary key."""
-    return duplicates.duplicate_profile(Exports(spark, source_dir).geolocation, ADDRESS_POINT)
+    return duplicates.duplicate_profile(Exports(spark, source).geolocation, ADDRESS_POINT)
 
 
-def geolocation_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+def geolocation_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """List the address rows that disagree with others about one point and are nobody's copy."""
-    return duplicates.key_conflict_rows(Exports(spark, source_dir).geolocation, ADDRESS_POINT)
+    return duplicates.key_conflict_rows(Exports(spark, source).geolocation, ADDRESS_POINT)
 
 
-def geolocation_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def geolocation_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Class every repeated address point as copies, spelling variants or a real conflict."""
-    points = Exports(spark, source_dir).geolocation
+    points = Exports(spark, source).geolocation
     groups = duplicates.describe_duplicates(points, ADDRESS_POINT, *_PLACE)
     return groups.withColumnsRenamed({"names": "cities", "regions": "states"})
 
 
-def geolocation_duplicate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def geolocation_duplicate_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Total the surplus address rows per class, say which can go, and log example points."""
-    points = Exports(spark, source_dir).geolocation
+    points = Exports(spark, source).geolocation
     groups = materialize(duplicates.classify_duplicates(points, ADDRESS_POINT, *_PLACE))
     for example in duplicates.duplicate_examples(groups, ADDRESS_POINT).collect():
         log.info("Example of a repeated point: %s", example.asDict())
     return duplicates.duplicate_class_summary(groups)
 
 
-def geolocation_duplicate_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+def geolocation_duplicate_examples(spark: SparkSession, source: Source) -> DataFrame:
     """Show a few repeated address points of each class with their spellings."""
-    groups = geolocation_duplicate_groups(spark, source_dir)
+    groups = geolocation_duplicate_groups(spark, source)
     return duplicates.duplicate_examples(groups, ADDRESS_POINT)
 
 
-def repeated_review_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeated_review_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the records of each repeated review differ, and which one a load keeps.
 
     Repeated ids are found from the id column alone; only their comments are compared.
     """
-    reviews = Exports(spark, source_dir).reviews
+    reviews = Exports(spark, source).reviews
     repeated = reviews.groupBy("review_id").count().where("count > 1")
     return (
         join_summary(reviews, repeated, ["review_id"], "left_semi")
@@ -73,9 +73,9 @@ def repeated_review_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def shared_review_order_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def shared_review_order_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the orders that share review ids, directly or by way of other orders."""
-    reviews = Exports(spark, source_dir).reviews.select("review_id", "order_id").dropna()
+    reviews = Exports(spark, source).reviews.select("review_id", "order_id").dropna()
     # Linking each order to the review's smallest order is a star instead of all pairs.
     hubs = reviews.groupBy("review_id").agg(
         F.min("order_id").alias("hub"), F.max("order_id").alias("last")

@@ -10,38 +10,38 @@ from tallyhouse.models.zones import cluster_points
 from tallyhouse.operators import keysets, places
 from tallyhouse.operators.places import ZIP, without_prefix
 from tallyhouse.operators.ranking import top_rows
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 
 
-def _parties(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+def _parties(spark: SparkSession, source: Source) -> list[DataFrame]:
     """The `zip`, `state` and `city` of the customers, and of the sellers."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     return [
         without_prefix(table, party).selectExpr(f"{ZIP} AS zip", "state", "city")
         for party, table in (("customer", exports.customers), ("seller", exports.sellers))
     ]
 
 
-def zip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def zip_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count the customers and sellers of every ZIP prefix and name its usual state."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     return places.zip_summary(exports.customers, exports.sellers)
 
 
-def top_zips(spark: SparkSession, source_dir: str, *, k: int = 15) -> DataFrame:
+def top_zips(spark: SparkSession, source: Source, *, k: int = 15) -> DataFrame:
     """Rank the ZIP prefixes with the most customers and sellers."""
-    summary = zip_summary(spark, source_dir)
+    summary = zip_summary(spark, source)
     return top_rows(summary, [F.desc("total_entities"), ZIP], k).select("place", *summary.columns)
 
 
-def metro_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def metro_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Count the active ZIP prefixes and the customers of each large metropolitan area."""
-    return places.metro_coverage(zip_summary(spark, source_dir))
+    return places.metro_coverage(zip_summary(spark, source))
 
 
-def zip_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def zip_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the ZIP prefixes that have customers with those that have sellers."""
-    return keysets.key_overlap(*_parties(spark, source_dir), "zip").selectExpr(
+    return keysets.key_overlap(*_parties(spark, source), "zip").selectExpr(
         "left_keys AS customer_zips",
         "left_min AS customer_zip_min",
         "left_max AS customer_zip_max",
@@ -55,15 +55,15 @@ def zip_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def combined_place_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+def combined_place_domain(spark: SparkSession, source: Source) -> DataFrame:
     """List every ZIP prefix, state and city that has a customer or a seller."""
-    domain = keysets.combined_domain(*_parties(spark, source_dir))
+    domain = keysets.combined_domain(*_parties(spark, source))
     return domain.withColumnRenamed("value", "place_value")
 
 
-def zip_location_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+def zip_location_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the address points to one position and place name per ZIP prefix, safe to join on."""
-    points = Exports(spark, source_dir).geolocation
+    points = Exports(spark, source).geolocation
     return (
         places.zip_names(points)
         .join(places.zip_centres(points), ZIP, "left")
@@ -72,45 +72,45 @@ def zip_location_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def stray_address_points(spark: SparkSession, source_dir: str, *, max_km: int = 100) -> DataFrame:
+def stray_address_points(spark: SparkSession, source: Source, *, max_km: int = 100) -> DataFrame:
     """List the address points that cannot be where they claim, with the likely `fault`."""
-    return places.stray_points(Exports(spark, source_dir).geolocation, max_km)
+    return places.stray_points(Exports(spark, source).geolocation, max_km)
 
 
-def zip_state_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+def zip_state_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """List the customers and sellers whose state is missing or at odds with their ZIP prefix."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     parties = places.all_parties(exports.customers, exports.sellers)
     at_odds = places.state_mismatches(parties, exports.geolocation)
     return at_odds.select("party", "party_id", ZIP, "state", "zip_state")
 
 
-def approx_heavy_zips(spark: SparkSession, source_dir: str, *, one_in: int = 500) -> DataFrame:
+def approx_heavy_zips(spark: SparkSession, source: Source, *, one_in: int = 500) -> DataFrame:
     """Find the ZIP prefixes with at least one in `one_in` address rows, which would swell a join.
 
     There are fewer than 100,000 prefixes, so a task's full count is hardly larger than a sketch
     would be. The figures therefore come without error.
     """
-    points = without_prefix(Exports(spark, source_dir).geolocation, "geolocation")
+    points = without_prefix(Exports(spark, source).geolocation, "geolocation")
     counts = points.dropna(subset=ZIP).groupBy(ZIP).agg(F.count("*").alias("approx_rows"))
     with_total = counts.withColumn("total_rows", counts.select(F.sum("approx_rows")).scalar())
     return with_total.where(F.col("approx_rows") * one_in >= F.col("total_rows"))
 
 
-def city_name_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def city_name_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Match city names regardless of case and accents, and pick the usual spelling of each."""
-    return places.city_keys(Exports(spark, source_dir).geolocation)
+    return places.city_keys(Exports(spark, source).geolocation)
 
 
-def city_alias_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def city_alias_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Give one name to the city spellings that turn up at the same address points."""
-    return places.city_aliases(Exports(spark, source_dir).geolocation)
+    return places.city_aliases(Exports(spark, source).geolocation)
 
 
 def delivery_zone_clusters(
-    spark: SparkSession, source_dir: str, *, zones: int = 50, seed: int = 0
+    spark: SparkSession, source: Source, *, zones: int = 50, seed: int = 0
 ) -> DataFrame:
     """Cluster the address points into zones, coarser than ZIP prefixes and finer than states."""
-    points = without_prefix(Exports(spark, source_dir).geolocation, "geolocation")
+    points = without_prefix(Exports(spark, source).geolocation, "geolocation")
     valid = points.where(is_valid_position("lat", "lng")).select("lat", "lng")
     return cluster_points(valid.distinct(), zones, seed)

@@ -13,82 +13,82 @@ from tallyhouse.operators import calendar, indicators
 from tallyhouse.operators.demand import DAILY_ORDERS, orders_on_every_date
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.session import spread
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.feeds import observations, parse_feeds, report_unusable_feeds
 from tallyhouse.sources.workspace import materialize
 
 DEMAND_LAGS = (0, 7, 30)
 
 
-def _feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+def _feeds(spark: SparkSession, source: Source) -> DataFrame:
     """The feeds partitioned by series: the one shuffle that every later step reuses."""
-    return spread(Exports(spark, source_dir).feeds, SERIES)
+    return spread(Exports(spark, source).feeds, SERIES)
 
 
 def indicator_observations(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """List the clean, dated observations of every series, and log the series that have none."""
-    parsed = parse_feeds(_feeds(spark, source_dir), period)
+    parsed = parse_feeds(_feeds(spark, source), period)
     parsed = materialize(parsed.drop("elements", "min_value", "max_value"))
     report_unusable_feeds(parsed)
     return observations(parsed)
 
 
 def indicator_quality_report(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Say for every feed whether it arrived, what it covers, and how often dates repeat or jump."""
-    return indicators.feed_quality(parse_feeds(_feeds(spark, source_dir), period))
+    return indicators.feed_quality(parse_feeds(_feeds(spark, source), period))
 
 
 def indicator_daily_fill(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Give every series a value for every date, interpolated or carried as its frequency asks."""
-    observed = observations(parse_feeds(_feeds(spark, source_dir), period))
+    observed = observations(parse_feeds(_feeds(spark, source), period))
     return indicators.fill_daily(observed, period)
 
 
 def indicator_values_in_force(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Give every series the value that was known on each date, and its age in days.
 
     Unlike the daily fill this never looks ahead, so a forecast can be tested with it. Observations
     from before the period count, and a series starts with its first.
     """
-    history = observations(parse_feeds(_feeds(spark, source_dir), Period(date.min, period.end)))
+    history = observations(parse_feeds(_feeds(spark, source), Period(date.min, period.end)))
     seeded = indicators.seed_from_history(history.withColumn("observed_on", F.col(DATE)), period)
     in_force = indicators.asof_series(seeded, period).dropna(subset="value")
     return in_force.select(SERIES, DATE, "value", F.datediff(DATE, "observed_on").alias("age_days"))
 
 
 def indicator_fill_accuracy(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Measure on every series' own observations which way of filling gaps suits it best."""
-    return indicators.fill_accuracy(observations(parse_feeds(_feeds(spark, source_dir), period)))
+    return indicators.fill_accuracy(observations(parse_feeds(_feeds(spark, source), period)))
 
 
 def indicator_rolling_features(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Give every series its daily change, 7-day volatility, 30-day mean and high and low flags."""
-    daily = indicator_daily_fill(spark, source_dir, period=period)
+    daily = indicator_daily_fill(spark, source, period=period)
     return indicators.rolling_features(daily.drop("fill_kind"))
 
 
 def indicator_regime_flags(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Flag the days on which each series moved and those on which it stood above its median."""
-    daily = indicator_daily_fill(spark, source_dir, period=period)
+    daily = indicator_daily_fill(spark, source, period=period)
     return indicators.regime_flags(daily.drop("fill_kind"))
 
 
 def indicator_demand_correlation(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Correlate every series with the orders of the same day, a week later and a month later.
 
@@ -97,13 +97,13 @@ def indicator_demand_correlation(
     """
     days = calendar.date_spine(spark, period)
     demand = (
-        orders_on_every_date(Exports(spark, source_dir).orders, days, period)
+        orders_on_every_date(Exports(spark, source).orders, days, period)
         .withColumn("lag_days", F.explode(F.lit(list(DEMAND_LAGS))))
         .select(F.date_sub(calendar.DATE, "lag_days").alias(DATE), "lag_days", DAILY_ORDERS)
     )
     pearson = correlation("value", DAILY_ORDERS)
     return (
-        indicator_daily_fill(spark, source_dir, period=period)
+        indicator_daily_fill(spark, source, period=period)
         .join(F.broadcast(demand), DATE)
         .groupBy(SERIES, "lag_days")
         .agg(F.count("*").alias("day_count"), pearson.alias("correlation"))

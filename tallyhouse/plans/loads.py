@@ -9,7 +9,7 @@ from tallyhouse.operators.combining import broadcast_lookup
 from tallyhouse.operators.places import all_parties
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.session import together
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.schemas import CATEGORY
 from tallyhouse.sources.tables import LOAD_TIME, literal_table
 from tallyhouse.sources.workspace import output_folder
@@ -22,10 +22,10 @@ from tallyhouse.warehouse.validation import VALIDATION_SUITE
 
 
 def _rebuild(
-    spark: SparkSession, source_dir: str, output_dir: str | None, period: Period, strict: bool
+    spark: SparkSession, source: Source, output_dir: str | None, period: Period, strict: bool
 ) -> tuple[Warehouse, list[LoadCounts]]:
     """Load, publish and verify everything."""
-    staging = Staging(Exports(spark, source_dir), period, check_all_keys=strict)
+    staging = Staging(Exports(spark, source), period, check_all_keys=strict)
     root = output_folder(spark, output_dir, "warehouse")
     warehouse, counts = load_tables(staging, list(TABLES), root, strict=strict)
     together(spark, warehouse.register, lambda: verify_load(warehouse, counts))
@@ -34,7 +34,7 @@ def _rebuild(
 
 def build_warehouse(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     period: Period = ANALYSIS_PERIOD,
@@ -46,13 +46,13 @@ def build_warehouse(
     is checked and any rejected row refuses the load. Afterwards the session can query the tables
     and views by name.
     """
-    _, counts = _rebuild(spark, source_dir, output_dir, period, strict)
+    _, counts = _rebuild(spark, source, output_dir, period, strict)
     return literal_table(spark, counts, LOAD_COUNTS_SCHEMA)
 
 
 def refresh_and_validate_warehouse(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     period: Period = ANALYSIS_PERIOD,
@@ -62,77 +62,77 @@ def refresh_and_validate_warehouse(
 
     A failed check is reported and leaves the load in place.
     """
-    warehouse, _ = _rebuild(spark, source_dir, output_dir, period, strict)
+    warehouse, _ = _rebuild(spark, source, output_dir, period, strict)
     return run_checks(spark, warehouse.table, VALIDATION_SUITE)
 
 
 def _load(
-    spark: SparkSession, source_dir: str, output_dir: str | None, *names: str
+    spark: SparkSession, source: Source, output_dir: str | None, *names: str
 ) -> list[DataFrame]:
     """Replace some tables of a warehouse, keep its others, and read the new ones back."""
     root = output_folder(spark, output_dir, "warehouse")
-    warehouse, _ = load_tables(Staging(Exports(spark, source_dir)), names, root)
+    warehouse, _ = load_tables(Staging(Exports(spark, source)), names, root)
     return [warehouse.table(name).drop(LOAD_TIME) for name in names]
 
 
-def load_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_orders(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Load the orders that have a known customer and status and plausible times."""
-    return _load(spark, source_dir, output_dir, "fact_orders")[0]
+    return _load(spark, source, output_dir, "fact_orders")[0]
 
 
 def load_order_items(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Load the items with a unique key, a readable deadline and a known product and seller."""
-    return _load(spark, source_dir, output_dir, "dim_order_items")[0]
+    return _load(spark, source, output_dir, "dim_order_items")[0]
 
 
-def load_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_payments(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Load the payments whose order and position occur once."""
-    return _load(spark, source_dir, output_dir, "dim_payments")[0]
+    return _load(spark, source, output_dir, "dim_payments")[0]
 
 
-def load_reviews(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_reviews(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Load the first record of each review if it has an order, a valid score and readable times."""
-    return _load(spark, source_dir, output_dir, "dim_reviews")[0]
+    return _load(spark, source, output_dir, "dim_reviews")[0]
 
 
 def load_geolocation(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Load one copy of every address point, unless its state is unknown."""
-    return _load(spark, source_dir, output_dir, "dim_geolocation")[0]
+    return _load(spark, source, output_dir, "dim_geolocation")[0]
 
 
-def load_products(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_products(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Load the completed category lookup and the products it covers; show their English names."""
     names = "dim_product_categories", "dim_products"
-    categories, products = _load(spark, source_dir, output_dir, *names)
+    categories, products = _load(spark, source, output_dir, *names)
     measures = products.drop("product_id", CATEGORY).columns
     named = products.join(broadcast_lookup(categories), CATEGORY)
     return named.select("product_id", *categories.columns, *measures)
 
 
 def load_customers_and_sellers(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Load the customers and sellers whose state is not an unknown one, and list them together."""
-    return all_parties(*_load(spark, source_dir, output_dir, "dim_customers", "dim_sellers"))
+    return all_parties(*_load(spark, source, output_dir, "dim_customers", "dim_sellers"))
 
 
 def append_order_delivery(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Add the new orders of one export to the order history, which is stored by month."""
     table = (output_folder(spark, output_dir, "history") / "orders").path
-    incremental.append_orders(Exports(spark, source_dir).orders, table)
+    incremental.append_orders(Exports(spark, source).orders, table)
     return incremental.read_order_history(spark, table)
 
 
 def merge_review_delivery(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Merge one export of reviews into the table that keeps the latest version of each."""
     table = (output_folder(spark, output_dir, "history") / "reviews").path
-    incremental.merge_reviews(Exports(spark, source_dir).reviews, table)
+    incremental.merge_reviews(Exports(spark, source).reviews, table)
     return incremental.latest_reviews(spark, table).read()

@@ -16,7 +16,7 @@ from tallyhouse.operators.calendar import DATE, calendar_with_candidates
 from tallyhouse.operators.categories import UNKNOWN
 from tallyhouse.operators.delivery import delivery_metrics
 from tallyhouse.period import ANALYSIS_PERIOD, Period
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.schemas import CATEGORY, ESTIMATED
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.warehouse.staging import Staging
@@ -43,13 +43,13 @@ HOLDOUT_DIGITS = ("0", "1", "2")
 
 
 def daily_demand_regression(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Estimate how many orders a day the trend and each calendar and economic feature add.
 
     A feature that never varies has no coefficient. If the features cannot be told apart, none has.
     """
-    staging = Staging(Exports(spark, source_dir), period)
+    staging = Staging(Exports(spark, source), period)
     economy = staging.cleaned("dim_economic_indicators").withColumnRenamed("date", DATE)
     days = (
         demand.orders_on_every_date(staging.exports.orders, staging.cleaned("dim_holidays"), period)
@@ -64,10 +64,10 @@ def daily_demand_regression(
 
 
 def state_demand_forecast(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD, days: int = 28
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD, days: int = 28
 ) -> DataFrame:
     """Forecast every state's orders for the period's last `days` from the dates before them."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     orders = demand.with_customer(
         demand.dated_orders(exports.orders, period), exports.customers, "customer_state"
     ).withColumnRenamed("customer_state", "state_code")
@@ -81,20 +81,20 @@ def state_demand_forecast(
 
 def late_delivery_model(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     *,
     period: Period = ANALYSIS_PERIOD,
     cutoff: date = LATENESS_CUTOFF,
 ) -> DataFrame:
     """Give the orders from `cutoff` on their risk of arriving late, as known at purchase time."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     orders = delivery_metrics(demand.dated_orders(exports.orders, period)).dropna(subset=ESTIMATED)
     return predict_lateness(orders, exports.customers, exports.items, exports.sellers, cutoff)
 
 
-def product_category_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_category_model(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest a category for unlabelled products, and for held-out ones as a measure of trust."""
-    products = Exports(spark, source_dir).products.withColumn(
+    products = Exports(spark, source).products.withColumn(
         "actual_category", F.nullif(CATEGORY, F.lit(UNKNOWN))
     )
     role = (

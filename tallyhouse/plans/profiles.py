@@ -16,7 +16,7 @@ from tallyhouse.operators.cleaning import add_purchase_date, parse_timestamps, w
 from tallyhouse.operators.combining import union_all
 from tallyhouse.session import READ_ERRORS, concurrently
 from tallyhouse.sources.csv_files import describe_csv
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import (
     CATEGORY,
@@ -49,7 +49,7 @@ def _each_export(
     return union_all(concurrently(exports.spark, labelled_report, names))
 
 
-def dataset_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+def dataset_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List the records, columns and size of every CSV dataset in a folder, with a total.
 
     A dataset is a `.csv` file or a folder of files. One that cannot be read is logged and listed
@@ -65,7 +65,7 @@ def dataset_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
             return name, None, None, None, None
         return name, records, len(columns), columns, size_bytes
 
-    entries = Location(spark, source_dir).children()
+    entries = Location(spark, landing_dir).children()
     datasets = [entry for entry in entries if entry.name.endswith(".csv") or "." not in entry.name]
     listed = literal_table(spark, concurrently(spark, describe, datasets), _INVENTORY_SCHEMA)
     total = listed.selectExpr(
@@ -77,19 +77,19 @@ def dataset_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all([listed, total])
 
 
-def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every raw column: type, missing values, examples, and uniqueness if it is an id."""
-    return _each_export(Exports(spark, source_dir), RAW_EXPORTS, profiling.profile_columns)
+    return _each_export(Exports(spark, source), RAW_EXPORTS, profiling.profile_columns)
 
 
-def missing_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def missing_value_report(spark: SparkSession, source: Source) -> DataFrame:
     """List the columns with missing values in all exports, lookups and feeds, in one scan each."""
-    return _each_export(Exports(spark, source_dir), EXPORT_SCHEMAS, profiling.missing_values)
+    return _each_export(Exports(spark, source), EXPORT_SCHEMAS, profiling.missing_values)
 
 
-def unreadable_time_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+def unreadable_time_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """Group the times that cannot be read by their shape, to tell other layouts from junk."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     times = {"raw_orders": ORDER_TIMES, "raw_order_items": ITEM_TIMES, "raw_reviews": REVIEW_TIMES}
     return union_all(
         _labelled(profiling.unreadable_times(exports[name], columns), name)
@@ -97,22 +97,22 @@ def unreadable_time_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_id_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_id_uniqueness(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how unique every id column is, without shuffling a single id."""
     with_ids = [name for name in RAW_EXPORTS if name != "raw_geolocation"]
-    return _each_export(Exports(spark, source_dir), with_ids, profiling.approx_id_uniqueness)
+    return _each_export(Exports(spark, source), with_ids, profiling.approx_id_uniqueness)
 
 
-def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, source: Source) -> DataFrame:
     """Describe every measure of the raw exports: counts, mean, spread and exact quartiles."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     measured = "raw_order_items", "raw_payments", "raw_products", "raw_geolocation"
     return profiling.describe_measures({name: exports[name] for name in measured})
 
 
-def top_values(spark: SparkSession, source_dir: str, *, k: int = 10) -> DataFrame:
+def top_values(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
     """List the commonest states and ZIP prefixes of customers and sellers, and categories."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     columns = {
         "customer_state": exports.customers,
         "seller_state": exports.sellers,
@@ -128,34 +128,34 @@ def top_values(spark: SparkSession, source_dir: str, *, k: int = 10) -> DataFram
     )
 
 
-def order_time_range(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_time_range(spark: SparkSession, source: Source) -> DataFrame:
     """Find the first and last purchase and the time between them."""
-    orders = parse_timestamps(Exports(spark, source_dir).orders, [PURCHASED])
+    orders = parse_timestamps(Exports(spark, source).orders, [PURCHASED])
     names = {"row_count": "order_count", "timed_rows": "timed_orders"}
     return profiling.time_range(orders, PURCHASED).withColumnsRenamed(names)
 
 
-def first_and_last_orders(spark: SparkSession, source_dir: str, *, n: int = 10) -> DataFrame:
+def first_and_last_orders(spark: SparkSession, source: Source, *, n: int = 10) -> DataFrame:
     """Show the earliest and the latest orders, where stray dates stand out."""
-    orders = Exports(spark, source_dir).orders.select("order_id", "order_status", PURCHASED)
+    orders = Exports(spark, source).orders.select("order_id", "order_status", PURCHASED)
     timed = with_required(orders, PURCHASED, parse_time(PURCHASED))
     return ranking.head_tail(timed, [PURCHASED, "order_id"], n)
 
 
-def sample_orders(spark: SparkSession, source_dir: str, *, n: int = 10, seed: int = 0) -> DataFrame:
+def sample_orders(spark: SparkSession, source: Source, *, n: int = 10, seed: int = 0) -> DataFrame:
     """Draw orders at random for a spot check. The same seed draws the same orders."""
-    orders = Exports(spark, source_dir).orders
+    orders = Exports(spark, source).orders
     shown = orders.select("order_id", "customer_id", "order_status", PURCHASED)
     drawn = add_purchase_date(ranking.sample_rows(shown, "order_id", n, seed))
     return drawn.drop(PURCHASED).orderBy("purchase_date", "order_id")
 
 
-def payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def payment_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count the payments and those of zero or less, and give their range and mean."""
     value = finite("payment_value")
     # A decimal mean comes out the same whatever the order of the rows.
     mean = F.avg(value.try_cast("decimal(28,10)"))
-    return Exports(spark, source_dir).payments.agg(
+    return Exports(spark, source).payments.agg(
         F.count("*").alias("total_payments"),
         F.count_if(value <= 0).alias("zero_or_negative_payments"),
         F.round(F.min(value), 2).alias("min_payment"),

@@ -9,31 +9,31 @@ from tallyhouse.operators.categories import unknown_category_share
 from tallyhouse.operators.combining import side_by_side
 from tallyhouse.operators.delivery import delivery_figures, delivery_metrics
 from tallyhouse.period import ANALYSIS_PERIOD, Period
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.warehouse.staging import Staging
 
 
-def _view(spark: SparkSession, source_dir: str, name: str, period: Period) -> DataFrame:
-    view = Staging(Exports(spark, source_dir), period).cleaned(name)
+def _view(spark: SparkSession, source: Source, name: str, period: Period) -> DataFrame:
+    view = Staging(Exports(spark, source), period).cleaned(name)
     view.createOrReplaceTempView(name)
     return view
 
 
 def order_analysis_view(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Define `vw_order_analysis`: each order with its customer, calendar, economy and state."""
-    return _view(spark, source_dir, "vw_order_analysis", period)
+    return _view(spark, source, "vw_order_analysis", period)
 
 
-def regional_performance_view(spark: SparkSession, source_dir: str) -> DataFrame:
+def regional_performance_view(spark: SparkSession, source: Source) -> DataFrame:
     """Define `vw_regional_performance`: each state's orders and customers beside its economy."""
-    return _view(spark, source_dir, "vw_regional_performance", ANALYSIS_PERIOD)
+    return _view(spark, source, "vw_regional_performance", ANALYSIS_PERIOD)
 
 
-def warehouse_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up the marketplace in one row: its size, its deliveries and its unknown products."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     figures = side_by_side(
         delivery_metrics(exports.orders).agg(*delivery_figures()),
         exports.customers.agg(F.count("*").alias("total_customers")),

@@ -16,7 +16,7 @@ from tallyhouse.operators.delivery import delivery_metrics
 from tallyhouse.operators.demand import dated_orders, dated_sales, with_customer
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.period import ANALYSIS_PERIOD, Period
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.versions import replace_table
 from tallyhouse.sources.workspace import output_folder
 from tallyhouse.warehouse.staging import Staging
@@ -37,7 +37,7 @@ def _volume() -> list[Column]:
 
 def revenue_cube(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     *,
     period: Period = ANALYSIS_PERIOD,
@@ -48,7 +48,7 @@ def revenue_cube(
     category, and one line is marked as the order's first. Distinct orders are then plain sums at
     every level, and only the finest totals, not the items, are expanded into the cube.
     """
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     dimensions = ["month_start", "region", "category"]
     regions = exports.states.selectExpr("state_code AS customer_state", "region")
     orders = (
@@ -81,10 +81,10 @@ def revenue_cube(
 
 
 def monthly_sales_trend(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Follow each category's revenue month by month, with its growth and running total."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     monthly = (
         dated_sales(exports.items, exports.orders, exports.products, period)
         .groupBy("category", month_start(DATE).alias("month"))
@@ -113,14 +113,14 @@ def monthly_sales_trend(
 
 
 def real_revenue_trend(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Restate each month's revenue in dollars and without inflation, to show the real growth.
 
     Dollars are at each day's own rate. The `price_index` is 1 before the first month and grows by
     each month's inflation, in percent, as it stood on the month's last date in the period.
     """
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     daily = (
         exports.items.join(dated_orders(exports.orders, period), "order_id")
         .groupBy(F.col(DATE).alias("date"))
@@ -144,13 +144,13 @@ def real_revenue_trend(
 
 
 def holiday_sales_impact(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Compare each category's revenue per day on and off holidays, events and weekends.
 
     Dates without sales count as zero: totals are divided by the calendar's number of dates.
     """
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     flags = (
         calendar_dimension(exports.holidays, period)
         .unpivot(DATE, list(SALES_FLAGS), "flag", "applies")
@@ -175,13 +175,13 @@ def holiday_sales_impact(
 
 
 def payment_method_mix(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Follow each way of paying month by month: its takings, their share and its instalments.
 
     Payment types are matched regardless of case, and a missing one is "unknown".
     """
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     method = F.coalesce(F.lower("payment_type"), F.lit(UNKNOWN))
     month_total = F.sum("amount_paid").over(Window.partitionBy("month_start"))
     return (
@@ -196,9 +196,9 @@ def payment_method_mix(
     )
 
 
-def top_products_by_category(spark: SparkSession, source_dir: str, *, k: int = 10) -> DataFrame:
+def top_products_by_category(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
     """Rank each category's best sellers by revenue, with their share of the category."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     sold = exports.items.groupBy("product_id").agg(*_volume())
     products = with_category(sold, exports.products, how="inner")
     totals = products.groupBy("category").agg(F.sum("revenue").cast("double").alias("total"))
@@ -214,21 +214,21 @@ def top_products_by_category(spark: SparkSession, source_dir: str, *, k: int = 1
 
 
 def basket_category_rules(
-    spark: SparkSession, source_dir: str, *, min_baskets: int = 2
+    spark: SparkSession, source: Source, *, min_baskets: int = 2
 ) -> DataFrame:
     """Find the categories that are bought together, with confidence and lift."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     bought = with_category(exports.items, exports.products, how="inner")
     return association_rules(bought, "order_id", "category", min_baskets)
 
 
-def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Rate every seller on volume, revenue, punctuality and review scores.
 
     Items are reduced to one row per seller and order, and outcomes to one row per order, before
     they meet. So each order and review counts once for a seller, however many items it has.
     """
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     deliveries = delivery_metrics(exports.orders).select("order_id", "on_time_delivery")
     outcomes = (
         union_all([deliveries, scored_reviews(exports.reviews)])

@@ -13,38 +13,38 @@ from tallyhouse.operators.calendar import DATE
 from tallyhouse.operators.cleaning import add_purchase_date
 from tallyhouse.operators.demand import DAILY_ORDERS, daily_orders, dated_orders
 from tallyhouse.period import ANALYSIS_PERIOD, Period
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.stats.ranks import segment_box_stats
 
 
-def _daily(spark: SparkSession, source_dir: str, period: Period | None) -> DataFrame:
-    return daily_orders(dated_orders(Exports(spark, source_dir).orders, period))
+def _daily(spark: SparkSession, source: Source, period: Period | None) -> DataFrame:
+    return daily_orders(dated_orders(Exports(spark, source).orders, period))
 
 
 def calendar_flag_summary(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Count and list the dates under every calendar flag and season, to check the calendar."""
-    holidays = Exports(spark, source_dir).holidays
+    holidays = Exports(spark, source).holidays
     return calendar.calendar_summary(calendar.calendar_with_candidates(holidays, period))
 
 
 def orders_with_calendar(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Give every order all calendar features of its purchase date."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     days = calendar.calendar_with_candidates(exports.holidays, period)
     orders = calendar.with_calendar(add_purchase_date(exports.orders), days)
     return orders.select("order_id", *days.columns)
 
 
 def daily_order_summary(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Count the orders of every date that has any, beside the features that the studies use."""
-    days = calendar.calendar_dimension(Exports(spark, source_dir).holidays, period).select(
+    days = calendar.calendar_dimension(Exports(spark, source).holidays, period).select(
         DATE,
         "weekday",
         "month",
@@ -54,44 +54,44 @@ def daily_order_summary(
         "is_mid_month",
         "is_last_3_days",
     )
-    return calendar.business_day_flag(calendar.with_calendar(_daily(spark, source_dir, None), days))
+    return calendar.business_day_flag(calendar.with_calendar(_daily(spark, source, None), days))
 
 
 def orders_by_calendar_part(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Count all orders by year and month, and the period's by day of the month and weekday."""
     parts = {"year": None, "month": None, "day_of_month": period, "weekday": period}
-    return demand.orders_by_period(_daily(spark, source_dir, None), parts)
+    return demand.orders_by_period(_daily(spark, source, None), parts)
 
 
 def month_day_matrix(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Lay out the orders with a row per month and a column per day of the month."""
-    return demand.month_day_matrix(_daily(spark, source_dir, period))
+    return demand.month_day_matrix(_daily(spark, source, period))
 
 
 def intra_month_profile(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Trace the orders of an average month, day by day."""
-    return demand.intra_month_profile(_daily(spark, source_dir, period))
+    return demand.intra_month_profile(_daily(spark, source, period))
 
 
 def day_24_by_month(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Show in which months of the year the 24th is busy."""
-    return demand.day_by_month(_daily(spark, source_dir, period), day=24)
+    return demand.day_by_month(_daily(spark, source, period), day=24)
 
 
 def day_24_segment_boxes(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Give box-plot figures of daily orders for the 24th and other days, in and out of December."""
     cell = ["is_day", "is_month"]
-    segments = demand.day_month_segments(_daily(spark, source_dir, period))
+    segments = demand.day_month_segments(_daily(spark, source, period))
     boxes = segment_box_stats(segments, DAILY_ORDERS, cell)
     all_cells = literal_table(spark, product((1, 0), repeat=2), "is_day int, is_month int")
     return all_cells.join(F.broadcast(boxes), cell, "left").selectExpr(
@@ -109,13 +109,13 @@ def day_24_segment_boxes(
 
 
 def demand_peaks_by_state(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Find each state's unusually busy dates, with the `occasion` if the calendar knows one.
 
     A peak without an occasion points to a feature that the calendar lacks, or to faulty data.
     """
-    exports, state = Exports(spark, source_dir), "customer_state"
+    exports, state = Exports(spark, source), "customer_state"
     orders = demand.with_customer(dated_orders(exports.orders, period), exports.customers, state)
     daily = daily_orders(orders, by=[state])
     peaks = demand.peak_days(demand.with_usual_orders(daily, period, by=[state]))
@@ -130,10 +130,10 @@ def demand_peaks_by_state(
 
 
 def holiday_run_up(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD, days: int = 7
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD, days: int = 7
 ) -> DataFrame:
     """Trace orders through the `days` before and after each holiday, against their usual level."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     daily = demand.orders_on_every_date(exports.orders, calendar.date_spine(spark, period), period)
     return (
         exports.holidays.withColumn("days_after", F.explode(F.sequence(F.lit(-days), F.lit(days))))

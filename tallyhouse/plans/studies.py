@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import calendar, demand
 from tallyhouse.operators.calendar import DATE
+from tallyhouse.operators.categories import with_category
 from tallyhouse.operators.demand import DAILY_ORDERS, daily_orders, dated_orders, with_customer
 from tallyhouse.period import ANALYSIS_PERIOD, Period
-from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.stats import effects, means, selection
 
 PAYDAY_PERIODS = {
@@ -43,54 +44,54 @@ def _business_days(daily: DataFrame, exports: Exports) -> DataFrame:
 
 
 def payday_lift_study(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Compare the orders per day around each payday with those of the average day."""
-    daily = calendar.payday_flags(_daily(Exports(spark, source_dir), period))
+    daily = calendar.payday_flags(_daily(Exports(spark, source), period))
     return demand.period_lift(daily, PAYDAY_PERIODS)
 
 
 def month_end_study(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Test the business days among a month's last three against all other business days."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     days = _business_days(_daily(exports, period), exports)
     return means.ttest_two_sample(days, DAILY_ORDERS, "is_last_3_days").select(*_T_TEST)
 
 
 def mid_month_study(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Test business days 14 to 16 against the others, with a rank test if assumptions fail."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     days = _business_days(_daily(exports, period), exports)
     study = effects.checked_comparison(days, DAILY_ORDERS, "is_mid_month")
     return study.select(*_T_TEST, *study.drop(*_T_TEST).columns)
 
 
 def day_24_study(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Test three ways whether the 24th is special in December or in every month."""
-    study = effects.day_anomaly_study(_daily(Exports(spark, source_dir), period))
+    study = effects.day_anomaly_study(_daily(Exports(spark, source), period))
     return study.replace(_DAY_24_CONTRASTS, subset=["contrast"])
 
 
 def day_24_attribution(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Say whether Christmas Eve explains the peak on the 24th and needs its own feature."""
-    finding = effects.anomaly_attribution(_daily(Exports(spark, source_dir), period))
+    finding = effects.anomaly_attribution(_daily(Exports(spark, source), period))
     names = {"month_mean": "december_mean", "driven_by_month": "driven_by_december"}
     return finding.withColumnsRenamed(names)
 
 
 def calendar_effects_by_state(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Test the start, middle and end of the month on the business days of every state."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     state, tested = "customer_state", ["first_3_days", "mid_month", "last_3_days"]
     orders = with_customer(dated_orders(exports.orders, period), exports.customers, state)
     samples = (
@@ -104,14 +105,16 @@ def calendar_effects_by_state(
 
 
 def weekday_anova_by_category(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Test for every category whether its daily orders depend on the weekday."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     daily = (
-        demand.dated_sales(exports.items, exports.orders, exports.products, period, how="inner")
-        .groupBy("category", DATE)
-        .agg(F.count_distinct("order_id").alias(DAILY_ORDERS))
+        with_category(exports.items, exports.products, how="inner")
+        .select("order_id", "category")
+        .distinct()
+        .join(dated_orders(exports.orders, period), "order_id")
+        .transform(daily_orders, by=["category"])
         .withColumn("weekday", F.weekday(DATE))
     )
     return means.anova_oneway(daily, DAILY_ORDERS, "weekday", by=["category"]).selectExpr(
@@ -124,9 +127,9 @@ def weekday_anova_by_category(
 
 
 def calendar_feature_selection(
-    spark: SparkSession, source_dir: str, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Decide from the data which calendar flags a demand model should keep, and say why."""
-    exports = Exports(spark, source_dir)
+    exports = Exports(spark, source)
     days = calendar.calendar_with_candidates(exports.holidays, period)
     return selection.select_features(calendar.with_calendar(_daily(exports, period), days))

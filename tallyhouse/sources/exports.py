@@ -1,13 +1,14 @@
-"""A folder of marketplace exports, read with declared schemas."""
+"""The marketplace's exports, read with declared schemas."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import os
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.cleaning import parse_timestamps
+from tallyhouse.operators.cleaning import conform_columns, parse_timestamps
 from tallyhouse.operators.holidays import national_holidays
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.feeds import read_feed_files
@@ -16,6 +17,9 @@ from tallyhouse.sources.schemas import EXPORT_SCHEMAS, REVIEW_TIMES
 
 log = logging.getLogger(__name__)
 
+# A folder of exports, or tables from anywhere else under the names of the exports.
+Source = str | Mapping[str, DataFrame]
+
 DEFAULT_BYTES_PER_BATCH = 64 * 1024**3
 
 
@@ -30,7 +34,7 @@ def _export(name: str) -> property:
 
 
 class Exports:
-    """Each export is `<name>.parquet` or `<name>.csv`: one file, or a folder of files.
+    """In a folder, each export is `<name>.parquet` or `<name>.csv`: a file or a folder of files.
 
     The feeds may also be JSON files in a folder `indicator_feeds`, and the holidays may be absent.
 
@@ -55,12 +59,12 @@ class Exports:
     def __init__(
         self,
         spark: SparkSession,
-        source_dir: str,
+        source: Source,
         streamed: Sequence[str] = (),
         bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH,
     ) -> None:
         self.spark = spark
-        self._folder = Location(spark, str(source_dir))
+        self._source = source
         self._opened = {name: self._stream(name, bytes_per_batch) for name in streamed}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -68,7 +72,18 @@ class Exports:
             self._opened.setdefault(name, self._open(name))
         return self._opened[name]
 
+    @property
+    def _folder(self) -> Location:
+        return Location(self.spark, os.fspath(self._source))
+
     def _open(self, name: str) -> DataFrame:
+        if not isinstance(self._source, Mapping):
+            return self._read(name)
+        if name not in self._source:
+            raise FileNotFoundError(f"The given tables do not include {name}")
+        return conform_columns(self._source[name], EXPORT_SCHEMAS[name])
+
+    def _read(self, name: str) -> DataFrame:
         schema = EXPORT_SCHEMAS[name]
         parquet, csv = self._folder / f"{name}.parquet", self._folder / f"{name}.csv"
         if parquet.exists():
@@ -83,6 +98,8 @@ class Exports:
         raise FileNotFoundError(f"Neither {parquet.path} nor {csv.path} exists")
 
     def _stream(self, name: str, bytes_per_batch: int) -> DataFrame:
+        if not (parquet := self._folder / f"{name}.parquet").exists():
+            raise FileNotFoundError(f"{parquet.path} does not exist")
         # A file stream takes a folder or a pattern. The pattern also matches a single file.
         folder = escape_glob(self._folder.path.rstrip("/"))
         return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -40,5 +41,7 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     appended = Observation()
     rows = df.hint("rebalance", *partition_by).withColumn(LOAD_TIME, F.current_timestamp())
     counted = rows.observe(appended, F.count("*").alias("rows"))
-    counted.write.mode("append").partitionBy(*partition_by).parquet(path)
+    # A commit takes in all pending files of its attempt number, even those of a killed earlier run.
+    own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    counted.write.mode("append").options(**own_attempt).partitionBy(*partition_by).parquet(path)
     return appended.get["rows"]

@@ -90,6 +90,15 @@ class Warehouse:
         """The rejected rows of a table, with their `reasons` and any `raw` values."""
         return self._partition(name, QUARANTINED).drop(DESTINATION)
 
+    def as_exports(self) -> dict[str, DataFrame]:
+        """The loaded rows as a source for any job but those that need the raw indicator feeds."""
+        exports = {TABLES[name].export: self.table(name) for name in self.table_names}
+        exports.pop("indicator_feeds", None)
+        if "public_holidays" in exports:
+            holidays = exports["public_holidays"].where("is_holiday = 1")
+            exports["public_holidays"] = holidays.withColumnRenamed("purchase_date", "holiday_date")
+        return exports
+
     def register(self) -> None:
         """Make the tables, and the views if all tables are there, queryable by name in SQL."""
         names = self.table_names

@@ -58,3 +58,8 @@ def test_state_settings_do_not_outlive_the_stream(spark):
     with running.large_state(spark):
         assert "RocksDB" in spark.conf.get(provider)
     assert "RocksDB" not in spark.conf.get(provider)
+
+
+def test_a_stream_refuses_a_folder_without_its_export(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_geolocation"):
+        jobs.stream_geolocation_dedup(spark, str(tmp_path))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.plans import loads, reports
+from tallyhouse.plans.dimensions import build_calendar
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.versions import NotPublished
 from tallyhouse.warehouse import incremental
@@ -63,6 +64,19 @@ def test_another_session_can_query_and_validate_the_warehouse(spark, built):
     assert len(verdicts) == 34 and verdicts["orphans", "fact_orders.customer_id"] == "PASS"
 
 
+def test_jobs_can_run_on_the_loaded_rows(spark, built, odd):
+    folder, counts = built
+    loaded = {count.table_name: count.rows_loaded for count in counts}
+    source = Warehouse.open(spark, folder).as_exports()
+    summary = reports.warehouse_summary(spark, source).first()
+    assert summary.total_orders == loaded["fact_orders"]
+    assert summary.total_products == loaded["dim_products"]
+    assert_same_rows(loads.load_orders(spark, source), rows(loads.load_orders(spark, odd)))
+    assert_same_rows(build_calendar(spark, source), rows(build_calendar(spark, odd)))
+    with pytest.raises(FileNotFoundError, match="indicator_feeds"):
+        reports.order_analysis_view(spark, source)
+
+
 def test_verification_notices_lost_rows(spark, built, tmp_path):
     folder, counts = built
     shutil.copytree(folder, tmp_path / "copy")
@@ -147,6 +161,14 @@ def test_appending_skips_known_orders_and_completes_a_stopped_delivery(spark, ex
     assert january_files == set(table.glob("purchase_month=2017-01-01/*.parquet")) != set()
 
 
+def test_files_left_by_a_killed_append_do_not_join_the_table(spark, exports, tmp_path):
+    orders = Exports(spark, exports(raw_orders=orders_per_day({date(2017, 1, 1): 3}))).orders
+    # Where a finished task's files lie when its application dies before committing them.
+    incremental.append_orders(orders, str(tmp_path / "_temporary" / "0" / "task_1"))
+    assert incremental.append_orders(orders, str(tmp_path)) == 3
+    assert incremental.read_order_history(spark, str(tmp_path)).count() == 3
+
+
 def test_merging_keeps_the_latest_record_whatever_arrives_when(spark, exports, tmp_path):
     def delivery(*records):
         reviews = [
