@@ -46,13 +46,10 @@ CALENDAR_FEATURES = (
     "is_last_3_days",
     "is_day_24_non_december",
 )
+KEPT_FLAGS = (*(name for name in CALENDAR_FEATURES if name.startswith("is_")), "christmas_season")
 # Features that are studied but are not part of the calendar dimension.
 CANDIDATE_FLAGS = ("is_first_3_days", "is_day_1", "is_back_to_school")
-ALL_FLAGS = (
-    *(name for name in CALENDAR_FEATURES if name.startswith("is_")),
-    "christmas_season",
-    *CANDIDATE_FLAGS,
-)
+ALL_FLAGS = (*KEPT_FLAGS, *CANDIDATE_FLAGS)
 
 
 def _with_flags(df: DataFrame, **conditions: str) -> DataFrame:

@@ -4,31 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.checks import run_checks
 from tallyhouse.operators.combining import broadcast_lookup
 from tallyhouse.operators.places import all_parties
 from tallyhouse.period import ANALYSIS_PERIOD, Period
-from tallyhouse.session import together
 from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.schemas import CATEGORY
 from tallyhouse.sources.tables import LOAD_TIME, literal_table
 from tallyhouse.sources.workspace import output_folder
 from tallyhouse.warehouse import incremental
-from tallyhouse.warehouse.loading import LOAD_COUNTS_SCHEMA, LoadCounts, load_tables, verify_load
+from tallyhouse.warehouse.loading import LOAD_COUNTS_SCHEMA, LoadCounts, load_tables
 from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.tables import TABLES
-from tallyhouse.warehouse.validation import VALIDATION_SUITE
+from tallyhouse.warehouse.validation import VALIDATION_SUITE, verify_load
 
 
 def _rebuild(
     spark: SparkSession, source: Source, output_dir: str | None, period: Period, strict: bool
 ) -> tuple[Warehouse, list[LoadCounts]]:
-    """Load, publish and verify everything."""
+    """Load and publish everything, and make it queryable by name."""
     staging = Staging(Exports(spark, source), period, check_all_keys=strict)
     root = output_folder(spark, output_dir, "warehouse")
     warehouse, counts = load_tables(staging, list(TABLES), root, strict=strict)
-    together(spark, warehouse.register, lambda: verify_load(warehouse, counts))
+    warehouse.register()
     return warehouse, counts
 
 
@@ -46,7 +44,8 @@ def build_warehouse(
     is checked and any rejected row refuses the load. Afterwards the session can query the tables
     and views by name.
     """
-    _, counts = _rebuild(spark, source, output_dir, period, strict)
+    warehouse, counts = _rebuild(spark, source, output_dir, period, strict)
+    verify_load(warehouse, counts)
     return literal_table(spark, counts, LOAD_COUNTS_SCHEMA)
 
 
@@ -62,8 +61,8 @@ def refresh_and_validate_warehouse(
 
     A failed check is reported and leaves the load in place.
     """
-    warehouse, _ = _rebuild(spark, source, output_dir, period, strict)
-    return run_checks(spark, warehouse.table, VALIDATION_SUITE)
+    warehouse, counts = _rebuild(spark, source, output_dir, period, strict)
+    return verify_load(warehouse, counts, VALIDATION_SUITE)
 
 
 def _load(

@@ -12,14 +12,19 @@ from tallyhouse.operators.demand import DAILY_ORDERS
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.stats import ALPHA, means
 
+# A single shopping holiday can outweigh weeks of orders, and would lend its peak to any flag that
+# it happens to carry. So only its own flag is compared on all days.
+_ORDINARY = "is_shopping_holiday = 0"
+_BUSINESS = f"{_ORDINARY} AND is_holiday = 0 AND is_weekend = 0"
+
 # The sets of dates on which a flag can be compared, as SQL conditions on the calendar.
 DATE_SETS = {
     "all days": "true",
-    "business days": "is_holiday = 0 AND is_weekend = 0",
-    "weekdays": "is_weekend = 0",
-    "non-holidays": "is_holiday = 0",
-    "holidays": "is_holiday = 1",
-    "first 3 days": "is_holiday = 0 AND is_weekend = 0 AND is_first_3_days = 1",
+    "business days": _BUSINESS,
+    "weekdays": f"{_ORDINARY} AND is_weekend = 0",
+    "non-holidays": f"{_ORDINARY} AND is_holiday = 0",
+    "holidays": f"{_ORDINARY} AND is_holiday = 1",
+    "first 3 days": f"{_BUSINESS} AND is_first_3_days = 1",
 }
 
 # Where each flag is compared. A flag that is a special case of another is compared within that

@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.checks import PASS, check_orphans, check_row_count, run_checks
 from tallyhouse.operators.constraints import IS_ACCEPTED
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Location
@@ -84,15 +83,3 @@ def load_tables(
         if strict and any(count.rows_rejected for count in counts):
             raise LoadRefused(counts)
     return Warehouse.open(root.spark, root.path), counts
-
-
-def verify_load(published: Warehouse, counts: Sequence[LoadCounts]) -> None:
-    """Confirm on the published files that no row was lost and that every order has a customer."""
-    loaded = {count.table_name: count.rows_loaded for count in counts}
-    loaded["vw_order_analysis"] = loaded["fact_orders"]
-    checks = [check_row_count(name, rows, rows) for name, rows in loaded.items()]
-    checks += [check_orphans("fact_orders", link) for link in TABLES["fact_orders"].foreign_keys]
-    report = run_checks(published.spark, published.table, checks)
-    if failed := report.where(F.col("status") != PASS).collect():
-        raise RuntimeError(f"The published warehouse differs from what was loaded: {failed}")
-    log.info("Verified %d row counts and the orders' customers", len(loaded))

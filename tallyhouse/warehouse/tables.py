@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.calendar import SEASONS, calendar_dimension
+from tallyhouse.operators.calendar import KEPT_FLAGS, SEASONS, calendar_dimension
 from tallyhouse.operators.categories import fill_unknown_category, patch_categories
 from tallyhouse.operators.cleaning import dedup_exact, first_review_records, parse_timestamps
 from tallyhouse.operators.constraints import Check, ForeignKey, Rule, in_range, not_null, one_of
@@ -18,7 +18,7 @@ from tallyhouse.operators.delivery import delivery_metrics
 from tallyhouse.operators.indicators import indicator_dimension
 from tallyhouse.operators.states import BOTTOM_TIER, TIER_FLOORS, enrich_states
 from tallyhouse.period import Period
-from tallyhouse.sources.feeds import observations, parse_feeds, warehouse_feeds
+from tallyhouse.sources.feeds import WAREHOUSE_SERIES, observations, parse_feeds, warehouse_feeds
 from tallyhouse.sources.schemas import CATEGORY, ITEM_TIMES, ORDER_TIMES, PURCHASED, REVIEW_TIMES
 
 ORDER_STATUSES = (
@@ -107,6 +107,7 @@ TABLES = {
             not_null("state_name"),
             not_null("region"),
             one_of("economic_tier", (*TIER_FLOORS, BOTTOM_TIER)),
+            *_flags("is_major_metro"),
         ),
     ),
     "dim_holidays": Table(
@@ -118,6 +119,7 @@ TABLES = {
             in_range("month", 1, 12),
             in_range("day_of_month", 1, 31),
             one_of("season", SEASONS),
+            *_flags(*KEPT_FLAGS),
         ),
     ),
     "dim_economic_indicators": Table(
@@ -125,6 +127,10 @@ TABLES = {
         key=("date",),
         clean=_indicators,
         rules=_flags("usd_brl_high", "usd_brl_low", "selic_changed", "high_interest_period"),
+        figures=tuple(
+            Figure(f"days_without_{name}", "count_if", f"{name} IS NULL")
+            for name in WAREHOUSE_SERIES
+        ),
     ),
     "dim_product_categories": Table(
         export="category_names",
@@ -191,6 +197,7 @@ TABLES = {
             Check(PURCHASED, ACCEPTED_PURCHASES.contains_sql(f"date({PURCHASED})")),
             in_range("delivery_days", 0, 365),
             in_range("delivery_vs_estimate", -365, 365),
+            *_flags("on_time_delivery"),
         ),
         figures=(
             Figure("mean_delivery_days", "avg", "delivery_days"),

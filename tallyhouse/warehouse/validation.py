@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.checks import (
+    QualityCheck,
     check_date_range,
     check_not_null,
     check_orphans,
@@ -20,10 +23,13 @@ from tallyhouse.operators.checks import (
 from tallyhouse.operators.constraints import ForeignKey
 from tallyhouse.period import Period
 from tallyhouse.sources.schemas import CATEGORY, PURCHASED
+from tallyhouse.warehouse.loading import LoadCounts
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.tables import TABLES
 from tallyhouse.warehouse.views import VIEWS
 
+log = logging.getLogger(__name__)
+
 STATE_COUNT = 27
 TRANSLATED_CATEGORIES = 71
 
@@ -72,6 +78,31 @@ VALIDATION_SUITE = (
     *map(check_view, VIEWS),
 )
 
+# The least that has to be counted to verify a load. The suite counts the same things, and more.
+LOAD_CHECKS = (
+    *(check_row_count(name, at_least=0) for name in (*TABLES, "vw_order_analysis")),
+    *(check_orphans("fact_orders", link) for link in TABLES["fact_orders"].foreign_keys),
+)
+
+
+def verify_load(
+    published: Warehouse, counts: Sequence[LoadCounts], checks: Sequence[QualityCheck] = LOAD_CHECKS
+) -> DataFrame:
+    """Run `checks` on the published files and return their report.
+
+    Raises an error if it shows that rows were lost or that an order lacks its customer. A load
+    rules out both, so they mean damaged files and not bad data.
+    """
+    expected = {("row_count", count.table_name): count.rows_loaded for count in counts}
+    expected["row_count", "vw_order_analysis"] = expected["row_count", "fact_orders"]
+    expected["orphans", "fact_orders.customer_id"] = 0
+    report = run_checks(published.spark, published.table, checks)
+    observed = {(row.check_name, row.subject): row.observed for row in report.collect()}
+    if wrong := {key: observed[key] for key in expected if observed[key] != expected[key]}:
+        raise RuntimeError(f"The published warehouse differs from what was loaded: {wrong}")
+    log.info("Verified the published row counts and the orders' customers")
+    return report
+
 
 def validate_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Run the validation suite on a published warehouse, without loading anything."""

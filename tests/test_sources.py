@@ -144,6 +144,17 @@ def test_a_versioned_table_ignores_replays_and_failures_and_folds_its_history(sp
     assert len(root.children()) == 5
 
 
+def test_partial_totals_count_once_across_a_snapshot(spark, tmp_path):
+    def summed(batches):
+        return batches.groupBy("id").sum("total").toDF("id", "total")
+
+    root = Location(spark, str(tmp_path))
+    table = VersionedTable(root, "id bigint, total bigint", summed, snapshot_every=2)
+    for batches in range(1, 6):
+        table.write(spark.range(1).selectExpr("id", "1L AS total"))
+        assert rows(table.read()) == [(0, batches)]
+
+
 def test_csv_exports_load_like_the_same_rows_in_parquet(spark, small_sample, tmp_path):
     original, as_csv = Exports(spark, small_sample), Exports(spark, str(tmp_path / "csv"))
     for name in EXPORT_SCHEMAS:

@@ -250,3 +250,10 @@ def test_feature_selection_keeps_planted_effects_and_is_not_fooled_by_growth(spa
     decisions = slow.grouped(rows(chosen.select("decision", "feature")))
     assert set(decisions["keep"]) == {"is_weekend", "is_mid_month"}
     assert "is_carnival" in decisions["drop"]
+
+
+def test_a_black_friday_on_the_24th_is_credited_to_neither_fridays_nor_the_24th(spark, exports):
+    dates = [ANALYSIS_PERIOD.start + timedelta(days=n) for n in range(ANALYSIS_PERIOD.days)]
+    counts = {day: 20 + n % 2 for n, day in enumerate(dates)} | {date(2017, 11, 24): 400}
+    chosen = studies.calendar_feature_selection(spark, exports(raw_orders=orders_per_day(counts)))
+    assert rows(chosen.where("decision != 'drop'").select("feature")) == [("is_shopping_holiday",)]

@@ -14,10 +14,10 @@ from tallyhouse.plans.dimensions import build_calendar
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.versions import NotPublished
 from tallyhouse.warehouse import incremental
-from tallyhouse.warehouse.loading import LoadCounts, LoadRefused, verify_load
+from tallyhouse.warehouse.loading import LoadCounts, LoadRefused
 from tallyhouse.warehouse.store import Warehouse, query_warehouse
 from tallyhouse.warehouse.tables import TABLES
-from tallyhouse.warehouse.validation import validate_warehouse
+from tallyhouse.warehouse.validation import validate_warehouse, verify_load
 from tallyhouse.warehouse.views import regional_performance
 from tests.marketplace import orders_per_day
 from tests.support import assert_same_rows, column, rows
