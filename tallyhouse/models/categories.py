@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite
@@ -24,33 +24,52 @@ CATEGORIES_PER_PASS = 20_000
 _SMALLEST_VARIANCE = 1e-6
 
 
-def _with_logs(products: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return products.withColumns({f"log_{name}": F.ln(finite(name)) for name in measures})
+def _log(measure: str) -> Column:
+    return F.ln(finite(measure))
 
 
-def _fit(training: DataFrame, label: str, measures: Sequence[str]) -> tuple[DataFrame, int, str]:
-    """One row per category, their number, and SQL for a product's score under category `c`."""
-    moments, pooled = [], {}
+def _fit(
+    training: DataFrame, label: str, measures: Sequence[str]
+) -> tuple[DataFrame, int, dict[str, float]]:
+    """One row per category with its prior and typical measures, their number, and the units.
+
+    A measure's unit is such that its squared distance from the typical one is a log likelihood.
+    """
+    moments, pooled = [F.expr("ln(count(*)) AS log_prior")], {}
     for name in measures:
         moments += [
-            F.expr(f"count(log_{name}) AS n_{name}"),
-            F.expr(f"avg(log_{name}) AS mean_{name}"),
-            F.expr(f"var_pop(log_{name}) AS var_{name}"),
+            F.count(_log(name)).alias(f"n_{name}"),
+            F.avg(_log(name)).alias(name),
+            F.var_pop(_log(name)).alias(f"var_{name}"),
         ]
-        pooled[f"mean_{name}"] = F.avg(f"mean_{name}")
+        pooled[name] = F.avg(name)
         pooled[f"var_{name}"] = F.expr(
             f"try_divide(sum(n_{name} * var_{name}), sum(n_{name}) - count(var_{name}))"
         )
-    per_category = _with_logs(training, measures).groupBy(F.col(label).alias("category"))
-    model, overall = materialize_measured(
-        per_category.agg(F.expr("ln(count(*)) AS log_prior"), *moments), **pooled
+    per_category = training.groupBy(F.col(label).alias("category")).agg(*moments)
+    model, overall = materialize_measured(per_category, **pooled)
+    units = {
+        name: math.sqrt(2 * max(overall[f"var_{name}"] or 0.0, _SMALLEST_VARIANCE))
+        for name in measures
+    }
+    typical = [
+        (F.coalesce(name, F.lit(overall[name])) / unit).alias(name) for name, unit in units.items()
+    ]
+    return model.select("category", "log_prior", *typical), overall["rows"], units
+
+
+def _with_best(products: DataFrame, model: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Replace each product's `best` score and category if the model has a better one."""
+    categories = model.select(F.sort_array(F.collect_list(F.struct(*model.columns)))).scalar()
+    misfit = " + ".join(f"coalesce(pow(scaled_{name} - c.{name}, 2), 0)" for name in measures)
+    scored = products.withColumn("model", categories).selectExpr(
+        "*",
+        f"transform(model, c -> c.log_prior - ({misfit})) AS scores",
+        "array_max(scores) AS score",
+        "get(model, int(array_position(scores, score)) - 1).category AS winner",
     )
-    score = "c.log_prior"
-    for name in measures:
-        centre = f"coalesce(c.mean_{name}, {overall[f'mean_{name}'] or 0.0!r}D)"
-        variance = max(overall[f"var_{name}"] or 0.0, _SMALLEST_VARIANCE)
-        score += f" - coalesce(pow(log_{name} - {centre}, 2) / {2 * variance!r}D, 0)"
-    return model, overall["rows"], score
+    best = F.greatest("best", F.struct("score", "winner"))
+    return scored.withColumn("best", best).select(*products.columns)
 
 
 def predict_categories(
@@ -61,16 +80,11 @@ def predict_categories(
     categories_per_pass: int = CATEGORIES_PER_PASS,
 ) -> DataFrame:
     """Add to `products` the likeliest `predicted_category`; null if there is nothing to learn."""
-    model, categories, score = _fit(training, label, measures)
+    model, categories, units = _fit(training, label, measures)
     passes = max(math.ceil(categories / categories_per_pass), 1)
-    best_here = F.expr(f"array_max(transform(model, c -> struct({score} AS score, c.category)))")
-    scored = _with_logs(products, measures).withColumn("best", F.lit(None))
+    scaled = {f"scaled_{name}": _log(name) / unit for name, unit in units.items()}
+    scored = products.withColumns({**scaled, "best": F.lit(None)})
     for part in range(passes):
         in_part = model.where(F.pmod(F.xxhash64("category"), passes) == part)
-        scored = (
-            (materialize(scored) if part else scored)
-            .withColumn("model", in_part.select(F.collect_list(F.struct(*model.columns))).scalar())
-            .withColumn("best", F.greatest("best", best_here))
-            .drop("model")
-        )
-    return scored.select(*products.columns, F.col("best.category").alias("predicted_category"))
+        scored = _with_best(materialize(scored) if part else scored, in_part, measures)
+    return scored.select(*products.columns, F.col("best.winner").alias("predicted_category"))

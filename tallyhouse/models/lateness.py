@@ -7,15 +7,15 @@ the duration exceeds the time allowed.
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite, flag, or_zero
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between
-from tallyhouse.models.regression import least_squares
 from tallyhouse.operators.calendar import DECEMBER
 from tallyhouse.operators.combining import join_summary, stored_lookup
 from tallyhouse.operators.demand import with_customer
@@ -81,6 +81,18 @@ def _with_histories(examples: DataFrame, overall: float) -> DataFrame:
     return enriched
 
 
+def _with_probability(examples: DataFrame) -> DataFrame:
+    """Fit the known durations, and set every order's expected one against the time allowed."""
+    features = ["log_allowed", *_ORDER_FEATURES, *HISTORIES]
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    regression = LinearRegression(labelCol="log_duration", solver="normal", regParam=1e-6)
+    model = regression.fit(assembled.dropna(subset="log_duration"))
+    spread = max(model.summary.rootMeanSquaredError, _SMALLEST_SPREAD)
+    slack = (F.col("log_allowed") - F.col("prediction")) / spread
+    probability = 1 / (1 + F.exp(_LOGISTIC_SLOPE * slack))
+    return model.transform(assembled).withColumn("late_probability", probability)
+
+
 def predict_lateness(
     orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame, cutoff: date
 ) -> DataFrame:
@@ -108,14 +120,8 @@ def predict_lateness(
         ),
         overall=F.avg("log_duration"),
     )
-    probability = F.lit(0.5)
-    if learnt["overall"] is not None:
-        examples = _with_histories(examples, learnt["overall"])
-        features = ["log_allowed", *_ORDER_FEATURES, *HISTORIES]
-        fit = least_squares(examples.dropna(subset="log_duration"), "log_duration", features)
-        spread = max(math.sqrt(fit.residual_variance), _SMALLEST_SPREAD)
-        slack = (F.col("log_allowed") - fit.prediction()) / spread
-        probability = 1 / (1 + F.exp(_LOGISTIC_SLOPE * slack))
-    return examples.where("NOT is_past").select(
-        "order_id", "is_late", probability.alias("late_probability")
-    )
+    if learnt["overall"] is None:
+        scored = examples.withColumn("late_probability", F.lit(0.5))
+    else:
+        scored = _with_probability(_with_histories(examples, learnt["overall"]))
+    return scored.where("NOT is_past").select("order_id", "is_late", "late_probability")

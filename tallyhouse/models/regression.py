@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Correlation matrices with an eigenvalue below this are taken to be singular.
 _SINGULAR = 1e-11
@@ -17,20 +16,15 @@ _SINGULAR = 1e-11
 class LinearFit:
     """A fitted line. Features that are null or constant throughout have no coefficient.
 
-    If the features are linearly dependent the fit is not `unique`: its predictions still hold,
-    but its coefficients are just one of many equally good choices.
+    If the features are linearly dependent the fit is not `unique`: its coefficients are just one
+    of many equally good choices.
     """
 
     intercept: float
     coefficients: dict[str, float]
-    residual_variance: float
     r_squared: float | None
     unique: bool
 
-    def prediction(self) -> Column:
-        terms = [f"{weight!r}D * {name}" for name, weight in self.coefficients.items()]
-        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
-
 
 def least_squares(df: DataFrame, label: str, features: Sequence[str]) -> LinearFit:
     """Fit `label` on the features, which must each be null in all rows or in none.
@@ -57,7 +51,6 @@ def least_squares(df: DataFrame, label: str, features: Sequence[str]) -> LinearF
     return LinearFit(
         intercept=float(means[-1] - weights @ means[used]),
         coefficients={names[index]: float(weight) for index, weight in zip(used, weights)},
-        residual_variance=max(total - explained, 0.0),
         r_squared=explained / total if total else None,
         unique=bool(rank == len(used)),
     )
