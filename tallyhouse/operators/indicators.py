@@ -152,20 +152,18 @@ def feed_quality(parsed_feeds: DataFrame) -> DataFrame:
     valid = F.expr(IS_OBSERVATION)
     per_day = parsed_feeds.select(
         SERIES,
-        F.expr("status = 'failed' AS failed"),
+        "status",
         F.when(valid, F.col("elements")).otherwise(0).alias("_rows"),
         F.expr(f"IF(status != 'failed' AND {DATE} IS NULL, elements, 0) AS dropped"),
         *(F.when(valid, F.col(name)).alias(name) for name in (DATE, "min_value", "max_value")),
     )
-    status = F.when(F.bool_or("failed"), "failed").when(F.count(DATE) > 0, "ok").otherwise("empty")
     figures = [
-        status.alias("status"),
         F.sum("_rows").alias("valid_count"),
         F.sum("dropped").alias("dropped_count"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
     ]
-    report = _continuity(per_day, [SERIES], DATE, *figures)
+    report = _continuity(per_day, [SERIES, "status"], DATE, *figures)
     leading = SERIES, "status", "valid_count", "dropped_count"
     return report.select(*leading, *report.drop(*leading).columns)
 

@@ -55,7 +55,8 @@ def column_examples(df: DataFrame) -> dict[str, list[str]]:
 def profile_columns(df: DataFrame, id_columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: type, missing values, examples, and for id columns their uniqueness.
 
-    Unless `id_columns` are named, every column with "id" in its name is taken for one.
+    Unless `id_columns` are named, every column with "id" in its name is taken for one. The
+    examples are looked up at once.
     """
     if id_columns is None:
         id_columns = [name for name in df.columns if "id" in name.lower()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyhouse.operators.categories import fill_unknown_category
 from tallyhouse.operators.cleaning import add_purchase_date, parse_timestamps, with_required
 from tallyhouse.operators.combining import union_all
 from tallyhouse.session import READ_ERRORS, concurrently
-from tallyhouse.sources.csv_files import describe_csv
+from tallyhouse.sources.csv_files import describe_csv, read_csv
 from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import (
@@ -31,6 +32,8 @@ from tallyhouse.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
+Finding = TypeVar("Finding")
+
 _INVENTORY_SCHEMA = """
     dataset string, row_count bigint, column_count int, column_names array<string>,
     size_bytes bigint"""
@@ -49,6 +52,24 @@ def _each_export(
     return union_all(concurrently(exports.spark, labelled_report, names))
 
 
+def _each_dataset(
+    spark: SparkSession, landing_dir: str, examine: Callable[[str], Finding]
+) -> dict[str, Finding | None]:
+    """Examine every `.csv` file and subfolder. One that cannot be read is logged and gives None."""
+
+    def attempt(dataset: Location) -> Finding | None:
+        try:
+            return examine(dataset.path)
+        except (ValueError, *READ_ERRORS) as error:
+            log.error("Cannot read the dataset %s: %s", dataset.path, error)
+            return None
+
+    entries = Location(spark, landing_dir).children()
+    datasets = [entry for entry in entries if entry.name.endswith(".csv") or "." not in entry.name]
+    names = [dataset.name.removesuffix(".csv") for dataset in datasets]
+    return dict(zip(names, concurrently(spark, attempt, datasets), strict=True))
+
+
 def dataset_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List the records, columns and size of every CSV dataset in a folder, with a total.
 
@@ -56,18 +77,13 @@ def dataset_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     without figures.
     """
 
-    def describe(dataset: Location) -> tuple:
-        name = dataset.name.removesuffix(".csv")
-        try:
-            records, columns, size_bytes = describe_csv(spark, dataset.path)
-        except (ValueError, *READ_ERRORS) as error:
-            log.error("Cannot read the dataset %s: %s", dataset.path, error)
-            return name, None, None, None, None
-        return name, records, len(columns), columns, size_bytes
+    def describe(path: str) -> tuple:
+        records, columns, size_bytes = describe_csv(spark, path)
+        return records, len(columns), columns, size_bytes
 
-    entries = Location(spark, landing_dir).children()
-    datasets = [entry for entry in entries if entry.name.endswith(".csv") or "." not in entry.name]
-    listed = literal_table(spark, concurrently(spark, describe, datasets), _INVENTORY_SCHEMA)
+    found = _each_dataset(spark, landing_dir, describe)
+    rows = [(name, *(figures or [None] * 4)) for name, figures in found.items()]
+    listed = literal_table(spark, rows, _INVENTORY_SCHEMA)
     total = listed.selectExpr(
         "'TOTAL' AS dataset",
         "coalesce(sum(row_count), 0) AS row_count",
@@ -77,6 +93,17 @@ def dataset_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     return union_all([listed, total])
 
 
+def dataset_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Profile the columns of every CSV dataset in a folder, inferring their types from the text."""
+    found = _each_dataset(
+        spark, landing_dir, lambda path: profiling.profile_columns(read_csv(spark, path))
+    )
+    profiles = [_labelled(profile, name) for name, profile in found.items() if profile is not None]
+    if not profiles:
+        raise FileNotFoundError(f"There is no readable CSV dataset in {landing_dir}")
+    return union_all(profiles)
+
+
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every raw column: type, missing values, examples, and uniqueness if it is an id."""
     return _each_export(Exports(spark, source), RAW_EXPORTS, profiling.profile_columns)

@@ -199,7 +199,8 @@ def payment_method_mix(
 def top_products_by_category(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
     """Rank each category's best sellers by revenue, with their share of the category."""
     exports = Exports(spark, source)
-    sold = exports.items.groupBy("product_id").agg(*_volume())
+    # The filter keeps both branches on the same columns, so they share one scan and shuffle.
+    sold = exports.items.groupBy("product_id").agg(*_volume()).where("item_count > 0")
     products = with_category(sold, exports.products, how="inner")
     totals = products.groupBy("category").agg(F.sum("revenue").cast("double").alias("total"))
     best = top_rows(products, [F.desc("revenue"), "product_id"], k, by=["category"])

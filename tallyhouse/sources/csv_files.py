@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,12 +35,16 @@ _ROWS_PER_TASK = 2**33
 
 @dataclass(frozen=True)
 class Layout:
-    """Files that share a header and a record end, and can therefore be scanned together."""
+    """Files that share a header and a record end, and can therefore be scanned together.
+
+    Unless some value `spans_lines`, a large file can be split among tasks.
+    """
 
     columns: list[str]
     record_end: str
     files: list[str]
     size_bytes: int
+    spans_lines: bool
 
 
 def _path(uri: str) -> Column:
@@ -48,41 +52,59 @@ def _path(uri: str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def _holds_a_line_break(line: Column) -> Column:
+    """Whether a line leaves a quote open, or has a carriage return before its end."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return (quotes % 2 == 1) | (line.contains("\r") & (F.instr(line, "\r") < F.length(line)))
+
+
 def csv_layouts(spark: SparkSession, path: str) -> list[Layout]:
-    """Group the files of a dataset by their first line, which the executors look up.
+    """Group the files of a dataset by their first line, in one pass over their unparsed lines.
 
     Spark alone would apply one file's header to all, and when left to guess the record end it
     rewrites the line breaks inside quoted values.
     """
-    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    numbered = lines.select("*", "_metadata.*", F.monotonically_increasing_id().alias("line"))
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        "_metadata.file_path",
+        "_metadata.file_size",
+        F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS line"),
+    )
     # With a set among the aggregates Spark groups by hashing; without, it would sort every line.
-    headers = numbered.groupBy("file_path").agg(
-        F.min_by("value", "line").alias("header"), F.collect_set("file_size")[0].alias("size")
+    per_file = lines.groupBy("file_path").agg(
+        F.min_by("value", "line").alias("header"),
+        F.collect_set("file_size")[0].alias("size"),
+        F.bool_or(_holds_a_line_break(F.col("value"))).alias("spans_lines"),
+    )
+    groups = per_file.groupBy("header").agg(
+        F.collect_list(_path("file_path")), F.sum("size"), F.bool_or("spans_lines")
     )
-    groups = headers.groupBy("header").agg(F.collect_list(_path("file_path")), F.sum("size"))
     layouts = [
         Layout(
             columns=next(csv.reader([header.removeprefix("\ufeff")])),
             record_end="\r\n" if header.endswith("\r") else "\n",
             files=sorted(files),
             size_bytes=size_bytes,
+            spans_lines=spans_lines,
         )
-        for header, files, size_bytes in groups.collect()
+        for header, files, size_bytes, spans_lines in groups.collect()
     ]
     return sorted(layouts, key=lambda layout: layout.files)
 
 
 def _all_columns(layouts: Sequence[Layout]) -> list[str]:
-    return list(dict.fromkeys(name for layout in layouts for name in layout.columns))
+    columns = list(dict.fromkeys(name for layout in layouts for name in layout.columns))
+    if not columns or any(_NOT_TEXT.search(name) for name in columns):
+        raise ValueError("The dataset does not start with a header in UTF-8")
+    return columns
 
 
 def read_records(spark: SparkSession, layout: Layout) -> DataFrame:
     """The records of one layout as text, in columns `_0`, `_1` and so on."""
     schema = ", ".join(f"_{index} string" for index in range(len(layout.columns)))
-    reader = spark.read.schema(schema).option("lineSep", layout.record_end)
+    whole_files = {"multiLine": True, "lineSep": layout.record_end} if layout.spans_lines else {}
     files = [escape_glob(file) for file in layout.files]
-    return reader.csv(files, header=True, multiLine=True, escape='"')
+    return spark.read.schema(schema).csv(files, header=True, escape='"', **whole_files)
 
 
 def _typed(text: Column, data_type: DataType, null_tokens: Sequence[str]) -> Column:
@@ -94,16 +116,17 @@ def _typed(text: Column, data_type: DataType, null_tokens: Sequence[str]) -> Col
     return present if isinstance(data_type, StringType) else present.try_cast(data_type)
 
 
-def _with_position(records: DataFrame, files: Sequence[str]) -> DataFrame:
-    """Number records by file name and then by place in the file, with gaps.
+def _numbered_records(spark: SparkSession, layout: Layout, files: Sequence[str]) -> DataFrame:
+    """Records with a `_position` that follows the order of `files` and of each file, with gaps.
 
-    A file whose values may span lines is read by one task from top to bottom, so row ids rise
-    within it. The table of file numbers is as large as the listing that Spark already holds.
+    Each file is read by one task from top to bottom, so row ids rise within it. The table of file
+    numbers is as large as the listing that Spark already holds.
     """
-    numbers = literal_table(records.sparkSession, enumerate(files), "_number long, _file string")
+    numbers = literal_table(spark, enumerate(files), "_number long, _file string")
     file = _path("_metadata.file_path")
     return (
-        records.withColumns({"_file": file, "_row": F.monotonically_increasing_id()})
+        read_records(spark, replace(layout, spans_lines=True))
+        .withColumns({"_file": file, "_row": F.monotonically_increasing_id()})
         .join(numbers, "_file")
         .withColumn("_position", F.col("_number") * _ROWS_PER_TASK + F.col("_row") % _ROWS_PER_TASK)
     )
@@ -153,7 +176,7 @@ def read_csv(
                 text = F.col(f"_{layout.columns.index(field.name)}")
                 value = _typed(text, field.dataType, null_tokens)
             elif field.name == position:
-                records, value = _with_position(records, all_files), F.col("_position")
+                records, value = _numbered_records(spark, layout, all_files), F.col("_position")
             else:
                 value = F.lit(None).cast(field.dataType)
             columns.append(value.alias(field.name))
@@ -168,8 +191,6 @@ def describe_csv(spark: SparkSession, path: str) -> tuple[int, list[str], int]:
     """The number of records, the column names and the bytes on disk of a CSV file or folder."""
     layouts = csv_layouts(spark, path)
     columns = _all_columns(layouts)
-    if not columns or any(_NOT_TEXT.search(name) for name in columns):
-        raise ValueError("it does not start with a header in UTF-8")
     records = sum(read_records(spark, layout).count() for layout in layouts)
     return records, columns, sum(layout.size_bytes for layout in layouts)
 

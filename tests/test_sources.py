@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import dimensions, loads, profiles
 from tallyhouse.sources.csv_files import read_csv, write_csv
@@ -17,11 +19,14 @@ from tallyhouse.sources.schemas import EXPORT_SCHEMAS
 from tallyhouse.sources.versions import VersionedTable, Versions, latest_by, replace_csv
 from tallyhouse.sources.workspace import materialize, shared_folder
 from tests.marketplace import COMMENTS, orders_per_day
-from tests.support import assert_same_rows, column, rows
+from tests.support import assert_same_rows, column, configured, rows
 
 
-def test_free_text_survives_being_written_and_read(spark, tmp_path):
+@pytest.mark.parametrize("with_line_breaks", [True, False])
+def test_free_text_survives_being_written_and_read(spark, tmp_path, with_line_breaks):
     texts = [*COMMENTS, "\r", "\n", '"', "a\rb", None]
+    if not with_line_breaks:
+        texts = [text for text in texts if {"\r", "\n"}.isdisjoint(text or "")]
     table = spark.createDataFrame(enumerate(texts), "n int, text string")
     write_csv(table, str(tmp_path / "out"))
     expected = [(n, None if text in ("", "NA") else text) for n, text in enumerate(texts)]
@@ -52,6 +57,20 @@ def test_each_file_is_matched_by_its_own_header_and_record_end(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(("last", "is_split"), [('"x", y', True), ("x\ny", False), ("x\ry", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(
+    spark, tmp_path, record_end, last, is_split
+):
+    records = [*((number, f"note {number}") for number in range(2000)), (2000, last)]
+    with (tmp_path / "notes.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=record_end).writerows([("id", "note"), *records])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        notes = read_csv(spark, str(tmp_path), "id bigint, note string")
+        assert_same_rows(notes, records)
+        assert (notes.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "t.csv").write_text("n,x,word,seen\n1,1.5,a,2018-01-02 03:04:05\nNA,2,NA,\n")
     table = read_csv(spark, str(tmp_path / "t.csv"))
@@ -86,6 +105,20 @@ def test_the_inventory_goes_on_past_an_unreadable_dataset(spark, tmp_path, caplo
     assert "binary.csv" in caplog.text
 
 
+def test_unknown_csv_files_can_be_profiled(spark, tmp_path):
+    (tmp_path / "parcels.csv").write_text("parcel id,kg.net,sent date\n1,0.5,\n1,NA,today\n")
+    (tmp_path / "blank.csv").touch()
+    profile = profiles.dataset_profile(spark, str(tmp_path))
+    assert_same_rows(
+        profile["table_name", "column_name", "data_type", "null_count", "unique_pct"],
+        [
+            ("parcels", "parcel id", "bigint", 0, 50.0),
+            ("parcels", "kg.net", "double", 1, None),
+            ("parcels", "sent date", "string", 1, None),
+        ],
+    )
+
+
 def test_exporting_again_replaces_the_export_and_nothing_else(spark, exports, tmp_path):
     (tmp_path / "keep.txt").write_text("mine")
     for count in (5, 2):
