@@ -8,13 +8,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tallyhouse.sources.workspace import materialize_measured
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.workspace import Stored, store
 
-# Narrow tables within either limit take a few tens of megabytes in memory.
+# A broadcast takes a few tens of megabytes at most. It is bounded by its rows and the bytes of its
+# values, or else by the bytes of its files.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_VALUE_BYTES = 32 * 1024**2
 MAX_BROADCAST_BYTES = 8 * 1024**2
 
+# A group is never split into parts of fewer rows than this.
+MIN_SALTED_ROWS = 100
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null in its rows."""
@@ -40,24 +47,56 @@ def aggregate_into_rows(
     return long.select(label, *(name for name in long.columns if name != label))
 
 
+def _width(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in memory."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + _width(item, kind.elementType))
+        return F.coalesce(items, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
+
+
+def store_sized(df: DataFrame, **measures: Column) -> Stored:
+    """`store`, measuring also the `bytes` of all values, which compression would hide."""
+    widths = sum(_width(df[f"`{field.name}`"], field.dataType) for field in df.schema)
+    return store(df, bytes=F.coalesce(F.sum(widths), F.lit(0)), **measures)
+
+
+def is_small(sized: Stored) -> bool:
+    """Whether a table from `store_sized` may be broadcast."""
+    return sized.rows <= MAX_BROADCAST_ROWS and sized.measures["bytes"] <= MAX_BROADCAST_VALUE_BYTES
+
+
+def as_lookup(sized: Stored) -> DataFrame:
+    """A table from `store_sized`, with the hint to broadcast it if it is small."""
+    return F.broadcast(sized.table) if is_small(sized) else sized.table
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Hint a broadcast for a narrow table whose rows have been counted and are few."""
+    """Hint a broadcast for a table of fixed width whose rows have been counted and are few."""
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's figure, which for a plain scan is the size of the files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_lookup(df: DataFrame) -> DataFrame:
     """Hint a broadcast for a lookup whose files are small, however the session is set up.
 
     A join to states or categories has few keys, so a shuffle would keep only a few tasks busy.
     """
-    size_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(df) if size_bytes <= MAX_BROADCAST_BYTES else df
+    return F.broadcast(df) if estimated_bytes(df) <= MAX_BROADCAST_BYTES else df
 
 
 def stored_lookup(df: DataFrame) -> DataFrame:
-    """Compute a narrow summary at once and count it; if small, joins to it need no shuffle."""
-    stored, size = materialize_measured(df)
-    return broadcast_if_small(stored, size["rows"])
+    """Compute a summary at once and measure it; if small, joins to it need no shuffle."""
+    return as_lookup(store_sized(df))
 
 
 def join_summary(
@@ -77,3 +116,26 @@ def join_summary(
     conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     condition = reduce(operator.and_, conditions if also is None else [*conditions, also])
     return rows.join(summary.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def join_salted(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, vary: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table with one row per `key`, whose column `size` counts that key's rows.
+
+    A small table is broadcast. Otherwise a key with more rows than a partition's share is dealt out
+    by the hash of `vary`, and its row of `groups` is copied to each part. Fewer keys than there are
+    partitions can be that large, so their list can always be broadcast. `groups` is computed at
+    once. The join is inner or left, and null keys match nothing.
+    """
+    stored = store_sized(groups, total=F.coalesce(F.sum(size), F.lit(0)))
+    if is_small(stored):
+        return rows.join(F.broadcast(stored.table), key, how)
+    share = max(stored.measures["total"] / shuffle_partitions(rows.sparkSession), MIN_SALTED_ROWS)
+    parts = F.greatest(F.ceil(F.col(size) / share), F.lit(1))
+    hot = stored.table.select(F.xxhash64(key).alias("_hot"), parts.alias("_parts"))
+    hot = F.broadcast(hot.where("_parts > 1").groupBy("_hot").agg(F.min("_parts").alias("_parts")))
+    salt = F.pmod(F.xxhash64(vary), F.coalesce("_parts", F.lit(1)))
+    dealt = rows.join(hot, F.xxhash64(key) == F.col("_hot"), "left").withColumn("_salt", salt)
+    copied = stored.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_hot", "_parts").join(copied, [key, "_salt"], how).drop("_salt")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.combining import broadcast_if_small, join_summary
-from tallyhouse.sources.workspace import materialize, materialize_measured
+from tallyhouse.operators.combining import is_small, join_summary, store_sized
+from tallyhouse.sources.workspace import Stored, materialize
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _contracted(links: DataFrame, labels: DataFrame) -> DataFrame:
     return merged.where("node != other").distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, may_broadcast: bool = True) -> DataFrame:
     """Map every linked `node` to a `component`, named after an arbitrary one of its nodes.
 
     `links` has two columns of one orderable type; self-links and nulls are ignored. The graph is
@@ -43,21 +43,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     component analysis", ICDE 2020). The number of passes grows with the logarithm of the largest
     component, even for a chain, and each pass only sees what is still unmerged. The result is
     exact. The passes run at once and are stored, so a lost executor repeats only part of one.
+
+    The labels of a graph that has become small are broadcast, unless `may_broadcast` is off.
     """
+
+    def hinted(labels: DataFrame, graph: Stored) -> DataFrame:
+        return F.broadcast(labels) if may_broadcast and is_small(graph) else labels
+
     levels = []
-    remaining, size = materialize_measured(_both_ways(links.toDF("node", "other")).distinct())
-    components = remaining.selectExpr("node", "node AS component").where(F.lit(False))
-    while size["rows"]:
-        labels = _representatives(remaining, seed=len(levels))
-        levels.append((labels, size["rows"]))
-        remaining, size = materialize_measured(
-            _contracted(remaining, broadcast_if_small(labels, size["rows"]))
-        )
-
-    known = 0
-    for labels, link_count in reversed(levels):
-        later = broadcast_if_small(components.withColumnRenamed("node", "label"), known)
+    graph = store_sized(_both_ways(links.toDF("node", "other")).distinct())
+    components = graph.table.selectExpr("node", "node AS component").where(F.lit(False))
+    graphs = [graph]
+    while graph.rows:
+        labels = _representatives(graph.table, seed=len(levels))
+        graph = store_sized(_contracted(graph.table, hinted(labels, graph)))
+        levels.append((labels, graph))
+        graphs.append(graph)
+
+    for labels, contracted in reversed(levels):
+        later = hinted(components.withColumnRenamed("node", "label"), contracted)
         resolved = join_summary(labels, later, ["label"], "left")
         components = resolved.selectExpr("node", "coalesce(component, label) AS component")
-        known = link_count
-    return materialize(components)
+    components = materialize(components)
+    for graph in graphs:
+        graph.release()
+    return components

@@ -61,9 +61,13 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return concurrently(spark, operator.call, actions)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all shuffle partitions, ahead of a step that multiplies rows.
 
     Naming the number keeps adaptive execution from merging partitions that only look small.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)

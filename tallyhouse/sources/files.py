@@ -49,17 +49,27 @@ class Location:
         system, path = self._resolve()
         system.createNewFile(path)
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, such as a schema."""
         system, path = self._resolve()
         with closing(system.create(path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
 
     def read_text(self) -> str:
         system, path = self._resolve()
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def rename(self, name: str) -> None:
+        """Give the entry another name in its folder."""
+        system, path = self._resolve()
+        _, renamed = Location(self.spark, f"{path.getParent().toString()}/{name}")._resolve()
+        if not system.rename(path, renamed):
+            raise OSError(f"Could not rename {self.path} to {name}")
+
     def remove(self) -> None:
         """Delete recursively. Only for folders that the running job has made itself."""
         system, path = self._resolve()

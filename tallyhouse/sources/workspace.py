@@ -8,6 +8,7 @@ import re
 import shutil
 import tempfile
 import uuid
+from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -30,15 +31,23 @@ def _single_machine_folder() -> str:
     return Path(folder).as_uri()
 
 
+@cache
+def _warn_of_local_path(path: str) -> None:
+    log.warning("%s is a local path; it must be one mount on every machine of the cluster", path)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
     Only a single-machine session may do without: it gets a temporary folder for the process.
     """
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    single_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
     if named:
+        if named.startswith("file:") and not single_machine:
+            _warn_of_local_path(named)
         return Location(spark, named)
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if single_machine:
         return Location(spark, _single_machine_folder())
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
@@ -57,20 +66,48 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> Lo
     return folder
 
 
+@dataclass(frozen=True)
+class Stored:
+    """An intermediate table in the shared folder, with what was measured as it was written."""
+
+    table: DataFrame
+    measures: dict[str, Any]
+    _folder: Location
+
+    @property
+    def rows(self) -> int:
+        return self.measures["rows"]
+
+    def release(self) -> None:
+        """Free the files now instead of when the application ends. No plan may read them again."""
+        self._folder.remove()
+
+
+def _write_step(df: DataFrame) -> tuple[DataFrame, Location]:
+    folder = new_folder(df.sparkSession, "step")
+    table = write_parquet(df, folder.path)
+    folder.remove_at_exit()
+    return table, folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder and read it back.
 
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true
     size of the result. The files are removed when the application ends.
     """
-    folder = new_folder(df.sparkSession, "step")
-    stored = write_parquet(df, folder.path)
-    folder.remove_at_exit()
-    return stored
+    return _write_step(df)[0]
 
 
-def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def store(df: DataFrame, **measures: Column) -> Stored:
     """`materialize`, with the number of `rows` and further aggregates taken in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    return materialize(df.observe(observation, *named)), observation.get
+    table, folder = _write_step(df.observe(observation, *named))
+    return Stored(table, observation.get, folder)
+
+
+def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`store`, for a table that is needed until the end: its rows and its measures."""
+    stored = store(df, **measures)
+    return stored.table, stored.measures
