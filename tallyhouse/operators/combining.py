@@ -119,17 +119,23 @@ def join_summary(
 
 
 def join_salted(
-    rows: DataFrame, groups: DataFrame, key: str, size: str, vary: Column, how: str = "inner"
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    size: str,
+    vary: Column,
+    how: str = "inner",
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join rows to a table with one row per `key`, whose column `size` counts that key's rows.
 
-    A small table is broadcast. Otherwise a key with more rows than a partition's share is dealt out
-    by the hash of `vary`, and its row of `groups` is copied to each part. Fewer keys than there are
-    partitions can be that large, so their list can always be broadcast. `groups` is computed at
-    once. The join is inner or left, and null keys match nothing.
+    A small table is broadcast, unless `may_broadcast` is off. Otherwise a key with more rows than a
+    partition's share is dealt out by the hash of `vary`, and its row of `groups` is copied to each
+    part. Fewer keys than there are partitions can be that large, so their list is always broadcast.
+    `groups` is computed at once. The join is inner or left, and null keys match nothing.
     """
     stored = store_sized(groups, total=F.coalesce(F.sum(size), F.lit(0)))
-    if is_small(stored):
+    if may_broadcast and is_small(stored):
         return rows.join(F.broadcast(stored.table), key, how)
     share = max(stored.measures["total"] / shuffle_partitions(rows.sparkSession), MIN_SALTED_ROWS)
     parts = F.greatest(F.ceil(F.col(size) / share), F.lit(1))
