@@ -40,7 +40,7 @@ from tallyhouse.llm.documents import KEY, KEY_SCHEMA, attach, keyed
 from tallyhouse.llm.spans import SPANS, covered_length, merge_spans, unpack_spans
 from tallyhouse.llm.suffixes import DIGIT_BYTES, digits_of, sort_to_depth
 from tallyhouse.llm.tasks import map_blocks, map_groups
-from tallyhouse.operators.combining import join_salted, union_all
+from tallyhouse.operators.combining import join_salted, join_summary, union_all
 from tallyhouse.sources.workspace import Stored, store
 
 WINDOWS_PER_PART = 2**20
@@ -119,7 +119,7 @@ def _with_bytes(fragments: DataFrame, pieces: DataFrame, length: int) -> DataFra
     piece = F.struct("offset", "windows", "anchor", "part", "divided")
     wanted = pieces.groupBy(*_FRAGMENT).agg(F.collect_set(piece).alias("wanted"))
     schema = f"{_FRAGMENT_SCHEMA}, bytes binary, anchor long, part int, divided boolean"
-    return map_blocks(attach(fragments, wanted, "inner", _FRAGMENT), fetch, schema, "bytes")
+    return map_blocks(join_summary(fragments, wanted, _FRAGMENT), fetch, schema, "bytes")
 
 
 def _stretches(marked: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -178,11 +178,10 @@ def _round(fragments: DataFrame, length: int, slack: int, windows_per_part: int)
         .selectExpr("anchor", "pieces", f"int(ceil(all_windows / {windows_per_part})) AS parts")
     )
     place = F.struct(*_FRAGMENT, "offset")
-    dealt = join_salted(pieces.table, shared, "anchor", size="pieces", vary=place).withColumns(
-        {"part": F.pmod(F.xxhash64(place), "parts").cast("int"), "divided": F.col("parts") > 1}
-    )
-    sent = _with_bytes(fragments, dealt, length)
-    pieces.release()
+    # Anchors and pieces grow in step with the corpus, so neither is ever broadcast.
+    dealt = join_salted(pieces.table, shared, "anchor", "pieces", place, may_broadcast=False)
+    routing = {"part": F.pmod(F.xxhash64(place), "parts").cast("int"), "divided": dealt.parts > 1}
+    sent = _with_bytes(fragments, dealt.withColumns(routing), length)
 
     def sort(block: pa.RecordBatch) -> Iterator[list]:
         starts, sizes = runs_of(_begins_part(block))
@@ -190,7 +189,9 @@ def _round(fragments: DataFrame, length: int, slack: int, windows_per_part: int)
             yield from _sort_pieces(block.slice(starts[parts.start], sizes[parts].sum()), length)
 
     spans = map_groups(sent, ["anchor", "part"], sort, f"{_FRAGMENT_SCHEMA}, end int, bytes binary")
-    return store(spans, open=F.count("bytes"))
+    found = store(spans, open=F.count("bytes"))
+    pieces.release()
+    return found
 
 
 def _rounds(texts: DataFrame, length: int, windows_per_part: int) -> Iterator[Stored]:
