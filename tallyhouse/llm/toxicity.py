@@ -81,6 +81,11 @@ class ToxicityModel:
     intercept: float
     slope: float
 
+    @property
+    def terms(self) -> list[str]:
+        """The terms that the vectors span. Only cross-validation used the vocabulary's others."""
+        return self.vocabulary.filter(self.examples.idf > 0).to_pylist()
+
     def assess(self, texts: pa.Array) -> pa.Array:
         """The score and evidence of each text."""
         nearest = self.examples.nearest(count_terms(texts, self.vocabulary))
@@ -177,7 +182,7 @@ def fit_toxicity(
     every text gets the same score: about their share of toxic ones, or 0.12 if there are none.
     """
     labelled = _labelled_texts(documents, labels)
-    vocabulary, chosen = select_terms(labelled.table, max_terms)
+    vocabulary, chosen = select_terms(labelled.table, labelled.rows, max_terms)
     idf, counted = together(
         documents.sparkSession,
         lambda: inverse_document_frequencies(documents, vocabulary),
