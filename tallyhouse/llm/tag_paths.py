@@ -46,6 +46,9 @@ CLOSED_BY = {
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read an integer of thousands of digits. Eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Path(NamedTuple):
     """The last step of a path: the path above, the tag, and the words of its class, id and role."""
@@ -134,8 +137,13 @@ class _Reader(HTMLParser):
             if self._link_depth:
                 self._link_length += len(data.strip())
 
-    def finish(self) -> None:
-        self.close()
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Take "<![...]>" for a comment as browsers do. Some Python versions raise an error."""
+        return self.parse_bogus_comment(i, report)
+
+    def read(self, html: str) -> None:
+        # The space ends any last reference. Markup that is still open then was cut off, and goes.
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html) + " ")
         while self._open:
             self._leave()
 
@@ -147,6 +155,5 @@ def read_blocks(html: str) -> tuple[list[Path], list[Block]]:
     much as a browser would: open elements end with their parent, and stray end tags are ignored.
     """
     reader = _Reader()
-    reader.feed(html)
-    reader.finish()
+    reader.read(html)
     return list(reader.paths), reader.blocks
