@@ -104,7 +104,7 @@ def tokenizer(ranks: dict[bytes, int] | None = None) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def largest_products(vectors: Mapping[int, Sequence[float]], queries: Sequence[int], k: int) -> dict:
+def largest_products(vectors: Mapping[int, list[float]], queries: Sequence[int], k: int) -> dict:
     """For each query id, the other ids of largest inner product, with the products."""
     ids = np.array(sorted(vectors))
     matrix = np.array([vectors[own] for own in ids], float)
