@@ -170,9 +170,12 @@ def _grouped(rows: DataFrame, shingle_words: int, max_distance: int, tree_size:
     components = shared.table.groupBy("component").agg(
         F.min("first_id").alias("component_id"), F.count("*").alias("points")
     )
-    named = join_salted(shared.table, components, "component", "points", F.col("fingerprint"))
-    named = named.select("fingerprint", "copies", "component", "component_id")
-    grouped = join_salted(prints, named, "fingerprint", "copies", F.struct(*KEY), "left")
+    named = join_salted(
+        shared.table, components, "component", "points", F.col("fingerprint"), may_broadcast=False
+    ).select("fingerprint", "copies", "component", "component_id")
+    grouped = join_salted(
+        prints, named, "fingerprint", "copies", F.struct(*KEY), "left", may_broadcast=False
+    )
     points.release()
     shared.release()
     return grouped
