@@ -59,9 +59,16 @@ def snap_to_zero(value: ColumnOrName, tolerance: float) -> Column:
     return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
 
 
+def as_decimal(amount: ColumnOrName, data_type: str) -> Column:
+    """An amount as a decimal, null if missing. One that is too large for the type fails the job."""
+    amount = as_column(amount)
+    refusal = F.raise_error(F.concat(F.lit(f"Too large for {data_type}: "), amount.cast("string")))
+    return F.coalesce(amount.try_cast(data_type), F.when(finite(amount).isNotNull(), refusal))
+
+
 def money(amount: ColumnOrName) -> Column:
     """An amount to the cent, 0 if missing. Decimal sums don't depend on the order of the rows."""
-    return F.coalesce(as_column(amount).try_cast(MONEY), F.lit(0).cast(MONEY))
+    return F.coalesce(as_decimal(amount, MONEY), F.lit(0).cast(MONEY))
 
 
 def sum_money(amount: ColumnOrName) -> Column:

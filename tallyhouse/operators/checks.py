@@ -13,7 +13,7 @@ from tallyhouse.operators.combining import side_by_side
 from tallyhouse.operators.constraints import ForeignKey
 from tallyhouse.operators.keysets import orphan_keys
 from tallyhouse.period import Period
-from tallyhouse.session import READ_ERRORS, concurrently
+from tallyhouse.session import concurrently, is_unreadable_input
 from tallyhouse.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -116,13 +116,18 @@ def run_checks(
     """One row per check: `check_name`, `subject`, the `observed` count and its `status`.
 
     `table` finds a table by name. The checks run at once, side by side, and none stops another:
-    those of a table that cannot be read fail without a count, and the cause is logged.
+    those of a table that cannot be read fail without a count, and the cause is logged. Any other
+    error, such as a fault of the cluster, says nothing about the data and is raised.
     """
 
     def count(together: Sequence[QualityCheck]) -> dict[QualityCheck, int]:
         try:
             return dict(zip(together, _counts(table, together).first(), strict=True))
-        except READ_ERRORS as error:
+        except Exception as error:
+            if not is_unreadable_input(error):
+                raise
+            if len({check.table for check in together}) > 1:
+                return dict(ChainMap(*(count([check]) for check in together)))
             log.error("Cannot check %s: %s", ", ".join(c.subject for c in together), error)
             return {}
 

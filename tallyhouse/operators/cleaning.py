@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions import ColumnOrName
+from tallyhouse.functions.numbers import finite
 from tallyhouse.functions.times import parse_time, parse_time_as_date
 from tallyhouse.sources.schemas import PURCHASED
 
@@ -65,9 +66,14 @@ def dedup_keep_first(
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def missing_as_null(df: DataFrame) -> DataFrame:
+    """Put null for every NaN and infinity, so that all missing numbers equal each other."""
+    return df.withColumns({name: finite(name) for name, kind in df.dtypes if kind == "double"})
+
+
 def dedup_exact(df: DataFrame) -> DataFrame:
-    """One copy of every row; nulls equal each other."""
-    return df.distinct()
+    """One copy of every row. Missing values equal each other, and come out as null."""
+    return missing_as_null(df).distinct()
 
 
 def first_review_records(reviews: DataFrame) -> DataFrame:

@@ -99,6 +99,11 @@ def stored_lookup(df: DataFrame) -> DataFrame:
     return as_lookup(store_sized(df))
 
 
+def narrowed_to(table: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose `key` is in a delivery. A small delivery shuffles none."""
+    return table.join(stored_lookup(delivery.select(key).distinct()), key, "left_semi")
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,

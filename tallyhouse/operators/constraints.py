@@ -16,6 +16,9 @@ from tallyhouse.operators.combining import broadcast_lookup, join_summary
 REASONS = "reasons"
 IS_ACCEPTED = f"size({REASONS}) = 0"
 
+# The reasons that are not named after a column.
+PRIMARY_KEY, MALFORMED = "primary_key", "malformed"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -27,7 +30,7 @@ class Check:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """The column's values must occur in the unique `parent_key` of the `parent` table."""
+    """The column's values must occur in the `parent_key` of the `parent` table."""
 
     column: str
     parent: str
@@ -63,8 +66,9 @@ def _mark_repeated(rows: DataFrame, table: DataFrame, key: PrimaryKey, marker: s
 
 
 def _mark_known(rows: DataFrame, parent: DataFrame, link: ForeignKey, marker: str) -> DataFrame:
-    keys = parent.select(F.col(link.parent_key).alias(marker))
-    return rows.join(broadcast_lookup(keys), F.col(link.column) == F.col(marker), "left")
+    keys = parent.select(F.col(link.parent_key).alias(link.column)).distinct()
+    known = broadcast_lookup(keys).withColumn(marker, F.lit(True))
+    return join_summary(rows, known, [link.column], "left")
 
 
 def _names_of_broken(breaches: Mapping[str, Sequence[str]]) -> Column:
@@ -100,15 +104,11 @@ def enforce_constraints(
             case PrimaryKey(columns):
                 rows = _mark_repeated(rows, df, rule, marker)
                 incomplete = [f"{column} IS NULL" for column in columns]
-                name, broken = "primary_key", " OR ".join([marker, *incomplete])
+                name, broken = PRIMARY_KEY, " OR ".join([marker, *incomplete])
         breaches.setdefault(name, []).append(broken)
     return rows.select(*df.columns, _names_of_broken(breaches).alias(REASONS))
 
 
-def accepted_rows(checked: DataFrame) -> DataFrame:
-    return checked.where(IS_ACCEPTED).drop(REASONS)
-
-
 def violations_by_key(checked: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per `row_key` (the key's values joined by colons) and `rule`: the rows that break it."""
     row_key = F.concat_ws(":", *(F.col(name).cast("string") for name in key))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import flag
 from tallyhouse.functions.times import month_start, seconds_between, whole_days_between
 from tallyhouse.operators.cleaning import parse_timestamps
+from tallyhouse.period import Period
 from tallyhouse.sources.schemas import DELIVERED, ESTIMATED, MILESTONES, ORDER_TIMES, PURCHASED
 
 SECONDS_PER_HOUR = 3600
@@ -17,6 +19,9 @@ SECONDS_PER_HOUR = 3600
 # The stages between one milestone of an order and the next.
 STAGES = ("approval", "handling", "transit")
 
+# An order with one of these statuses is not waiting, even if no delivery is recorded.
+SETTLED_STATUSES = ("delivered", "canceled", "unavailable")
+
 
 def delivery_metrics(orders: DataFrame) -> DataFrame:
     """Parse the times of raw orders and add three metrics, in whole days rounded down.
@@ -63,3 +68,44 @@ def delivery_figures(in_scope: str = "true") -> list[Column]:
         F.expr(f"round(avg({days}), 1) AS avg_delivery_days"),
         F.expr(f"round(avg(100 * {outcome}), 1) AS on_time_pct"),
     ]
+
+
+def backlog(orders: DataFrame, groups: DataFrame, period: Period) -> DataFrame:
+    """For each row of `groups` and date: the orders opened, closed, still open and overdue.
+
+    An order is open from its purchase to its delivery, and overdue from its estimate on. It becomes
+    at most four dated events, whose running totals give the stock, so no order is repeated for each
+    day that it waits. Orders delivered before their purchase are left out.
+    """
+    eve = period.start - timedelta(days=1)
+    waits = ~F.coalesce(F.col("order_status").isin(*SETTLED_STATUSES), F.lit(False))
+    timed = parse_timestamps(orders, ORDER_TIMES).dropna(subset=PURCHASED)
+    timed = timed.where(F.coalesce(F.col(DELIVERED) >= F.col(PURCHASED), waits))
+    opened, closed, promised = map(F.to_date, (PURCHASED, DELIVERED, ESTIMATED))
+    runs_late = promised.isNotNull() & (closed.isNull() | (promised < closed))
+    events = {
+        "opened_orders": opened,
+        "closed_orders": closed,
+        "fell_due": F.when(runs_late, F.greatest(opened, promised)),
+        "closed_late": F.when(runs_late, closed),
+    }
+    daily = (
+        timed.withColumns(events)
+        .unpivot(groups.columns, list(events), "event", "day")
+        .dropna(subset="day")
+        .groupBy(*groups.columns, F.greatest("day", F.lit(eve)).alias("date"))
+        .agg(*(F.count_if(F.col("event") == name).alias(name) for name in events))
+    )
+    so_far = Window.partitionBy(*groups.columns).orderBy("date")
+    stocks = {
+        "open_orders": F.expr("sum(opened_orders - closed_orders)").over(so_far),
+        "overdue_orders": F.expr("sum(fell_due - closed_late)").over(so_far),
+    }
+    return (
+        groups.withColumn("date", F.explode(Period(eve, period.end).dates()))
+        .join(daily, [*groups.columns, "date"], "left")
+        .fillna(0, subset=list(events))
+        .withColumns(stocks)
+        .where(F.col("date") > eve)
+        .drop("fell_due", "closed_late")
+    )

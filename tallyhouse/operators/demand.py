@@ -65,19 +65,22 @@ def orders_on_every_date(orders: DataFrame, days: DataFrame, period: Period) ->
 def with_usual_orders(
     daily: DataFrame, period: Period, by: Sequence[str] = (), weeks: int = 4
 ) -> DataFrame:
-    """Add `usual_orders`: the mean of the same weekday in the `weeks` before and after each date.
+    """Add `usual_orders`: the median of the same weekday in the `weeks` before and after each date.
 
-    This allows for both growth and the weekly rhythm. Dates of the period that `daily` lacks count
-    as zero, and dates outside it don't count.
+    This allows for growth and the weekly rhythm, and a peak or holiday nearby does not move it.
+    Dates of the period that `daily` lacks count as zero, and dates outside it don't count.
     """
     same_weekday = Window.partitionBy(*by, F.weekday(DATE)).orderBy(F.unix_date(DATE))
-    around = F.sum(DAILY_ORDERS).over(same_weekday.rangeBetween(-7 * weeks, 7 * weeks))
+    sides = same_weekday.rangeBetween(-7 * weeks, -1), same_weekday.rangeBetween(1, 7 * weeks)
+    around = F.concat(*(F.collect_list(DAILY_ORDERS).over(side) for side in sides))
     before, after = (
         F.least(F.floor(F.abs(F.datediff(DATE, F.lit(bound))) / 7), F.lit(weeks))
         for bound in (period.start, period.end)
     )
-    usual = F.try_divide(around - F.col(DAILY_ORDERS), before + after)
-    return daily.withColumn("usual_orders", usual)
+    absent = F.array_repeat(F.lit(0), (before + after).cast("int") - F.size(around))
+    ordered = daily.withColumn("_around", F.sort_array(F.concat(around, absent)))
+    lower, upper = (F.expr(f"get(_around, int((size(_around) - {n}) / 2))") for n in (1, 0))
+    return ordered.withColumn("usual_orders", (lower + upper) / 2).drop("_around")
 
 
 def peak_days(compared: DataFrame, min_ratio: float = 1.5, min_score: float = 4) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyhouse.functions.text import fold_text
 from tallyhouse.operators.combining import join_summary
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.tables import literal_table
+from tallyhouse.sources.workspace import materialize
 
 # Each class of repeated key, whether its surplus rows can go, and how many examples to show.
 DUPLICATE_CLASSES = (
@@ -22,8 +23,10 @@ DUPLICATE_CLASSES = (
 _CLASS_SCHEMA = "duplicate_class string, safe_to_remove int, examples int"
 
 
-def _copies(df: DataFrame) -> DataFrame:
-    return df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+def _copies(df: DataFrame, *figures: Column) -> DataFrame:
+    """Each distinct row with its `_copies`. NaN and the infinities are missing, like null."""
+    values = [finite(name).alias(name) if kind == "double" else name for name, kind in df.dtypes]
+    return df.groupBy(*values).agg(F.count("*").alias("_copies"), *figures)
 
 
 def duplicate_profile(
@@ -58,26 +61,39 @@ def duplicate_profile(
 
 
 def key_conflict_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that share their key with others but are not a copy of any. Nulls are equal."""
-    variants = _copies(df)
+    """The rows that share their key with others but are not a copy of any, unchanged.
+
+    Missing values of any kind equal each other.
+    """
+    given = {name: f"_given_{name}" for name, kind in df.dtypes if kind == "double"}
+    variants = materialize(_copies(df, *(F.max(name).alias(own) for name, own in given.items())))
     contested = (
         variants.groupBy(*keys)
         .agg(F.expr("count(*) > 1 AND min(_copies) = 1 AS _contested"))
         .where("_contested")
     )
-    # The condition is part of an outer join so that both sides share one count of the copies.
-    marked = join_summary(variants, contested, keys, "left")
-    return marked.where("coalesce(_contested AND _copies = 1, false)").select(*df.columns)
+    alone = join_summary(variants.where("_copies = 1"), contested, keys, "left_semi")
+    return alone.select(*(F.col(given.get(name, name)).alias(name) for name in df.columns))
+
+
+def _row_count() -> Column:
+    return F.sum("_copies").alias("row_count")
 
 
-def _repeated_keys(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Aggregates of text make Spark sort, which is fastest with the most varied key in front."""
-    coordinates = [key for key, kind in df.select(*keys).dtypes if kind == "double"]
-    labels = [key for key in keys if key not in coordinates]
-    for value in (*map(finite, coordinates), *map(F.col, labels)):
-        df = df.where(value.isNotNull())
-    groups = df.groupBy(*coordinates, *labels).agg(F.count("*").alias("row_count"), *figures)
-    return groups.where("row_count > 1").select(*keys, *groups.columns[len(keys) :])
+def _variants(
+    df: DataFrame, keys: Sequence[str], name: str, region: str
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows with a complete key, and the figures of the keys that repeat.
+
+    Both are counted by hashing. Aggregates of text make Spark sort, so they wait for fewer rows.
+    """
+    variants = _copies(df.select(*keys, name, region)).dropna(subset=list(keys))
+    repeated = variants.groupBy(*keys).agg(
+        _row_count(),
+        F.count("*").alias("_variants"),
+        F.expr(f"every({name} IS NOT NULL AND {region} IS NOT NULL) AS _named"),
+    )
+    return variants, repeated.where("row_count > 1")
 
 
 def _duplicate_class(one_name: Column, one_folded_name: Column, one_region: Column) -> Column:
@@ -96,18 +112,25 @@ def classify_duplicates(df: DataFrame, keys: Sequence[str], name: str, region: s
     differ in case and accents, and is at "different_locations" otherwise. Comparing minima with
     maxima tells this in constant space, however varied a group is.
     """
-    uniform = [F.min(column) == F.max(column) for column in (name, "_folded", region)]
-    folded = df.withColumn("_folded", fold_text(name))
-    return _repeated_keys(folded, keys, _duplicate_class(*uniform))
+    variants, repeated = _variants(df, keys, name, region)
+    named = F.col("_named")
+    copies = repeated.where("_variants = 1")
+    varied = join_summary(variants, repeated.where("_variants > 1"), keys)
+    uniform = [F.min(column) == F.max(column) for column in (name, fold_text(name), region)]
+    compared = varied.groupBy(*keys).agg(_row_count(), _duplicate_class(*uniform))
+    return compared.union(copies.select(*keys, "row_count", _duplicate_class(named, named, named)))
 
 
 def describe_duplicates(df: DataFrame, keys: Sequence[str], name: str, region: str) -> DataFrame:
     """`classify_duplicates`, with each group's distinct `names` and `regions` spelt out."""
-    groups = _repeated_keys(
-        df,
-        keys,
-        F.sort_array(F.collect_set(name)).alias("names"),
-        F.sort_array(F.collect_set(region)).alias("regions"),
+    groups = (
+        join_summary(*_variants(df, keys, name, region), keys)
+        .groupBy(*keys)
+        .agg(
+            _row_count(),
+            F.sort_array(F.collect_set(name)).alias("names"),
+            F.sort_array(F.collect_set(region)).alias("regions"),
+        )
     )
     folded = F.array_distinct(F.transform("names", fold_text))
     single = [F.size(values) == 1 for values in ("names", folded, "regions")]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.combining import union_all
+
 
 def key_overlap(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row on the non-null keys of two tables: size and bounds of each set, and their overlap.
@@ -64,3 +68,45 @@ def missing_lookup_keys(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame
         f"sort_array(collect_list({missing})) AS missing_keys",
         f"coalesce(sum(uses) FILTER (WHERE {key} IS NULL), 0) AS null_rows",
     )
+
+
+def column_links(candidates: Mapping[str, DataFrame]) -> DataFrame:
+    """For each ordered pair of columns of different tables that share a value: how they would join.
+
+    Each table is read once and no join is run. Values are counted per column, and each distinct
+    value then has a list of at most one entry per column, from which the pairs are read off.
+    """
+    values = union_all(
+        table.select(*(F.col(column).cast("string") for column in table.columns))
+        .unpivot([], table.columns, "name", "value")
+        .selectExpr(f"'{name}' AS owner", f"concat('{name}.', name) AS name", "value")
+        for name, table in candidates.items()
+    )
+    counted = values.dropna().groupBy("value", "owner", "name").count()
+    pairs = (
+        counted.groupBy("value")
+        .agg(F.collect_list(F.struct("owner", "name", "count")).alias("uses"))
+        .selectExpr("explode(uses) AS one", "uses")
+        .selectExpr("one", "explode(filter(uses, u -> u.owner != one.owner OR u = one)) AS other")
+        .groupBy(F.col("one.name").alias("from_column"), F.col("other.name").alias("to_column"))
+        .agg(
+            F.count("*").alias("shared_values"),
+            F.expr("sum(one.count) AS matched_rows"),
+            F.expr("sum(one.count * other.count) AS join_rows"),
+            F.expr("IF(max(one.count) > 1, 'many', 'one') AS one_side"),
+            F.expr("IF(max(other.count) > 1, 'many', 'one') AS other_side"),
+        )
+    )
+    # A column's pair with itself has all its values.
+    all_values = F.max("shared_values").over(Window.partitionBy("from_column"))
+    links = pairs.withColumn("from_values", all_values).where("from_column != to_column")
+    return links.selectExpr(
+        "from_column",
+        "to_column",
+        "from_values",
+        "shared_values",
+        "100D * shared_values / from_values AS containment_pct",
+        "matched_rows",
+        "join_rows",
+        "concat(one_side, '_to_', other_side) AS cardinality",
+    )

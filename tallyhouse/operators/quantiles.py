@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.combining import broadcast_if_small, join_summary, union_all
-from tallyhouse.sources.workspace import materialize_measured
+from tallyhouse.sources.workspace import store
 
 SORT_LIMIT = 100_000
 BINS = 1024
@@ -93,17 +93,17 @@ def exact_quantiles(
     values = df.select(*by, finite(F.col(value).cast("double")).alias("_value"))
     fractions = quantiles.values()
     too_large = F.expr(f"size > {sort_limit} AND low < high")
-    brackets, counted = materialize_measured(
-        _wanted_bins(_logarithmic_bins(values, by), by, fractions), too_large=F.count_if(too_large)
-    )
-    while counted["too_large"]:
-        large = broadcast_if_small(brackets.where(too_large), counted["too_large"])
+    open_brackets = {"too_large": F.count_if(too_large)}
+    stored = store(_wanted_bins(_logarithmic_bins(values, by), by, fractions), **open_brackets)
+    while stored.measures["too_large"]:
+        earlier = stored
+        large = broadcast_if_small(earlier.table.where(too_large), earlier.measures["too_large"])
         narrowed = _wanted_bins(_equal_bins(_inside(values, large, by), by), by, fractions)
-        brackets, counted = materialize_measured(
-            brackets.where(~too_large).unionByName(narrowed), too_large=F.count_if(too_large)
-        )
+        stored = store(earlier.table.where(~too_large).unionByName(narrowed), **open_brackets)
+        earlier.release()
 
-    varied = broadcast_if_small(brackets.where("low < high"), counted["rows"])
+    brackets = stored.table
+    varied = broadcast_if_small(brackets.where("low < high"), stored.rows)
     in_order = (
         _inside(values, varied, by)
         .groupBy(*_BRACKET, *by)

@@ -1,13 +1,14 @@
-"""Top-k reports and sampling. Every task keeps its own best k, so no table is sorted whole."""
+"""Top-k reports, sampling and ranks, none of which sorts a whole table or group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.operators.combining import join_summary
 
 
 def top_rows(
@@ -47,3 +48,36 @@ def sample_rows(df: DataFrame, key: str, n: int = 10, seed: int = 0) -> DataFram
     and a retried task draws the same rows.
     """
     return df.orderBy(F.xxhash64(F.lit(seed).cast("long"), key), key).limit(n)
+
+
+def with_count_below(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
+    """For one row per group and `value`, add `below`: the total `count` of its smaller values.
+
+    Values are ordered only within bands that are a sixteenth of their magnitude wide, and the
+    bands' totals are carried forward, so a group with very many values is spread over many tasks.
+    """
+    banded = counts.withColumn("_band", F.signum(value) * F.floor(16 * F.log1p(F.abs(value))))
+    bands = banded.groupBy(*by, "_band").agg(F.sum(count).alias(count))
+
+    def before(order: str, *within: str) -> Column:
+        return F.sum(count).over(Window.partitionBy(*within).orderBy(order)) - F.col(count)
+
+    carried = bands.select(*by, "_band", before("_band", *by).alias("_carried"))
+    joined = join_summary(banded, carried, [*by, "_band"])
+    below = F.col("_carried") + before(value, *by, "_band")
+    return joined.select(*counts.columns, below.alias("below"))
+
+
+def quantile_scores(df: DataFrame, merits: Mapping[str, Column], levels: int) -> dict[str, Column]:
+    """For each measure, 1 plus `levels` times the share of rows strictly below, rounded down.
+
+    The scores are exact. Only the least value of each score is collected. Runs at once.
+    """
+    named = df.select(*(merit.alias(name) for name, merit in merits.items()))
+    counts = named.unpivot([], list(merits), "measure", "value").groupBy("measure", "value").count()
+    score = F.expr(f"int(1 + {levels} * below DIV {max(df.count(), 1)})")
+    ranked = with_count_below(counts, ["measure"], "value", "count")
+    scores = dict.fromkeys(merits, F.lit(1))
+    for name, level, least in sorted(ranked.groupBy("measure", score).min("value").collect()):
+        scores[name] = F.when(merits[name] >= least, level).otherwise(scores[name])
+    return scores

@@ -22,6 +22,9 @@ from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.tables import ORDER_STATUSES, TABLES
 from tallyhouse.warehouse.validation import LINKS, VALIDATION_SUITE
 
+# A column with one of these endings may be a key.
+KEY_ENDINGS = ("_id", "_prefix", "_state", "_code", "category_name")
+
 
 def validation_report(
     spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
@@ -65,6 +68,15 @@ def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(reports)
 
 
+def key_relationships(spark: SparkSession, source: Source) -> DataFrame:
+    """Discover from the values which key columns link the exports, and what each join gives."""
+    exports, candidates = Exports(spark, source), {}
+    for name in (*RAW_EXPORTS, "category_names", "state_figures"):
+        keys = [column for column in exports[name].columns if column.endswith(KEY_ENDINGS)]
+        candidates[name] = exports[name].select(keys)
+    return keysets.column_links(candidates)
+
+
 def order_status_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count the orders of every status and say whether the warehouse accepts it."""
     orders = Exports(spark, source).orders

@@ -10,9 +10,11 @@ from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.calendar import DATE
 from tallyhouse.operators.demand import dated_orders, with_customer
+from tallyhouse.operators.ranking import quantile_scores
 from tallyhouse.operators.states import enrich_states
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports, Source
+from tallyhouse.sources.workspace import materialize
 
 BUYER = "customer_unique_id"
 STATE = "customer_state"
@@ -84,7 +86,7 @@ def repeat_buyer_cohorts(
     """
     exports = Exports(spark, source)
     activity = (
-        with_customer(dated_orders(exports.orders, period), exports.customers, BUYER)
+        with_customer(dated_orders(exports.orders_in(period), period), exports.customers, BUYER)
         .groupBy(BUYER, month_start(DATE).alias("month"))
         .agg(F.count("*").alias("orders"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy(BUYER)))
@@ -109,7 +111,8 @@ def approx_monthly_buyers(
     exports = Exports(spark, source)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return (
-        with_customer(dated_orders(exports.orders, period), exports.customers, STATE, BUYER)
+        dated_orders(exports.orders_in(period), period)
+        .transform(with_customer, exports.customers, STATE, BUYER)
         .groupBy(STATE, month_start(DATE).alias("month_start"))
         .agg(F.count("*").alias("orders"), distinct_sketch(BUYER).alias("buyers"))
         .cube(STATE, "month_start")
@@ -118,3 +121,28 @@ def approx_monthly_buyers(
             F.least(estimate, F.sum("orders")).alias("approx_buyers"),
         )
     )
+
+
+def buyer_value_segments(
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
+) -> DataFrame:
+    """Score every buyer from 1 to 5 on recency, frequency and spend, and join them as a segment."""
+    exports = Exports(spark, source)
+    takings = exports.items.groupBy("order_id").agg(sum_money("price").alias("revenue"))
+    orders = dated_orders(exports.orders_in(period), period).join(takings, "order_id", "left")
+    buyers = materialize(
+        with_customer(orders, exports.customers, BUYER)
+        .groupBy(BUYER)
+        .agg(
+            F.datediff(F.lit(period.end), F.max(DATE)).alias("recency_days"),
+            F.count("*").alias("order_count"),
+            sum_money("revenue").alias("revenue"),
+        )
+    )
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("order_count"),
+        "spend_score": F.col("revenue"),
+    }
+    scored = buyers.withColumns(quantile_scores(buyers, merits, levels=5))
+    return scored.withColumn("segment", F.concat(*(F.col(name).cast("string") for name in merits)))

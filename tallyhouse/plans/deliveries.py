@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import great_circle_km
-from tallyhouse.functions.numbers import finite, percentage, sum_money
-from tallyhouse.operators.cleaning import scored_reviews, with_required
+from tallyhouse.functions.numbers import finite, flag, percentage, sum_money
+from tallyhouse.functions.times import seconds_between
+from tallyhouse.operators.calendar import DECEMBER
+from tallyhouse.operators.cleaning import parse_timestamps, scored_reviews, with_required
 from tallyhouse.operators.combining import aggregate_into_rows, stored_lookup
-from tallyhouse.operators.delivery import delivery_figures, delivery_metrics, stage_hours
+from tallyhouse.operators.delivery import backlog, delivery_figures, delivery_metrics, stage_hours
 from tallyhouse.operators.demand import dated_orders, with_customer
 from tallyhouse.operators.places import ZIP, without_prefix, zip_centres
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports, Source
+from tallyhouse.sources.schemas import APPROVED, HANDED_TO_CARRIER, ORDER_TIMES, PURCHASED
 from tallyhouse.sources.workspace import materialize
 from tallyhouse.stats import assumption
 from tallyhouse.stats.means import ttest_one_sample
@@ -56,7 +59,8 @@ def delivery_stage_durations(
     spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
 ) -> DataFrame:
     """Show month by month whether orders wait on approval, on the seller or on the carrier."""
-    stages = materialize(stage_hours(dated_orders(Exports(spark, source).orders, period)))
+    orders = dated_orders(Exports(spark, source).orders_in(period), period)
+    stages = materialize(stage_hours(orders))
     fractions = {"median_hours": 0.5, "p90_hours": 0.9}
     durations = exact_quantiles(stages, ["month_start", "stage"], "hours", fractions)
     return durations.withColumnRenamed("value_count", "order_count")
@@ -141,3 +145,30 @@ def shipping_distance_bands(
             F.avg("delivery_days").alias("avg_delivery_days"),
         )
     )
+
+
+def seller_december_handling_test(spark: SparkSession, source: Source) -> DataFrame:
+    """Test for every seller whether orders bought in December take another time to hand over.
+
+    An order counts once for each of its sellers. Sellers with few orders get an exact p-value.
+    """
+    exports = Exports(spark, source)
+    handled = parse_timestamps(exports.orders, ORDER_TIMES).dropna(subset=PURCHASED)
+    handled = with_required(handled, "seconds", seconds_between(APPROVED, HANDED_TO_CARRIER))
+    samples = handled.where("seconds >= 0").select(
+        "order_id", "seconds", flag(F.month(PURCHASED) == DECEMBER).alias("in_december")
+    )
+    sellers = exports.items.select("order_id", "seller_id").dropna().distinct()
+    sold = samples.join(sellers, "order_id")
+    tests = mann_whitney(sold, "seconds", "in_december", by=["seller_id"], exact=True)
+    return tests.where("n1 > 0 AND n0 > 0")
+
+
+def order_backlog_by_state(
+    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
+) -> DataFrame:
+    """Count for every state and date the orders that await delivery, and those that are overdue."""
+    exports = Exports(spark, source)
+    orders = with_customer(exports.orders, exports.customers, STATE)
+    states = exports.states.select("state_code")
+    return backlog(orders.withColumnRenamed(STATE, "state_code"), states, period)

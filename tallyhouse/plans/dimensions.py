@@ -14,8 +14,8 @@ from tallyhouse.operators.states import enrich_states
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.session import together
 from tallyhouse.sources import feeds
+from tallyhouse.sources.csv_files import replace_csv
 from tallyhouse.sources.exports import Exports, Source
-from tallyhouse.sources.versions import replace_csv
 from tallyhouse.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -78,10 +78,12 @@ def build_economic_indicators(
     """
     name = "economic_indicators"
     parsed = feeds.parse_feeds(feeds.warehouse_feeds(Exports(spark, source).feeds), period)
-    indicators, _ = together(
+    indicators, skipped = together(
         spark,
         lambda: _publish(indicator_dimension(feeds.observations(parsed), period), output_dir, name),
-        lambda: feeds.report_unusable_feeds(parsed),
+        lambda: feeds.unusable_feeds(parsed).collect(),
     )
+    for series, status in sorted(skipped):
+        log.warning("Skipping the series %s, which is %s", series, status)
     together(spark, lambda: _report_gaps(indicators, name), lambda: _check_daily(indicators, name))
     return indicators

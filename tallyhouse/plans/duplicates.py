@@ -29,6 +29,18 @@ def geolocation_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     return duplicates.key_conflict_rows(Exports(spark, source).geolocation, ADDRESS_POINT)
 
 
+def _examples(points: DataFrame, classified: DataFrame) -> DataFrame:
+    """Choose the few example points first, and look up the spellings of those alone."""
+    chosen = duplicates.duplicate_examples(classified, ADDRESS_POINT)
+    spellings = zip(_PLACE, ("cities", "states"))
+    return (
+        points.join(F.broadcast(chosen), list(ADDRESS_POINT))
+        .groupBy(*chosen.columns)
+        .agg(*(F.sort_array(F.collect_set(column)).alias(name) for column, name in spellings))
+        .select(*ADDRESS_POINT, "row_count", "cities", "states", "duplicate_class", "place")
+    )
+
+
 def geolocation_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Class every repeated address point as copies, spelling variants or a real conflict."""
     points = Exports(spark, source).geolocation
@@ -40,15 +52,15 @@ def geolocation_duplicate_summary(spark: SparkSession, source: Source) -> DataFr
     """Total the surplus address rows per class, say which can go, and log example points."""
     points = Exports(spark, source).geolocation
     groups = materialize(duplicates.classify_duplicates(points, ADDRESS_POINT, *_PLACE))
-    for example in duplicates.duplicate_examples(groups, ADDRESS_POINT).collect():
+    for example in _examples(points, groups).collect():
         log.info("Example of a repeated point: %s", example.asDict())
     return duplicates.duplicate_class_summary(groups)
 
 
 def geolocation_duplicate_examples(spark: SparkSession, source: Source) -> DataFrame:
     """Show a few repeated address points of each class with their spellings."""
-    groups = geolocation_duplicate_groups(spark, source)
-    return duplicates.duplicate_examples(groups, ADDRESS_POINT)
+    points = Exports(spark, source).geolocation
+    return _examples(points, duplicates.classify_duplicates(points, ADDRESS_POINT, *_PLACE))
 
 
 def repeated_review_audit(spark: SparkSession, source: Source) -> DataFrame:

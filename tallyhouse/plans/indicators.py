@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,11 @@ from tallyhouse.operators.demand import DAILY_ORDERS, orders_on_every_date
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.session import spread
 from tallyhouse.sources.exports import Exports, Source
-from tallyhouse.sources.feeds import observations, parse_feeds, report_unusable_feeds
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.feeds import observations, parse_feeds, releases, unusable_feeds
+from tallyhouse.sources.versions import replace_table
+from tallyhouse.sources.workspace import materialize, output_folder
+
+log = logging.getLogger(__name__)
 
 DEMAND_LAGS = (0, 7, 30)
 
@@ -26,12 +29,22 @@ def _feeds(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def indicator_observations(
-    spark: SparkSession, source: Source, *, period: Period = ANALYSIS_PERIOD
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    period: Period = ANALYSIS_PERIOD,
 ) -> DataFrame:
-    """List the clean, dated observations of every series, and log the series that have none."""
+    """List the clean, dated observations of every series.
+
+    All series that failed or are empty are published as `skipped_series`, and counted in the log.
+    """
     parsed = parse_feeds(_feeds(spark, source), period)
     parsed = materialize(parsed.drop("elements", "min_value", "max_value"))
-    report_unusable_feeds(parsed)
+    report = output_folder(spark, output_dir, "indicators") / "skipped_series"
+    skipped = replace_table(unusable_feeds(parsed), report)
+    for status, count in sorted(skipped.groupBy("status").count().collect()):
+        log.warning("Skipped %d %s series, which are listed in %s", count, status, report.path)
     return observations(parsed)
 
 
@@ -56,10 +69,10 @@ def indicator_values_in_force(
     """Give every series the value that was known on each date, and its age in days.
 
     Unlike the daily fill this never looks ahead, so a forecast can be tested with it. Observations
-    from before the period count, and a series starts with its first.
+    from before the period count, a series starts with its first, and no revision is backdated.
     """
-    history = observations(parse_feeds(_feeds(spark, source), Period(date.min, period.end)))
-    seeded = indicators.seed_from_history(history.withColumn("observed_on", F.col(DATE)), period)
+    released = releases(_feeds(spark, source)).where(F.col(DATE) <= period.end)
+    seeded = indicators.seed_from_history(released, period)
     in_force = indicators.asof_series(seeded, period).dropna(subset="value")
     return in_force.select(SERIES, DATE, "value", F.datediff(DATE, "observed_on").alias("age_days"))
 
@@ -97,7 +110,7 @@ def indicator_demand_correlation(
     """
     days = calendar.date_spine(spark, period)
     demand = (
-        orders_on_every_date(Exports(spark, source).orders, days, period)
+        orders_on_every_date(Exports(spark, source).orders_in(period), days, period)
         .withColumn("lag_days", F.explode(F.lit(list(DEMAND_LAGS))))
         .select(F.date_sub(calendar.DATE, "lag_days").alias(DATE), "lag_days", DAILY_ORDERS)
     )

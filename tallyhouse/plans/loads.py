@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.combining import broadcast_lookup
+from tallyhouse.operators.checks import run_checks
+from tallyhouse.operators.combining import broadcast_lookup, union_all
+from tallyhouse.operators.constraints import MALFORMED, PRIMARY_KEY, REASONS
 from tallyhouse.operators.places import all_parties
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports, Source
-from tallyhouse.sources.schemas import CATEGORY
+from tallyhouse.sources.schemas import CATEGORY, PURCHASE_MONTH
 from tallyhouse.sources.tables import LOAD_TIME, literal_table
 from tallyhouse.sources.workspace import output_folder
 from tallyhouse.warehouse import incremental
 from tallyhouse.warehouse.loading import LOAD_COUNTS_SCHEMA, LoadCounts, load_tables
 from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.warehouse.tables import TABLES
-from tallyhouse.warehouse.validation import VALIDATION_SUITE, verify_load
+from tallyhouse.warehouse.tables import TABLES, TABLES_FROM_PREPARED
+from tallyhouse.warehouse.validation import ROW_COUNTS, VALIDATION_SUITE, verify_load
 
 
 def _rebuild(
-    spark: SparkSession, source: Source, output_dir: str | None, period: Period, strict: bool
+    staging: Staging, output_dir: str | None, strict: bool
 ) -> tuple[Warehouse, list[LoadCounts]]:
-    """Load and publish everything, and make it queryable by name."""
-    staging = Staging(Exports(spark, source), period, check_all_keys=strict)
-    root = output_folder(spark, output_dir, "warehouse")
-    warehouse, counts = load_tables(staging, list(TABLES), root, strict=strict)
+    """Load, verify and publish everything, and make it queryable by name."""
+    root = output_folder(staging.exports.spark, output_dir, "warehouse")
+    warehouse, counts = load_tables(staging, list(TABLES), root, strict=strict, verify=verify_load)
     warehouse.register()
     return warehouse, counts
 
@@ -40,15 +42,38 @@ def build_warehouse(
 ) -> DataFrame:
     """Rebuild all twelve tables and both views, and account for every row of every table.
 
-    The new tables replace the old ones together or not at all. With `strict`, every primary key
-    is checked and any rejected row refuses the load. Afterwards the session can query the tables
-    and views by name.
+    The new tables are verified and then replace the old ones, together or not at all. With
+    `strict`, any rejected row refuses the load. Afterwards the session can query the tables and
+    views by name.
     """
-    warehouse, counts = _rebuild(spark, source, output_dir, period, strict)
-    verify_load(warehouse, counts)
+    warehouse, counts = _rebuild(Staging(Exports(spark, source), period), output_dir, strict)
+    verify_load(warehouse, counts, ROW_COUNTS)
     return literal_table(spark, counts, LOAD_COUNTS_SCHEMA)
 
 
+def load_csv_folder(
+    spark: SparkSession, folder: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Rebuild the warehouse from CSV exports and the datasets that the dimension jobs published.
+
+    The folder holds `orders_with_date`, `calendar`, `economic_indicators` and `states` beside the
+    other exports. The result also says how many rejected rows are malformed or repeat a key.
+    """
+    staging = Staging(Exports(spark, folder), tables=TABLES_FROM_PREPARED)
+    warehouse, counts = _rebuild(staging, output_dir, strict)
+
+    def causes(name: str) -> DataFrame:
+        has_key = F.expr(" AND ".join(["true", *(f"{c} IS NOT NULL" for c in TABLES[name].key)]))
+        return warehouse.quarantine(name).select(
+            F.lit(name).alias("table_name"),
+            F.count_if(F.array_contains(REASONS, MALFORMED)).alias("rows_malformed"),
+            F.count_if(F.array_contains(REASONS, PRIMARY_KEY) & has_key).alias("rows_repeated_key"),
+        )
+
+    loaded = literal_table(spark, counts, LOAD_COUNTS_SCHEMA)
+    return loaded.join(F.broadcast(union_all(map(causes, TABLES))), "table_name")
+
+
 def refresh_and_validate_warehouse(
     spark: SparkSession,
     source: Source,
@@ -61,8 +86,8 @@ def refresh_and_validate_warehouse(
 
     A failed check is reported and leaves the load in place.
     """
-    warehouse, counts = _rebuild(spark, source, output_dir, period, strict)
-    return verify_load(warehouse, counts, VALIDATION_SUITE)
+    warehouse, _ = _rebuild(Staging(Exports(spark, source), period), output_dir, strict)
+    return run_checks(spark, warehouse.table, VALIDATION_SUITE)
 
 
 def _load(
@@ -71,7 +96,7 @@ def _load(
     """Replace some tables of a warehouse, keep its others, and read the new ones back."""
     root = output_folder(spark, output_dir, "warehouse")
     warehouse, _ = load_tables(Staging(Exports(spark, source)), names, root)
-    return [warehouse.table(name).drop(LOAD_TIME) for name in names]
+    return [warehouse.table(name).drop(LOAD_TIME, PURCHASE_MONTH) for name in names]
 
 
 def load_orders(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

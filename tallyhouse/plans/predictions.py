@@ -69,7 +69,7 @@ def state_demand_forecast(
     """Forecast every state's orders for the period's last `days` from the dates before them."""
     exports = Exports(spark, source)
     orders = demand.with_customer(
-        demand.dated_orders(exports.orders, period), exports.customers, "customer_state"
+        demand.dated_orders(exports.orders_in(period), period), exports.customers, "customer_state"
     ).withColumnRenamed("customer_state", "state_code")
     return forecast_by_state(
         demand.daily_orders(orders, by=["state_code"]),
@@ -88,7 +88,8 @@ def late_delivery_model(
 ) -> DataFrame:
     """Give the orders from `cutoff` on their risk of arriving late, as known at purchase time."""
     exports = Exports(spark, source)
-    orders = delivery_metrics(demand.dated_orders(exports.orders, period)).dropna(subset=ESTIMATED)
+    orders = demand.dated_orders(exports.orders_in(period), period)
+    orders = delivery_metrics(orders).dropna(subset=ESTIMATED)
     return predict_lateness(orders, exports.customers, exports.items, exports.sellers, cutoff)
 
 

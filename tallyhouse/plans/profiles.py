@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
+import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.numbers import as_decimal, finite
 from tallyhouse.functions.times import parse_time
 from tallyhouse.operators import profiling, ranking
 from tallyhouse.operators.categories import fill_unknown_category
 from tallyhouse.operators.cleaning import add_purchase_date, parse_timestamps, with_required
 from tallyhouse.operators.combining import union_all
-from tallyhouse.session import READ_ERRORS, concurrently
-from tallyhouse.sources.csv_files import describe_csv, read_csv
+from tallyhouse.session import concurrently, is_unreadable_input
+from tallyhouse.sources.csv_files import CsvDataset, NotCsv, infer_types
 from tallyhouse.sources.exports import Exports, Source
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import (
@@ -34,6 +36,9 @@ log = logging.getLogger(__name__)
 
 Finding = TypeVar("Finding")
 
+_CSV_ENDING = re.compile(r"\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$", re.IGNORECASE)
+
+_HEADER_SCHEMA = "column_name string, position int, inferred_type string"
 _INVENTORY_SCHEMA = """
     dataset string, row_count bigint, column_count int, column_names array<string>,
     size_bytes bigint"""
@@ -53,33 +58,37 @@ def _each_export(
 
 
 def _each_dataset(
-    spark: SparkSession, landing_dir: str, examine: Callable[[str], Finding]
+    spark: SparkSession, landing_dir: str, examine: Callable[[CsvDataset], Finding]
 ) -> dict[str, Finding | None]:
-    """Examine every `.csv` file and subfolder. One that cannot be read is logged and gives None."""
+    """Examine every entry of a folder. One that is not readable CSV is logged and gives None."""
 
-    def attempt(dataset: Location) -> Finding | None:
+    def attempt(entry: Location) -> Finding | None:
         try:
-            return examine(dataset.path)
-        except (ValueError, *READ_ERRORS) as error:
-            log.error("Cannot read the dataset %s: %s", dataset.path, error)
+            if "." in entry.name and not _CSV_ENDING.search(entry.name) and not entry.is_folder():
+                raise NotCsv("The file's name says that it is not CSV")
+            return examine(CsvDataset(spark, entry.path))
+        except Exception as error:
+            if not isinstance(error, NotCsv) and not is_unreadable_input(error):
+                raise
+            log.error("Cannot read the dataset %s: %s", entry.path, error)
             return None
 
     entries = Location(spark, landing_dir).children()
-    datasets = [entry for entry in entries if entry.name.endswith(".csv") or "." not in entry.name]
-    names = [dataset.name.removesuffix(".csv") for dataset in datasets]
-    return dict(zip(names, concurrently(spark, attempt, datasets), strict=True))
+    stems = [_CSV_ENDING.sub("", entry.name) for entry in entries]
+    uses = Counter(stems)
+    names = [stem if uses[stem] == 1 else entry.name for stem, entry in zip(stems, entries)]
+    return dict(zip(names, concurrently(spark, attempt, entries), strict=True))
 
 
 def dataset_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List the records, columns and size of every CSV dataset in a folder, with a total.
 
-    A dataset is a `.csv` file or a folder of files. One that cannot be read is logged and listed
-    without figures.
+    A dataset is a file or a folder of files, named without its ending unless two would then share a
+    name. An entry that is not readable CSV is logged and listed without figures.
     """
 
-    def describe(path: str) -> tuple:
-        records, columns, size_bytes = describe_csv(spark, path)
-        return records, len(columns), columns, size_bytes
+    def describe(dataset: CsvDataset) -> tuple:
+        return dataset.count(), len(dataset.columns), dataset.columns, dataset.size_bytes
 
     found = _each_dataset(spark, landing_dir, describe)
     rows = [(name, *(figures or [None] * 4)) for name, figures in found.items()]
@@ -94,14 +103,23 @@ def dataset_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Profile the columns of every CSV dataset in a folder, inferring their types from the text."""
-    found = _each_dataset(
-        spark, landing_dir, lambda path: profiling.profile_columns(read_csv(spark, path))
-    )
-    profiles = [_labelled(profile, name) for name, profile in found.items() if profile is not None]
+    """Profile the columns of every CSV dataset in a folder, inferring their types from the text.
+
+    All records count, and values are compared as exact text. Other entries are logged and skipped.
+    """
+
+    def profile(dataset: CsvDataset) -> DataFrame:
+        texts = dataset.as_text()
+        typed = zip(dataset.columns, range(1, len(dataset.columns) + 1), infer_types(texts))
+        header = literal_table(spark, typed, _HEADER_SCHEMA)
+        figures = profiling.profile_columns(texts).drop("data_type")
+        return F.broadcast(header).join(figures, "column_name")
+
+    found = _each_dataset(spark, landing_dir, profile)
+    profiles = [_labelled(report, name) for name, report in found.items() if report is not None]
     if not profiles:
         raise FileNotFoundError(f"There is no readable CSV dataset in {landing_dir}")
-    return union_all(profiles)
+    return union_all(profiles).withColumnRenamed("table_name", "dataset")
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -181,7 +199,7 @@ def payment_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count the payments and those of zero or less, and give their range and mean."""
     value = finite("payment_value")
     # A decimal mean comes out the same whatever the order of the rows.
-    mean = F.avg(value.try_cast("decimal(28,10)"))
+    mean = F.avg(as_decimal("payment_value", "decimal(28,10)"))
     return Exports(spark, source).payments.agg(
         F.count("*").alias("total_payments"),
         F.count_if(value <= 0).alias("zero_or_negative_payments"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +16,13 @@ from tallyhouse.operators.cleaning import scored_reviews
 from tallyhouse.operators.combining import broadcast_lookup, join_summary, union_all
 from tallyhouse.operators.delivery import delivery_metrics
 from tallyhouse.operators.demand import dated_orders, dated_sales, with_customer
+from tallyhouse.operators.indicators import indicator_dimension, seed_from_history
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports, Source
+from tallyhouse.sources.feeds import observations, parse_feeds, warehouse_feeds
 from tallyhouse.sources.versions import replace_table
 from tallyhouse.sources.workspace import output_folder
-from tallyhouse.warehouse.staging import Staging
 
 SALES_FLAGS = (
     "is_holiday",
@@ -52,7 +55,7 @@ def revenue_cube(
     dimensions = ["month_start", "region", "category"]
     regions = exports.states.selectExpr("state_code AS customer_state", "region")
     orders = (
-        dated_orders(exports.orders, period)
+        dated_orders(exports.orders_in(period), period)
         .transform(with_customer, exports.customers, "customer_state", required=False)
         .join(broadcast_lookup(regions), "customer_state", "left")
         .select("order_id", month_start(DATE).alias("month_start"), "region")
@@ -86,7 +89,7 @@ def monthly_sales_trend(
     """Follow each category's revenue month by month, with its growth and running total."""
     exports = Exports(spark, source)
     monthly = (
-        dated_sales(exports.items, exports.orders, exports.products, period)
+        dated_sales(exports.items, exports.orders_in(period), exports.products, period)
         .groupBy("category", month_start(DATE).alias("month"))
         .agg(sum_money("price").alias("revenue"))
     )
@@ -118,18 +121,20 @@ def real_revenue_trend(
     """Restate each month's revenue in dollars and without inflation, to show the real growth.
 
     Dollars are at each day's own rate. The `price_index` is 1 before the first month and grows by
-    each month's inflation, in percent, as it stood on the month's last date in the period.
+    each month's inflation, in percent, as it stood on the month's last date in the period. A
+    figure dated before the period counts, as the first month's usually is.
     """
     exports = Exports(spark, source)
     daily = (
-        exports.items.join(dated_orders(exports.orders, period), "order_id")
+        exports.items.join(dated_orders(exports.orders_in(period), period), "order_id")
         .groupBy(F.col(DATE).alias("date"))
         .agg(sum_money("price").alias("revenue"))
     )
     log_growth = F.log1p(F.col("inflation") / 100)
+    history = parse_feeds(warehouse_feeds(exports.feeds), Period(date.min, period.end))
+    wanted = (F.col("series_name") == "ipca_inflation") | period.contains(F.col("date"))
     return (
-        Staging(exports, period)
-        .cleaned("dim_economic_indicators")
+        indicator_dimension(seed_from_history(observations(history).where(wanted), period), period)
         .join(F.broadcast(daily), "date", "left")
         .groupBy(month_start("date").alias("month_start"))
         .agg(
@@ -157,7 +162,7 @@ def holiday_sales_impact(
         .withColumn("flagged_days", F.sum("applies").over(Window.partitionBy("flag")))
     )
     return (
-        dated_sales(exports.items, exports.orders, exports.products, period)
+        dated_sales(exports.items, exports.orders_in(period), exports.products, period)
         .groupBy("category", DATE)
         .agg(sum_money("price").alias("revenue"))
         .join(F.broadcast(flags), DATE)
@@ -185,7 +190,7 @@ def payment_method_mix(
     method = F.coalesce(F.lower("payment_type"), F.lit(UNKNOWN))
     month_total = F.sum("amount_paid").over(Window.partitionBy("month_start"))
     return (
-        exports.payments.join(dated_orders(exports.orders, period), "order_id")
+        exports.payments.join(dated_orders(exports.orders_in(period), period), "order_id")
         .groupBy(month_start(DATE).alias("month_start"), method.alias("payment_type"))
         .agg(
             F.count("*").alias("payment_count"),

@@ -19,7 +19,7 @@ from tallyhouse.stats.ranks import segment_box_stats
 
 
 def _daily(spark: SparkSession, source: Source, period: Period | None) -> DataFrame:
-    return daily_orders(dated_orders(Exports(spark, source).orders, period))
+    return daily_orders(dated_orders(Exports(spark, source).orders_in(period), period))
 
 
 def calendar_flag_summary(
@@ -116,7 +116,8 @@ def demand_peaks_by_state(
     A peak without an occasion points to a feature that the calendar lacks, or to faulty data.
     """
     exports, state = Exports(spark, source), "customer_state"
-    orders = demand.with_customer(dated_orders(exports.orders, period), exports.customers, state)
+    orders = dated_orders(exports.orders_in(period), period)
+    orders = demand.with_customer(orders, exports.customers, state)
     daily = daily_orders(orders, by=[state])
     peaks = demand.peak_days(demand.with_usual_orders(daily, period, by=[state]))
     days = calendar.calendar_dimension(exports.holidays, period)
@@ -134,7 +135,8 @@ def holiday_run_up(
 ) -> DataFrame:
     """Trace orders through the `days` before and after each holiday, against their usual level."""
     exports = Exports(spark, source)
-    daily = demand.orders_on_every_date(exports.orders, calendar.date_spine(spark, period), period)
+    dates = calendar.date_spine(spark, period)
+    daily = demand.orders_on_every_date(exports.orders_in(period), dates, period)
     return (
         exports.holidays.withColumn("days_after", F.explode(F.sequence(F.lit(-days), F.lit(days))))
         .withColumn(DATE, F.date_add("holiday_date", "days_after"))

@@ -17,7 +17,7 @@ WITH exported (table_name, rows_read, kept, rows_loaded) AS (
     UNION ALL
     SELECT 'dim_geolocation', count(*), count(DISTINCT point),
            (SELECT count(*) FROM {{load_geolocation}})
-    FROM raw_geolocation AS point
+    FROM {{address_rows}} AS point
     UNION ALL
     SELECT 'dim_customers', count(*), count(*), count(*) FILTER ({{known_state(customer_state)}})
     FROM raw_customers

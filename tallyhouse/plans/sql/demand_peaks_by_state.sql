@@ -4,7 +4,7 @@ WITH daily AS (
     WHERE customer_state IS NOT NULL
     GROUP BY ALL
 ), compared AS (
-    SELECT d.*, avg(coalesce(o.daily_orders, 0)) AS usual_orders
+    SELECT d.*, median(coalesce(o.daily_orders, 0)) AS usual_orders
     FROM daily AS d
     JOIN {{comparable_dates}} AS c ON c.date = d.purchase_date
     LEFT JOIN daily AS o ON o.customer_state = d.customer_state AND o.purchase_date = c.other

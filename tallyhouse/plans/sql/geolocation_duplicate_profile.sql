@@ -9,4 +9,4 @@ SELECT count(*) AS total_rows,
        100 * key_duplicates / nullif(total_rows, 0) AS key_pct,
        CASE WHEN exact_duplicates > 10 * conflicts THEN 'drop_duplicates'
             WHEN conflicts < 1000 THEN 'clean_conflicts' ELSE 'change_key' END AS advice
-FROM raw_geolocation AS point
+FROM {{address_rows}} AS point

@@ -2,7 +2,7 @@ WITH daily AS (
     SELECT date, coalesce(orders, 0) AS orders
     FROM {{period_dates}} LEFT JOIN {{daily_orders}} USING (date)
 ), usual AS (
-    SELECT c.date, avg(orders) AS usual
+    SELECT c.date, median(orders) AS usual
     FROM {{comparable_dates}} AS c JOIN daily ON daily.date = c.other
     GROUP BY ALL
 )

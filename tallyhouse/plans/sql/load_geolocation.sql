@@ -1 +1 @@
-SELECT DISTINCT * FROM raw_geolocation WHERE {{known_state(geolocation_state)}}
+SELECT DISTINCT * FROM {{address_rows}} WHERE {{known_state(geolocation_state)}}

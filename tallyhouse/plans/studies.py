@@ -34,7 +34,7 @@ _T_TEST = (*_MOMENTS, "difference", "t_stat", "p_value", "cohens_d", "effect_siz
 
 
 def _daily(exports: Exports, period: Period) -> DataFrame:
-    return daily_orders(dated_orders(exports.orders, period))
+    return daily_orders(dated_orders(exports.orders_in(period), period))
 
 
 def _business_days(daily: DataFrame, exports: Exports) -> DataFrame:
@@ -93,7 +93,8 @@ def calendar_effects_by_state(
     """Test the start, middle and end of the month on the business days of every state."""
     exports = Exports(spark, source)
     state, tested = "customer_state", ["first_3_days", "mid_month", "last_3_days"]
-    orders = with_customer(dated_orders(exports.orders, period), exports.customers, state)
+    orders = dated_orders(exports.orders_in(period), period)
+    orders = with_customer(orders, exports.customers, state)
     samples = (
         _business_days(daily_orders(orders, by=[state]), exports)
         .withColumnsRenamed({PAYDAY_PERIODS[effect]: effect for effect in tested})
@@ -113,7 +114,7 @@ def weekday_anova_by_category(
         with_category(exports.items, exports.products, how="inner")
         .select("order_id", "category")
         .distinct()
-        .join(dated_orders(exports.orders, period), "order_id")
+        .join(dated_orders(exports.orders_in(period), period), "order_id")
         .transform(daily_orders, by=["category"])
         .withColumn("weekday", F.weekday(DATE))
     )

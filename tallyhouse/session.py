@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
-from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -30,8 +29,13 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 12
 
-# What reading a missing or damaged table can raise.
-READ_ERRORS = (FileNotFoundError, PySparkException, Py4JJavaError)
+# Spark's error conditions for input that is missing or damaged.
+_UNREADABLE = re.compile(r"\[(PATH_NOT_FOUND|FAILED_READ_FILE|UNABLE_TO_INFER_SCHEMA)\b")
+
+
+def is_unreadable_input(error: Exception) -> bool:
+    """Whether an error is the input's fault, as opposed to a lost shuffle or a cancelled job."""
+    return isinstance(error, FileNotFoundError) or bool(_UNREADABLE.search(str(error)))
 
 
 def build_session(

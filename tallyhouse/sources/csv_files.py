@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     IntegralType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -21,18 +22,27 @@ from pyspark.sql.types import (
 
 from tallyhouse.functions.numbers import parse_number, parse_whole_number
 from tallyhouse.functions.times import parse_time
-from tallyhouse.sources.files import escape_glob
-from tallyhouse.sources.tables import literal_table
+from tallyhouse.operators.combining import stored_lookup
+from tallyhouse.sources.files import Location, escape_glob
+from tallyhouse.sources.versions import Versions, current_files
+from tallyhouse.sources.workspace import materialize
 
 # What spreadsheets and data-frame tools write for a missing value.
 NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-_NOT_TEXT = re.compile(r"[\x00-\x08\ufffd]")
+RAW_RECORD = "raw_record"
+
+_NOT_TEXT = re.compile(r"[\x00-\x08\r\ufffd]")
+_KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Row ids count up from a multiple of this in every task.
 _ROWS_PER_TASK = 2**33
 
 
+class NotCsv(ValueError):
+    """An entry that is not CSV with a header."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """Files that share a header and a record end, and can therefore be scanned together.
@@ -42,7 +52,7 @@ class Layout:
 
     columns: list[str]
     record_end: str
-    files: list[str]
+    paths: list[str]
     size_bytes: int
     spans_lines: bool
 
@@ -58,12 +68,8 @@ def _holds_a_line_break(line: Column) -> Column:
     return (quotes % 2 == 1) | (line.contains("\r") & (F.instr(line, "\r") < F.length(line)))
 
 
-def csv_layouts(spark: SparkSession, path: str) -> list[Layout]:
-    """Group the files of a dataset by their first line, in one pass over their unparsed lines.
-
-    Spark alone would apply one file's header to all, and when left to guess the record end it
-    rewrites the line breaks inside quoted values.
-    """
+def _survey_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's first line and size, and whether a value spans lines, from the unparsed lines."""
     lines = spark.read.text(path, lineSep="\n").select(
         "value",
         "_metadata.file_path",
@@ -76,75 +82,147 @@ def csv_layouts(spark: SparkSession, path: str) -> list[Layout]:
         F.collect_set("file_size")[0].alias("size"),
         F.bool_or(_holds_a_line_break(F.col("value"))).alias("spans_lines"),
     )
-    groups = per_file.groupBy("header").agg(
-        F.collect_list(_path("file_path")), F.sum("size"), F.bool_or("spans_lines")
-    )
-    layouts = [
-        Layout(
-            columns=next(csv.reader([header.removeprefix("\ufeff")])),
-            record_end="\r\n" if header.endswith("\r") else "\n",
-            files=sorted(files),
-            size_bytes=size_bytes,
-            spans_lines=spans_lines,
-        )
-        for header, files, size_bytes, spans_lines in groups.collect()
-    ]
-    return sorted(layouts, key=lambda layout: layout.files)
-
-
-def _all_columns(layouts: Sequence[Layout]) -> list[str]:
-    columns = list(dict.fromkeys(name for layout in layouts for name in layout.columns))
-    if not columns or any(_NOT_TEXT.search(name) for name in columns):
-        raise ValueError("The dataset does not start with a header in UTF-8")
-    return columns
+    return materialize(per_file.withColumn("file_path", _path("file_path")))
 
 
-def read_records(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The records of one layout as text, in columns `_0`, `_1` and so on."""
-    schema = ", ".join(f"_{index} string" for index in range(len(layout.columns)))
-    whole_files = {"multiLine": True, "lineSep": layout.record_end} if layout.spans_lines else {}
-    files = [escape_glob(file) for file in layout.files]
-    return spark.read.schema(schema).csv(files, header=True, escape='"', **whole_files)
+def _present(text: Column, null_tokens: Sequence[str]) -> Column:
+    return F.when(~text.isin("", *null_tokens), text)
 
 
-def _typed(text: Column, data_type: DataType, null_tokens: Sequence[str]) -> Column:
+def _typed(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return parse_whole_number(text, data_type.simpleString())
     if isinstance(data_type, TimestampNTZType):
         return parse_time(text)
-    present = F.when(~text.isin("", *null_tokens), text)
-    return present if isinstance(data_type, StringType) else present.try_cast(data_type)
+    return text if isinstance(data_type, StringType) else text.try_cast(data_type)
 
 
-def _numbered_records(spark: SparkSession, layout: Layout, files: Sequence[str]) -> DataFrame:
-    """Records with a `_position` that follows the order of `files` and of each file, with gaps.
+class CsvDataset:
+    """A CSV file, a folder of them, or a folder of published versions, of which the current counts.
 
-    Each file is read by one task from top to bottom, so row ids rise within it. The table of file
-    numbers is as large as the listing that Spark already holds.
+    Opening it groups the files by layout in one pass. Spark alone would apply one file's header to
+    all, and when left to guess the record end it rewrites the line breaks inside quoted values.
     """
-    numbers = literal_table(spark, enumerate(files), "_number long, _file string")
-    file = _path("_metadata.file_path")
-    return (
-        read_records(spark, replace(layout, spans_lines=True))
-        .withColumns({"_file": file, "_row": F.monotonically_increasing_id()})
-        .join(numbers, "_file")
-        .withColumn("_position", F.col("_number") * _ROWS_PER_TASK + F.col("_row") % _ROWS_PER_TASK)
-    )
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        path = current_files(Location(spark, path)).path
+        self._files = _survey_files(spark, path)
+        groups = sorted(self._files.groupBy("header", "spans_lines").sum("size").collect())
+        if not groups:
+            raise FileNotFoundError(f"There are no CSV files with any content in {path}")
+        self.layouts = [
+            Layout(
+                columns=self._header_names(header),
+                record_end="\r\n" if header.endswith("\r") else "\n",
+                paths=[path] if len(groups) == 1 else self._files_with(header, spans_lines),
+                size_bytes=size_bytes,
+                spans_lines=spans_lines,
+            )
+            for header, spans_lines, size_bytes in groups
+        ]
+
+    @staticmethod
+    def _header_names(header: str) -> list[str]:
+        header = header.removeprefix("\ufeff").removesuffix("\r")
+        if not 0 < len(header) <= csv.field_size_limit() or _NOT_TEXT.search(header):
+            raise NotCsv("The dataset does not start with a header in UTF-8")
+        return next(csv.reader([header]))
+
+    def _files_with(self, header: str, spans_lines: bool) -> list[str]:
+        """Only a folder of mixed layouts needs this: a part of the listing that Spark holds."""
+        alike = (F.col("header") == header) & (F.col("spans_lines") == spans_lines)
+        return [escape_glob(file) for (file,) in self._files[alike].select("file_path").collect()]
+
+    @property
+    def columns(self) -> list[str]:
+        return list(dict.fromkeys(name for layout in self.layouts for name in layout.columns))
+
+    @property
+    def size_bytes(self) -> int:
+        return sum(layout.size_bytes for layout in self.layouts)
+
+    def count(self) -> int:
+        return sum(self._records(layout).count() for layout in self.layouts)
+
+    def _records(self, layout: Layout) -> DataFrame:
+        """The fields as `_0`, `_1` and so on. `_uneven` is a record with too few or too many."""
+        cells = [*(f"_{index}" for index in range(len(layout.columns))), "_uneven"]
+        options = {"header": True, "escape": '"', "columnNameOfCorruptRecord": "_uneven"}
+        if layout.spans_lines:
+            options |= {"multiLine": True, "lineSep": layout.record_end}
+        schema = ", ".join(f"{cell} string" for cell in cells)
+        return self._spark.read.schema(schema).csv(layout.paths, **options)
+
+    def _numbered_records(self, layout: Layout) -> DataFrame:
+        """Records with a `_position` that rises from file to file and within each, with gaps.
+
+        Each file is read by one task from top to bottom, so row ids rise within it.
+        """
+        start = (F.row_number().over(Window.orderBy("file_path")) - 1) * _ROWS_PER_TASK
+        starts = self._files.select(F.col("file_path").alias("_file"), start.alias("_start"))
+        place = {"_file": _path("_metadata.file_path"), "_row": F.monotonically_increasing_id()}
+        return (
+            self._records(replace(layout, spans_lines=True))
+            .withColumns(place)
+            .join(stored_lookup(starts), "_file")
+            .withColumn("_position", F.col("_start") + F.col("_row") % _ROWS_PER_TASK)
+        )
 
-def _inferred_schema(spark: SparkSession, path: str, null_tokens: Sequence[str]) -> StructType:
-    """Each column as the first of whole number, number and text that fits all its values."""
-    names = _all_columns(csv_layouts(spark, path))
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    cells = [f"_{index}" for index in range(len(names))]
-    fits = [
-        F.when(F.count(parse_whole_number(cell)) == F.count(cell), "bigint")
-        .when(F.count(parse_number(cell)) == F.count(cell), "double")
-        .otherwise("string")
-        for cell in cells
-    ]
-    types = read_csv(spark, path, as_text, null_tokens=null_tokens).toDF(*cells).agg(*fits).first()
-    return StructType([StructField(n, DataType.fromDDL(kind)) for n, kind in zip(names, types)])
+    def _conformed(
+        self, layout: Layout, fields: StructType, null_tokens: Sequence[str], position: str | None
+    ) -> DataFrame:
+        records, columns, faulty = self._records(layout), [], F.col("_uneven").isNotNull()
+        rejoined = F.to_csv(F.struct(*records.columns[:-1]), {"escape": '"', **_KEEP_BLANKS})
+        for field in fields:
+            if field.name in layout.columns:
+                text = _present(F.col(f"_{layout.columns.index(field.name)}"), null_tokens)
+                value = _typed(text, field.dataType)
+                if isinstance(field.dataType, NumericType):
+                    faulty |= text.isNotNull() & value.isNull()
+            elif field.name == position:
+                records, value = self._numbered_records(layout), F.col("_position")
+            else:
+                value = F.lit(None).cast(field.dataType)
+            columns.append(value.alias(field.name))
+        raw_record = F.when(faulty, F.coalesce("_uneven", rejoined))
+        return records.select(*columns, raw_record.alias(RAW_RECORD))
+
+    def read(
+        self,
+        schema: str | StructType,
+        null_tokens: Sequence[str] = NULL_TOKENS,
+        position: str | None = None,
+    ) -> DataFrame:
+        """All records as `read_csv` types them, with the text of malformed ones in `raw_record`."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        parts = (self._conformed(layout, fields, null_tokens, position) for layout in self.layouts)
+        return reduce(DataFrame.union, parts)
+
+    def as_text(self, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+        """Every column of the headers as text."""
+        fields = StructType([StructField(name, StringType()) for name in self.columns])
+        return self.read(fields, null_tokens).toDF(*self.columns, "_raw").drop("_raw")
+
+
+def infer_types(texts: DataFrame) -> list[str | None]:
+    """For each column, the first of "bigint", "double" and "string" that fits all its values.
+
+    Nothing is trimmed, and a column without values has no type. Runs at once.
+    """
+
+    def narrowest(cell: str) -> Column:
+        bare = F.when(~F.col(cell).rlike(r"\s"), F.col(cell))
+        whole = F.when(F.col(cell).rlike(r"^[+-]?\d+\z"), F.col(cell).try_cast("bigint"))
+        return (
+            F.when(F.count(cell) == 0, None)
+            .when(F.count(whole) == F.count(cell), "bigint")
+            .when(F.count(parse_number(bare)) == F.count(cell), "double")
+            .otherwise("string")
+        )
+
+    cells = [f"_{index}" for index in range(len(texts.columns))]
+    return list(texts.toDF(*cells).agg(*map(narrowest, cells)).first())
 
 
 def read_csv(
@@ -155,44 +233,23 @@ def read_csv(
     null_tokens: Sequence[str] = NULL_TOKENS,
     position: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file or folder, matching each file's columns to `schema` by header name.
+    """Read a `CsvDataset`, matching each file's columns to `schema` by header name.
 
-    Absent columns are null and extra ones are ignored. Empty text, `null_tokens` and values that
-    don't fit their type are null. Files may have a byte-order mark and LF or CRLF record ends.
-    If the files lack the schema's column named by `position`, it is filled with a number that
-    rises through the dataset. Without a schema, types are inferred in one more pass.
+    Absent columns are null and extra ones are ignored. Empty text, `null_tokens` and unreadable
+    times are null. Files may have a byte-order mark and LF or CRLF record ends. If the files lack
+    the schema's column named by `position`, it is filled with a number that rises through the
+    dataset. Without a schema, types are inferred in one more pass.
+
+    A record is malformed if it has an unreadable number, or more or fewer fields than its header.
+    Such a record fails the job; `CsvDataset.read` marks it instead.
     """
+    dataset = CsvDataset(spark, path)
     if schema is None:
-        schema = _inferred_schema(spark, path, null_tokens)
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    layouts = csv_layouts(spark, path)
-    all_files = sorted(file for layout in layouts for file in layout.files)
-
-    def conformed(layout: Layout) -> DataFrame:
-        records = read_records(spark, layout)
-        columns = []
-        for field in fields:
-            if field.name in layout.columns:
-                text = F.col(f"_{layout.columns.index(field.name)}")
-                value = _typed(text, field.dataType, null_tokens)
-            elif field.name == position:
-                records, value = _numbered_records(spark, layout, all_files), F.col("_position")
-            else:
-                value = F.lit(None).cast(field.dataType)
-            columns.append(value.alias(field.name))
-        return records.select(*columns)
-
-    if not layouts:
-        return literal_table(spark, [], fields)
-    return reduce(DataFrame.unionByName, map(conformed, layouts))
-
-
-def describe_csv(spark: SparkSession, path: str) -> tuple[int, list[str], int]:
-    """The number of records, the column names and the bytes on disk of a CSV file or folder."""
-    layouts = csv_layouts(spark, path)
-    columns = _all_columns(layouts)
-    records = sum(read_records(spark, layout).count() for layout in layouts)
-    return records, columns, sum(layout.size_bytes for layout in layouts)
+        kinds = zip(dataset.columns, infer_types(dataset.as_text(null_tokens)))
+        schema = StructType([StructField(n, DataType.fromDDL(k or "string")) for n, k in kinds])
+    refusal = F.raise_error(F.concat(F.lit(f"Malformed record in {path}: "), RAW_RECORD))
+    well_formed = F.when(F.col(RAW_RECORD).isNull(), True).otherwise(refusal)
+    return dataset.read(schema, null_tokens, position).where(well_formed).drop(RAW_RECORD)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
@@ -208,6 +265,11 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
         "lineSep": "\n",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     }
-    keep_blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    flat.write.options(**dialect, **keep_blanks).csv(path)
+    flat.write.options(**dialect, **_KEEP_BLANKS).csv(path)
     return df.sparkSession.read.schema(flat.schema).options(**dialect, multiLine=True).csv(path)
+
+
+def replace_csv(df: DataFrame, dataset: Location) -> DataFrame:
+    """Publish `df` as header CSV in place of the dataset's earlier rows, and read it back."""
+    with Versions(dataset).draft() as folder:
+        return write_csv(df, folder.path)

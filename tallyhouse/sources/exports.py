@@ -5,15 +5,24 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Mapping, Sequence
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import conform_columns, parse_timestamps
 from tallyhouse.operators.holidays import national_holidays
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.period import Period
+from tallyhouse.sources.csv_files import RAW_RECORD, CsvDataset, read_csv
 from tallyhouse.sources.feeds import read_feed_files
 from tallyhouse.sources.files import Location, escape_glob
-from tallyhouse.sources.schemas import EXPORT_SCHEMAS, REVIEW_TIMES
+from tallyhouse.sources.schemas import (
+    EXPORT_SCHEMAS,
+    PREPARED_SCHEMAS,
+    PURCHASE_MONTH,
+    REVIEW_TIMES,
+)
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +31,8 @@ Source = str | Mapping[str, DataFrame]
 
 DEFAULT_BYTES_PER_BATCH = 64 * 1024**3
 
+_SCHEMAS = EXPORT_SCHEMAS | PREPARED_SCHEMAS
+
 
 def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     """Review CSV files as typed rows: one per record, comments intact and times parsed."""
@@ -29,6 +40,11 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     return parse_timestamps(records, REVIEW_TIMES)
 
 
+class _Opened(NamedTuple):
+    rows: DataFrame
+    malformed: DataFrame | None = None
+
+
 def _export(name: str) -> property:
     return property(lambda exports: exports[name], doc=f"The `{name}` export.")
 
@@ -36,7 +52,8 @@ def _export(name: str) -> property:
 class Exports:
     """In a folder, each export is `<name>.parquet` or `<name>.csv`: a file or a folder of files.
 
-    The feeds may also be JSON files in a folder `indicator_feeds`, and the holidays may be absent.
+    A folder that is just called `<name>` holds CSV too, or for the feeds JSON files. The holidays
+    may be absent. Malformed CSV records are counted in a warning and kept apart from the rows.
 
     An export is listed once, so all plans made from one instance see the same files. The Parquet
     exports named as `streamed` are instead read as their files arrive, with a backlog cut into
@@ -65,36 +82,62 @@ class Exports:
     ) -> None:
         self.spark = spark
         self._source = source
-        self._opened = {name: self._stream(name, bytes_per_batch) for name in streamed}
+        self._opened = {name: _Opened(self._stream(name, bytes_per_batch)) for name in streamed}
+        self._opening = {name: Lock() for name in _SCHEMAS}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened.setdefault(name, self._open(name))
+        return self._open_once(name).rows
+
+    def _open_once(self, name: str) -> _Opened:
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def malformed(self, name: str) -> DataFrame | None:
+        """The export's malformed records with their `raw_record`, if it has any."""
+        return self._open_once(name).malformed
+
+    def orders_in(self, period: Period) -> DataFrame:
+        """At least the period's orders. Of a table stored by month, only its months are read."""
+        given = self._source.get("raw_orders") if isinstance(self._source, Mapping) else None
+        if given is None or PURCHASE_MONTH not in given.columns:
+            return self.orders
+        months = F.col(PURCHASE_MONTH).between(period.start.replace(day=1), period.end)
+        return conform_columns(given.where(months), _SCHEMAS["raw_orders"])
+
     @property
     def _folder(self) -> Location:
         return Location(self.spark, os.fspath(self._source))
 
-    def _open(self, name: str) -> DataFrame:
+    def _open(self, name: str) -> _Opened:
         if not isinstance(self._source, Mapping):
             return self._read(name)
         if name not in self._source:
             raise FileNotFoundError(f"The given tables do not include {name}")
-        return conform_columns(self._source[name], EXPORT_SCHEMAS[name])
-
-    def _read(self, name: str) -> DataFrame:
-        schema = EXPORT_SCHEMAS[name]
-        parquet, csv = self._folder / f"{name}.parquet", self._folder / f"{name}.csv"
+        return _Opened(conform_columns(self._source[name], _SCHEMAS[name]))
+
+    def _read_csv(self, name: str, dataset: Location) -> _Opened:
+        records = CsvDataset(self.spark, dataset.path).read(_SCHEMAS[name], position="source_row")
+        malformed = records.where(F.col(RAW_RECORD).isNotNull())
+        if count := malformed.count():
+            log.warning("%s has %d malformed records, which take no part", dataset.path, count)
+            return _Opened(records.where(F.col(RAW_RECORD).isNull()).drop(RAW_RECORD), malformed)
+        return _Opened(records.drop(RAW_RECORD))
+
+    def _read(self, name: str) -> _Opened:
+        parquet, csv, plain = (self._folder / f"{name}{end}" for end in (".parquet", ".csv", ""))
         if parquet.exists():
-            return self.spark.read.schema(schema).parquet(parquet.path)
+            return _Opened(self.spark.read.schema(_SCHEMAS[name]).parquet(parquet.path))
         if csv.exists():
-            return read_csv(self.spark, csv.path, schema, position="source_row")
-        if name == "indicator_feeds" and (self._folder / name).exists():
-            return read_feed_files(self.spark, (self._folder / name).path)
+            return self._read_csv(name, csv)
+        if plain.exists() and name == "indicator_feeds":
+            return _Opened(read_feed_files(self.spark, plain.path))
+        if plain.exists():
+            return self._read_csv(name, plain)
         if name == "public_holidays":
             log.warning("There is no export of holidays; using the national holidays by rule")
-            return national_holidays(self.spark)
+            return _Opened(national_holidays(self.spark))
         raise FileNotFoundError(f"Neither {parquet.path} nor {csv.path} exists")
 
     def _stream(self, name: str, bytes_per_batch: int) -> DataFrame:

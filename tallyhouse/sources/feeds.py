@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_number
 from tallyhouse.functions.series import whole_series
 from tallyhouse.functions.times import parse_day_first_date
 from tallyhouse.period import ANALYSIS_PERIOD, Period
+from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import literal_table
 
-log = logging.getLogger(__name__)
-
 HTTP_OK = 200
-NAMES_IN_LOG = 20
+CATALOGUE_FILE = "catalogue.csv"
 IS_OBSERVATION = "status = 'ok' AND date IS NOT NULL"
 
 # The publisher's code and the frequency of the series that the warehouse carries.
@@ -29,24 +26,28 @@ WAREHOUSE_SERIES = {
 }
 
 _FEED = ("series_name", "series_code", "frequency")
+_FEED_SCHEMA = "series_name string, series_code bigint, frequency string"
 _ENVELOPE = "elements array<struct<data: string, valor: string>>, complete boolean, broken string"
 
 
-def read_feed_files(
-    spark: SparkSession, folder: str, series: Mapping[str, tuple[int, str]] = WAREHOUSE_SERIES
-) -> DataFrame:
-    """Feeds that were saved as `<series name>.json`. A series without a file counts as failed."""
-    expected = literal_table(
-        spark,
-        [(name, *details) for name, details in series.items()],
-        "series_name string, series_code bigint, frequency string",
-    )
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed that was saved in a folder as `<series name>.json`.
+
+    Codes and frequencies come from the folder's `catalogue.csv` or, without one, are known for the
+    warehouse's series. A catalogued series without a file has failed. Any other series has no code
+    and is taken to be irregular, so it is carried forward and not interpolated.
+    """
+    if (catalogue := Location(spark, folder) / CATALOGUE_FILE).exists():
+        expected = read_csv(spark, catalogue.path, _FEED_SCHEMA)
+    else:
+        known = [(name, *details) for name, details in WAREHOUSE_SERIES.items()]
+        expected = literal_table(spark, known, _FEED_SCHEMA)
     landed = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
         F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("series_name"),
         F.lit(HTTP_OK).alias("http_status"),
         F.col("value").alias("body"),
     )
-    return expected.join(landed, "series_name", "left")
+    return expected.join(landed, "series_name", "full").fillna({"frequency": "irregular"})
 
 
 def warehouse_feeds(feeds: DataFrame) -> DataFrame:
@@ -110,13 +111,31 @@ def parse_feeds(feeds: DataFrame, period: Period = ANALYSIS_PERIOD) -> DataFrame
     return per_date.withColumn("status", status).drop("damning")
 
 
-def report_unusable_feeds(parsed_feeds: DataFrame) -> None:
-    """Log a warning about the series that have no observations. Runs at once."""
-    skipped = parsed_feeds.where("status != 'ok'").select("series_name", "status").distinct()
-    if first := skipped.orderBy("series_name").take(NAMES_IN_LOG + 1):
-        named = ", ".join(f"{name} ({status})" for name, status in first[:NAMES_IN_LOG])
-        rest = "; indicator_quality_report lists the rest" if first[NAMES_IN_LOG:] else ""
-        log.warning("Skipping series: %s%s", named, rest)
+def unusable_feeds(parsed_feeds: DataFrame) -> DataFrame:
+    """The `series_name` and `status` of every series without observations."""
+    return parsed_feeds.where("status != 'ok'").select("series_name", "status").distinct()
+
+
+def releases(feeds: DataFrame) -> DataFrame:
+    """Each `date` on which a series' latest known `value` was set, and when it was `observed_on`.
+
+    A feed is in the order of publication, so an element was not known before any date that precedes
+    it. A revision therefore counts only from then on, and not at all once a later figure is out.
+    """
+    so_far, day = Window.partitionBy("series_name").orderBy("position"), F.col("date")
+    timed = _elements(feeds).withColumns(
+        {
+            "known_on": F.max(day).over(so_far),
+            "newest": F.max(F.when(F.col("value").isNotNull(), day)).over(so_far),
+            "failed": F.max("damning").over(whole_series()),
+        }
+    )
+    return (
+        timed.where("NOT failed AND value IS NOT NULL AND date = newest")
+        .groupBy("series_name", "known_on")
+        .agg(F.max_by("value", "position").alias("value"), F.max(day).alias("observed_on"))
+        .withColumnRenamed("known_on", "date")
+    )
 
 
 def observations(parsed_feeds: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.isDirectory(path)
+
+    def holds(self, pattern: str) -> bool:
+        """Whether a folder has an entry whose name matches a pattern with wildcards."""
+        system, path = (Location(self.spark, escape_glob(self.path)) / pattern)._resolve()
+        return self.is_folder() and len(system.globStatus(path) or ()) > 0
+
     def children(self) -> list[Location]:
         """The entries of a folder by name, without hidden ones; none if it doesn't exist."""
         system, path = self._resolve()

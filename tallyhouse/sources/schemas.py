@@ -38,6 +38,26 @@ EXPORT_SCHEMAS = {
     "public_holidays": "holiday_date date, holiday_name string",
 }
 
+# The datasets that the dimension jobs publish, as far as a load reads them back.
+PREPARED_SCHEMAS = {
+    "orders_with_date": EXPORT_SCHEMAS["raw_orders"],
+    "calendar": """
+        purchase_date date, weekday int, month int, is_holiday int, holiday_name string,
+        is_carnival int, is_weekend int, is_friday int, season string, christmas_season int,
+        is_major_event int, is_shopping_holiday int, day_of_month int, is_mid_month int,
+        is_last_3_days int, is_day_24_non_december int""",
+    "economic_indicators": """
+        date date, usd_brl_rate double, selic_rate double, selic_target double,
+        ipca_inflation double, usd_brl_change double, usd_brl_volatility double,
+        usd_brl_30day_avg double, usd_brl_high int, usd_brl_low int, selic_changed int,
+        high_interest_period int""",
+    "states": """
+        state_code string, state_name string, region string, population_2017 bigint,
+        gdp_per_capita_2017 double, internet_penetration_pct double,
+        higher_education_pct double, urbanization_rate double, area_km2 double,
+        population_density double, economic_tier string, is_major_metro int""",
+}
+
 # The exports of the marketplace itself, as opposed to lookups and outside feeds.
 RAW_EXPORTS = tuple(name for name in EXPORT_SCHEMAS if name.startswith("raw_"))
 
@@ -47,6 +67,7 @@ HANDED_TO_CARRIER = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 ORDER_TIMES = (PURCHASED, APPROVED, HANDED_TO_CARRIER, DELIVERED, ESTIMATED)
+PURCHASE_MONTH = "purchase_month"
 ITEM_TIMES = ("shipping_limit_date",)
 REVIEW_TIMES = ("review_creation_date", "review_answer_timestamp")
 

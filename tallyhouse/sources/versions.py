@@ -12,12 +12,12 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import dedup_keep_first
-from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import literal_table, write_parquet
 
@@ -38,13 +38,16 @@ class Versions:
 
     root: Location
 
-    def newest_first(self) -> Iterator[tuple[int, Location]]:
-        """The number and folder of every published version."""
+    def listed(self) -> Iterator[tuple[int, Location]]:
+        """The number and folder of every version, finished or not, the newest first."""
         for folder in reversed(self.root.children()):
-            name = _VERSION_NAME.fullmatch(folder.name)
-            if name and (folder / _MARKER).exists():
+            if name := _VERSION_NAME.fullmatch(folder.name):
                 yield int(name[1]), folder
 
+    def newest_first(self) -> Iterator[tuple[int, Location]]:
+        """The number and folder of every published version."""
+        return ((number, folder) for number, folder in self.listed() if (folder / _MARKER).exists())
+
     def current(self) -> Location:
         """The folder of the version that readers should use."""
         for _, folder in self.newest_first():
@@ -73,10 +76,9 @@ def replace_table(df: DataFrame, table: Location) -> DataFrame:
         return write_parquet(df, folder.path)
 
 
-def replace_csv(df: DataFrame, dataset: Location) -> DataFrame:
-    """Publish `df` as header CSV in place of the dataset's earlier rows, and read it back."""
-    with Versions(dataset).draft() as folder:
-        return write_csv(df, folder.path)
+def current_files(dataset: Location) -> Location:
+    """Where a dataset's rows are: in its current version if it has versions, or else in itself."""
+    return Versions(dataset).current() if dataset.holds(f"v{'[0-9]' * 10}-*") else dataset
 
 
 def latest_by(*key: str) -> Merge:
@@ -84,12 +86,22 @@ def latest_by(*key: str) -> Merge:
     return lambda rows: dedup_keep_first(rows, key, [F.desc("_version")])
 
 
+class _Part(NamedTuple):
+    """Files that hold the batches from `first` through `last`."""
+
+    first: int
+    last: int
+    path: str
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table that changes batch by batch, at a cost that follows the batch and not the table.
 
-    Without a `merge` a batch adds rows. With one, a batch has one row per key and the batches are
-    merged on reading; every `snapshot_every` batches the result is stored so that reads stay short.
+    With a `merge`, a batch has one row per key and the batches are merged on reading; every
+    `snapshot_every` batches the result is stored so that reads stay short. Without one, a batch
+    adds rows, and every `snapshot_every` parts of equal span are folded into one. The parts to read
+    and the times that a row is rewritten then grow only with the logarithm of the batches.
     """
 
     root: Location
@@ -97,24 +109,36 @@ class VersionedTable:
     merge: Merge | None = None
     snapshot_every: int = 32
 
-    def _live_parts(self) -> list[str]:
-        parts = []
-        for _, folder in Versions(self.root).newest_first():
-            if self.merge and (folder / "snapshot").exists():
-                return [*parts, (folder / "snapshot").path]
-            parts.append((folder / "changes").path)
+    def _live_parts(self) -> list[_Part]:
+        parts: list[_Part] = []
+        for number, folder in Versions(self.root).listed():
+            if (not parts or number < parts[-1].first) and (folder / _MARKER).exists():
+                (files,) = folder.children()
+                since = files.name.removeprefix("since-")
+                first = {"changes": number, "snapshot": 0}.get(files.name, since)
+                parts.append(_Part(int(first), number, files.path))
         return parts
 
-    def _stored(self, parts: Sequence[str]) -> DataFrame:
+    def _parts_to_fold(self, number: int) -> list[_Part]:
+        """The parts that are stored anew together with the batch of that number."""
+        if self.merge:
+            parts = self._live_parts()
+            return parts if len(parts) >= self.snapshot_every else []
+        span, fan = 1, max(self.snapshot_every, 2)
+        while (number + 1) % (span * fan) == 0:
+            span *= fan
+        return [p for p in self._live_parts() if p.last > number - span] if span > 1 else []
+
+    def _stored(self, parts: Sequence[_Part]) -> DataFrame:
         spark, schema = self.root.spark, f"{self.schema}, _version long"
         if not parts:
             return literal_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(*parts)
+        return spark.read.schema(schema).parquet(*(part.path for part in parts))
 
-    def read(self) -> DataFrame:
-        """The table as of the last published batch."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as of the last published batch. `narrow` selects keys before any merging."""
         parts = self._live_parts()
-        rows = self._stored(parts)
+        rows = narrow(self._stored(parts))
         return (self.merge(rows) if self.merge and len(parts) > 1 else rows).drop("_version")
 
     def write(self, batch: DataFrame, number: int | None = None) -> None:
@@ -128,8 +152,9 @@ class VersionedTable:
             return
         stamp = {"_version": F.lit(number).cast("long")}
         rows, part = batch.withColumns(stamp), "changes"
-        if self.merge and len(parts := self._live_parts()) >= self.snapshot_every:
-            merged = self.merge(rows.unionByName(self._stored(parts)))
-            rows, part = merged.withColumns(stamp), "snapshot"
+        if folded := self._parts_to_fold(number):
+            rows, part = rows.unionByName(self._stored(folded)), f"since-{folded[-1].first}"
+            if self.merge:
+                rows, part = self.merge(rows).withColumns(stamp), "snapshot"
         with versions.draft(number) as folder:
             rows.write.parquet((folder / part).path)

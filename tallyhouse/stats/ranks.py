@@ -3,7 +3,7 @@
 They work on a frequency table: rows are counted per distinct value before the shuffle, and only
 those counts are ordered. A task therefore sees as many rows as a group has distinct values, a
 handful for scores and a few hundred for day counts, however many observations it has. Round a
-continuous measure to the precision that matters before testing it.
+continuous measure to the precision that matters first, except for `mann_whitney`, which takes any.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.distributions import normal_upper_tail
+from tallyhouse.operators.ranking import with_count_below
 from tallyhouse.stats import denoised
+from tallyhouse.stats.exact_ranks import with_exact_p_value
 from tallyhouse.stats.means import anova_from_moments
 
 
@@ -89,26 +91,30 @@ def levene(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> Dat
     )
 
 
-def mann_whitney(df: DataFrame, value: str, flag: str, by: Sequence[str] = ()) -> DataFrame:
+def mann_whitney(
+    df: DataFrame, value: str, flag: str, by: Sequence[str] = (), *, exact: bool = False
+) -> DataFrame:
     """The rank test of the rows with the flag at 1 against those at 0.
 
     `u_stat` is that of sample 1, with ties counted half. The two-sided `p_value` is the normal
-    approximation with tie and continuity corrections.
+    approximation with tie and continuity corrections. With `exact`, it is exact where a sample has
+    at most eight values and nothing ties, and `method` says which it is.
     """
     counts = (
-        frequency_table(df.dropna(subset=flag), value, [*by, flag])
-        .groupBy(*by, "value")
-        .agg(*(F.expr(f"sum(IF({flag} = {s}, frequency, 0)) AS count{s}") for s in (1, 0)))
+        df.groupBy(*by, F.col(value).cast("double").alias("value"))
+        .agg(*(F.expr(f"count({value}) FILTER (WHERE {flag} = {s}) AS count{s}") for s in (1, 0)))
+        .where("count1 + count0 > 0")
     )
-    so_far = F.sum("count0").over(Window.partitionBy(*by).orderBy("value"))
     sums = (
-        counts.withColumn("beaten", so_far - F.col("count0") / 2)
+        with_count_below(counts, by, "value", "count0")
+        .withColumn("beaten", F.col("below") + F.col("count0") / 2)
         .groupBy(*by)
         .agg(
             F.expr("coalesce(sum(count1), 0) AS n1"),
             F.expr("coalesce(sum(count0), 0) AS n0"),
             F.expr("IF(sum(count1) > 0 AND sum(count0) > 0, sum(count1 * beaten), NULL) AS u_stat"),
             F.expr("IF(count(*) > 1, sum(pow(count1 + count0, 3)), NULL) AS tie_cubes"),
+            F.expr("max(count1 + count0) = 1 AS untied"),
         )
     )
     scored = sums.selectExpr(
@@ -118,6 +124,13 @@ def mann_whitney(df: DataFrame, value: str, flag: str, by: Sequence[str] = ()) -
         "try_divide(pairs * (pow(n, 3) - tie_cubes), 12 * n * (n - 1)) AS variance",
         "try_divide(greatest(abs(u_stat - pairs / 2) - 0.5D, 0), sqrt(variance)) AS z",
     )
-    return scored.withColumn("p_value", 2 * normal_upper_tail("z")).select(
-        *by, "n1", "n0", "u_stat", denoised("p_value").alias("p_value")
+    figures = (*by, "n1", "n0", "u_stat")
+    tests = scored.select(*figures, "untied", (2 * normal_upper_tail("z")).alias("p_value"))
+    if not exact:
+        return tests.select(*figures, denoised("p_value").alias("p_value"))
+    exact_p = F.when(F.col("untied"), F.col("exact_p"))
+    return with_exact_p_value(tests).select(
+        *figures,
+        F.when(exact_p.isNull(), "normal").otherwise("exact").alias("method"),
+        denoised(F.coalesce(exact_p, "p_value")).alias("p_value"),
     )

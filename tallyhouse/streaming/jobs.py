@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import money, sum_money
 from tallyhouse.operators import calendar
 from tallyhouse.operators.calendar import DATE
-from tallyhouse.operators.cleaning import add_purchase_date
-from tallyhouse.operators.combining import union_all
+from tallyhouse.operators.categories import with_category
+from tallyhouse.operators.cleaning import add_purchase_date, missing_as_null
+from tallyhouse.operators.combining import narrowed_to, union_all
 from tallyhouse.operators.constraints import REASONS
-from tallyhouse.operators.demand import DAILY_ORDERS, daily_orders, dated_orders, dated_sales
+from tallyhouse.operators.demand import DAILY_ORDERS, daily_orders, dated_orders
 from tallyhouse.period import ANALYSIS_PERIOD, Period
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.schemas import PURCHASED
+from tallyhouse.sources.schemas import CATEGORY, PURCHASED
 from tallyhouse.sources.tables import LOAD_TIME
 from tallyhouse.sources.versions import latest_by
-from tallyhouse.sources.workspace import output_folder
-from tallyhouse.streaming.running import first_sightings, large_state, maintain_table, run
+from tallyhouse.sources.workspace import materialize, output_folder
+from tallyhouse.streaming.running import first_sightings, large_state, maintain_table
 from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.store import DESTINATION, with_destination
 
@@ -30,17 +31,24 @@ def stream_order_load(
 ) -> DataFrame:
     """Check arriving orders by the warehouse's rules and append them to the facts or quarantine.
 
-    Both destinations are partitions of one file sink, so they commit together. The result says
-    where every order went and why.
+    A row's `destination` is a column of one table, so both commit together. Each batch meets only
+    its own customers. The result says where every order went and why.
     """
+    exports = Exports(spark, source_dir, streamed=["raw_orders"])
+    customers = materialize(exports.customers.select("customer_id", "customer_state"))
+
+    def route(orders: DataFrame) -> DataFrame:
+        tables = {
+            "raw_orders": orders,
+            "raw_customers": narrowed_to(customers, orders, "customer_id"),
+            "state_figures": exports.states,
+        }
+        checked = Staging(Exports(spark, tables)).checked("fact_orders")
+        return with_destination(checked).withColumn(LOAD_TIME, F.now())
+
     folder = output_folder(spark, output_dir, "streams") / "order_load"
-    table = (folder / "table").path
-    staging = Staging(Exports(spark, source_dir, streamed=["raw_orders"]))
-    orders = with_destination(staging.checked("fact_orders")).withColumn(LOAD_TIME, F.now())
-    writer = orders.writeStream.format("parquet").partitionBy(DESTINATION).option("path", table)
-    run(writer, folder, every)
+    stored = maintain_table(exports.orders, folder, every, prepare=route)
     metrics = "delivery_days", "delivery_vs_estimate", "on_time_delivery"
-    stored = spark.read.schema(orders.schema).parquet(table)
     return stored.select("order_id", DESTINATION, REASONS, PURCHASED, *metrics)
 
 
@@ -63,11 +71,14 @@ def stream_daily_orders(
 def stream_geolocation_dedup(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Append arriving address points to a table, unless the very same row has been seen before."""
+    """Append arriving address points to a table, unless the very same row has been seen before.
+
+    As in a load, a NaN or infinite coordinate is missing and becomes null.
+    """
     points = Exports(spark, source_dir, streamed=["raw_geolocation"]).geolocation
     folder = output_folder(spark, output_dir, "streams") / "geolocation"
     with large_state(spark):
-        return maintain_table(first_sightings(points), folder, every)
+        return maintain_table(first_sightings(missing_as_null(points)), folder, every)
 
 
 def _merge_matches(matches: DataFrame) -> DataFrame:
@@ -126,14 +137,18 @@ def stream_category_revenue(
     """Keep every category's revenue up to date for each sliding week of purchase dates.
 
     The windows are made of dates, not instants, so time zones cannot shift them. Each batch is
-    summed per date before it is spread over its seven windows.
+    summed per date before it is spread over its seven windows. The orders' dates and the products'
+    categories are stored once at the start, and each batch meets only its own.
     """
     exports = Exports(spark, source_dir, streamed=["raw_order_items"])
+    dates = materialize(dated_orders(exports.orders, period).select("order_id", DATE))
+    products = materialize(exports.products.select("product_id", CATEGORY))
 
     def weekly_totals(items: DataFrame) -> DataFrame:
         first_window = F.date_sub(DATE, WINDOW_DAYS - 1)
+        dated = items.join(narrowed_to(dates, items, "order_id"), "order_id")
         return (
-            dated_sales(items, exports.orders, exports.products, period)
+            with_category(dated, narrowed_to(products, items, "product_id"))
             .groupBy(DATE, "category")
             .agg(F.count("*").alias("item_count"), sum_money("price").alias("revenue"))
             .select(F.explode(F.sequence(first_window, DATE)).alias("window_start"), "*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.tables import literal_table
 from tallyhouse.sources.versions import Merge, VersionedTable
 
 # State with a key per order or address point outgrows the heap. RocksDB keeps it on disk, and
@@ -60,7 +61,8 @@ def maintain_table(
     Spark turns adaptive execution off for a stream with state, whose joins then cannot split a
     hot key. Such steps belong in `prepare`, which runs on each batch as an ordinary query.
     """
-    table = VersionedTable(folder / "table", prepare(stream).schema.toNullable().toDDL(), merge)
+    schema = prepare(literal_table(stream.sparkSession, [], stream.schema)).schema
+    table = VersionedTable(folder / "table", schema.toNullable().toDDL(), merge)
 
     def store(batch: DataFrame, number: int) -> None:
         table.write(prepare(batch), number)

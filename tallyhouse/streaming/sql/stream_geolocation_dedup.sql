@@ -1 +1 @@
-SELECT DISTINCT * FROM raw_geolocation
+SELECT DISTINCT * FROM {{address_rows}}

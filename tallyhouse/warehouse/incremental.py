@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.cleaning import conform_columns, dedup_keep_first, parse_timestamps
+from tallyhouse.operators.combining import narrowed_to
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import EXPORT_SCHEMAS, ORDER_TIMES, PURCHASED, REVIEW_TIMES
 from tallyhouse.sources.tables import LOAD_TIME, append_table, literal_table
@@ -76,11 +77,8 @@ def merge_reviews(delivery: DataFrame, table_dir: str) -> MergeCounts:
     raw = conform_columns(delivery, EXPORT_SCHEMAS["raw_reviews"])
     records = conform_columns(parse_timestamps(raw, REVIEW_TIMES), table.schema)
     latest = dedup_keep_first(records, ["review_id"], [F.expr(_RECENCY).desc()])
-    stored = (
-        table.read()
-        .join(records.select("review_id").distinct(), "review_id", "left_semi")
-        .selectExpr("review_id", f"{_RECENCY} AS stored")
-    )
+    stored = table.read(narrow=lambda rows: narrowed_to(rows, records, "review_id"))
+    stored = stored.selectExpr("review_id", f"{_RECENCY} AS stored")
     changes = latest.join(stored, "review_id", "left").where(
         f"stored IS NULL OR {_RECENCY} > stored"
     )

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import IS_ACCEPTED
+from tallyhouse.operators.constraints import IS_ACCEPTED, MALFORMED, REASONS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import LOAD_TIME
 from tallyhouse.sources.versions import Versions
 from tallyhouse.warehouse.staging import Staging
 from tallyhouse.warehouse.store import Warehouse, write_table
-from tallyhouse.warehouse.tables import TABLES
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +45,12 @@ class LoadRefused(RuntimeError):
 
 def _load_table(staging: Staging, name: str, version: Location) -> LoadCounts:
     """Write one table and its quarantine, counting on the way."""
-    table, seen = TABLES[name], Observation()
+    table, seen = staging.tables[name], Observation()
     rows = staging.checked(name).observe(
         seen,
         F.expr("count(*) AS checked"),
         F.expr(f"count_if({IS_ACCEPTED}) AS loaded"),
+        F.count_if(F.array_contains(REASONS, MALFORMED)).alias("malformed"),
         *(
             F.expr(f"{aggregate}(IF({IS_ACCEPTED}, {expression}, NULL)) AS {label}")
             for label, aggregate, expression in table.figures
@@ -58,11 +58,11 @@ def _load_table(staging: Staging, name: str, version: Location) -> LoadCounts:
     )
     if table.stamped:
         rows = rows.withColumn(LOAD_TIME, F.current_timestamp())
-    write_table(rows, version / name, table.sort_by)
+    write_table(rows, version / name, table.by_purchase)
 
     figures = seen.get
-    checked, loaded = figures.pop("checked"), figures.pop("loaded")
-    read = staging.exports[table.export].count() if table.drops_repeats else checked
+    checked, loaded, malformed = map(figures.pop, ("checked", "loaded", "malformed"))
+    read = staging.exports[table.export].count() + malformed if table.drops_repeats else checked
     counts = LoadCounts(name, read, read - checked, checked - loaded, loaded)
     log.info("%s: read %d, removed %d repeats, rejected %d, loaded %d", *counts)
     for label, value in figures.items():
@@ -71,15 +71,23 @@ def _load_table(staging: Staging, name: str, version: Location) -> LoadCounts:
 
 
 def load_tables(
-    staging: Staging, names: Sequence[str], root: Location, *, strict: bool = False
+    staging: Staging,
+    names: Sequence[str],
+    root: Location,
+    *,
+    strict: bool = False,
+    verify: Callable[[Warehouse, Sequence[LoadCounts]], None] | None = None,
 ) -> tuple[Warehouse, list[LoadCounts]]:
     """Load the named tables side by side and publish them as one new version.
 
     A run that fails or is stopped publishes nothing and can simply be started again. In `strict`
-    mode a single rejected row refuses the whole load.
+    mode a single rejected row refuses the whole load. So does an error of `verify`, which gets the
+    written files before any reader can see them.
     """
     with Versions(root).draft() as version:
         counts = concurrently(root.spark, lambda name: _load_table(staging, name, version), names)
         if strict and any(count.rows_rejected for count in counts):
             raise LoadRefused(counts)
+        if verify:
+            verify(Warehouse(root.spark, {name: version / name for name in names}), counts)
     return Warehouse.open(root.spark, root.path), counts

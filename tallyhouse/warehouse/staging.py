@@ -2,53 +2,80 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import PrimaryKey, accepted_rows, enforce_constraints
+from tallyhouse.operators.combining import union_all
+from tallyhouse.operators.constraints import (
+    IS_ACCEPTED,
+    MALFORMED,
+    PRIMARY_KEY,
+    REASONS,
+    Check,
+    PrimaryKey,
+    enforce_constraints,
+)
 from tallyhouse.period import ANALYSIS_PERIOD, Period
+from tallyhouse.sources.csv_files import RAW_RECORD
 from tallyhouse.sources.exports import Exports
-from tallyhouse.warehouse.tables import RAW, TABLES
+from tallyhouse.warehouse.tables import TABLES, Table
 from tallyhouse.warehouse.views import VIEWS
 
 
 class Staging:
-    """Each table in three stages: cleaned, checked against its rules, and accepted.
+    """Each table in two stages: cleaned, and checked against its rules.
 
-    A foreign key is checked against the parent's accepted rows as a plan, which reads only the
+    A foreign key is checked against the parent's accepted keys as a plan, which reads only the
     parent's key and checked columns. No table has to wait for another to be written.
-
-    Exports with one row per id are trusted to have unique ids unless `check_all_keys` is set,
-    which costs one more shuffle per table.
     """
 
     def __init__(
-        self, exports: Exports, period: Period = ANALYSIS_PERIOD, *, check_all_keys: bool = False
+        self,
+        exports: Exports,
+        period: Period = ANALYSIS_PERIOD,
+        tables: Mapping[str, Table] = TABLES,
     ) -> None:
         self.exports = exports
+        self.tables = tables
         self._period = period
-        self._check_all_keys = check_all_keys
         self._cleaned: dict[str, DataFrame] = {}
-        self._checked: dict[str, DataFrame] = {}
+        self._accepted_keys: dict[str, DataFrame] = {}
 
     def cleaned(self, name: str) -> DataFrame:
         """A table before any row is rejected, or a view over such tables."""
         if name in VIEWS:
             return VIEWS[name](self.cleaned)
         if name not in self._cleaned:
-            table = TABLES[name]
+            table = self.tables[name]
             rows = self.exports[table.export]
             self._cleaned[name] = table.clean(rows, self._period) if table.clean else rows
         return self._cleaned[name]
 
     def checked(self, name: str) -> DataFrame:
-        """The cleaned rows, each with the `reasons` to reject it."""
-        if name not in self._checked:
-            table = TABLES[name]
-            rules = list(table.rules)
-            if table.key and (table.key_may_repeat or self._check_all_keys):
-                rules.insert(0, PrimaryKey(table.key))
-            self._checked[name] = enforce_constraints(self.cleaned(name), rules, self.accepted)
-        return self._checked[name]
-
-    def accepted(self, name: str) -> DataFrame:
-        return accepted_rows(self.checked(name)).drop(RAW)
+        """The cleaned rows and any malformed records, each with the `reasons` to reject it."""
+        table = self.tables[name]
+        if table.unique_once_cleaned:
+            key_rules = [Check(PRIMARY_KEY, f"{column} IS NOT NULL") for column in table.key]
+        else:
+            key_rules = [PrimaryKey(table.key)]
+        rules = [*key_rules, *table.rules]
+        checked = enforce_constraints(self.cleaned(name), rules, self.accepted_keys)
+        if (malformed := self.exports.malformed(table.export)) is None:
+            return checked
+        reasons = F.array(F.lit(MALFORMED)).alias(REASONS)
+        return union_all([checked, malformed.select(*table.key, reasons, RAW_RECORD)])
+
+    def accepted_keys(self, name: str) -> DataFrame:
+        """The keys of the rows that will be loaded: those that occur once and break no rule."""
+        if name not in self._accepted_keys:
+            table = self.tables[name]
+            self._accepted_keys[name] = (
+                enforce_constraints(self.cleaned(name), table.rules, self.accepted_keys)
+                .groupBy(*table.key)
+                .agg(F.expr(f"count(*) = 1 AND every({IS_ACCEPTED}) AS accepted"))
+                .where("accepted")
+                .select(*table.key)
+            )
+        return self._accepted_keys[name]

@@ -1,8 +1,9 @@
 """The layout of a warehouse folder, and reading from it.
 
     <warehouse>/v0000000007-<id>/_PUBLISHED
-                                /fact_orders/destination=loaded/*.parquet
-                                /fact_orders/destination=quarantined/*.parquet
+                                /dim_sellers/destination=loaded/*.parquet
+                                /dim_sellers/destination=quarantined/*.parquet
+                                /fact_orders/destination=loaded/purchase_month=2017-01-01/*.parquet
 
 A table and its quarantine are two partitions of one write, so the rows are computed once and
 each lands in exactly one of them. A version may hold only some tables; every table is read from
@@ -12,15 +13,18 @@ the newest published version that has it.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.times import month_start
 from tallyhouse.operators.constraints import IS_ACCEPTED, REASONS
 from tallyhouse.session import concurrently
+from tallyhouse.sources.csv_files import RAW_RECORD
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.schemas import PURCHASE_MONTH, PURCHASED
 from tallyhouse.sources.versions import NotPublished, Versions
 from tallyhouse.warehouse.tables import RAW, TABLES
 from tallyhouse.warehouse.views import VIEWS
@@ -39,12 +43,16 @@ def with_destination(checked: DataFrame) -> DataFrame:
     return checked.withColumns(columns)
 
 
-def write_table(checked: DataFrame, folder: Location, sort_by: Sequence[str] = ()) -> None:
+def write_table(checked: DataFrame, folder: Location, by_purchase: bool = False) -> None:
     """Store checked rows. The schema goes beside them, so that even an empty table can be read."""
-    routed = with_destination(checked)
-    if sort_by:
-        routed = routed.sortWithinPartitions(DESTINATION, *sort_by)
-    routed.write.partitionBy(DESTINATION).parquet(folder.path)
+    routed, folders = with_destination(checked), [DESTINATION]
+    if by_purchase:
+        folders.append(PURCHASE_MONTH)
+        month = F.when(F.expr(IS_ACCEPTED), month_start(F.col(PURCHASED).cast("date")))
+        # Rebalancing gives each month few files while still splitting a very large one.
+        routed = routed.withColumn(PURCHASE_MONTH, month).hint("rebalance", PURCHASE_MONTH)
+        routed = routed.sortWithinPartitions(*folders, PURCHASED)
+    routed.write.partitionBy(*folders).parquet(folder.path)
     (folder / _SCHEMA_FILE).write_text(routed.schema.json())
 
 
@@ -84,10 +92,10 @@ class Warehouse:
         """The loaded rows of a table, or a view over them."""
         if name in VIEWS:
             return VIEWS[name](self.table)
-        return self._partition(name, LOADED).drop(DESTINATION, REASONS, RAW)
+        return self._partition(name, LOADED).drop(DESTINATION, REASONS, RAW, RAW_RECORD)
 
     def quarantine(self, name: str) -> DataFrame:
-        """The rejected rows of a table, with their `reasons` and any `raw` values."""
+        """The rejected rows of a table, with their `reasons` and any `raw` values or record."""
         return self._partition(name, QUARANTINED).drop(DESTINATION)
 
     def as_exports(self) -> dict[str, DataFrame]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -49,20 +49,21 @@ class Figure(NamedTuple):
 class Table:
     """How one table is made.
 
-    `clean` turns the `export` into the table's rows, before any is rejected. `key` is checked on
-    every load if the export is known to repeat it, and otherwise on request. Rows of a `stamped`
-    table carry their load time. Files are sorted by `sort_by`, so readers can skip row groups.
+    `clean` turns the `export` into the table's rows, before any is rejected. All rows of a repeated
+    `key` are rejected; the search for them is spared if the table is `unique_once_cleaned`. Rows of
+    a `stamped` table carry their load time. A table `by_purchase` is stored in a folder per month
+    and sorted by purchase time, so that readers can skip folders and row groups.
     """
 
     export: str
     key: tuple[str, ...] = ()
     clean: Callable[[DataFrame, Period], DataFrame] | None = None
     rules: tuple[Rule, ...] = ()
-    key_may_repeat: bool = False
+    unique_once_cleaned: bool = False
     drops_repeats: bool = False
     stamped: bool = True
     figures: tuple[Figure, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    by_purchase: bool = False
 
     @property
     def foreign_keys(self) -> list[ForeignKey]:
@@ -114,6 +115,7 @@ TABLES = {
         export="public_holidays",
         key=("purchase_date",),
         clean=calendar_dimension,
+        unique_once_cleaned=True,
         rules=(
             in_range("weekday", 0, 6),
             in_range("month", 1, 12),
@@ -126,6 +128,7 @@ TABLES = {
         export="indicator_feeds",
         key=("date",),
         clean=_indicators,
+        unique_once_cleaned=True,
         rules=_flags("usd_brl_high", "usd_brl_low", "selic_changed", "high_interest_period"),
         figures=tuple(
             Figure(f"days_without_{name}", "count_if", f"{name} IS NULL")
@@ -141,6 +144,7 @@ TABLES = {
         export="raw_geolocation",
         clean=lambda points, _: dedup_exact(points),
         rules=(_known_state("geolocation_state"),),
+        unique_once_cleaned=True,
         drops_repeats=True,
         stamped=False,
     ),
@@ -166,12 +170,12 @@ TABLES = {
         key=("review_id",),
         clean=_reviews,
         rules=(not_null("order_id"), in_range("review_score", 1, 5), *map(_readable, REVIEW_TIMES)),
+        unique_once_cleaned=True,
         drops_repeats=True,
     ),
     "dim_payments": Table(
         export="raw_payments",
         key=("order_id", "payment_sequential"),
-        key_may_repeat=True,
     ),
     "dim_order_items": Table(
         export="raw_order_items",
@@ -182,7 +186,6 @@ TABLES = {
             ForeignKey("product_id", "dim_products", "product_id"),
             ForeignKey("seller_id", "dim_sellers", "seller_id"),
         ),
-        key_may_repeat=True,
     ),
     "fact_orders": Table(
         export="raw_orders",
@@ -203,6 +206,19 @@ TABLES = {
             Figure("mean_delivery_days", "avg", "delivery_days"),
             Figure("on_time_rate", "avg", "on_time_delivery"),
         ),
-        sort_by=(PURCHASED,),
+        by_purchase=True,
     ),
 }
+
+
+def _as_prepared(name: str, dataset: str) -> Table:
+    return replace(TABLES[name], export=dataset, clean=None, unique_once_cleaned=False)
+
+
+# The same tables, with four of them read from the datasets that the dimension jobs publish.
+TABLES_FROM_PREPARED = TABLES | {
+    "dim_states": _as_prepared("dim_states", "states"),
+    "dim_holidays": _as_prepared("dim_holidays", "calendar"),
+    "dim_economic_indicators": _as_prepared("dim_economic_indicators", "economic_indicators"),
+    "fact_orders": replace(TABLES["fact_orders"], export="orders_with_date"),
+}

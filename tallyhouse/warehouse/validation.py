@@ -78,30 +78,38 @@ VALIDATION_SUITE = (
     *map(check_view, VIEWS),
 )
 
-# The least that has to be counted to verify a load. The suite counts the same things, and more.
+ROW_COUNTS = tuple(check_row_count(name, at_least=0) for name in TABLES)
+
+# What a load guarantees, and is therefore checked before it is published.
 LOAD_CHECKS = (
-    *(check_row_count(name, at_least=0) for name in (*TABLES, "vw_order_analysis")),
+    *ROW_COUNTS,
+    check_row_count("vw_order_analysis", at_least=0),
     *(check_orphans("fact_orders", link) for link in TABLES["fact_orders"].foreign_keys),
+    *(
+        check_unique_key(name, *TABLES[name].key)
+        for name in ("fact_orders", "dim_customers", "dim_sellers", "dim_products")
+    ),
 )
 
 
 def verify_load(
-    published: Warehouse, counts: Sequence[LoadCounts], checks: Sequence[QualityCheck] = LOAD_CHECKS
-) -> DataFrame:
-    """Run `checks` on the published files and return their report.
+    written: Warehouse, counts: Sequence[LoadCounts], checks: Sequence[QualityCheck] = LOAD_CHECKS
+) -> None:
+    """Raise an error if the files lack rows, repeat an id or have an order without its customer.
 
-    Raises an error if it shows that rows were lost or that an order lacks its customer. A load
-    rules out both, so they mean damaged files and not bad data.
+    A load rules all that out, so it means damaged files and not bad data.
     """
-    expected = {("row_count", count.table_name): count.rows_loaded for count in counts}
-    expected["row_count", "vw_order_analysis"] = expected["row_count", "fact_orders"]
-    expected["orphans", "fact_orders.customer_id"] = 0
-    report = run_checks(published.spark, published.table, checks)
-    observed = {(row.check_name, row.subject): row.observed for row in report.collect()}
-    if wrong := {key: observed[key] for key in expected if observed[key] != expected[key]}:
-        raise RuntimeError(f"The published warehouse differs from what was loaded: {wrong}")
-    log.info("Verified the published row counts and the orders' customers")
-    return report
+    rows = {count.table_name: count.rows_loaded for count in counts}
+    rows["vw_order_analysis"] = rows["fact_orders"]
+    report = run_checks(written.spark, written.table, checks)
+    wrong = {
+        (check, subject): observed
+        for check, subject, observed, _ in report.collect()
+        if observed != (rows[subject] if check == "row_count" else 0)
+    }
+    if wrong:
+        raise RuntimeError(f"The written warehouse differs from what was loaded: {wrong}")
+    log.info("Verified the written warehouse by %d checks", len(checks))
 
 
 def validate_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:

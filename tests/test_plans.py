@@ -5,10 +5,20 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import all_jobs
 from tallyhouse.operators import combining
-from tests.support import configured
+from tallyhouse.period import Period
+from tallyhouse.plans import deliveries, loads
+from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.versions import VersionedTable
+from tallyhouse.sources.workspace import store
+from tallyhouse.streaming import jobs as streams
+from tallyhouse.warehouse import incremental
+from tallyhouse.warehouse.store import Warehouse
+from tests.support import assert_same_rows, column, configured, rows
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -58,3 +68,85 @@ def test_series_are_shuffled_once_while_they_are_still_compact(job_plan, name):
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan, lookup, size, is_broadcast):
     joined = spark.range(10).join(lookup(spark.range(size)), "id")
     assert ("BroadcastExchange" in plan(joined)) == is_broadcast
+
+
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, plan):
+    wide = spark.range(40).selectExpr("id", "array(struct(repeat('x', 1000000))) AS notes")
+    joined = spark.range(10).join(combining.stored_lookup(wide), "id")
+    assert "BroadcastExchange" not in plan(joined)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(combining, "MAX_BROADCAST_ROWS", 0)
+    table = spark.range(9000).selectExpr("id", "nullif(IF(id % 3 = 0, 0, id % 500), 7) AS key")
+    groups = table.groupBy("key").count().where("key != 1")
+    with configured(spark, NO_AUTOMATIC_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = combining.join_salted(table, groups, "key", "count", F.col("id"), "left")
+        assert_same_rows(joined, rows(table.join(groups, "key", "left")))
+        assert len(set(column(joined.where("key = 0"), F.spark_partition_id()))) > 1
+
+
+def test_a_released_step_leaves_no_files(spark):
+    stored = store(spark.range(3))
+    files = [Location(spark, file) for file in stored.table.inputFiles()]
+    stored.release()
+    assert stored.rows == 3 and files and not any(file.exists() for file in files)
+
+
+def test_a_job_on_one_month_reads_only_that_month(spark, small_sample, tmp_path, plan):
+    orders = loads.load_orders(spark, small_sample, str(tmp_path))
+    march = Period.parse("2018-03-02..2018-03-31")
+    source = Warehouse.open(spark, str(tmp_path)).as_exports()
+    scan = plan(Exports(spark, source).orders_in(march))
+    assert re.search(r"PartitionFilters: .*purchase_month#\d+ >= 2018-03-01", scan)
+    job = deliveries.delivery_stage_durations
+    assert (expected := rows(job(spark, {"raw_orders": orders}, period=march)))
+    assert_same_rows(job(spark, source, period=march), expected)
+
+
+@pytest.fixture
+def batch_plans(monkeypatch) -> list[str]:
+    """The physical plan of every batch that is written to a versioned table."""
+    plans, write = [], VersionedTable.write
+
+    def recording(table, batch, *number):
+        with configured(batch.sparkSession, NO_AUTOMATIC_BROADCASTS):
+            plans.append(batch.select("*")._jdf.queryExecution().executedPlan().toString())
+        write(table, batch, *number)
+
+    monkeypatch.setattr(VersionedTable, "write", recording)
+    return plans
+
+
+def is_narrowed_at_its_scan(plan: str, key: str) -> bool:
+    """Whether a broadcast semi join on `key` has only projections and filters above its scan."""
+    join = rf"BroadcastHashJoin \[{key}#.*LeftSemi.*\n"
+    return bool(re.search(rf"{join}(.*- (Project|Filter) .*\n)*.*- FileScan", plan))
+
+
+def test_stored_reviews_are_narrowed_before_they_are_merged(spark, exports, tmp_path, batch_plans):
+    for number in range(3):
+        delivery = Exports(spark, exports(raw_reviews=[(number, f"r{number}")])).reviews
+        incremental.merge_reviews(delivery, str(tmp_path))
+    assert is_narrowed_at_its_scan(batch_plans[-1], "review_id")
+
+
+@pytest.mark.parametrize(
+    ("job", "keys"),
+    [
+        (streams.stream_order_load, ["customer_id"]),
+        (streams.stream_category_revenue, ["order_id", "product_id"]),
+    ],
+)
+def test_a_small_batch_shuffles_no_whole_static_table(spark, small_sample, batch_plans, job, keys):
+    job(spark, small_sample)
+    assert all(is_narrowed_at_its_scan(batch_plans[0], key) for key in keys)
+
+
+def test_a_table_that_only_grows_is_read_from_few_parts(spark, tmp_path):
+    table = VersionedTable(Location(spark, str(tmp_path)), "id bigint", snapshot_every=4)
+    for number in range(100):
+        table.write(spark.range(number, number + 1, 1, 1), number)
+    assert sorted(column(table.read(), "id")) == list(range(100))
+    # 100 batches are one part of 64, two of 16 and one of 4.
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 4

@@ -12,11 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import dimensions, loads, profiles
-from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.csv_files import read_csv, replace_csv, write_csv
 from tallyhouse.sources.exports import Exports, read_reviews_csv
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import EXPORT_SCHEMAS
-from tallyhouse.sources.versions import VersionedTable, Versions, latest_by, replace_csv
+from tallyhouse.sources.versions import VersionedTable, Versions, latest_by
 from tallyhouse.sources.workspace import materialize, shared_folder
 from tests.marketplace import COMMENTS, orders_per_day
 from tests.support import assert_same_rows, column, configured, rows
@@ -100,9 +100,10 @@ def test_the_inventory_goes_on_past_an_unreadable_dataset(spark, tmp_path, caplo
         ("binary", None, None, None, None),
         ("notes", 3, 2, ["id", "note"], len(notes)),
         ("parts", 1, 1, ["x"], 6),
+        ("readme.txt", None, None, None, None),
         ("TOTAL", 4, 3, None, len(notes) + 6),
     ]
-    assert "binary.csv" in caplog.text
+    assert "binary.csv" in caplog.text and "readme.txt" in caplog.text
 
 
 def test_unknown_csv_files_can_be_profiled(spark, tmp_path):
@@ -110,7 +111,7 @@ def test_unknown_csv_files_can_be_profiled(spark, tmp_path):
     (tmp_path / "blank.csv").touch()
     profile = profiles.dataset_profile(spark, str(tmp_path))
     assert_same_rows(
-        profile["table_name", "column_name", "data_type", "null_count", "unique_pct"],
+        profile["dataset", "column_name", "inferred_type", "null_count", "unique_pct"],
         [
             ("parcels", "parcel id", "bigint", 0, 50.0),
             ("parcels", "kg.net", "double", 1, None),
