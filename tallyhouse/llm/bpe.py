@@ -33,6 +33,7 @@ LEXICON_BYTES = 8 * 1024**2
 _ENTRY_BYTES = 8
 
 _ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
@@ -92,13 +93,29 @@ def build_lexicon(
     return Lexicon(*(column.combine_chunks() for column in entries.columns))
 
 
+def _spelt(token_ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list of ids, or null if it has an unknown one."""
+    ids, bounds = token_ids.flatten().fill_null(-1).to_numpy(), offsets_of(lengths_of(token_ids))
+    pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    data, offsets = unpack_bytes(pieces)
+    decoded = pack_bytes(data, offsets[bounds])
+    if not pieces.null_count:
+        return decoded
+    unknown = offsets_of(pieces.is_null().to_numpy(zero_copy_only=False))
+    return pc.if_else(np.diff(unknown[bounds]) > 0, None, decoded)
+
+
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon | None = None
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    lexicon: Lexicon | None = None,
+    and_decode: bool = False,
 ) -> DataFrame:
     """Each row's `doc_id` and the `token_ids` of its text. A null or empty text has none.
 
     Each match of the split pattern is encoded by itself, and there are no special tokens. Of equal
     pairs the leftmost merges first. Without a `lexicon` from earlier documents, one is built.
+    `and_decode` gives what `decode` would make of the result, without a second Python worker.
     """
     lexicon = lexicon or build_lexicon(documents, vocabulary)
     shared = documents.sparkSession.sparkContext.broadcast((lexicon, vocabulary))
@@ -110,10 +127,12 @@ def encode(
         for part in cuts(lengths_of(block["text"]), BLOCK_BYTES):
             ids = encoded.take(words.indices[first_word[part.start] : first_word[part.stop]])
             lengths = np.diff(offsets_of(lengths_of(ids))[offsets_of(counts[part])])
-            yield [block["doc_id"][part], pack_lists(ids.flatten(), lengths)]
+            token_ids = pack_lists(ids.flatten(), lengths)
+            decoded = [_spelt(token_ids, ranks.tokens)] if and_decode else []
+            yield [block["doc_id"][part], token_ids, *decoded]
 
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    return map_blocks(texts, assemble, _ENCODED, "text", REPLAY_BYTES)
+    return map_blocks(texts, assemble, _DECODED if and_decode else _ENCODED, "text", REPLAY_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -124,15 +143,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     def spell(block: pa.RecordBatch) -> Iterator[list]:
-        ids = block["token_ids"].flatten().fill_null(-1).to_numpy()
-        bounds = offsets_of(lengths_of(block["token_ids"]))
-        pieces = tokens.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens.value))))
-        data, offsets = unpack_bytes(pieces)
-        decoded = pack_bytes(data, offsets[bounds])
-        if pieces.null_count:
-            unknown = offsets_of(pieces.is_null().to_numpy(zero_copy_only=False))
-            decoded = pc.if_else(np.diff(unknown[bounds]) > 0, None, decoded)
-        yield [*block.columns, decoded]
+        yield [*block.columns, _spelt(block["token_ids"], tokens.value)]
 
     lists = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    return map_blocks(lists, spell, f"{_ENCODED}, decoded binary", weigh="token_ids")
+    return map_blocks(lists, spell, _DECODED, weigh="token_ids")

@@ -109,7 +109,7 @@ def multilingual_vocabulary(spark: SparkSession, tokenizer_dir: str | None = Non
 
 def tokenized(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's token ids, with their number and digest and the digest of their decoding."""
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.encode(documents, vocabulary, and_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ","), "ids_sha256"),

@@ -5,9 +5,11 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -25,6 +27,10 @@ from tallyhouse.sources.workspace import new_folder
 BLOCK_BYTES = 1024**2
 _ROW_BYTES = 512
 
+# Spark's own bound on a batch is 64 MB, which the JVM and the worker both hold outside the heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 1024**2
+
 # Takes a block of rows and yields blocks of results, each as a list of columns.
 BlockFunction = Callable[[pa.RecordBatch], Iterable[Sequence[Any]]]
 Batches = Iterator[pa.RecordBatch]
@@ -49,7 +55,7 @@ def _zipped_package() -> bytes:
     return content.getvalue()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once, so that it need not be installed there."""
     if spark.sparkContext not in _supplied:
         folder = new_folder(spark, "code")
@@ -60,6 +66,29 @@ def ship_package(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Supply the code and, unless the session has a bound of its own, keep Arrow batches small."""
+    _ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Let Arrow and NumPy share one allocator, and give its free pages back afterwards.
+
+    Spark keeps its Python workers for later tasks, so each would otherwise stay at its peak size.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
 def map_values(
     spark: SparkSession,
     values: Column,
@@ -68,13 +97,14 @@ def map_values(
     budget: int = BLOCK_BYTES,
 ) -> Column:
     """A column computed from texts or lists, `budget` bytes or items at a time."""
-    ship_package(spark)
+    _prepare(spark)
     kind = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(kind)
 
     def compute(batch: pa.Array) -> pa.Array:
-        blocks = (function(batch[part]) for part in cuts(lengths_of(batch), budget))
-        return pa.concat_arrays([_typed(block, arrow_type) for block in ([], *blocks)])
+        with _returning_memory():
+            blocks = (function(batch[part]) for part in cuts(lengths_of(batch), budget))
+            return pa.concat_arrays([_typed(block, arrow_type) for block in ([], *blocks)])
 
     return F.arrow_udf(compute, kind)(values)
 
@@ -86,12 +116,12 @@ def _typed(values: Any, kind: pa.DataType) -> pa.Array:
 def _map(
     df: DataFrame, recut: Callable[[Batches], Batches], function: BlockFunction, schema: str
 ) -> DataFrame:
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def compute(batches: Batches) -> Batches:
-        for block in recut(batches):
-            for columns in function(block):
+        with _returning_memory():
+            for columns in chain.from_iterable(map(function, recut(batches))):
                 yield pa.record_batch(list(map(_typed, columns, fields.types)), schema=fields)
 
     return df.mapInArrow(compute, schema)
@@ -151,7 +181,7 @@ def map_rows(
 
     Results leave in blocks that are bounded by the bytes of their column `weigh`.
     """
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def compute(batches: Batches) -> Batches:

@@ -58,11 +58,10 @@ def test_odd_and_long_texts_make_the_round_trip_with_any_lexicon(spark, vocabula
     lexicon = bpe.build_lexicon(given, vocabulary, lexicon_bytes)
     assert sum(map(len, lexicon.words.to_pylist())) <= lexicon_bytes
     assert (b" often" in lexicon.words.to_pylist()) == (lexicon_bytes > 0)
-    expected = map(tokenizer().encode_ordinary, (text or "" for text in texts))
-    assert_same_rows(
-        bpe.decode(bpe.encode(given, vocabulary, lexicon), vocabulary),
-        list(zip(ids, expected, map(encoded, texts))),
-    )
+    token_ids = map(tokenizer().encode_ordinary, (text or "" for text in texts))
+    expected = list(zip(ids, token_ids, map(encoded, texts)))
+    assert_same_rows(bpe.decode(bpe.encode(given, vocabulary, lexicon), vocabulary), expected)
+    assert_same_rows(bpe.encode(given, vocabulary, lexicon, and_decode=True), expected)
 
 
 def test_unknown_ids_decode_to_null(spark):
