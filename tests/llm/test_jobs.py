@@ -6,8 +6,8 @@ import duckdb
 import pytest
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm import jobs, statements
-from tests.support import assert_same_rows
+from tallyhouse.llm import cli, jobs, statements
+from tests.support import assert_same_rows, rows
 
 COLUMNS = {
     jobs.line_dedup: "doc_id long, n_lines long, n_dropped long, kept_sha256 string",
@@ -45,3 +45,10 @@ def test_the_sample_gives_what_the_statement_does(spark, small_sample, job):
     for name in ("documents", "pages", "benchmark"):
         connection.read_parquet(f"{small_sample}/{name}.parquet").create_view(name)
     assert_same_rows(job(spark, small_sample), connection.execute(STATEMENTS[job]).fetchall())
+
+
+def test_the_command_line_offers_every_job_and_writes_its_result(spark, small_sample, tmp_path):
+    assert set(cli.JOBS) == set(COLUMNS)
+    output = str(tmp_path / "articles")
+    cli.main(["html_main_text", small_sample, output])
+    assert_same_rows(spark.read.parquet(output), rows(jobs.html_main_text(spark, small_sample)))
