@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
 
@@ -14,22 +14,10 @@ from tallyhouse.plans import audits, buyers, deliveries, duplicates, indicators,
 from tallyhouse.plans.seasonality import holiday_run_up
 from tallyhouse.stats.exact_ranks import with_exact_p_value
 from tallyhouse.streaming.jobs import stream_geolocation_dedup
-from tests.marketplace import feed, orders_per_day
+from tests.marketplace import feed, item, order, orders_per_day
 from tests.support import assert_same_rows, column, rows
 
 
-def order(name, bought, customer="c", status="delivered", **times):
-    """An order whose further times are given in days after the purchase."""
-    start = datetime.fromisoformat(bought)
-    steps = ("approved", "handed", "delivered", "promised")
-    later = (str(start + timedelta(times[step])) if step in times else None for step in steps)
-    return name, customer, status, str(start), *later
-
-
-def item(order_id, price, product="p", seller="s", place=1, freight=0.0):
-    return order_id, place, product, seller, None, price, freight
-
-
 def test_a_late_revision_is_not_backdated(spark, exports):
     late = feed("late", "daily", ("02/01/2017", "1"), ("04/01/2017", "2"), ("02/01/2017", "9"))
     timely = feed("timely", "daily", ("01/12/2016", "1"), ("03/01/2017", ""), ("01/12/2016", "9"))
