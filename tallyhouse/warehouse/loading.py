@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import IS_ACCEPTED, MALFORMED, REASONS
@@ -45,9 +44,8 @@ class LoadRefused(RuntimeError):
 
 def _load_table(staging: Staging, name: str, version: Location) -> LoadCounts:
     """Write one table and its quarantine, counting on the way."""
-    table, seen = staging.tables[name], Observation()
-    rows = staging.checked(name).observe(
-        seen,
+    table, rows = staging.tables[name], staging.checked(name)
+    measures = (
         F.expr("count(*) AS checked"),
         F.expr(f"count_if({IS_ACCEPTED}) AS loaded"),
         F.count_if(F.array_contains(REASONS, MALFORMED)).alias("malformed"),
@@ -58,9 +56,8 @@ def _load_table(staging: Staging, name: str, version: Location) -> LoadCounts:
     )
     if table.stamped:
         rows = rows.withColumn(LOAD_TIME, F.current_timestamp())
-    write_table(rows, version / name, table.by_purchase)
+    figures = write_table(rows, version / name, measures, table.by_purchase)
 
-    figures = seen.get
     checked, loaded, malformed = map(figures.pop, ("checked", "loaded", "malformed"))
     read = staging.exports[table.export].count() + malformed if table.drops_repeats else checked
     counts = LoadCounts(name, read, read - checked, checked - loaded, loaded)

@@ -13,9 +13,10 @@ the newest published version that has it.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,17 +44,26 @@ def with_destination(checked: DataFrame) -> DataFrame:
     return checked.withColumns(columns)
 
 
-def write_table(checked: DataFrame, folder: Location, by_purchase: bool = False) -> None:
-    """Store checked rows. The schema goes beside them, so that even an empty table can be read."""
-    routed, folders = with_destination(checked), [DESTINATION]
+def write_table(
+    checked: DataFrame, folder: Location, measures: Sequence[Column], by_purchase: bool = False
+) -> dict[str, Any]:
+    """Store checked rows, and return the named aggregates `measures` from the same pass.
+
+    The schema goes beside the rows, so that even an empty table can be read.
+    """
+    routed, folders, seen = with_destination(checked), [DESTINATION], Observation()
     if by_purchase:
         folders.append(PURCHASE_MONTH)
         month = F.when(F.expr(IS_ACCEPTED), month_start(F.col(PURCHASED).cast("date")))
         # Rebalancing gives each month few files while still splitting a very large one.
         routed = routed.withColumn(PURCHASE_MONTH, month).hint("rebalance", PURCHASE_MONTH)
+    # Measures taken before a shuffle are lost if Spark finds it empty and drops it from the plan.
+    routed = routed.observe(seen, *measures)
+    if by_purchase:
         routed = routed.sortWithinPartitions(*folders, PURCHASED)
     routed.write.partitionBy(*folders).parquet(folder.path)
     (folder / _SCHEMA_FILE).write_text(routed.schema.json())
+    return seen.get
 
 
 class Warehouse:
