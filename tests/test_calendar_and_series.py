@@ -123,7 +123,11 @@ def test_a_valid_revision_wins_and_failed_feeds_are_reported(spark, exports, cap
     folder = exports(indicator_feeds=[revised, feed("typo", "daily", ("31/02/2017", "1"))])
     found = rows(indicator_observations(spark, folder))
     assert found == [("revised", date(2017, 1, 2), 7, "daily", 2.5)]
-    assert "typo (failed)" in caplog.text
+    assert "Skipped 1 failed series" in caplog.text
+    listing = caplog.text.partition("listed in ")[2].split()[0]
+    assert rows(spark.read.option("recursiveFileLookup", True).parquet(listing)) == [
+        ("typo", "failed")
+    ]
 
 
 def test_a_missing_series_leaves_its_features_null_and_is_reported(spark, exports, caplog):

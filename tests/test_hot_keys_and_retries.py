@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import all_jobs
+from tallyhouse.operators import combining
 from tallyhouse.operators.cleaning import first_review_records
 from tallyhouse.operators.combining import join_summary
 from tallyhouse.sources.exports import Exports
@@ -22,15 +24,17 @@ from tests.marketplace import write_exports, write_table
 from tests.support import assert_matches_sql, configured
 
 ROWS, FILES = 24_000, 4
+CATEGORIES = ("lamps", "rugs", "mugs")
 
-# Spark treats these small tables as it would large ones: nothing fits a broadcast, and the
-# partition of a hot key is over the limit.
+# Spark treats these small tables as it would large ones: nothing fits a broadcast or a single
+# task, and the partition of a hot key is over the limit.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
@@ -55,13 +59,14 @@ def lopsided(tmp_path_factory) -> str:
         "raw_payments": lambda n: (key("o"), n, "card", 1, amount()),
         "raw_reviews": lambda n: (n, key("r"), key("o"), dice.randint(1, 5)),
         "raw_customers": lambda n: (f"c{n}", key("b"), 1000, "vale", dice.choice(("SP", "RJ"))),
-        "raw_products": lambda n: (f"p{n}", dice.choice(("lamps", "rugs", "mugs"))),
+        "raw_products": lambda n: (f"p{n}", dice.choice(CATEGORIES)),
     }
     for export, make in makers.items():
         for part in range(FILES):
             records = [make(number) for number in range(part, ROWS, FILES)]
             write_table(folder / f"{export}.parquet" / f"{part}.parquet", export, records)
-    return write_exports(folder, state_figures=[("SP", "Upland", "Coast")])
+    names = [(name, name) for name in CATEGORIES]
+    return write_exports(folder, state_figures=[("SP", "Upland", "Coast")], category_names=names)
 
 
 def executed_plan(df, capsys) -> str:
@@ -72,7 +77,6 @@ def executed_plan(df, capsys) -> str:
 @pytest.mark.parametrize(
     "name",
     [
-        "constraint_violations",
         "monthly_sales_trend",
         "order_analysis_view",
         "payment_method_mix",
@@ -87,6 +91,16 @@ def test_joins_share_out_a_hot_key_and_lose_none_of_its_rows(spark, lopsided, na
     assert "skew=true" in executed_plan(result, capsys)
 
 
+def test_foreign_key_checks_share_out_each_hot_key(spark, lopsided, capsys, monkeypatch):
+    # The states still count as a small lookup, but customers and products do not.
+    monkeypatch.setattr(combining, "MAX_BROADCAST_BYTES", 20_000)
+    with configured(spark, AS_IF_LARGE):
+        result = all_jobs()["constraint_violations"](spark, lopsided)
+        assert_matches_sql(result, lopsided, sql_statements()["constraint_violations"])
+    split = re.findall(r"skew=true\) \[coalesce\((\w+)#", executed_plan(result, capsys))
+    assert {"customer_id", "product_id"} <= set(split)
+
+
 def test_a_hot_key_is_shared_out_when_rows_meet_their_own_totals(spark, lopsided, capsys):
     items = Exports(spark, lopsided).items
     with configured(spark, AS_IF_LARGE):
@@ -110,7 +124,10 @@ def dying_payments(spark):
         return number
 
     position = F.udf(survive, "int")("id").alias("payment_sequential")
-    return spark.range(100, numPartitions=2).select(F.lit("o").alias("order_id"), position)
+    keys = spark.range(100, numPartitions=2).select(F.lit("o").alias("order_id"), position)
+    return keys.selectExpr(
+        "*", "'card' AS payment_type", "1 AS payment_installments", "1D AS payment_value"
+    )
 
 
 def test_retried_tasks_neither_double_rows_nor_their_counts(spark, dying_payments, tmp_path):
@@ -120,7 +137,8 @@ def test_retried_tasks_neither_double_rows_nor_their_counts(spark, dying_payment
     table = str(tmp_path / "appended")
     assert append_table(dying_payments, table) == spark.read.parquet(table).count() == 100
 
-    staging, root = Staging({"raw_payments": dying_payments}), Location(spark, str(tmp_path))
+    staging = Staging(Exports(spark, {"raw_payments": dying_payments}))
+    root = Location(spark, str(tmp_path))
     warehouse, counts = load_tables(staging, ["dim_payments"], root / "warehouse")
     assert counts == [("dim_payments", 100, 0, 0, 100)]
     assert warehouse.table("dim_payments").count() == 100
