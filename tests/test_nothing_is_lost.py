@@ -117,9 +117,10 @@ def test_a_failed_verification_publishes_nothing(spark, exports, tmp_path, monke
     write_table = loading.write_table
 
     def lose_payments(checked, folder, *options):
-        write_table(checked, folder, *options)
+        measured = write_table(checked, folder, *options)
         if folder.name == "dim_payments":
             next(Path(folder.path).rglob("*.parquet")).unlink()
+        return measured
 
     monkeypatch.setattr(loading, "write_table", lose_payments)
     with pytest.raises(RuntimeError, match="dim_payments"):
