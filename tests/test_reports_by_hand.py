@@ -43,7 +43,11 @@ def shop(tmp_path_factory) -> str:
             item("a", 25.0, "q", place=2, freight=3.0),
             item("b", 5.0),
         ],
-        raw_payments=[("a", 1, "card", 1, 20.0), ("a", 2, "CARD", 4, 10.0), ("b", 1, None, 1, 10.0)],
+        raw_payments=[
+            ("a", 1, "card", 1, 20.0),
+            ("a", 2, "CARD", 4, 10.0),
+            ("b", 1, None, 1, 10.0),
+        ],
         raw_reviews=[(1, "r", "a", 5), (2, "r", "a", 1), (3, "t", "b", 2), (4, "u", "b", 9)],
     )
 
@@ -66,7 +70,11 @@ def test_a_route_averages_orders_and_not_items(spark, shop):
 
 
 def test_a_stage_that_ends_before_it_begins_has_no_duration(spark, shop):
-    stages = [("approval", 2, 36.0, 45.6), ("handling", 1, 24.0, 24.0), ("transit", 2, 108.0, 156.0)]
+    stages = [
+        ("approval", 2, 36.0, 45.6),
+        ("handling", 1, 24.0, 24.0),
+        ("transit", 2, 108.0, 156.0),
+    ]
     found = deliveries.delivery_stage_durations(spark, shop)
     assert_same_rows(found, [(JANUARY, *stage) for stage in stages])
 
