@@ -4,8 +4,9 @@ Equal fingerprints are collapsed first, so a group of copies of any size is one
 are then sharded so that any two within the radius meet in some shard: the 64 bits are cut into
 blocks, and such a pair agrees on all but `radius` of them (Manku, Jain and Das Sarma, "Detecting
 near-duplicates for web crawling", WWW 2007). Each shard becomes a BK-tree, which its own points
-search. A crowded shard becomes several trees, which are broadcast to its other points. The links
-found are joined into connected components.
+search. A crowded shard becomes several trees, which are broadcast to its other points. One that
+would need many, as among the variants of a template, is first sharded again in the same way, on the
+bits in which its points differ. The links found are joined into connected components.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -37,6 +38,7 @@ from tallyhouse.operators.combining import (
     join_summary,
     store_sized,
     stored_lookup,
+    union_all,
 )
 from tallyhouse.operators.components import connected_components
 from tallyhouse.session import spread
@@ -45,6 +47,9 @@ from tallyhouse.sources.workspace import materialize, store
 SEED = 42
 TREE_SIZE = 512
 
+# Up to about this many trees, searching them all is cheaper than sharding their points again.
+MAX_TREES = 64
+
 # A search of this many pairs of query and node is the most that a task holds at once.
 _PAIRS_PER_SEARCH = 2**19
 
@@ -79,18 +84,53 @@ def _grow(members: pa.RecordBatch) -> Iterator[list]:
     yield [*names, pack_lists(values, sizes), pack_lists(grow_trees(values, sizes), sizes)]
 
 
-def _shard_trees(points: DataFrame, masks: list[int], tree_size: int) -> DataFrame:
+def _sharded(points: DataFrame) -> DataFrame:
+    """A point's place within its `shard` under each of its `masks`."""
+    masked = points.selectExpr("shard", "fingerprint", "explode(masks) AS mask")
+    return masked.selectExpr("xxhash64(shard, mask, fingerprint & mask) AS shard", "fingerprint")
+
+
+def _dealt_bits(name: str, blocks: int) -> Column:
+    """Masks that take the set bits of a column in turn."""
+    bits = f"filter(sequence(0, {BITS - 1}), bit -> getbit({name}, bit) = 1)"
+    own = f"filter({bits}, (bit, place) -> place % {blocks} = block)"
+    mask = f"aggregate({own}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
+    return F.expr(f"transform(sequence(0, {blocks - 1}), block -> {mask})")
+
+
+def shard_points(points: DataFrame, count: int, radius: int, tree_size: int) -> DataFrame:
+    """Each `fingerprint` in several shards, so that any two within `radius` bits share a `shard`.
+
+    `trees` is the number of trees that the shard needs. One that needs more than `MAX_TREES` is
+    split for as long as its points differ in enough bits to outweigh the further copies.
+    """
+    blocks = radius + 1
+    size = F.count("*").alias("size")
+    free = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS free")
+    worth_splitting = F.expr(
+        f"size > {MAX_TREES * tree_size} AND bit_count(free) >= {blocks * blocks.bit_length()}"
+    )
+    finer = F.when(worth_splitting, _dealt_bits("free", blocks)).alias("masks")
+    masks = F.array(*map(F.lit, shard_masks(radius, count, tree_size // 2)))
+    unsettled, settled = points.withColumns({"shard": F.lit(0), "masks": masks}), []
+    while True:
+        members = _sharded(unsettled)
+        crowded = members.groupBy("shard").agg(size, free).where(F.col("size") > tree_size)
+        crowded = store(crowded.select("shard", "size", finer), split=F.count("masks"))
+        sized = join_salted(members, crowded.table, "shard", "size", F.col("fingerprint"), "left")
+        crowded.release()
+        settled.append(sized.where("masks IS NULL"))
+        if not crowded.measures["split"]:
+            break
+        unsettled = materialize(sized.where("masks IS NOT NULL"))
+    trees = F.coalesce(F.ceil(F.col("size") / tree_size), F.lit(1))
+    return union_all(settled).select("shard", "fingerprint", trees.alias("trees"))
+
+
+def _shard_trees(members: DataFrame) -> DataFrame:
     """One row per tree: its `shard`, its number `tree` among the shard's `trees`, and its nodes."""
-    value = F.col("fingerprint")
-    masked = points.select(value, F.explode(F.array(*map(F.lit, masks))).alias("mask"))
-    shard = F.xxhash64("mask", value.bitwiseAND(F.col("mask")))
-    members = masked.select(value, shard.alias("shard"))
-    crowded = members.groupBy("shard").count().where(F.col("count") > tree_size)
-    counted = join_salted(members, crowded, "shard", size="count", vary=value, how="left")
-    trees = F.coalesce(F.ceil(F.col("count") / tree_size), F.lit(1))
-    tree = F.pmod(F.xxhash64(value), trees)
     return map_groups(
-        counted.select("shard", tree.alias("tree"), trees.alias("trees"), value),
+        members.withColumn("tree", F.pmod(F.xxhash64("fingerprint"), "trees")),
         ["shard", "tree"],
         _grow,
         "shard long, tree long, trees long, nodes array<long>, parents array<int>",
@@ -122,8 +162,8 @@ def link_fingerprints(
     """
     if not 0 <= radius < BITS // 4:
         raise ValueError(f"The distance must be from 0 to {BITS // 4 - 1} bits")
-    masks = shard_masks(radius, count, tree_size // 2)
-    trees = store(_shard_trees(points, masks, tree_size), divided=F.count_if(F.col("tree") > 0))
+    members = shard_points(points, count, radius, tree_size)
+    trees = store(_shard_trees(members), divided=F.count_if(F.col("tree") > 0))
     searches = trees.table.where("size(nodes) > 1")
     searches = searches.selectExpr("nodes", "parents", "nodes AS queries")
     if trees.measures["divided"]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -58,6 +59,24 @@ def test_crowded_shards_are_divided_without_losing_a_link(spark, either_plan):
     assert len(names) == len(dict(names)) == len(set(smallest.values()))
 
 
+def test_variants_of_one_template_are_sharded_again_and_all_near_pairs_still_meet(
+    spark, either_plan
+):
+    # Only the bits of two of the five blocks vary, so three shards start with every point.
+    dice, free = random.Random(0), [bit for bit in range(64) if bit % 5 in (0, 3)]
+    variants = [sum(1 << bit for bit in dice.sample(free, 7)) for _ in range(1500)]
+    unsigned = np.unique(np.array(variants, np.uint64))
+    values = unsigned.view(np.int64).tolist()
+    points = table(spark, zip(values), "fingerprint long")
+    shards = defaultdict(set)
+    for shard, value, trees in rows(simhash.shard_points(points, len(values), 4, tree_size=4)):
+        assert trees <= simhash.MAX_TREES
+        shards[value].add(shard)
+    near = np.argwhere(np.bitwise_count(unsigned[:, None] ^ unsigned) <= 4)
+    assert len(near) > 2 * len(values)
+    assert all(shards[values[one]] & shards[values[other]] for one, other in near)
+
+
 def test_copies_near_copies_and_odd_texts_are_grouped(spark, without_broadcasts):
     base = prose(0, 300)
     texts = [*ODD_TEXTS, *[base.upper()] * 30, *(f"{base} {prose(n, n)}" for n in range(40))]
