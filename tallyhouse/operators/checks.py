@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.combining import side_by_side
+from tallyhouse.operators.combining import union_all
 from tallyhouse.operators.constraints import ForeignKey
-from tallyhouse.operators.keysets import orphan_keys
 from tallyhouse.period import Period
 from tallyhouse.session import concurrently, is_unreadable_input
 from tallyhouse.sources.tables import literal_table
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 PASS, FAIL, REVIEW = "PASS", "FAIL", "REVIEW"
 
+_DUPLICATES = "duplicates"
 _REPORT_SCHEMA = "check_name string, subject string, observed bigint, status string"
 
 
@@ -42,6 +43,17 @@ class QualityCheck:
     def subject(self) -> str:
         return f"{self.table}.{self.column}" if self.column else self.table
 
+    @property
+    def is_link(self) -> bool:
+        return isinstance(self.measure, ForeignKey)
+
+    @property
+    def key(self) -> tuple[str, str] | None:
+        """The table and column of the key that a check of orphans or duplicates is about."""
+        if self.is_link:
+            return self.measure.parent, self.measure.parent_key
+        return (self.table, self.column) if self.name == _DUPLICATES else None
+
     def status(self, observed: int | None) -> str:
         if observed is None:
             return FAIL
@@ -68,7 +80,7 @@ def check_not_null(table: str, column: str) -> QualityCheck:
 
 
 def check_unique_key(table: str, column: str) -> QualityCheck:
-    return QualityCheck("duplicates", table, column, f"count(*) - count(DISTINCT {column})")
+    return QualityCheck(_DUPLICATES, table, column, f"count(*) - count(DISTINCT {column})")
 
 
 def check_value_range(table: str, column: str, low: int, high: int) -> QualityCheck:
@@ -89,25 +101,42 @@ def check_date_range(table: str, column: str, period: Period) -> QualityCheck:
 
 
 def _in_shared_queries(checks: Sequence[QualityCheck]) -> list[list[QualityCheck]]:
-    """The aggregates over one table share its scan, and the links to one parent its shuffle."""
-    queries: dict[tuple[str, str], list[QualityCheck]] = {}
+    """All checks of a key that others refer to share its shuffle, and the rest a table's scan."""
+    referred_to = {check.key for check in checks if check.is_link}
+    queries: dict[tuple[str, str] | str, list[QualityCheck]] = {}
     for check in checks:
-        is_link = isinstance(check.measure, ForeignKey)
-        shared = ("parent", check.measure.parent) if is_link else ("table", check.table)
-        queries.setdefault(shared, []).append(check)
+        queries.setdefault(check.key if check.key in referred_to else check.table, []).append(check)
     return list(queries.values())
 
 
+def _key_counts(table: Callable[[str], DataFrame], checks: Sequence[QualityCheck]) -> DataFrame:
+    """Orphans and duplicates of one key, from a tally of each value's rows in every table.
+
+    Nothing is joined, and a hot value leaves each task as one row.
+    """
+    parent = checks[0].key
+    own = [(check.table, check.column) for check in checks]
+    sides = {side: number for number, side in enumerate(dict.fromkeys([parent, *own]))}
+    values = union_all(
+        table(name).select(F.col(column).alias("value"), F.lit(number).alias("side"))
+        for (name, column), number in sides.items()
+    )
+    tallies = values.groupBy("value").agg(
+        *(F.expr(f"count_if(side = {number}) AS rows_{number}") for number in sides.values())
+    )
+    known = f"value IS NOT NULL AND rows_{sides[parent]} > 0"
+    faults = (
+        f"IF({known}, 0, rows_{side})" if check.is_link else f"rows_{side} - int({known})"
+        for check, side in zip(checks, map(sides.get, own))
+    )
+    return tallies.selectExpr(*(f"coalesce(sum({rows}), 0)" for rows in faults))
+
+
 def _counts(table: Callable[[str], DataFrame], checks: Sequence[QualityCheck]) -> DataFrame:
     """One row with the count of each of the checks of one shared query."""
-    if not isinstance(checks[0].measure, ForeignKey):
-        return table(checks[0].table).selectExpr(*(check.measure for check in checks))
-    totals = []
-    for number, check in enumerate(checks):
-        link = check.measure
-        orphans = orphan_keys(table(check.table), link.column, table(link.parent), link.parent_key)
-        totals.append(orphans.selectExpr(f"coalesce(sum(row_count), 0) AS orphans_{number}"))
-    return side_by_side(*totals)
+    if any(check.is_link for check in checks):
+        return _key_counts(table, checks)
+    return table(checks[0].table).selectExpr(*(check.measure for check in checks))
 
 
 def run_checks(

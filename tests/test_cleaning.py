@@ -113,3 +113,15 @@ def test_every_kind_of_check_can_pass_and_fail(spark):
             ("range", "bad.seen", 1, "REVIEW"),
         ],
     )
+
+
+def test_a_repeated_or_null_parent_neither_doubles_nor_adopts_children(spark):
+    ids = {"parent": [1, 1, 1, 2, None], "child": [1, 1, 3, 3, None], "childless": []}
+    tables = {name: spark.createDataFrame(list(zip(ids[name])), "id int") for name in ids}
+    link = ForeignKey("id", "parent", "id")
+    suite = [
+        checks.check_unique_key("parent", "id"),
+        checks.check_orphans("child", link),
+        checks.check_orphans("childless", link),
+    ]
+    assert column(checks.run_checks(spark, tables.get, suite), "observed") == [3, 3, 0]
