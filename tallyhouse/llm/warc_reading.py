@@ -25,7 +25,7 @@ from tallyhouse.llm.warc_format import (
     parse_response,
     verify_digest,
 )
-from tallyhouse.operators.combining import join_salted
+from tallyhouse.operators.combining import join_salted, union_all
 
 RECORD_SCHEMA = """archive string, record_id string, record_type string, page_id long, url string,
     date string, refers_to string, segments int, http_status int, content_type string,
@@ -36,16 +36,37 @@ _SEGMENT_SCHEMA = """origin string, number long, archive string, fields map<stri
 
 _BETWEEN_RECORDS = BLANK_LINE + RECORD_START
 
+# An uncompressed archive of up to this many bytes is read as one value.
+WHOLE_FILE_BYTES = 16 * 1024**2
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The archives' bytes. Each file's rows come together and in order, since none is split."""
+
+def _pieces(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
+    """The archives' bytes, about a record at a time. Each file's rows come together and in order.
+
+    Spark never splits a compressed file. It may split a plain one inside a payload that quotes a
+    record, so the pieces of a large one are brought together again.
+    """
 
     def read(pattern: str, **options: object) -> DataFrame:
         files = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
-        return files.selectExpr("_metadata.file_path AS archive", "binary(value) AS piece")
-
-    compressed = read("*.warc.gz", lineSep=_BETWEEN_RECORDS.decode())
-    return compressed.union(read("*.warc", wholetext=True))
+        return files.selectExpr(
+            "_metadata.file_path AS archive",
+            "binary(value) AS piece",
+            "_metadata.file_block_start AS split",
+            f"_metadata.file_size > {whole_file_bytes} AS is_large",
+        )
+
+    by_record = {"lineSep": _BETWEEN_RECORDS.decode()}
+    small = read("*.warc", wholetext=True).where("NOT is_large")
+    large = (
+        read("*.warc", **by_record)
+        .where("is_large")
+        .withColumn("place", F.monotonically_increasing_id())
+        .repartition("archive")
+        .sortWithinPartitions("archive", "split", "place")
+        .drop("place")
+    )
+    return union_all([read("*.warc.gz", **by_record), small, large]).select("archive", "piece")
 
 
 def _physical_records(pieces: Iterator[dict]) -> Iterator[tuple[str, Fields, bytes | Damaged]]:
@@ -132,16 +153,18 @@ def _reassembled(segments: Iterator[dict]) -> Iterator[dict]:
         yield from repeat(record, max(copies, 1))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """The records of all `.warc.gz` and `.warc` files under `path`, as in `RECORD_SCHEMA`.
 
     `payload` is an HTTP response's body without chunked framing, or the block of any other record.
     It is null for a revisit, whose `refers_to` has the id of the record that holds it. A record
     that is cut off, lacks a segment or fails its length or digest has an `error` instead of a
-    payload. A repeated record is returned each time. A file that gzip cannot read fails the job,
-    and uncompressed files are read whole, so keep those small.
+    payload. A repeated record is returned each time. A file that gzip cannot read fails the job.
+    Uncompressed files of more than `whole_file_bytes` cost a shuffle, but no more memory.
     """
-    pieces = _pieces(spark, path)
+    pieces = _pieces(spark, path, whole_file_bytes)
     segments = map_rows(pieces, _segments, _SEGMENT_SCHEMA, weigh="block")
     in_order = segments.repartition("origin").sortWithinPartitions("origin", "number", "archive")
     return map_rows(pieces, _whole_records, RECORD_SCHEMA, weigh="payload").union(

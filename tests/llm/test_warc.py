@@ -15,7 +15,7 @@ from tallyhouse.llm.warc_reading import read_warc, resolve_revisits
 from tallyhouse.llm.warc_writing import Layout, write_warc
 from tallyhouse.sources.workspace import materialize
 from tests.llm.corpus import prose, sha256, table, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 PAGES = "page_id long, url string, html string"
 CHUNKED = b"HTTP/1.1 404 No\r\ntransfer-encoding: Chunked\r\n\r\n2;x=y\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
@@ -104,3 +104,15 @@ def test_segments_are_joined_across_files_and_every_fault_is_reported(spark, tmp
             ("cut", None, None, "truncated record"),
         ],
     )
+
+
+@pytest.mark.parametrize("split_bytes", [97, 500])
+def test_a_large_plain_archive_may_be_split_inside_quoted_records(spark, tmp_path, split_bytes):
+    quoted = b"\r\n\r\n" + format_record({"WARC-Type": "response"}, b"quoted")
+    blocks = [(str(n), quoted * (n % 3) + b"x" * n) for n in range(9)]
+    archive = b"".join(format_record({"WARC-Record-ID": name}, block) for name, block in blocks)
+    for name in ("a.warc", "b.warc"):
+        (tmp_path / name).write_bytes(archive)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        records = read_warc(spark, str(tmp_path), whole_file_bytes=100)
+        assert_same_rows(records["record_id", "payload"], blocks * 2)
