@@ -25,7 +25,7 @@ from tallyhouse.llm.vector_index import build_index
 from tallyhouse.llm.warc_reading import read_warc, resolve_revisits
 from tallyhouse.llm.warc_writing import write_warc
 from tallyhouse.operators.combining import estimated_bytes
-from tallyhouse.sources.workspace import materialize, output_folder
+from tallyhouse.sources.workspace import output_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -66,10 +66,10 @@ def warc_round_trip(spark: SparkSession, folder: str, output_dir: str | None = N
     """Archive the pages as WARC files, and report what reading them back gives for each page."""
     archives = output_folder(spark, output_dir, "warc").path
     write_warc(read_table(spark, folder, "pages"), archives)
-    figures = {"payload_bytes": F.length("payload").cast("long"), "digest": F.sha2("payload", 256)}
-    records = read_warc(spark, archives).withColumns(figures)
-    records = records.select("page_id", "record_id", "record_type", "refers_to", "error", *figures)
-    return resolve_revisits(materialize(records), "page_id", *figures).selectExpr(
+    figures = F.length("payload").cast("long").alias("payload_bytes"), _sha256("payload", "digest")
+    columns = ["page_id", "record_id", "record_type", "refers_to", "error", *figures]
+    records = read_warc(spark, archives, columns)
+    return resolve_revisits(records, "page_id", "payload_bytes", "digest").selectExpr(
         "page_id",
         "coalesce(payload_bytes, original.payload_bytes) AS payload_bytes",
         "coalesce(digest, original.digest) AS payload_digest",

@@ -1,17 +1,17 @@
 """Reading WARC archives into one row per logical record.
 
-Archives are streamed, one file to a task. A record that is whole is decoded where it is read. The
-segments of a longer one may lie in different files, so they alone are shuffled: grouped by the id
-of their origin, ordered by their numbers and checked against the declared total length.
+Archives are streamed once, one file to a task. A record that is whole is decoded where it is read.
+The segments of a longer one may lie in different files, so they alone are shuffled: grouped by the
+id of their origin, ordered by their numbers and checked against the declared total length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, repeat
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import map_rows
@@ -26,13 +26,15 @@ from tallyhouse.llm.warc_format import (
     verify_digest,
 )
 from tallyhouse.operators.combining import join_salted, union_all
+from tallyhouse.sources.workspace import materialize, store
 
 RECORD_SCHEMA = """archive string, record_id string, record_type string, page_id long, url string,
     date string, refers_to string, segments int, http_status int, content_type string,
     payload binary, error string"""
 
-_SEGMENT_SCHEMA = """origin string, number long, archive string, fields map<string, string>,
-    block binary, error string"""
+# A segment is passed on with these further columns, and with its undecoded block as `payload`.
+_SEGMENT_SCHEMA = "origin string, number long, fields map<string, string>"
+_SEGMENT_COLUMNS = ("origin", "number", "fields")
 
 _BETWEEN_RECORDS = BLANK_LINE + RECORD_START
 
@@ -112,21 +114,17 @@ def _decoded(archive: str, fields: Fields, block: bytes | Damaged, segments: int
     return row
 
 
-def _whole_records(pieces: Iterator[dict]) -> Iterator[dict]:
+def _records_and_segments(pieces: Iterator[dict]) -> Iterator[dict]:
     for archive, fields, block in _physical_records(pieces):
-        if _origin(fields) is None:
+        if (origin := _origin(fields)) is None:
             yield _decoded(archive, fields, block)
-
-
-def _segments(pieces: Iterator[dict]) -> Iterator[dict]:
-    for archive, fields, block in _physical_records(pieces):
-        if (origin := _origin(fields)) is not None:
+        else:
             yield {
                 "origin": origin,
                 "number": number(fields.get("warc-segment-number")),
                 "archive": archive,
                 "fields": fields,
-                **({"error": str(block)} if isinstance(block, Damaged) else {"block": block}),
+                **({"error": str(block)} if isinstance(block, Damaged) else {"payload": block}),
             }
 
 
@@ -140,11 +138,11 @@ def _reassembled(segments: Iterator[dict]) -> Iterator[dict]:
             if segment["error"]:
                 error = error or segment["error"]
             elif segment["number"] == len(blocks) + 1:
-                blocks.append(segment["block"])
+                blocks.append(segment["payload"])
                 total = number(dict(segment["fields"]).get("warc-segment-total-length"))
             elif not blocks or segment["number"] != len(blocks):
                 error = error or "missing segment"
-            elif segment["block"] != blocks[-1]:
+            elif segment["payload"] != blocks[-1]:
                 error = error or "conflicting segments"
         if total != sum(map(len, blocks)):
             error = error or ("missing segment" if total is None else "total length differs")
@@ -154,7 +152,10 @@ def _reassembled(segments: Iterator[dict]) -> Iterator[dict]:
 
 
 def read_warc(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[Column | str] = (),
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of all `.warc.gz` and `.warc` files under `path`, as in `RECORD_SCHEMA`.
 
@@ -163,19 +164,31 @@ def read_warc(
     that is cut off, lacks a segment or fails its length or digest has an `error` instead of a
     payload. A repeated record is returned each time. A file that gzip cannot read fails the job.
     Uncompressed files of more than `whole_file_bytes` cost a shuffle, but no more memory.
+
+    The archives are read at once and the result is stored. If `columns` are given, only they are
+    kept of each record, so a job that needs just digests stores no payload of a whole record.
     """
-    pieces = _pieces(spark, path, whole_file_bytes)
-    segments = map_rows(pieces, _segments, _SEGMENT_SCHEMA, weigh="block")
-    in_order = segments.repartition("origin").sortWithinPartitions("origin", "number", "archive")
-    return map_rows(pieces, _whole_records, RECORD_SCHEMA, weigh="payload").union(
-        map_rows(in_order, _reassembled, RECORD_SCHEMA, weigh="payload")
+    pieces, schema = _pieces(spark, path, whole_file_bytes), f"{RECORD_SCHEMA}, {_SEGMENT_SCHEMA}"
+    found = map_rows(pieces, _records_and_segments, schema, weigh="payload")
+    kept, is_segment = columns or found.drop(*_SEGMENT_COLUMNS).columns, F.col("origin").isNotNull()
+    record = F.when(~is_segment, F.struct(*kept))
+    segment = F.when(is_segment, F.struct(*_SEGMENT_COLUMNS, "archive", "payload", "error"))
+    read = store(
+        found.select(record.alias("record"), segment.alias("segment")), segments=F.count("segment")
     )
+    records = read.table.where("record IS NOT NULL").select("record.*")
+    if not read.measures["segments"]:
+        return records
+    segments = read.table.where("segment IS NOT NULL").select("segment.*")
+    in_order = segments.repartition("origin").sortWithinPartitions("origin", "number", "archive")
+    joined = map_rows(in_order, _reassembled, RECORD_SCHEMA, weigh="payload")
+    return records.union(materialize(joined.select(*kept)))
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add `original`: the `columns` of the record that a revisit refers to, or else null.
 
-    `records` is read several times, so store it first, and without payloads that are not needed.
+    `records` is read several times, so it should be stored, as the result of `read_warc` is.
     """
     wanted = records.groupBy("refers_to").agg(F.count("*").alias("revisits")).dropna()
     originals = (

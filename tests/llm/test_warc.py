@@ -8,12 +8,12 @@ import zlib
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import warc_format
 from tallyhouse.llm.warc_format import Damaged, decode_chunked, encode_chunked, format_record
 from tallyhouse.llm.warc_reading import read_warc, resolve_revisits
 from tallyhouse.llm.warc_writing import Layout, write_warc
-from tallyhouse.sources.workspace import materialize
 from tests.llm.corpus import prose, sha256, table, with_clashing_columns
 from tests.support import assert_same_rows, configured
 
@@ -47,7 +47,7 @@ def test_pages_come_back_whole_and_copies_revisit_the_first(spark, either_plan,
     pages = with_clashing_columns(table(spark, revisits + stored, PAGES))
     write_warc(pages, str(tmp_path / "out"), Layout(segment_bytes=150, chunk_bytes=70))
 
-    records = materialize(read_warc(spark, str(tmp_path / "out")))
+    records = read_warc(spark, str(tmp_path / "out"))
     assert_same_rows(
         resolve_revisits(records, "page_id", "payload").selectExpr(
             "page_id", "record_type", "original.page_id", "string(nvl(payload, original.payload))"
@@ -106,6 +106,15 @@ def test_segments_are_joined_across_files_and_every_fault_is_reported(spark, tmp
     )
 
 
+def test_chosen_columns_are_stored_so_that_archives_are_read_only_once(spark, tmp_path):
+    note = format_record({"WARC-Type": "resource", "WARC-Record-ID": "note"}, b"text")
+    (tmp_path / "a.warc").write_bytes(b"".join([note, *segments("long")]))
+    records = read_warc(spark, str(tmp_path), ["record_id", F.sha2("payload", 256).alias("origin")])
+    (tmp_path / "a.warc").write_bytes(b"")
+    assert records.columns == ["record_id", "origin"]
+    assert_same_rows(records, [("note", sha256("text")), ("long", sha256("abc"))])
+
+
 @pytest.mark.parametrize("split_bytes", [97, 500])
 def test_a_large_plain_archive_may_be_split_inside_quoted_records(spark, tmp_path, split_bytes):
     quoted = b"\r\n\r\n" + format_record({"WARC-Type": "response"}, b"quoted")
