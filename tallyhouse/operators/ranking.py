@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.operators.combining import join_summary
 
+# Values are ranked in bands that are about this share of their magnitude wide.
+BAND_WIDTH = 1 / 1024
+
 
 def top_rows(
     df: DataFrame, order_by: Sequence[ColumnOrName], k: int, by: Sequence[str] = ()
@@ -50,22 +53,28 @@ def sample_rows(df: DataFrame, key: str, n: int = 10, seed: int = 0) -> DataFram
     return df.orderBy(F.xxhash64(F.lit(seed).cast("long"), key), key).limit(n)
 
 
-def with_count_below(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:
+def with_count_below(
+    counts: DataFrame, by: Sequence[str], value: str, count: str, **totals: Column
+) -> DataFrame:
     """For one row per group and `value`, add `below`: the total `count` of its smaller values.
 
-    Values are ordered only within bands that are a sixteenth of their magnitude wide, and the
-    bands' totals are carried forward, so a group with very many values is spread over many tasks.
+    Values are ordered only within narrow bands, and the bands' totals are carried forward, so a
+    group with very many values is spread over many tasks. Each of `totals` is added as its sum over
+    the whole group.
     """
-    banded = counts.withColumn("_band", F.signum(value) * F.floor(16 * F.log1p(F.abs(value))))
-    bands = banded.groupBy(*by, "_band").agg(F.sum(count).alias(count))
+    band = F.signum(value) * F.floor(F.log1p(F.abs(value)) / BAND_WIDTH)
+    banded = counts.withColumn("_band", band)
+    sums = (F.sum(measure).alias(name) for name, measure in {count: count, **totals}.items())
+    bands = banded.groupBy(*by, "_band").agg(*sums)
 
     def before(order: str, *within: str) -> Column:
         return F.sum(count).over(Window.partitionBy(*within).orderBy(order)) - F.col(count)
 
-    carried = bands.select(*by, "_band", before("_band", *by).alias("_carried"))
+    of_group = (F.sum(name).over(Window.partitionBy(*by)).alias(name) for name in totals)
+    carried = bands.select(*by, "_band", before("_band", *by).alias("_carried"), *of_group)
     joined = join_summary(banded, carried, [*by, "_band"])
     below = F.col("_carried") + before(value, *by, "_band")
-    return joined.select(*counts.columns, below.alias("below"))
+    return joined.select(*counts.columns, below.alias("below"), *totals)
 
 
 def quantile_scores(df: DataFrame, merits: Mapping[str, Column], levels: int) -> dict[str, Column]:

@@ -9,10 +9,11 @@ from tallyhouse.functions.numbers import flag
 from tallyhouse.operators.calendar import DECEMBER
 from tallyhouse.operators.combining import side_by_side
 from tallyhouse.operators.demand import DAILY_ORDERS, day_month_segments
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.operators.quantiles import SORT_LIMIT
+from tallyhouse.sources.workspace import store
 from tallyhouse.stats import assumption, means
-from tallyhouse.stats.normality import shapiro_wilk
-from tallyhouse.stats.ranks import levene, mann_whitney
+from tallyhouse.stats.normality import shapiro_wilk_from_frequencies
+from tallyhouse.stats.ranks import frequency_table, levene_from_frequencies, mann_whitney
 
 # How many times the day's usual orders its orders in one month must exceed for that month to
 # drive the peak strongly or moderately, and for it to deserve a feature of its own.
@@ -26,20 +27,26 @@ _CONTRASTS = {
 }
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Store a table for several readers. A few rows become one partition, and need no shuffle."""
+    stored = store(df)
+    return stored.table.coalesce(1) if stored.rows <= SORT_LIMIT else stored.table
+
+
 def checked_comparison(df: DataFrame, value: str, sample: str) -> DataFrame:
     """One row: the t test of `sample` 1 against 0, and whether its assumptions hold.
 
-    If normality or equal variance is in doubt, the Mann-Whitney test is reported beside it. The
-    two columns are materialized, since every test reads them.
+    If normality or equal variance is in doubt, the Mann-Whitney test is reported beside it.
     """
-    samples = materialize(df.select(value, sample))
+    samples = _shared(df.select(value, sample))
+    frequencies = _shared(frequency_table(samples.dropna(subset=sample), value, [sample]))
     t_test = means.ttest_two_sample(samples, value, sample)
     tests = side_by_side(
         t_test,
-        shapiro_wilk(samples, value, by=[sample]).selectExpr(
+        shapiro_wilk_from_frequencies(frequencies, by=[sample]).selectExpr(
             *(f"max(p_value) FILTER (WHERE {sample} = {s}) AS shapiro_p{s}" for s in (1, 0))
         ),
-        levene(samples, value, sample).select("levene_p"),
+        levene_from_frequencies(frequencies, sample).select("levene_p"),
         mann_whitney(samples, value, sample).selectExpr("u_stat", "p_value AS mann_whitney_p"),
     )
     normal = F.coalesce(assumption(F.least("shapiro_p1", "shapiro_p0")), F.lit("MET"))

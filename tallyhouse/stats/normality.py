@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.distributions import (
@@ -14,7 +14,7 @@ from tallyhouse.functions.distributions import (
 )
 from tallyhouse.session import spread
 from tallyhouse.stats import denoised
-from tallyhouse.stats.ranks import frequency_table, group_mean
+from tallyhouse.stats.ranks import frequency_table
 
 LARGEST_SAMPLE_WITH_P_VALUE = 5000
 RANKS_PER_BLOCK = 100_000
@@ -30,17 +30,14 @@ _LARGE_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
 _LARGE_LOG_STD = (-0.4803, -0.082676, 0.0030302)
 
 
-def _ranked_scores(df: DataFrame, value: str, by: Sequence[str], block: int) -> DataFrame:
+def _ranked_scores(table: DataFrame, by: Sequence[str], block: int) -> DataFrame:
     """One row per observation with its `rank`, its `centred` value and its normal `score`.
 
     Tied values own a run of ranks. The runs are cut into blocks that are spread over the cluster
     before they are spelt out, so no sample is sorted and the largest is shared by all tasks.
     """
-    blocks = (
-        frequency_table(df, value, by)
-        .withColumn("centred", F.col("value") - group_mean("value", Window.partitionBy(*by)))
-        .withColumn("first", F.expr(f"explode(sequence(below + 1, below + frequency, {block}L))"))
-    )
+    first = f"explode(sequence(below + 1, below + frequency, {block}L)) AS first"
+    blocks = table.selectExpr("*", "value - mean AS centred", first)
     ranks = F.expr(f"explode(sequence(first, least(first + {block - 1}, below + frequency)))")
     return (
         spread(blocks, *by, "first")
@@ -91,9 +88,16 @@ def shapiro_wilk(
     Both are null for fewer than three values or if all are equal. The p-value is also null for
     more than 5,000 values, where its approximation no longer holds.
     """
+    return shapiro_wilk_from_frequencies(frequency_table(df, value, by), by, block)
+
+
+def shapiro_wilk_from_frequencies(
+    table: DataFrame, by: Sequence[str] = (), block: int = RANKS_PER_BLOCK
+) -> DataFrame:
+    """`shapiro_wilk`, from a frequency table."""
     inner = "least(rank, n + 1 - rank) > IF(n > 5, 2, 1)"
     sums = (
-        _ranked_scores(df, value, by, block)
+        _ranked_scores(table, by, block)
         .groupBy(*by, "n")
         .agg(
             F.expr("sum(centred * centred) AS squares"),

@@ -1,19 +1,19 @@
 """Tests and summaries that depend on the order of the values.
 
 They work on a frequency table: rows are counted per distinct value before the shuffle, and only
-those counts are ordered. A task therefore sees as many rows as a group has distinct values, a
-handful for scores and a few hundred for day counts, however many observations it has. Round a
-continuous measure to the precision that matters first, except for `mann_whitney`, which takes any.
+those counts are ordered, band by band. Scores and day counts thus shrink to a few rows however many
+observations there are, and the values of a continuous measure are shared among many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.distributions import normal_upper_tail
+from tallyhouse.operators.combining import join_summary
 from tallyhouse.operators.ranking import with_count_below
 from tallyhouse.stats import denoised
 from tallyhouse.stats.exact_ranks import with_exact_p_value
@@ -21,33 +21,26 @@ from tallyhouse.stats.means import anova_from_moments
 
 
 def frequency_table(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Per group and distinct `value`: its `frequency`, the values `below` it, and the size `n`."""
+    """Per group and distinct `value`: its `frequency` and the number of values `below` it.
+
+    Every row also has its group's size `n` and `mean`.
+    """
     # Nulls go after counting: a filter before it would make Spark derive every value twice.
     counted = (
         df.groupBy(*by, F.col(value).cast("double").alias("value"))
         .agg(F.count(value).alias("frequency"))
         .where("frequency > 0")
     )
-    group = Window.partitionBy(*by)
-    return counted.withColumns(
-        {
-            "below": F.sum("frequency").over(group.orderBy("value")) - F.col("frequency"),
-            "n": F.sum("frequency").over(group),
-        }
-    )
+    totals = {"n": F.col("frequency"), "total": F.expr("value * frequency")}
+    ranked = with_count_below(counted, by, "value", "frequency", **totals)
+    return ranked.withColumn("mean", F.expr("total / n")).drop("total")
 
 
-def group_mean(measure: str, group: WindowSpec) -> Column:
-    """On a frequency table: the mean of a measure over all observations of the group."""
-    return F.sum(F.col(measure) * F.col("frequency")).over(group) / F.col("n")
-
-
-def _quantile(fraction: float, group: WindowSpec) -> Column:
-    """On a frequency table: the group's exact quantile, interpolated linearly."""
+def _quantile(fraction: float) -> Column:
+    """Aggregate of a frequency table, grouped also by `n`: a quantile, interpolated linearly."""
     position = f"({fraction!r}D * (n - 1))"
     lower, upper = (
-        F.expr(f"max(IF(below <= {side}{position}, value, NULL))").over(group)
-        for side in ("floor", "ceil")
+        F.expr(f"max(IF(below <= {side}{position}, value, NULL))") for side in ("floor", "ceil")
     )
     return lower + (upper - lower) * F.expr(f"{position} % 1")
 
@@ -60,13 +53,13 @@ def segment_box_stats(
     Whiskers end at the furthest values within `reach` interquartile ranges of the box, and the
     values beyond are outliers.
     """
-    group = Window.partitionBy(*by)
+    table, group = frequency_table(df, value, by), [*by, "n"]
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    boxes = table.groupBy(*group).agg(*(_quantile(p).alias(name) for name, p in quartiles.items()))
     fenced = f"value BETWEEN q1 - {reach}D * (q3 - q1) AND q3 + {reach}D * (q3 - q1)"
     return (
-        frequency_table(df, value, by)
-        .withColumns({name: _quantile(p, group) for name, p in quartiles.items()})
-        .groupBy(*by, "n", *quartiles)
+        join_summary(table, boxes, group)
+        .groupBy(*group, *quartiles)
         .agg(
             F.expr("sum(value * frequency) / n AS mean"),
             F.expr(f"least(min(value) FILTER (WHERE {fenced}), q1) AS whisker_low"),
@@ -78,13 +71,24 @@ def segment_box_stats(
 
 def levene(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
     """Levene's test of equal spread, on absolute deviations from each group's exact median."""
-    sample = Window.partitionBy(*by, group)
+    table = frequency_table(df.dropna(subset=group), value, [*by, group])
+    return levene_from_frequencies(table, group, by)
+
+
+def levene_from_frequencies(table: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
+    """`levene`, from a frequency table by `by` and `group`."""
+    sample = [*by, group, "n"]
+    # The deviations add up to the upper half of the values less the lower half.
+    in_lower = "least(greatest(n DIV 2 - below, 0), frequency)"
+    in_upper = "least(greatest(below + frequency - (n + 1) DIV 2, 0), frequency)"
+    centres = table.groupBy(*sample).agg(
+        _quantile(0.5).alias("median"),
+        F.expr(f"sum((value - mean) * ({in_upper} - {in_lower})) / n AS mean"),
+    )
     moments = (
-        frequency_table(df.dropna(subset=group), value, [*by, group])
-        .withColumn("deviation", F.abs(F.col("value") - _quantile(0.5, sample)))
-        .withColumn("mean", group_mean("deviation", sample))
-        .groupBy(*by, group, "n", "mean")
-        .agg(F.expr("sum(frequency * pow(deviation - mean, 2)) AS squares"))
+        join_summary(table.drop("mean"), centres, sample)
+        .groupBy(*sample, "mean")
+        .agg(F.expr("sum(frequency * pow(abs(value - median) - mean, 2)) AS squares"))
     )
     return anova_from_moments(moments, by).selectExpr(
         *by, "f_stat AS levene_stat", "p_value AS levene_p"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 from datetime import date, timedelta
 
 import pytest
@@ -102,6 +103,33 @@ def test_two_sample_tests_match_brute_force(spark, cases):
         assert_same_rows(found, [(number, *brute_force(*case)) for number, case in cases.items()])
 
 
+def test_continuous_measures_are_ranked_across_and_within_bands(spark):
+    dice = random.Random(4)
+    wide = [dice.gauss(0, 50) for _ in range(299)] + [0.0, 900.0]
+    narrow = [dice.gauss(20, 0.01) for _ in range(200)]
+    records = [(1, x) for x in wide] + [(0, x) for x in narrow] + [(1, None)]
+    table = spark.createDataFrame(records, "flagged int, x double")
+    assert_same_rows(ranks.levene(table, "x", "flagged"), [slow.levene(wide, narrow)])
+
+    boxes, normality = [], []
+    for flagged, values in ((1, wide), (0, narrow)):
+        q1, median, q3 = statistics.quantiles(values, method="inclusive")
+        inside = [x for x in values if q1 - 1.5 * (q3 - q1) <= x <= q3 + 1.5 * (q3 - q1)]
+        whiskers = min(inside), max(inside), len(values) - len(inside)
+        boxes.append((flagged, len(values), q1, median, q3, slow.mean(values), *whiskers))
+        normality.append((flagged, len(values), *slow.shapiro_wilk(values)))
+    assert_same_rows(ranks.segment_box_stats(table, "x", ["flagged"]), boxes)
+    assert_same_rows(ranks.segment_box_stats(table.where("flagged = 1"), "x", []), [boxes[0][1:]])
+    assert_same_rows(shapiro_wilk(table, "x", ["flagged"]), normality)
+
+
+def test_a_comparison_is_the_same_in_one_partition_and_in_many(spark, monkeypatch):
+    table = two_samples(spark, [10, 12, 14, 16], [8, 9, 10, 11, 90])
+    in_one = rows(effects.checked_comparison(table, "x", "flagged"))
+    monkeypatch.setattr(effects, "SORT_LIMIT", 0)
+    assert_same_rows(effects.checked_comparison(table, "x", "flagged"), in_one)
+
+
 def test_the_rank_test_is_reported_only_when_an_assumption_fails(spark):
     regular = two_samples(spark, [10, 12, 14, 16], [8, 9, 10, 11, 12])
     study = effects.checked_comparison(regular, "x", "flagged").first()
