@@ -86,12 +86,17 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def has_small_files(df: DataFrame) -> bool:
+    """Whether a lookup may be broadcast without being measured first."""
+    return estimated_bytes(df) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_lookup(df: DataFrame) -> DataFrame:
     """Hint a broadcast for a lookup whose files are small, however the session is set up.
 
     A join to states or categories has few keys, so a shuffle would keep only a few tasks busy.
     """
-    return F.broadcast(df) if estimated_bytes(df) <= MAX_BROADCAST_BYTES else df
+    return F.broadcast(df) if has_small_files(df) else df
 
 
 def stored_lookup(df: DataFrame) -> DataFrame:

@@ -11,7 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.combining import broadcast_lookup, join_summary
+from tallyhouse.operators.combining import (
+    broadcast_lookup,
+    estimated_bytes,
+    has_small_files,
+    join_summary,
+    stored_lookup,
+)
 
 REASONS = "reasons"
 IS_ACCEPTED = f"size({REASONS}) = 0"
@@ -19,6 +25,9 @@ IS_ACCEPTED = f"size({REASONS}) = 0"
 # The reasons that are not named after a column.
 PRIMARY_KEY, MALFORMED = "primary_key", "malformed"
 
+# Up to this size, shuffling a table costs less than a separate job to find its faulty keys.
+SMALL_TABLE_BYTES = 4 * 1024**2
+
 
 @dataclass(frozen=True)
 class Check:
@@ -59,16 +68,35 @@ def one_of(column: str, allowed: Sequence[str | int]) -> Check:
     return Check(column, f"{column} IN ({', '.join(map(repr, allowed))})")
 
 
+def _is_large(table: DataFrame) -> bool:
+    return not table.isStreaming and estimated_bytes(table) > SMALL_TABLE_BYTES
+
+
+def _mark_listed(rows: DataFrame, keys: DataFrame, marker: str) -> DataFrame:
+    """Add `marker`: true if the row's key is among `keys`, which are distinct, and else null."""
+    return join_summary(rows, keys.withColumn(marker, F.lit(True)), keys.columns, "left")
+
+
 def _mark_repeated(rows: DataFrame, table: DataFrame, key: PrimaryKey, marker: str) -> DataFrame:
-    """Only repeated keys are joined back: few enough to broadcast, unless the table is broken."""
+    """Only repeated keys are joined back: few enough to broadcast, unless the table is broken.
+
+    They are measured first, as adaptive execution sees how few they are only after it has begun
+    to shuffle the rows.
+    """
     counted = table.groupBy(*key.columns).agg(F.expr(f"count(*) > 1 AS {marker}"))
-    return join_summary(rows, counted.where(marker), key.columns, "left")
+    repeated = counted.where(marker).drop(marker)
+    return _mark_listed(rows, stored_lookup(repeated) if _is_large(table) else repeated, marker)
 
 
-def _mark_known(rows: DataFrame, parent: DataFrame, link: ForeignKey, marker: str) -> DataFrame:
-    keys = parent.select(F.col(link.parent_key).alias(link.column)).distinct()
-    known = broadcast_lookup(keys).withColumn(marker, F.lit(True))
-    return join_summary(rows, known, [link.column], "left")
+def _mark_unknown(
+    rows: DataFrame, table: DataFrame, parent: DataFrame, link: ForeignKey, marker: str
+) -> DataFrame:
+    """If both tables are large, only the values that the parent lacks are joined back."""
+    known = parent.select(F.col(link.parent_key).alias(link.column)).distinct()
+    if _is_large(table) and not has_small_files(known):
+        unknown = table.select(link.column).distinct().join(known, link.column, "left_anti")
+        return _mark_listed(rows, stored_lookup(unknown), marker)
+    return _mark_listed(rows, broadcast_lookup(known), marker).withColumn(marker, F.isnull(marker))
 
 
 def _names_of_broken(breaches: Mapping[str, Sequence[str]]) -> Column:
@@ -88,6 +116,9 @@ def enforce_constraints(
 
     A rule is named after its column, or "primary_key". `parents` finds a parent table by name.
     Checks and foreign keys also work on a stream.
+
+    The repeated and unknown keys of a large table are found at once, from its key columns alone.
+    Its rows are then shuffled only for a rule with more faulty keys than a broadcast can hold.
     """
     rows = df
     breaches: dict[str, list[str]] = {}
@@ -99,8 +130,8 @@ def enforce_constraints(
             case ForeignKey(column, parent):
                 if parents is None:
                     raise ValueError(f"The foreign key on {column} needs the table {parent}")
-                rows = _mark_known(rows, parents(parent), rule, marker)
-                name, broken = column, f"{column} IS NOT NULL AND {marker} IS NULL"
+                rows = _mark_unknown(rows, df, parents(parent), rule, marker)
+                name, broken = column, f"{column} IS NOT NULL AND {marker}"
             case PrimaryKey(columns):
                 rows = _mark_repeated(rows, df, rule, marker)
                 incomplete = [f"{column} IS NULL" for column in columns]
