@@ -35,6 +35,9 @@ LOADED, QUARANTINED = "loaded", "quarantined"
 
 _SCHEMA_FILE = "_schema.json"
 
+# Hexadecimal ids are most of the bytes. Zstandard halves them; Snappy hardly shrinks them.
+_COMPRESSION = "zstd"
+
 
 def with_destination(checked: DataFrame) -> DataFrame:
     """Route checked rows. Raw values are kept only for rows that go to the quarantine."""
@@ -61,7 +64,7 @@ def write_table(
     routed = routed.observe(seen, *measures)
     if by_purchase:
         routed = routed.sortWithinPartitions(*folders, PURCHASED)
-    routed.write.partitionBy(*folders).parquet(folder.path)
+    routed.write.partitionBy(*folders).parquet(folder.path, compression=_COMPRESSION)
     (folder / _SCHEMA_FILE).write_text(routed.schema.json())
     return seen.get
 

@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.catalog import all_jobs
 from tallyhouse.operators import combining, constraints
+from tallyhouse.plans import loads
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sql_statements import sql_statements
 from tallyhouse.warehouse.staging import Staging
@@ -92,3 +93,27 @@ def test_faulty_keys_beyond_a_broadcast_are_all_found_and_a_hot_one_is_shared_ou
         reasons = sorted(row.reasons for row in checked.collect())
     assert reasons == [["primary_key"]] * 8_000 + [["primary_key", "product_id"]] * 16_000
     assert re.search(r"skew=true\) \[coalesce\(product_id#", executed_plan(checked, capsys))
+
+
+def test_orders_meet_their_customers_without_being_shuffled(spark, exports, capsys):
+    customers, placed = random_ids(ROWS, 1), ("created", "2017-01-01 10:00:00")
+    orders = [(*ids, *placed) for ids in zip(random_ids(ROWS, 2), customers)]
+    source = exports(
+        state_figures=STATES,
+        raw_customers=[(customer,) for customer in [*customers[1:], customers[1]]],
+        raw_orders=[*orders, orders[2]],
+    )
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        checked = Staging(Exports(spark, source)).checked("fact_orders")
+        assert "Exchange hashpartitioning" not in executed_plan(checked, capsys)
+    verdicts = [([], ROWS - 3), (["customer_id"], 2), (["primary_key"], 2)]
+    assert_same_rows(checked.groupBy("reasons").count(), verdicts)
+
+
+def test_stored_ids_take_little_more_than_half_their_text(spark, exports, tmp_path):
+    ids = random_ids(ROWS, 1)
+    source = exports(raw_payments=[(order, 1) for order in ids])
+    loaded = loads.load_payments(spark, source, str(tmp_path))
+    assert_same_rows(loaded.select("order_id"), [(order,) for order in ids])
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert stored < 0.6 * sum(map(len, ids))
