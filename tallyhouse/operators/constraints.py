@@ -5,7 +5,7 @@ As in SQL, a null passes a check and a foreign key unless the column is also dec
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,11 @@ from tallyhouse.operators.combining import (
     broadcast_lookup,
     estimated_bytes,
     has_small_files,
+    is_small,
     join_summary,
+    store_sized,
     stored_lookup,
+    union_all,
 )
 
 REASONS = "reasons"
@@ -99,6 +102,39 @@ def _mark_unknown(
     return _mark_listed(rows, broadcast_lookup(known), marker).withColumn(marker, F.isnull(marker))
 
 
+def _faulty_keys(
+    table: DataFrame, keys: Sequence[PrimaryKey], links: Mapping[ForeignKey, DataFrame]
+) -> dict[Rule, DataFrame]:
+    """The repeated values of `keys` and those that each link's parent lacks, from one scan.
+
+    The values of all rules are stacked and tallied together with the parents' keys. Nothing is
+    joined or sorted, and a hot value leaves each task as one row.
+    """
+    columns = {key: key.columns for key in keys} | {link: (link.column,) for link in links}
+    numbers = {rule: number for number, rule in enumerate(columns)}
+    names = list(dict.fromkeys(name for own in columns.values() for name in own))
+    cells = []
+    for rule, own in columns.items():
+        cells += [F.lit(numbers[rule]), *(name if name in own else F.lit(None) for name in names)]
+    used = table.select(F.stack(F.lit(len(columns)), *cells).alias("_rule", *names))
+    known = (
+        parent.select(F.col(link.parent_key).alias(link.column))
+        .withColumn("_rule", F.lit(numbers[link]))
+        .withColumn("_known", F.lit(True))
+        for link, parent in links.items()
+    )
+    is_link = F.col("_rule").isin([numbers[link] for link in links])
+    is_faulty = F.when(is_link, F.count("_known") == 0).otherwise(F.count("*") > 1)
+    tally = union_all([used, *known]).groupBy("_rule", *names).agg(is_faulty.alias("_faulty"))
+    faulty = store_sized(tally.where("_faulty").drop("_faulty"))
+    # If they are too many for one broadcast, those of a single rule may still be few enough.
+    lookup = F.broadcast if is_small(faulty) else stored_lookup
+    return {
+        rule: lookup(faulty.table.where(F.col("_rule") == numbers[rule]).select(*own))
+        for rule, own in columns.items()
+    }
+
+
 def _names_of_broken(breaches: Mapping[str, Sequence[str]]) -> Column:
     """An array of the names for which any of their SQL conditions holds."""
     none = "CAST(array() AS array<string>)"
@@ -110,7 +146,10 @@ def _names_of_broken(breaches: Mapping[str, Sequence[str]]) -> Column:
 
 
 def enforce_constraints(
-    df: DataFrame, rules: Sequence[Rule], parents: Callable[[str], DataFrame] | None = None
+    df: DataFrame,
+    rules: Sequence[Rule],
+    parents: Callable[[str], DataFrame] | None = None,
+    stored: Collection[str] = (),
 ) -> DataFrame:
     """Add `reasons`: the name of every rule that the row breaks, in the order of the rules.
 
@@ -119,7 +158,16 @@ def enforce_constraints(
 
     The repeated and unknown keys of a large table are found at once, from its key columns alone.
     Its rows are then shuffled only for a rule with more faulty keys than a broadcast can hold.
+    `stored` names large parents that come straight from files. The links to them share one scan
+    of the table with its primary key.
     """
+    links = [rule for rule in rules if isinstance(rule, ForeignKey)]
+    if links and parents is None:
+        raise ValueError(f"The foreign key on {links[0].column} needs the table {links[0].parent}")
+    faulty = {}
+    if tallied := {link: parents(link.parent) for link in links if link.parent in stored}:
+        faulty = _faulty_keys(df, [rule for rule in rules if isinstance(rule, PrimaryKey)], tallied)
+
     rows = df
     breaches: dict[str, list[str]] = {}
     for index, rule in enumerate(rules):
@@ -128,12 +176,16 @@ def enforce_constraints(
             case Check(column, condition):
                 name, broken = column, f"NOT ({condition})"
             case ForeignKey(column, parent):
-                if parents is None:
-                    raise ValueError(f"The foreign key on {column} needs the table {parent}")
-                rows = _mark_unknown(rows, df, parents(parent), rule, marker)
+                if rule in faulty:
+                    rows = _mark_listed(rows, faulty[rule], marker)
+                else:
+                    rows = _mark_unknown(rows, df, parents(parent), rule, marker)
                 name, broken = column, f"{column} IS NOT NULL AND {marker}"
             case PrimaryKey(columns):
-                rows = _mark_repeated(rows, df, rule, marker)
+                if rule in faulty:
+                    rows = _mark_listed(rows, faulty[rule], marker)
+                else:
+                    rows = _mark_repeated(rows, df, rule, marker)
                 incomplete = [f"{column} IS NULL" for column in columns]
                 name, broken = PRIMARY_KEY, " OR ".join([marker, *incomplete])
         breaches.setdefault(name, []).append(broken)

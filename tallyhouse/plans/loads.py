@@ -66,12 +66,17 @@ def load_csv_folder(
         has_key = F.expr(" AND ".join(["true", *(f"{c} IS NOT NULL" for c in TABLES[name].key)]))
         return warehouse.quarantine(name).select(
             F.lit(name).alias("table_name"),
-            F.count_if(F.array_contains(REASONS, MALFORMED)).alias("rows_malformed"),
-            F.count_if(F.array_contains(REASONS, PRIMARY_KEY) & has_key).alias("rows_repeated_key"),
+            F.array_contains(REASONS, MALFORMED).alias("malformed"),
+            (F.array_contains(REASONS, PRIMARY_KEY) & has_key).alias("repeated_key"),
         )
 
+    rejected = union_all(map(causes, TABLES))
+    by_cause = rejected.groupBy("table_name").agg(
+        F.count_if("malformed").alias("rows_malformed"),
+        F.count_if("repeated_key").alias("rows_repeated_key"),
+    )
     loaded = literal_table(spark, counts, LOAD_COUNTS_SCHEMA)
-    return loaded.join(F.broadcast(union_all(map(causes, TABLES))), "table_name")
+    return loaded.join(F.broadcast(by_cause), "table_name", "left").fillna(0, by_cause.columns[1:])
 
 
 def refresh_and_validate_warehouse(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import IS_ACCEPTED, MALFORMED, REASONS
+from tallyhouse.operators.counting import RowCounter
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import LOAD_TIME
@@ -44,7 +46,9 @@ class LoadRefused(RuntimeError):
 
 def _load_table(staging: Staging, name: str, version: Location) -> LoadCounts:
     """Write one table and its quarantine, counting on the way."""
-    table, rows = staging.tables[name], staging.checked(name)
+    table = staging.tables[name]
+    counter = RowCounter(staging.exports[table.export]) if table.drops_repeats else None
+    rows = staging.checked(name, counter.rows if counter else None)
     measures = (
         F.expr("count(*) AS checked"),
         F.expr(f"count_if({IS_ACCEPTED}) AS loaded"),
@@ -59,7 +63,7 @@ def _load_table(staging: Staging, name: str, version: Location) -> LoadCounts:
     figures = write_table(rows, version / name, measures, table.by_purchase)
 
     checked, loaded, malformed = map(figures.pop, ("checked", "loaded", "malformed"))
-    read = staging.exports[table.export].count() + malformed if table.drops_repeats else checked
+    read = counter.total() + malformed if counter and checked > malformed else checked
     counts = LoadCounts(name, read, read - checked, checked - loaded, loaded)
     log.info("%s: read %d, removed %d repeats, rejected %d, loaded %d", *counts)
     for label, value in figures.items():
@@ -67,6 +71,29 @@ def _load_table(staging: Staging, name: str, version: Location) -> LoadCounts:
     return counts
 
 
+def _load_parents_first(
+    staging: Staging, names: Sequence[str], version: Location
+) -> list[LoadCounts]:
+    """Write tables side by side, but each after its parents, whose written keys it can then use."""
+    parents = {
+        name: [link.parent for link in staging.tables[name].foreign_keys if link.parent in names]
+        for name in names
+    }
+    order, counts = TopologicalSorter(parents), {}
+    order.prepare()
+
+    def load(name: str) -> None:
+        counts[name] = _load_table(staging, name, version)
+        if any(name in needed for needed in parents.values()):
+            loaded = Warehouse(version.spark, {name: version / name}).table(name)
+            staging.use_written(name, loaded, counts[name].rows_loaded)
+
+    while ready := order.get_ready():
+        concurrently(version.spark, load, ready)
+        order.done(*ready)
+    return [counts[name] for name in names]
+
+
 def load_tables(
     staging: Staging,
     names: Sequence[str],
@@ -75,14 +102,14 @@ def load_tables(
     strict: bool = False,
     verify: Callable[[Warehouse, Sequence[LoadCounts]], None] | None = None,
 ) -> tuple[Warehouse, list[LoadCounts]]:
-    """Load the named tables side by side and publish them as one new version.
+    """Load the named tables and publish them as one new version.
 
     A run that fails or is stopped publishes nothing and can simply be started again. In `strict`
     mode a single rejected row refuses the whole load. So does an error of `verify`, which gets the
     written files before any reader can see them.
     """
     with Versions(root).draft() as version:
-        counts = concurrently(root.spark, lambda name: _load_table(staging, name, version), names)
+        counts = _load_parents_first(staging, names, version)
         if strict and any(count.rows_rejected for count in counts):
             raise LoadRefused(counts)
         if verify:

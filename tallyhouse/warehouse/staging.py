@@ -23,12 +23,15 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.warehouse.tables import TABLES, Table
 from tallyhouse.warehouse.views import VIEWS
 
+# A written parent with more rows than this is never broadcast, however well its files compress.
+MAX_LOOKUP_ROWS = 10_000
+
 
 class Staging:
     """Each table in two stages: cleaned, and checked against its rules.
 
     A foreign key is checked against the parent's accepted keys as a plan, which reads only the
-    parent's key and checked columns. No table has to wait for another to be written.
+    parent's key and checked columns. Once the parent is written, its files take the plan's place.
     """
 
     def __init__(
@@ -42,26 +45,33 @@ class Staging:
         self._period = period
         self._cleaned: dict[str, DataFrame] = {}
         self._accepted_keys: dict[str, DataFrame] = {}
+        self._large_written: set[str] = set()
+
+    def _clean(self, name: str, exported: DataFrame) -> DataFrame:
+        table = self.tables[name]
+        return table.clean(exported, self._period) if table.clean else exported
 
     def cleaned(self, name: str) -> DataFrame:
         """A table before any row is rejected, or a view over such tables."""
         if name in VIEWS:
             return VIEWS[name](self.cleaned)
         if name not in self._cleaned:
-            table = self.tables[name]
-            rows = self.exports[table.export]
-            self._cleaned[name] = table.clean(rows, self._period) if table.clean else rows
+            self._cleaned[name] = self._clean(name, self.exports[self.tables[name].export])
         return self._cleaned[name]
 
-    def checked(self, name: str) -> DataFrame:
-        """The cleaned rows and any malformed records, each with the `reasons` to reject it."""
+    def checked(self, name: str, exported: DataFrame | None = None) -> DataFrame:
+        """The cleaned rows and any malformed records, each with the `reasons` to reject it.
+
+        A caller that observes the export's rows on their way in passes them as `exported`.
+        """
         table = self.tables[name]
+        cleaned = self.cleaned(name) if exported is None else self._clean(name, exported)
         if table.unique_once_cleaned:
             key_rules = [Check(PRIMARY_KEY, f"{column} IS NOT NULL") for column in table.key]
         else:
             key_rules = [PrimaryKey(table.key)]
         rules = [*key_rules, *table.rules]
-        checked = enforce_constraints(self.cleaned(name), rules, self.accepted_keys)
+        checked = enforce_constraints(cleaned, rules, self.accepted_keys, self._large_written)
         if (malformed := self.exports.malformed(table.export)) is None:
             return checked
         reasons = F.array(F.lit(MALFORMED)).alias(REASONS)
@@ -79,3 +89,9 @@ class Staging:
                 .select(*table.key)
             )
         return self._accepted_keys[name]
+
+    def use_written(self, name: str, loaded: DataFrame, rows: int) -> None:
+        """Take a table's accepted keys from its `loaded` rows instead of checking them again."""
+        self._accepted_keys[name] = loaded.select(*self.tables[name].key)
+        if rows > MAX_LOOKUP_ROWS:
+            self._large_written.add(name)

@@ -7,7 +7,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import EXPORT_SCHEMAS
 
@@ -20,6 +22,16 @@ def column(df: DataFrame, name: str) -> list:
     return [row[0] for row in df.select(name).collect()]
 
 
+def counting_reads(df: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to `reads` whenever it is read."""
+
+    def note() -> bool:
+        reads.add(1)
+        return True
+
+    return df.where(F.udf(note, "boolean").asNondeterministic()())
+
+
 def query(folder: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in DuckDB over a folder of exports."""
     connection = duckdb.connect()
