dataset_profile: infer types in the scan that counts

Symptom: Every CSV dataset was parsed in full twice, once to infer its column types and once to count its values.
Evidence: Over 0.12 GB a run read 15,945,932 rows in 24 CSV scans and 96 stages, at 506 CPU seconds a GB. The type scan of the largest dataset was the costliest stage.
Fix: A column's type is now one aggregate, taken in the same scan as its counts. The columns are stacked, so that a distinct id carries only its own column's aggregates through the shuffle. A dataset that cannot be parsed is still logged and skipped.
Effect: at 1 GB of input CPU 1166 -> 1061 s, shuffle 1.25 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 11.16 -> 7.83 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 537 -> 101 MB; at 6 GB of input CPU 5019 -> 4050 s, shuffle 7.53 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 66.99 -> 47.04 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 537 -> 269 MB; with hot keys, at 1 GB of input CPU 1198 -> 1060 s, shuffle 1.23 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 11.11 -> 7.80 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 537 -> 101 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ EXAMPLE_COUNT = 3
 EXAMPLE_LENGTH = 50
 _ROWS_FOR_A_FIRST_LOOK = 200
 
+# Reduces a column's values to one figure.
+Aggregate = Callable[[Column], Column]
+
 
 def _measures(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if kind in ("double", "float")]
@@ -52,11 +55,13 @@ def column_examples(df: DataFrame) -> dict[str, list[str]]:
     return examples
 
 
-def profile_columns(df: DataFrame, id_columns: Sequence[str] | None = None) -> DataFrame:
+def profile_columns(
+    df: DataFrame, id_columns: Sequence[str] | None = None, **further: Aggregate
+) -> DataFrame:
     """One row per column: type, missing values, examples, and for id columns their uniqueness.
 
     Unless `id_columns` are named, every column with "id" in its name is taken for one. The
-    examples are looked up at once.
+    examples are looked up at once. For `further` figures, see `column_counts`.
     """
     if id_columns is None:
         id_columns = [name for name in df.columns if "id" in name.lower()]
@@ -70,11 +75,12 @@ def profile_columns(df: DataFrame, id_columns: Sequence[str] | None = None) -> D
         "column_name string, data_type string, is_time_column int, examples array<string>",
     )
     return (
-        column_counts(df, id_columns)
+        column_counts(df, id_columns, **further)
         .join(F.broadcast(facts), "column_name")
         .select(
             "column_name",
             "data_type",
+            *further,
             "row_count",
             "null_count",
             "null_pct",
@@ -86,8 +92,7 @@ def profile_columns(df: DataFrame, id_columns: Sequence[str] | None = None) -> D
     )
 
 
-def column_counts(df: DataFrame, id_columns: Sequence[str] = ()) -> DataFrame:
-    """Missing values of every column and exact distinct values of the id columns, in one scan."""
+def _counts_side_by_side(df: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     figures = {}
     for name, value in _present_values(df).items():
         distinct = f"count(DISTINCT {value})" if name in id_columns else "bigint(NULL)"
@@ -95,10 +100,45 @@ def column_counts(df: DataFrame, id_columns: Sequence[str] = ()) -> DataFrame:
             F.expr(f"count({value}) AS value_count"),
             F.expr(f"{distinct} AS distinct_count"),
         ]
+    return aggregate_into_rows(df, "column_name", figures, F.count("*").alias("row_count"))
+
+
+def _counts_stacked(
+    df: DataFrame, id_columns: Sequence[str], further: Mapping[str, Aggregate]
+) -> DataFrame:
+    """Side by side, each distinct id would carry all columns' aggregates through the shuffle."""
+    place, value = F.col("place"), F.col("value")
+    cells = df.select(F.posexplode(F.array(*map(F.expr, _present_values(df).values()))))
+    # One more null in every column gives it a row even if the table is empty.
+    padding = df.sparkSession.range(len(df.columns), numPartitions=1).selectExpr("int(id)", "NULL")
+    is_id = place.isin([index for index, name in enumerate(df.columns) if name in id_columns])
+    return (
+        cells.union(padding)
+        .toDF("place", "value")
+        .groupBy(place)
+        .agg(
+            F.lit(df.columns)[place].alias("column_name"),
+            (F.count("*") - 1).alias("row_count"),
+            F.count(value).alias("value_count"),
+            F.when(is_id, F.count_distinct(F.when(is_id, value))).alias("distinct_count"),
+            *(aggregate(value).alias(name) for name, aggregate in further.items()),
+        )
+        .drop("place")
+    )
+
+
+def column_counts(df: DataFrame, id_columns: Sequence[str] = (), **further: Aggregate) -> DataFrame:
+    """Missing values of every column and exact distinct values of the id columns, in one scan.
+
+    If the columns are all of one type, the scan can also give `further` named figures for each.
+    """
+    if further:
+        counts = _counts_stacked(df, id_columns, further)
+    else:
+        counts = _counts_side_by_side(df, id_columns)
     unique = or_zero(percentage("distinct_count", "value_count"))
     return (
-        aggregate_into_rows(df, "column_name", figures, F.count("*").alias("row_count"))
-        .withColumn("null_count", F.col("row_count") - F.col("value_count"))
+        counts.withColumn("null_count", F.col("row_count") - F.col("value_count"))
         .withColumn("null_pct", percentage("null_count", "row_count"))
         .withColumn("unique_pct", F.when(F.col("distinct_count").isNotNull(), unique))
     )

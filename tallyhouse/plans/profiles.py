@@ -38,7 +38,6 @@ Finding = TypeVar("Finding")
 
 _CSV_ENDING = re.compile(r"\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$", re.IGNORECASE)
 
-_HEADER_SCHEMA = "column_name string, position int, inferred_type string"
 _INVENTORY_SCHEMA = """
     dataset string, row_count bigint, column_count int, column_names array<string>,
     size_bytes bigint"""
@@ -110,10 +109,11 @@ def dataset_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     def profile(dataset: CsvDataset) -> DataFrame:
         texts = dataset.as_text()
-        typed = zip(dataset.columns, range(1, len(dataset.columns) + 1), infer_types(texts))
-        header = literal_table(spark, typed, _HEADER_SCHEMA)
-        figures = profiling.profile_columns(texts).drop("data_type")
-        return F.broadcast(header).join(figures, "column_name")
+        figures = profiling.profile_columns(texts, inferred_type=infer_types).drop("data_type")
+        position = F.array_position(F.lit(dataset.columns), F.col("column_name")).cast("int")
+        # Scanning now lets a dataset that cannot be parsed be skipped. It gives one row per column.
+        scanned = literal_table(spark, figures.collect(), figures.schema)
+        return scanned.select("column_name", position.alias("position"), *figures.columns[1:])
 
     found = _each_dataset(spark, landing_dir, profile)
     profiles = [_labelled(report, name) for name, report in found.items() if report is not None]

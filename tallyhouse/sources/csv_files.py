@@ -205,24 +205,23 @@ class CsvDataset:
         return self.read(fields, null_tokens).toDF(*self.columns, "_raw").drop("_raw")
 
 
-def infer_types(texts: DataFrame) -> list[str | None]:
+def infer_types(texts: DataFrame | Column) -> list[str | None] | Column:
     """For each column, the first of "bigint", "double" and "string" that fits all its values.
 
-    Nothing is trimmed, and a column without values has no type. Runs at once.
+    Nothing is trimmed, and a column without values has no type. A table is scanned at once. A
+    single column gives its type as an aggregate, which can share a scan with other figures.
     """
 
-    def narrowest(cell: str) -> Column:
-        bare = F.when(~F.col(cell).rlike(r"\s"), F.col(cell))
-        whole = F.when(F.col(cell).rlike(r"^[+-]?\d+\z"), F.col(cell).try_cast("bigint"))
-        return (
-            F.when(F.count(cell) == 0, None)
-            .when(F.count(whole) == F.count(cell), "bigint")
-            .when(F.count(parse_number(bare)) == F.count(cell), "double")
-            .otherwise("string")
-        )
+    def narrowest(text: Column) -> Column:
+        is_whole = text.rlike(r"^[+-]?\d+\z") & text.try_cast("bigint").isNotNull()
+        is_number = parse_number(text).isNotNull() & ~text.rlike(r"\s")
+        needed = F.when(is_whole, 0).when(is_number, 1).when(text.isNotNull(), 2)
+        return F.get(F.lit(["bigint", "double", "string"]), F.max(needed))
 
+    if isinstance(texts, Column):
+        return narrowest(texts)
     cells = [f"_{index}" for index in range(len(texts.columns))]
-    return list(texts.toDF(*cells).agg(*map(narrowest, cells)).first())
+    return list(texts.toDF(*cells).agg(*(narrowest(F.col(cell)) for cell in cells)).first())
 
 
 def read_csv(
