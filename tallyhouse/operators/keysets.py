key_relationships: shuffle the key values once

Symptom: Finding the links between key columns shuffled more than twice the bytes of its input.
Evidence: Over 0.12 GB it wrote and read 260 MB of shuffle: 127 MB to count the values per column, then 133 MB to bring the same values together. It took 205 CPU seconds a GB.
Fix: Columns are counted side by side, eight at most in a tally, so the value is the only shuffle key and the tallies can be combined where they lie. A hot value is still reduced to one row per task, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 524 -> 374 s, shuffle 2.56 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 2137 -> 1206 s, shuffle 15.34 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 537 -> 375 s, shuffle 2.55 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.combining import union_all
 
+# A tally holds a count per column for every distinct value, so its memory grows with its width.
+_COLUMNS_PER_TALLY = 8
+
 
 def key_overlap(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row on the non-null keys of two tables: size and bounds of each set, and their overlap.
@@ -70,25 +73,60 @@ def missing_lookup_keys(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame
     )
 
 
+def _in_batches(tables: Mapping[str, DataFrame]) -> list[dict[str, DataFrame]]:
+    """Put each table in the first batch that has room for its columns."""
+    batches: list[dict[str, DataFrame]] = []
+    for name, table in tables.items():
+        for batch in batches:
+            if sum(len(df.columns) for df in (table, *batch.values())) <= _COLUMNS_PER_TALLY:
+                batch[name] = table
+                break
+        else:
+            batches.append({name: table})
+    return batches
+
+
+def _value_counts(tables: Iterable[DataFrame], first: int) -> DataFrame:
+    """The `count` of each non-null `value`, as text, in every column that has it.
+
+    Columns get a `number` from `first` on; their `owner` is that of their table's first column.
+    They are counted side by side, so that the value is the only key of the shuffle and a hot value
+    still leaves each task as one row.
+    """
+    cells, uses = [], []
+    for table in tables:
+        owner = first + len(uses)
+        texts = F.array(*(F.col(column).cast("string") for column in table.columns))
+        stacked = table.select(F.posexplode(texts).alias("place", "value"))
+        cells.append(stacked.select("value", (F.col("place") + owner).alias("number")))
+        uses += [
+            f"struct({owner} AS owner, {number} AS number, count_if(number = {number}) AS count)"
+            for number in range(owner, owner + len(table.columns))
+        ]
+    by_value = union_all(cells).dropna().groupBy("value")
+    tally = by_value.agg(F.array(*map(F.expr, uses)).alias("uses"))
+    return tally.select("value", F.inline("uses")).where("count > 0")
+
+
 def column_links(candidates: Mapping[str, DataFrame]) -> DataFrame:
     """For each ordered pair of columns of different tables that share a value: how they would join.
 
-    Each table is read once and no join is run. Values are counted per column, and each distinct
-    value then has a list of at most one entry per column, from which the pairs are read off.
+    Each table is read once, its values are shuffled once, and no join is run. Each distinct value
+    then has a list of at most one entry per column, from which the pairs are read off.
     """
-    values = union_all(
-        table.select(*(F.col(column).cast("string") for column in table.columns))
-        .unpivot([], table.columns, "name", "value")
-        .selectExpr(f"'{name}' AS owner", f"concat('{name}.', name) AS name", "value")
-        for name, table in candidates.items()
-    )
-    counted = values.dropna().groupBy("value", "owner", "name").count()
+    names, tallies = [], []
+    for batch in _in_batches(candidates):
+        tallies.append(_value_counts(batch.values(), first=len(names)))
+        names += [f"{name}.{column}" for name, table in batch.items() for column in table.columns]
+    # Every tally is partitioned by value and so is their union: grouping it needs no shuffle.
     pairs = (
-        counted.groupBy("value")
-        .agg(F.collect_list(F.struct("owner", "name", "count")).alias("uses"))
+        union_all(tallies)
+        .groupBy("value")
+        .agg(F.collect_list(F.struct("owner", "number", "count")).alias("uses"))
         .selectExpr("explode(uses) AS one", "uses")
-        .selectExpr("one", "explode(filter(uses, u -> u.owner != one.owner OR u = one)) AS other")
-        .groupBy(F.col("one.name").alias("from_column"), F.col("other.name").alias("to_column"))
+        .selectExpr("one", "explode(uses) AS other")
+        .where("one.owner != other.owner OR one.number = other.number")
+        .groupBy(F.col("one.number").alias("from_number"), F.col("other.number").alias("to_number"))
         .agg(
             F.count("*").alias("shared_values"),
             F.expr("sum(one.count) AS matched_rows"),
@@ -96,6 +134,8 @@ def column_links(candidates: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("IF(max(one.count) > 1, 'many', 'one') AS one_side"),
             F.expr("IF(max(other.count) > 1, 'many', 'one') AS other_side"),
         )
+        .withColumn("from_column", F.get(F.lit(names), "from_number"))
+        .withColumn("to_column", F.get(F.lit(names), "to_number"))
     )
     # A column's pair with itself has all its values.
     all_values = F.max("shared_values").over(Window.partitionBy("from_column"))
